@@ -1,0 +1,105 @@
+"""A fingerprint of a small cluster of look-alike blank nodes that ignores their labels.
+
+``operators.isomorphism`` tells nearly all blank nodes apart with joins. This helper settles the
+symmetric leftovers, such as rings, by trying each way to break the tie and keeping the smallest
+outcome (McKay and Piperno, "Practical graph isomorphism, II", 2014).
+"""
+
+import hashlib
+import zlib
+from collections import Counter
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quadframes.functions.terms import BLANK_PREFIX
+
+Edge = tuple[str, str, str]
+
+
+def shape_fingerprint(edges: Column) -> Column:
+    """For an array of ``[s, p, o]``: a text that is equal exactly when only blank labels differ."""
+
+    @F.arrow_udf("string")
+    def fingerprint(clusters: pa.Array) -> pa.Array:
+        forms = (canonical_form(set(map(tuple, cluster.as_py()))) for cluster in clusters)
+        return pa.array([digest for digest, _ in forms], pa.string())
+
+    return fingerprint(edges)
+
+
+def canonical_form(edges: set[Edge], depth: int = 0) -> tuple[str, list[str]]:
+    """The fingerprint of the edges, and their blank nodes in the order that it gives them."""
+    colours = _colours(edges)
+    sizes = Counter(colours.values())
+    unique = sorted((node for node in colours if sizes[colours[node]] == 1), key=colours.get)
+    if unique or not colours:
+        return _form_with_pinned(edges, unique, depth)
+    rarest = min(sizes, key=lambda colour: (sizes[colour], colour))
+    tried: list[str] = []
+    outcomes: dict[str, list[str]] = {}
+    symmetries: list[tuple[str, str]] = []
+    orbit: dict[str, str] = {}
+    for node in (node for node, colour in colours.items() if colour == rarest):
+        if orbit.get(node, node) in {orbit.get(other, other) for other in tried}:
+            continue
+        if any(_renamed(edges, {node: other, other: node}) == edges for other in tried):
+            continue
+        tried.append(node)
+        digest, order = _form_with_pinned(edges, [node], depth)
+        symmetries += zip(order, outcomes.setdefault(digest, order), strict=True)
+        orbit = _leaders(symmetries)
+    return min(outcomes.items())
+
+
+def _form_with_pinned(edges: set[Edge], pinned: list[str], depth: int) -> tuple[str, list[str]]:
+    """Turn some nodes into constants; what stays blank falls apart into clusters of its own."""
+    edges = _renamed(edges, {node: f"@{depth}.{index}" for index, node in enumerate(pinned)})
+    leader = _leaders((ends[0], ends[-1]) for edge in edges if (ends := _blank_ends(edge)))
+    clusters: dict[str | None, set[Edge]] = {}
+    for edge in edges:
+        clusters.setdefault(leader.get(edge[0]) or leader.get(edge[2]), set()).add(edge)
+    settled = sorted(clusters.pop(None, ()))
+    forms = sorted(canonical_form(cluster, depth + 1) for cluster in clusters.values())
+    digest = hashlib.sha256(repr((settled, [form for form, _ in forms])).encode()).hexdigest()
+    return digest, pinned + [node for _, order in forms for node in order]
+
+
+def _blank_ends(edge: Edge) -> list[str]:
+    return [end for end in (edge[0], edge[2]) if end.startswith(BLANK_PREFIX)]
+
+
+def _renamed(edges: set[Edge], names: dict[str, str]) -> set[Edge]:
+    return {(names.get(s, s), p, names.get(o, o)) for s, p, o in edges}
+
+
+def _leaders(pairs: Iterable[tuple[str, str]]) -> dict[str, str]:
+    """One representative for each set of nodes that the pairs connect."""
+    groups: dict[str, list[str]] = {}
+    for pair in pairs:
+        smaller, larger = sorted((groups.setdefault(node, [node]) for node in pair), key=len)
+        if smaller is not larger:
+            larger += smaller
+            groups.update(dict.fromkeys(smaller, larger))
+    return {node: group[0] for node, group in groups.items()}
+
+
+def _colours(edges: set[Edge]) -> dict[str, int]:
+    """Hash each blank node's surroundings, further and further out, until no more nodes separate."""
+    nodes = sorted({end for edge in edges for end in _blank_ends(edge)})
+    index = {node: place for place, node in enumerate(nodes)}
+    views = [
+        (index[near], index.get(far, -1), zlib.crc32(repr((way, p, far in index or far)).encode()))
+        for s, p, o in edges
+        for way, near, far in ([("loop", s, o)] if s == o else [("out", s, o), ("in", o, s)])
+        if near in index
+    ]
+    near, far, label = np.array(views, np.int64).reshape(-1, 3).T
+    colours, classes = np.zeros(len(nodes) + 1, np.int64), 0
+    while classes < (classes := len(np.unique(colours))):
+        seen = (label ^ colours[far]) * 0x2545F4914F6CDD1D
+        np.add.at(colours, near, (seen ^ (seen >> 29)) * seen)
+    return dict(zip(nodes, colours[:-1].tolist(), strict=True))
