@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quadframes.functions.terms import blank_label, is_blank
 
 # The characters that the SPARQL grammar does not allow between angle brackets.
-FORBIDDEN_IN_IRI = r'[\x00-\x20<>"{}|^`\\]'
+FORBIDDEN_IN_IRI = "".join(map(chr, range(0x21))) + '<>"{}|^`\\'
 
 # The namespace under which a blank node is given an IRI when it names a graph.
 BLANK_GRAPH_PREFIX = "urn:nodeid:"
@@ -14,10 +14,13 @@ BLANK_GRAPH_PREFIX = "urn:nodeid:"
 # Where HTML form encoding, which Spark offers, differs from the percent-encoding of RFC 3986.
 _FORM_TO_PERCENT = {"+": "%20", "*": "%2A", "%7E": "~"}
 
+# Java checks a class of single characters with one table lookup, and one with ranges more slowly.
+_NOTHING_FORBIDDEN = r"\A[^{}]*+\z".format("".join(rf"\x{ord(c):02x}" for c in FORBIDDEN_IN_IRI))
+
 
 def is_valid_iri(text: Column) -> Column:
     """Whether a text has a colon and can be written between angle brackets as it is."""
-    return text.contains(":") & ~text.rlike(FORBIDDEN_IN_IRI)
+    return text.contains(":") & text.rlike(_NOTHING_FORBIDDEN)
 
 
 def is_valid_resource(text: Column) -> Column:

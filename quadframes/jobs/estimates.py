@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframes.functions.terms import is_iri
-from quadframes.jobs.replies import checked_replies
+from quadframes.jobs.inputs import usable_selects
 from quadframes.operators import sketches
-from quadframes.operators.replies import result_rows, select_replies
+from quadframes.operators.replies import result_rows
 from quadframes.sources.tables import Tables, read_table
 
 QUANTILES = {"q50": 0.5, "q90": 0.9, "q99": 0.99}
@@ -31,7 +31,7 @@ def approx_frequent_terms(spark: SparkSession, tables: Tables, *, share: float =
 
 def approx_endpoint_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate how far each two endpoints return the same IRIs, to choose which ones to query."""
-    usable = select_replies(checked_replies(spark, tables))
+    usable = usable_selects(spark, tables)
     bound = usable.select("endpoint", F.explode(F.flatten(result_rows())).alias("term"))
     iris = bound.where(is_iri(F.col("term"))).select("endpoint", "term.text")
     return sketches.set_overlaps(iris).toDF("endpoint_a", "endpoint_b", "iris_a", "iris_b", "jaccard")

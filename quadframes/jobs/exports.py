@@ -3,23 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadframes.jobs.lookups import default_graph
+from quadframes.jobs.inputs import ALL_TRIPLES_VARIABLES, default_graph
 from quadframes.operators import calls, exports, scripts, transactions
-from quadframes.operators.statements import is_sound, statements
+from quadframes.operators.statements import STATEMENT, is_sound, statements
+from quadframes.plans.lineage import Scratch
 from quadframes.plans.skew import join_parts
 from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.text_files import write_csv, write_documents, write_lines
 from quadframes.sources.versions import Draft, publish
 
-_VARIABLES = ["a", "b", "c"]
-
-
-def _sound_statements(spark: SparkSession, tables: Tables, draft: Draft) -> DataFrame:
-    """The rows of the store that can be exported; the others go to the ``invalid`` table."""
-    quads = read_table(spark, tables, "quads")
-    draft.write("invalid", statements(quads.where(~is_sound())))
-    return quads.where(is_sound())
-
 
 def _save_scripts(draft: Draft, parts: DataFrame, stem: Column) -> DataFrame:
     """Save scripts as a table and as ``<stem>.ru`` files; a huge one as ``<stem>.ru.<part>`` files."""
@@ -32,8 +24,8 @@ def _save_scripts(draft: Draft, parts: DataFrame, stem: Column) -> DataFrame:
 
 def select_to_csv(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the default graph as one SPARQL CSV document, spread over the files of a folder."""
-    lines = exports.results_to_csv(default_graph(spark, tables), _VARIABLES)
-    header = exports.csv_header(_VARIABLES)
+    lines = exports.results_to_csv(default_graph(spark, tables), ALL_TRIPLES_VARIABLES)
+    header = exports.csv_header(ALL_TRIPLES_VARIABLES)
     with publish(spark, output) as draft:
         write_csv(lines, header, draft.add_folder("csv"))
     first = spark.range(0, 1, 1, 1).select(F.lit(True).alias("is_header"), F.lit(header).alias("line"))
@@ -42,7 +34,7 @@ def select_to_csv(spark: SparkSession, tables: Tables, output: str | None = None
 
 def select_to_json(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the default graph as JSON lines, one SPARQL JSON binding object per statement."""
-    objects = exports.results_to_json(default_graph(spark, tables), _VARIABLES)
+    objects = exports.results_to_json(default_graph(spark, tables), ALL_TRIPLES_VARIABLES)
     with publish(spark, output) as draft:
         folder = draft.add_folder("bindings")
         write_lines(objects.withColumnRenamed("json", "line"), folder)
@@ -53,9 +45,11 @@ def export_statement_lines(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Dump the store as text, one ``subject predicate object .`` line per statement."""
+    rendered = scripts.quads_to_lines(statements(read_table(spark, tables, "quads")))
+    destination = F.when(F.col("line").isNull(), "invalid").otherwise("lines")
     with publish(spark, output) as draft:
-        lines = scripts.quads_to_lines(statements(_sound_statements(spark, tables, draft)))
-        write_lines(lines, draft.add_folder("lines"))
+        lines, _ = draft.split(rendered, destination, lines=["g", "line"], invalid=STATEMENT)
+        write_lines(lines, draft.add_folder("text"))
     return lines
 
 
@@ -91,8 +85,10 @@ def export_store_scripts(
     most: int = scripts.SCRIPT_STATEMENTS,
 ) -> DataFrame:
     """Split the store into INSERT DATA scripts that load independently, and list what each holds."""
-    with publish(spark, output) as draft:
-        sound = _sound_statements(spark, tables, draft)
-        contents = draft.write("contents", scripts.assign_scripts(sound, most))
+    with publish(spark, output) as draft, Scratch() as scratch:
+        distinct = statements(read_table(spark, tables, "quads"))
+        checked = scratch.save(distinct.withColumn("sound", is_sound()))
+        draft.write("invalid", checked.where(~F.col("sound")).drop("sound"))
+        contents = draft.write("contents", scripts.assign_scripts(checked.where("sound"), most))
         _save_scripts(draft, scripts.render_scripts(contents), F.col("script_id"))
         return contents

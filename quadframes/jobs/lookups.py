@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quadframes.functions.terms import Term, literal, null_text, object_columns
 from quadframes.functions.text import contains_folded, language_matches
 from quadframes.jobs import names
+from quadframes.jobs.inputs import default_graph
 from quadframes.operators import requests
 from quadframes.operators.patterns import Scope, ask_all, bind, match, match_links
 from quadframes.operators.solutions import distinct
@@ -24,12 +25,6 @@ HEALTH_QUESTIONS = {
 }
 
 
-def default_graph(spark: SparkSession, tables: Tables, each_once: bool = True) -> DataFrame:
-    """The solutions of ``?a ?b ?c`` in the default graph of the store."""
-    quads = read_table(spark, tables, "quads")
-    return match(quads, "?a", "?b", "?c", Scope.DEFAULT_GRAPH, distinct=each_once)
-
-
 def select_bound(
     spark: SparkSession,
     tables: Tables,

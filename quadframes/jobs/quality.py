@@ -8,8 +8,7 @@ from quadframes.functions.literals import decode
 from quadframes.functions.terms import object_term
 from quadframes.operators import profiling, reasoning, statements
 from quadframes.operators.statements import STATEMENT, TRIPLE
-from quadframes.plans.lineage import cached
-from quadframes.sources.tables import Tables, read_table, write_store
+from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.versions import publish, publish_table
 
 NATIVE_TYPES = {
@@ -45,11 +44,12 @@ def skolemize_graphs(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def validate_statements(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Publish the clean statements as a store, and those with bad IRIs or values as ``faults``."""
+    """Publish the clean statements as a store, and those with bad IRIs or values as ``faulty``."""
     checked = statements.with_faults(statements.statements(read_table(spark, tables, "quads")))
-    with publish(spark, output) as draft, cached(checked):
-        write_store(draft, checked.where(F.size("faults") == 0).drop("faults"))
-        return draft.write("faults", checked.select(*STATEMENT, F.explode("faults").alias("fault")))
+    destination = F.when(F.size("faults") == 0, "quads").otherwise("faulty")
+    with publish(spark, output) as draft:
+        _, faulty = draft.split(checked, destination, quads=STATEMENT, faulty=checked.columns)
+    return faulty.select(*STATEMENT, F.explode("faults").alias("fault"))
 
 
 def profile_predicates(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from quadframes.functions.literals import number
 from quadframes.functions.terms import is_iri
-from quadframes.jobs import names
+from quadframes.jobs import inputs, names
 from quadframes.operators import exports, replies, updates
 from quadframes.operators.handlers import Fingerprint, ResultHandler, handle_replies
 from quadframes.operators.joins import optional
@@ -22,17 +22,12 @@ from quadframes.sources.text_files import write_documents
 from quadframes.sources.versions import Draft, publish
 
 
-def checked_replies(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Every captured reply once, parsed and judged."""
-    return replies.read_replies(read_table(spark, tables, "responses"))
-
-
 @contextmanager
 def _ingesting(
     spark: SparkSession, tables: Tables, output: str | None, having: tuple[str, ...] = ()
 ) -> Iterator[tuple[DataFrame, Draft]]:
     """The usable SELECT replies, and a new version in which the unusable ones are quarantined."""
-    captured = read_table(spark, tables, "responses").where(F.col("form") != "ask")
+    captured = inputs.captured_selects(spark, tables)
     with publish(spark, output) as draft, cached(replies.read_replies(captured)) as checked:
         draft.write("rejects", replies.rejects(checked))
         yield replies.select_replies(checked, having), draft
@@ -40,12 +35,13 @@ def _ingesting(
 
 def triage_replies(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Split the replies into ``usable`` and ``rejects``, and list each one's outcome and message."""
+    responses = read_table(spark, tables, "responses")
+    columns = [*responses.columns, "outcome", "message"]
     with publish(spark, output) as draft:
-        judged = checked_replies(spark, tables).drop("variables", "results", "boolean")
-        with cached(judged):
-            usable, rejects = replies.split_responses(judged)
-            both = draft.write("usable", usable).union(draft.write("rejects", rejects))
-    return both.select("doc_id", "status", "outcome", "message")
+        usable, rejects = draft.split(
+            replies.split_responses(responses), F.col("side"), usable=columns, rejects=columns
+        )
+    return usable.union(rejects).select("doc_id", "status", "outcome", "message")
 
 
 def ingest_select_replies(
@@ -65,23 +61,13 @@ def ingest_ask_replies(spark: SparkSession, tables: Tables, output: str | None =
         return draft.write("answers", answers)
 
 
-def flat_triple_results(results: DataFrame) -> DataFrame:
-    """Results of ``?a ?b ?c`` from files named by ``doc_id``, as plain text columns."""
-    return results.select(
-        F.substring_index("_file", ".", 1).cast("bigint").alias("doc_id"),
-        *(F.col(f"{name}.text").alias(name) for name in "abc"),
-        F.col("c.dt").alias("c_dt"),
-        F.col("c.lang").alias("c_lang"),
-    )
-
-
 def load_result_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Archive the SELECT replies as result ``files``, and load that folder as the table ``rows``."""
     with publish(spark, output) as draft:
         folder = draft.add_folder("files")
-        write_results_xml(replies.select_replies(checked_replies(spark, tables)), folder)
-        results = read_results_xml(spark, folder, ["a", "b", "c"])
-        return draft.write("rows", flat_triple_results(results))
+        write_results_xml(inputs.usable_selects(spark, tables, keep_bodies=True), folder)
+        results = read_results_xml(spark, folder, inputs.ALL_TRIPLES_VARIABLES)
+        return draft.write("rows", inputs.flat_file_results(results))
 
 
 def replies_to_csv(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -161,7 +147,7 @@ def harvest_replies_into_store(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Add the triples that endpoints returned to the store, in one named graph per endpoint."""
-    with _ingesting(spark, tables, output, having=("a", "b", "c")) as (usable, draft):
+    with _ingesting(spark, tables, output, having=inputs.ALL_TRIPLES_VARIABLES) as (usable, draft):
         harvest = replies.harvest_statements(usable)
         draft.write("skipped", harvest.where(F.col("reason").isNotNull()))
         sound = harvest.where(F.col("reason").isNull())
@@ -170,12 +156,12 @@ def harvest_replies_into_store(
 
 def list_reply_variables(spark: SparkSession, tables: Tables) -> DataFrame:
     """List each reply's variables and how often they are bound, to find the schemas in a capture."""
-    return replies.result_variables(replies.select_replies(checked_replies(spark, tables)))
+    return replies.result_variables(inputs.usable_selects(spark, tables))
 
 
 def join_replies_with_store(spark: SparkSession, tables: Tables) -> DataFrame:
     """Attach to each person that an endpoint returned the employers that the store knows."""
-    about_people = replies.select_replies(checked_replies(spark, tables), having=["person"])
+    about_people = replies.select_replies(inputs.usable_selects(spark, tables), having=["person"])
     results = replies.parse_results_xml(about_people, ["person", "name"]).select(
         "doc_id",
         "row_no",
@@ -189,10 +175,10 @@ def join_replies_with_store(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def compare_mirror_replies(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check that endpoints which were asked the same SELECT returned the same results."""
-    return replies.compare_mirrors(replies.select_replies(checked_replies(spark, tables)))
+    return replies.compare_mirrors(inputs.usable_selects(spark, tables))
 
 
 def find_unanswered_queries(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the queries that never got a usable reply from an endpoint, so they can be sent again."""
-    attempts = replies.summarize_attempts(checked_replies(spark, tables))
-    return replies.unanswered(materialize(attempts))
+    checked = replies.read_replies(read_table(spark, tables, "responses"))
+    return replies.unanswered(materialize(replies.summarize_attempts(checked)))

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframes.jobs import names
-from quadframes.jobs.replies import checked_replies, flat_triple_results
-from quadframes.operators.replies import select_replies
+from quadframes.jobs.inputs import ALL_TRIPLES_VARIABLES, flat_file_results, usable_selects
 from quadframes.operators.requests import triple_requests
 from quadframes.plans.lineage import cached
 from quadframes.sources.result_files import stream_results_xml, write_results_xml
@@ -28,10 +27,11 @@ def stream_result_files(
     output = output_root(spark, output)
     landing = f"{output}/landing"
     lot = F.pmod(F.xxhash64("doc_id"), deliveries).alias("lot")
-    with cached(select_replies(checked_replies(spark, tables)).select("doc_id", "body", lot)) as bodies:
+    usable = usable_selects(spark, tables, keep_bodies=True)
+    with cached(usable.select("doc_id", "body", lot)) as bodies:
         for delivery in range(deliveries):
             write_results_xml(bodies.where(F.col("lot") == delivery), landing)
-            rows = flat_triple_results(stream_results_xml(spark, landing, ["a", "b", "c"]))
+            rows = flat_file_results(stream_results_xml(spark, landing, ALL_TRIPLES_VARIABLES))
             replies.append_rows(rows, output).awaitTermination()
     return spark.read.schema(rows.schema).parquet(f"{output}/rows")
 
@@ -45,7 +45,7 @@ def stream_bound_csv(
 ) -> DataFrame:
     """Write the ``?a ?b ?c`` results with one predicate as CSV lines, as replies arrive."""
     output, responses = output_root(spark, output), stream_table(spark, tables, "responses")
-    replies.export_bound_csv(responses, ["a", "b", "c"], {"b": predicate}, output).awaitTermination()
+    replies.export_bound_csv(responses, ALL_TRIPLES_VARIABLES, {"b": predicate}, output).awaitTermination()
     return current(spark, output).read("lines")
 
 

@@ -1,16 +1,17 @@
 """Paths of any length over a two-column table of edges, from its first column to its second."""
 
-from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadframes.functions.terms import null_text
 from quadframes.plans.lineage import Scratch
 from quadframes.plans.skew import splittable
 
-# A search folds what it has found into one table whenever that is spread over this many.
-_TABLES_PER_SEARCH = 16
+# A search that is still going after this many passes stops to build shortcuts along chains.
+PASSES_BEFORE_SHORTCUTS = 20
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -29,48 +30,12 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
                 "source", "target", F.col("head_hops") + F.col("hops")
             )
             merged = paths.union(extended).groupBy("source", "target")
-            known = paths
-            paths, longest = scratch.save_measured(
-                merged.agg(F.min("hops").alias("hops")), F.max("hops")
-            )
-            scratch.discard(known)
+            shortest = merged.agg(F.min("hops").alias("hops"))
+            paths, longest = scratch.advance(paths, shortest, F.max("hops"))
             reach *= 2
         return scratch.keep(paths)
 
 
-def _breadth_first(
-    scratch: Scratch, start: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Repeat ``step`` on the rows found last, until it gives no row with unseen keys."""
-    frontier, size = scratch.save_counted(start)
-    found = [frontier]
-    while size:
-        if len(found) == _TABLES_PER_SEARCH:
-            found = [scratch.save(reduce(DataFrame.union, found).hint("rebalance"))]
-        seen = reduce(DataFrame.union, found).select(*keys)
-        unseen = step(frontier).join(seen, list(keys), "anti").select(*start.columns)
-        frontier, size = scratch.save_counted(unseen)
-        found.append(frontier)
-    return reduce(DataFrame.union, map(scratch.keep, found))
-
-
-def distances_to(edges: DataFrame, target: str) -> DataFrame:
-    """``(node, hops, via)`` for everything that reaches the target, the target itself included.
-
-    ``via`` is the smallest next node on a shortest path. Only what is reached is ever touched.
-    """
-    with Scratch() as scratch:
-        steps = scratch.save(edges.toDF("node", "via"))
-
-        def back(frontier: DataFrame) -> DataFrame:
-            arrived = frontier.select(F.col("node").alias("via"), (F.col("hops") + 1).alias("hops"))
-            return steps.join(arrived, "via").groupBy("node", "hops").agg(F.min("via").alias("via"))
-
-        origin = (F.lit(target), F.lit(0), F.lit(None).cast("string"))
-        start = edges.sparkSession.range(0, 1, 1, 1).select(*origin).toDF("node", "hops", "via")
-        return _breadth_first(scratch, start, ["node"], back)
-
-
 def chain_jumps(scratch: Scratch, successors: DataFrame) -> list[DataFrame]:
     """For nodes with one successor each: tables of ``(node, target)`` 1, 2, 4, ... steps ahead.
 
@@ -92,21 +57,60 @@ def chain_jumps(scratch: Scratch, successors: DataFrame) -> list[DataFrame]:
         )
 
 
+def _chain_shortcuts(scratch: Scratch, steps: DataFrame) -> DataFrame:
+    """The steps, and longer ones along the stretches where each node has a single way on."""
+    ways_on = steps.groupBy("node").agg(F.min("via").alias("via"), F.max("via").alias("other"))
+    chains = ways_on.where("via = other").select("node", "via")
+    for power, jumps in list(enumerate(chain_jumps(scratch, chains)))[1:]:
+        steps = steps.unionByName(jumps.join(chains, "node").withColumn("length", F.lit(2**power)))
+    return steps
+
+
+def distances_to(edges: DataFrame, target: str) -> DataFrame:
+    """``(node, hops, via)`` for everything that reaches the target, the target itself included.
+
+    ``via`` is the smallest next node on a shortest path. Each pass steps back only from the nodes
+    whose distance has just improved.
+    """
+    origin = {"node": F.lit(target), "hops": F.lit(0), "via": null_text(), "fresh": F.lit(True)}
+    known = edges.sparkSession.range(0, 1, 1, 1).withColumns(origin).drop("id")
+    with Scratch() as scratch:
+        direct = edges.toDF("node", "via").selectExpr("*", "via AS target", "1 AS length")
+        steps, known = scratch.save(direct), scratch.save(known)
+        for passes in count(1):
+            offers = steps.join(known.where("fresh").selectExpr("node AS target", "hops"), "target")
+            merged = (
+                known.selectExpr("node", "hops", "via", "false AS fresh")
+                .union(offers.selectExpr("node", "hops + length", "via", "true"))
+                .groupBy("node")
+                .agg(F.expr("min((hops, via)) AS best"), F.expr("min((hops, fresh)).fresh AS fresh"))
+                .select("node", "best.*", "fresh")
+            )
+            known, improved = scratch.advance(known, merged, F.bool_or("fresh"))
+            if not improved:
+                break
+            if passes == PASSES_BEFORE_SHORTCUTS:
+                steps = scratch.save(_chain_shortcuts(scratch, steps))
+        return scratch.keep(known).drop("fresh")
+
+
 def reachable(roots: DataFrame, edges: DataFrame, chains: DataFrame) -> DataFrame:
     """``(root, node)`` for every node that a root reaches through zero or more edges.
 
     ``chains`` picks at most one of the edges per node. Shortcuts along those edges let the search
     cross a long list in a logarithmic number of passes; they never change what is reached.
     """
+    start = roots.toDF("root").distinct().selectExpr("root", "root AS node", "true AS fresh")
     with Scratch() as scratch:
         shortcuts = chain_jumps(scratch, chains)[1:]
         steps = scratch.save(reduce(DataFrame.union, shortcuts, edges.toDF("node", "target")))
-
-        def onward(frontier: DataFrame) -> DataFrame:
-            return frontier.join(steps, "node").select("root", "target").distinct().toDF("root", "node")
-
-        start = roots.toDF("root").distinct().withColumn("node", F.col("root"))
-        return _breadth_first(scratch, start, ["root", "node"], onward)
+        known, growing = scratch.save_measured(start, F.bool_or("fresh"))
+        while growing:
+            offers = known.where("fresh").join(steps, "node").selectExpr("root", "target", "true")
+            merged = known.selectExpr("root", "node", "false AS fresh").union(offers)
+            unseen = merged.groupBy("root", "node").agg(F.bool_and("fresh").alias("fresh"))
+            known, growing = scratch.advance(known, unseen, F.bool_or("fresh"))
+        return scratch.keep(known).drop("fresh")
 
 
 def rings_of_three(edges: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """PageRank over a table of edges."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadframes.plans.lineage import Scratch, cached
@@ -30,8 +30,17 @@ def _adjacency(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _rank(base: float, damping: float) -> Column:
-    return base + damping * F.coalesce("inflow", F.lit(0.0))
+def _next_flows(adjacency: DataFrame, flows: DataFrame, base: float, damping: float) -> DataFrame:
+    """What reaches each node when every source hands ``base + damping * inflow`` to its targets."""
+    arriving = flows.where("lanes > 0").selectExpr(
+        "id", "explode(sequence(0, lanes - 1)) AS lane", "inflow"
+    )
+    shares = adjacency.join(arriving, ["id", "lane"], "left").selectExpr(
+        "inline(targets)", "1 / degree AS of_base", "nvl(inflow, 0) / degree AS of_inflow"
+    )
+    # The base stays out of the per-edge step, whose compiled code all iterations can then share.
+    inflow = base * F.sum("of_base") + damping * F.sum("of_inflow")
+    return shares.groupBy("id", "lanes").agg(inflow.alias("inflow"))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -49,16 +58,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         flows = scratch.save(nodes.select("id", "lanes", F.lit(0.0).alias("inflow")).limit(0))
         with cached(_adjacency(edges, nodes).sortWithinPartitions("id", "lane")) as adjacency:
             for _ in range(iterations):
-                lanes = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
-                arriving = flows.where(F.col("lanes") > 0).select("id", lanes, "inflow")
-                shares = adjacency.join(arriving, ["id", "lane"], "left").select(
-                    F.inline("targets"), (_rank(base, damping) / F.col("degree")).alias("share")
-                )
-                spent = flows
-                flows, moved = scratch.save_measured(
-                    shares.groupBy("id", "lanes").agg(F.sum("share").alias("inflow")), F.sum("inflow")
-                )
-                scratch.discard(spent)
+                following = _next_flows(adjacency, flows, base, damping)
+                flows, moved = scratch.advance(flows, following, F.sum("inflow"))
                 base = (1 - damping * (moved or 0.0)) / size
         ranked = scratch.keep(nodes).join(scratch.keep(flows), "id", "left")
-        return ranked.select("node", _rank(base, damping).alias("rank"))
+        return ranked.select("node", (base + damping * F.nvl("inflow", F.lit(0.0))).alias("rank"))

@@ -25,8 +25,16 @@ def is_http_error() -> Column:
     return ~F.col("status").eqNullSafe(HTTP_OK)
 
 
-def parse_replies(responses: DataFrame) -> DataFrame:
-    """Add ``outcome``, ``message``, ``variables``, ``results`` and ``boolean``. No body can raise."""
+def is_usable() -> Column:
+    """Whether a parsed reply passed all checks."""
+    return F.col("outcome") == USABLE
+
+
+def parse_replies(responses: DataFrame, keep_bodies: bool = False) -> DataFrame:
+    """Add ``outcome``, ``message``, ``variables``, ``results`` and ``boolean``. No body can raise.
+
+    A usable reply's body is dropped once it is decoded, unless ``keep_bodies`` asks for it.
+    """
     body, document = F.col("body"), F.col("_document")
     results = document["results"]["result"]
     answered = F.when(F.col("form") == "ask", document["boolean"].isNotNull()).otherwise(
@@ -43,7 +51,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     message = F.when(~terms.is_white_space(body), body).otherwise(status_line)
     # Spark does not push filters through an explode, so none of them can repeat the parse.
     parsed = F.explode(F.array(F.when(~is_http_error(), result_xml.parse_document(body))))
-    return responses.withColumn("_document", parsed).select(
+    replies = responses.withColumn("_document", parsed).select(
         *responses.columns,
         outcome.alias("outcome"),
         F.when(is_http_error(), message).alias("message"),
@@ -51,27 +59,28 @@ def parse_replies(responses: DataFrame) -> DataFrame:
         F.coalesce(F.transform(results, result_xml.decode_result), F.array()).alias("results"),
         document["boolean"].alias("boolean"),
     )
+    return replies if keep_bodies else replies.withColumn("body", F.when(~is_usable(), body))
 
 
-def read_replies(responses: DataFrame) -> DataFrame:
+def read_replies(responses: DataFrame, keep_bodies: bool = False) -> DataFrame:
     """``parse_replies`` once per ``doc_id``, however often a reply was captured."""
-    return parse_replies(responses.dropDuplicates(["doc_id"]))
+    return parse_replies(responses.dropDuplicates(["doc_id"]), keep_bodies)
 
 
 def rejects(replies: DataFrame) -> DataFrame:
     """The replies that cannot be used, each with what went wrong."""
-    return replies.where(F.col("outcome") != USABLE).drop("variables", "results", "boolean")
+    return replies.where(~is_usable()).drop("variables", "results", "boolean")
 
 
-def split_responses(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable replies and the rejects, as captured. Every reply is in exactly one of them."""
-    unusable = rejects(replies)
-    return replies.where(F.col("outcome") == USABLE).select(*unusable.columns), unusable
+def split_responses(responses: DataFrame) -> DataFrame:
+    """Each reply once and as captured, with its outcome and its ``side``: usable or rejects."""
+    judged = read_replies(responses, keep_bodies=True).drop("variables", "results", "boolean")
+    return judged.withColumn("side", F.when(is_usable(), "usable").otherwise("rejects"))
 
 
 def select_replies(replies: DataFrame, having: Sequence[str] = ()) -> DataFrame:
     """The usable SELECT replies whose header has all the given variables."""
-    selected = replies.where((F.col("outcome") == USABLE) & (F.col("form") != "ask"))
+    selected = replies.where(is_usable() & (F.col("form") != "ask"))
     for name in having:
         selected = selected.where(F.array_contains("variables", name))
     return selected
@@ -126,7 +135,7 @@ def result_variables(replies: DataFrame) -> DataFrame:
 
 def parse_ask_xml(replies: DataFrame) -> DataFrame:
     """Add ``answer`` and ``failed`` to ASK replies. A failure has no answer, and is never false."""
-    failed = F.col("outcome") != USABLE
+    failed = ~is_usable()
     says_true = F.col("boolean").rlike(r"(?i)\A[ \t\r\n]*true[ \t\r\n]*\z")
     return replies.withColumns({"answer": F.when(~failed, says_true), "failed": failed})
 
@@ -208,7 +217,7 @@ def summarize_attempts(replies: DataFrame) -> DataFrame:
         latest["doc_id"].alias("last_doc_id"),
         latest["received_at"].alias("last_at"),
         latest["status"].alias("last_status"),
-        F.bool_or(F.col("outcome") == USABLE).alias("answered"),
+        F.bool_or(is_usable()).alias("answered"),
     )
 
 

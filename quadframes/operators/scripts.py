@@ -45,9 +45,9 @@ def _frame(opening: Column, closing: Column) -> Column:
 
 
 def quads_to_lines(quads: DataFrame, with_graph: bool = False) -> DataFrame:
-    """Each row as ``g`` and its ``line``, or with ``with_graph`` as its whole ``GRAPH`` block."""
+    """Add each row's ``line``, or its whole ``GRAPH`` block; null where it would come out corrupt."""
     text = formats.statement_block() if with_graph else formats.statement_line()
-    return quads.select("g", _checked(text, is_sound()).alias("line"))
+    return quads.withColumn("line", F.when(is_sound(), text))
 
 
 def calls_to_updates(calls: DataFrame, call_statements: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def _with_blank_groups(tied: DataFrame) -> DataFrame:
 
 
 def assign_scripts(quads: DataFrame, most: int = SCRIPT_STATEMENTS) -> DataFrame:
-    """Give each statement a ``script_id``, so that scripts can be loaded independently.
+    """Give distinct statements a ``script_id``, so that scripts can be loaded independently.
 
     A blank label means one node only inside one request, so statements that are tied through blank
     nodes stay together. Groups and loose statements are laid end to end, and each goes to the slot
@@ -116,8 +116,8 @@ def assign_scripts(quads: DataFrame, most: int = SCRIPT_STATEMENTS) -> DataFrame
     own, and only such a script can have more than ``most`` statements.
     """
     slot_size = (most + 1) // 2
-    loose, loose_count = number_rows(statements(quads.where(~has_blank_node())), "start")
-    tied = materialize(_with_blank_groups(quads.where(has_blank_node())).distinct())
+    loose, loose_count = number_rows(quads.where(~has_blank_node()), "start")
+    tied = materialize(_with_blank_groups(quads.where(has_blank_node())))
     groups, _ = running_total(tied.groupBy("group").count(), "count", "start")
 
     def script_id(start: Column, size: Column) -> Column:
@@ -142,4 +142,4 @@ def quads_to_updates(
     quads: DataFrame, op: str = "add", graphs: Sequence[str] = (), most: int = SCRIPT_STATEMENTS
 ) -> DataFrame:
     """Scripts of bounded size that add or remove statements, in their own graph or the given ones."""
-    return render_scripts(assign_scripts(in_graphs(quads, graphs), most), op)
+    return render_scripts(assign_scripts(statements(in_graphs(quads, graphs)), most), op)

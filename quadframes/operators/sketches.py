@@ -35,14 +35,14 @@ def distinct_terms_per_graph(quads: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in hashes.items()),
     )
-    scopes = F.stack(F.lit(2), F.lit("graph"), "g", F.lit("all"), null_text()).alias("scope", "g")
-    return (
-        per_graph.select(scopes, "n_rows", *hashes)
-        .groupBy("scope", "g")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in hashes),
-        )
+    merged = [
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        *(F.hll_union_agg(name).alias(name) for name in hashes),
+    ]
+    overall = per_graph.groupBy(F.pmod(F.hash("g"), MERGE_LANES)).agg(*merged).agg(*merged)
+    counts = ["n_rows", *(F.hll_sketch_estimate(name).alias(name) for name in hashes)]
+    return per_graph.select(F.lit("graph").alias("scope"), "g", *counts).union(
+        overall.select(F.lit("all"), null_text(), *counts)
     )
 
 

@@ -76,8 +76,8 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        for table in list(self._folders):
-            self.discard(table)
+        for folder in self._folders.values():
+            folder.remove()
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows and return the table that reads them."""
@@ -96,11 +96,13 @@ class Scratch:
         """Like ``save``, and give the number of rows."""
         return self.save_measured(rows, F.count(F.lit(1)))
 
+    def advance(self, spent: DataFrame, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """Like ``save_measured``, and then remove the saved table that the new one replaces."""
+        saved = self.save_measured(rows, measure)
+        self._folders.pop(spent).remove()
+        return saved
+
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a saved table outlive the block, because the result reads it."""
         del self._folders[table]
         return table
-
-    def discard(self, table: DataFrame) -> None:
-        """Remove a saved table as soon as a later step has replaced it."""
-        self._folders.pop(table).remove()

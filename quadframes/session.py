@@ -39,7 +39,10 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in those of ``RUNTIME_SETTINGS`` for which the session has made no choice itself."""
-    for key, value in RUNTIME_SETTINGS.items():
+    # By default a batch of small files is listed with one task per file, which outweighs reading it.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    for key, value in (RUNTIME_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

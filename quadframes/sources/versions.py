@@ -14,12 +14,13 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quadframes.plans.lineage import new_folder
@@ -60,16 +61,33 @@ class Draft(Version):
 
     def add_folder(self, name: str, generation: int = 0) -> str:
         """Name one more folder of a table, for the caller to fill in any format."""
-        path = f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
-        table = self.tables.setdefault(name, {"folders": []})
-        table["folders"].append({"path": path, "generation": generation})
-        return f"{self.root}/{path}"
+        return self._register(name, self._fresh_path(name), generation)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as stored."""
         self.tables.pop(name, None)
         return self._add_rows(name, rows)
 
+    def split(
+        self, rows: DataFrame, destination: Column, **columns: Sequence[str]
+    ) -> list[DataFrame]:
+        """Write several tables in one pass: each row goes to the one that ``destination`` names.
+
+        The keywords give the columns of each table. The tables are returned in that order.
+        """
+        path, table = self._fresh_path("+".join(columns)), F.col("_table")
+        users = {
+            column: [name for name, wanted in columns.items() if column in wanted]
+            for column in rows.columns
+        }
+        cells = [F.when(table.isin(names), F.col(column)).alias(column) for column, names in users.items() if names]
+        routed = rows.withColumn("_table", destination).select(table.alias("table"), *cells)
+        routed.write.partitionBy("table").parquet(f"{self.root}/{path}")
+        for name, wanted in columns.items():
+            self.tables[name] = {"folders": [], "schema": rows.select(*wanted).schema.jsonValue()}
+            StoragePath(self.spark, self._register(name, f"{path}/table={name}")).make_folder()
+        return [self.read(name) for name in columns]
+
     def append(self, name: str, rows: DataFrame, combine: Combine | None = None) -> DataFrame:
         """Add rows to a table, and return them as stored.
 
@@ -88,6 +106,14 @@ class Draft(Version):
             self._add_rows(name, combine(pile) if combine else pile, generation + 1)
         return stored
 
+    def _fresh_path(self, name: str) -> str:
+        return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _register(self, name: str, path: str, generation: int = 0) -> str:
+        table = self.tables.setdefault(name, {"folders": []})
+        table["folders"].append({"path": path, "generation": generation})
+        return f"{self.root}/{path}"
+
     def _add_rows(self, name: str, rows: DataFrame, generation: int = 0) -> DataFrame:
         folder = self.add_folder(name, generation)
         rows.write.parquet(folder)
