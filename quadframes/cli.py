@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job. With ``--output`` its result is published, and without it the first rows are shown."""
+    """Run a job: publish its result to ``--output``, or else show the first rows."""
     options = vars(_parser().parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     tables = _Locations(options.pop("tables"), options.pop("table"))

@@ -31,13 +31,15 @@ STRING_ESCAPES = {
 }
 
 # The fixed text of an update request, spaces included.
-INSERT_OPEN = "INSERT DATA \n{ \n"
-DELETE_OPEN = "DELETE DATA \n{ \n"
+COMMAND_OPEN = {"add": "INSERT DATA \n{ \n", "remove": "DELETE DATA \n{ \n"}
 COMMAND_CLOSE = "}"
 COMMAND_SEPARATOR = "; "
 GRAPH_OPEN = "    GRAPH <%s> { \n"
 OWN_GRAPH_CLOSE = "    }\n"
 LISTED_GRAPH_CLOSE = " } \n"
+CLEAR_EVERYTHING = "CLEAR ALL"
+CLEAR_DEFAULT_GRAPH = "CLEAR DEFAULT; "
+CLEAR_NAMED_GRAPH = "CLEAR GRAPH <%s>; "
 
 
 def _between(before: str, text: Column, after: str) -> Column:
@@ -122,4 +124,4 @@ def statement_block() -> Column:
 
 def command_open(op: Column) -> Column:
     """The opening of the command that carries out an ``add`` or a ``remove``."""
-    return F.when(op == "add", INSERT_OPEN).otherwise(DELETE_OPEN)
+    return F.when(op == "add", COMMAND_OPEN["add"]).otherwise(COMMAND_OPEN["remove"])

@@ -25,6 +25,8 @@ FLOATING_FORM = rf"{DECIMAL_FORM}(?:[eE]{INTEGER_FORM})?|-?INF|NaN"
 LOCAL_TIME_FORM = r"(?!0000)\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 ZONE_FORM = r"(?:Z|[+-](?:(?:0\d|1[0-3]):[0-5]\d|14:00))"
 
+LANGUAGE_TAG_FORM = r"[a-zA-Z]++(?:-[a-zA-Z0-9]++)*+"
+
 # The datatype that a value of each Spark type is written with.
 DATATYPES = {
     T.StringType: V.XSD_STRING,

@@ -88,7 +88,7 @@ def _leaders(pairs: Iterable[tuple[str, str]]) -> dict[str, str]:
 
 
 def _colours(edges: set[Edge]) -> dict[str, int]:
-    """Hash each blank node's surroundings, further and further out, until no more nodes separate."""
+    """Hash each blank node's surroundings, ever further out, until no more nodes separate."""
     nodes = sorted({end for edge in edges for end in _blank_ends(edge)})
     index = {node: place for place, node in enumerate(nodes)}
     views = [

@@ -1,8 +1,9 @@
 """Ready-to-run jobs: functions of ``(spark, tables)`` that return their main result.
 
-``tables`` is a folder of ``<name>.parquet`` tables, or a mapping from names to locations. A job that
-writes takes an ``output`` location and publishes all its tables there as one new version; without
-one it uses a fresh place in the shared checkpoint folder. Keyword arguments say what to ask.
+``tables`` is a folder of ``<name>.parquet`` tables, or a mapping from names to locations. A job
+that writes takes an ``output`` location and publishes all its tables there as one new version;
+without one it uses a fresh place in the shared checkpoint folder. Keyword arguments say what to
+ask.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as a cross-check.
 """

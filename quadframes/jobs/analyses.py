@@ -13,7 +13,6 @@ from quadframes.operators.paths import rings_of_three
 from quadframes.operators.patterns import match, match_links
 from quadframes.operators.solutions import Descending, aggregate, extend, filter_values
 from quadframes.operators.statements import triples
-from quadframes.plans.numbering import number_rows
 from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.versions import publish_table
 
@@ -38,7 +37,9 @@ def filter_by_value(
     quads = read_table(spark, tables, "quads")
     price, published = F.col("price"), F.col("published")
     prices = extend(match(quads, "?work", names.PRICE, "?amount"), price=number(F.col("amount")))
-    dates = extend(match(quads, "?work", names.PUBLISHED, "?date"), published=instant(F.col("date")))
+    dates = extend(
+        match(quads, "?work", names.PUBLISHED, "?date"), published=instant(F.col("date"))
+    )
     kept = join_patterns(
         filter_values(prices, (price >= at_least) & (price < below)),
         filter_values(dates, published >= F.lit(since).cast("timestamp")),
@@ -106,7 +107,7 @@ def optional_with_condition(spark: SparkSession, tables: Tables, *, below: float
 
 
 def join_on_unbound(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Pair people with employers whose place does not contradict theirs; an unknown place fits any."""
+    """Pair people with employers whose place agrees with theirs; an unknown place fits any."""
     quads = read_table(spark, tables, "quads")
     people = optional(
         match_links(quads, "?person", names.EMPLOYER, "?org"),
@@ -117,7 +118,9 @@ def join_on_unbound(spark: SparkSession, tables: Tables) -> DataFrame:
         match_links(quads, "?org", names.BASED_IN, "?place"),
     )
     has_place, left, right = F.col("place").isNotNull(), F.col("_left"), F.col("_right")
-    pairs = join_patterns(people.withColumn("_left", has_place), orgs.withColumn("_right", has_place))
+    pairs = join_patterns(
+        people.withColumn("_left", has_place), orgs.withColumn("_right", has_place)
+    )
     bound_by = F.when(left & right, "both").when(left, "left").when(right, "right")
     return pairs.select("person", "org", "place", bound_by.otherwise("neither").alias("bound_by"))
 
@@ -147,7 +150,11 @@ def minus_patterns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the likes that are not returned, among people without a mentor."""
     quads = read_table(spark, tables, "quads")
     remaining = match_links(quads, "?a", names.LIKES, "?b")
-    for pattern in (("?b", names.LIKES, "?a"), ("?a", names.MENTOR, "?m"), ("?x", names.CITES, "?y")):
+    for pattern in (
+        ("?b", names.LIKES, "?a"),
+        ("?a", names.MENTOR, "?m"),
+        ("?x", names.CITES, "?y"),
+    ):
         remaining = minus(remaining, match_links(quads, *pattern, distinct=False))
     return remaining
 
@@ -194,8 +201,7 @@ def order_all_terms(spark: SparkSession, tables: Tables, output: str | None = No
     """Publish all triples sorted by object and numbered; the files are in order by their names."""
     everything = triples(read_table(spark, tables, "quads"))
     ordered = solutions.order_by(everything, [*term_order(object_term()), F.col("s"), F.col("p")])
-    numbered, _ = number_rows(ordered, "position")
-    return publish_table(output, "ordered", numbered)
+    return publish_table(output, "ordered", ordered)
 
 
 def order_and_page(
@@ -209,7 +215,7 @@ def order_and_page(
         match(quads, "?person", names.EMAIL, "?email"),
     )
     keys = [Descending(F.col("age") + 0.0), *text_order(F.col("email")), F.col("person")]
-    found = solutions.page(people, keys, limit, offset)
+    found = solutions.order_by(people, keys, limit, offset)
     return found.select("position", "person", "age", _text("email"))
 
 

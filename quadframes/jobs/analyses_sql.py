@@ -86,7 +86,8 @@ FROM (SELECT *, {sql.NUMBER} AS amount, {sql.INSTANT} AS moment FROM {sql.TRIPLE
 
 ORDER_AND_PAGE = f"""
 SELECT row_number() OVER (ORDER BY age DESC,
-    CASE WHEN o IS NULL THEN 0 WHEN dt IS NOT NULL THEN 3 WHEN starts_with(o, '_:') THEN 1 ELSE 2 END,
+    CASE WHEN o IS NULL THEN 0 WHEN dt IS NOT NULL THEN 3
+        WHEN starts_with(o, '_:') THEN 1 ELSE 2 END,
     o, s) - 1 AS position, s AS person, age, o AS email
 FROM (SELECT s, {sql.NUMBER} AS age FROM {sql.triples_of("age")})
     LEFT JOIN {sql.triples_of("email")} USING (s)

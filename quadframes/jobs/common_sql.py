@@ -135,7 +135,8 @@ captured AS (
 judged AS (
     SELECT *, CASE
         WHEN status IS DISTINCT FROM 200 THEN 'http_error'
-        WHEN NOT regexp_full_match(coalesce(markup, ''), '(?s)(<\?xml[^>]*>)?\s*<sparql.*</sparql>\s*')
+        WHEN NOT regexp_full_match(coalesce(markup, ''),
+            '(?s)(<\?xml[^>]*>)?\s*<sparql.*</sparql>\s*')
             THEN 'malformed'
         WHEN NOT contains(markup, if(form = 'ask', '<boolean', '<results')) THEN 'no_answer'
         WHEN contains(markup, '<triple') THEN 'nested_triple'
@@ -154,20 +155,24 @@ results AS (
     FROM selects),
 bindings AS (
     SELECT doc_id, row_no, regexp_extract(xml, 'name={_QUOTED}', 1) AS variable,
-        regexp_extract(arg_max(xml, place), '(?s)^[^>]*>\s*<(uri|bnode|literal)([^>]*?)(?:/>|>({_ANY})</)',
+        regexp_extract(arg_max(xml, place),
+            '(?s)^[^>]*>\s*<(uri|bnode|literal)([^>]*?)(?:/>|>({_ANY})</)',
             ['tag', 'attributes', 'content']) AS element
     FROM (
         SELECT doc_id, row_no, generate_subscripts(found, 1) AS place, unnest(found) AS xml
         FROM (
-            SELECT *, regexp_extract_all(xml, '(?s)<binding [^>]*/>|<binding {_ANY}</binding>') AS found
+            SELECT *, regexp_extract_all(xml, '(?s)<binding [^>]*/>|<binding {_ANY}</binding>')
+                AS found
             FROM results))
     GROUP BY doc_id, row_no, variable),
 terms AS (
     SELECT doc_id, row_no, variable, replace(element.tag, 'uri', 'iri') AS kind,
-        if(kind = 'bnode', '_:', '') || regexp_replace({_xml_text("element.content")}, '^[ \t\r\n]*$', '') AS o,
+        if(kind = 'bnode', '_:', '')
+            || regexp_replace({_xml_text("element.content")}, '^[ \t\r\n]*$', '') AS o,
         nullif(lower(regexp_extract(element.attributes, 'xml:lang={_QUOTED}', 1)), '') AS lang,
         CASE WHEN lang IS NOT NULL THEN '{RDF}langString' WHEN kind = 'literal' THEN coalesce(
-            nullif(regexp_extract(element.attributes, 'datatype={_QUOTED}', 1), ''), '{XSD}string') END AS dt
+            nullif(regexp_extract(element.attributes, 'datatype={_QUOTED}', 1), ''),
+                '{XSD}string') END AS dt
     FROM bindings WHERE element.tag <> ''),
 cells AS (
     SELECT doc_id, row_no, var_no, variable, coalesce(kind, 'unbound') AS kind, o, dt, lang
@@ -175,7 +180,7 @@ cells AS (
 
 
 def variable(name: str, columns: str = "kind, o, dt, lang") -> str:
-    """A join that gives each of ``results`` the term of one variable, under that variable's name."""
+    """A join that gives each of ``results`` the term of one variable, under its name."""
     return f"""LEFT JOIN (SELECT doc_id, row_no, {columns} FROM terms WHERE variable = '{name}')
         AS "{name}" USING (doc_id, row_no)"""
 
@@ -200,7 +205,8 @@ failed AS (
     SELECT call_id FROM handed WHERE NOT {SOUND}
     UNION
     SELECT call_id FROM listed
-    WHERE NOT {valid_resource("graph")} OR if(op = 'clear', starts_with(graph, '_:'), graph IS NULL)),
+    WHERE NOT {valid_resource("graph")}
+        OR if(op = 'clear', starts_with(graph, '_:'), graph IS NULL)),
 carried AS (FROM handed ANTI JOIN failed USING (call_id)),
 clears AS (
     SELECT calls.turn, graphs = [] AS everything, graph

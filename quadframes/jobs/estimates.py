@@ -24,7 +24,9 @@ def approx_value_quantiles(
     return sketches.value_quantiles(read_table(spark, tables, "quads"), quantiles)
 
 
-def approx_frequent_terms(spark: SparkSession, tables: Tables, *, share: float = 0.002) -> DataFrame:
+def approx_frequent_terms(
+    spark: SparkSession, tables: Tables, *, share: float = 0.002
+) -> DataFrame:
     """Find the subjects and objects that fill at least a given share of the store's rows."""
     return sketches.frequent_terms(read_table(spark, tables, "quads"), share)
 
@@ -34,4 +36,6 @@ def approx_endpoint_overlap(spark: SparkSession, tables: Tables) -> DataFrame:
     usable = usable_selects(spark, tables)
     bound = usable.select("endpoint", F.explode(F.flatten(result_rows())).alias("term"))
     iris = bound.where(is_iri(F.col("term"))).select("endpoint", "term.text")
-    return sketches.set_overlaps(iris).toDF("endpoint_a", "endpoint_b", "iris_a", "iris_b", "jaccard")
+    return sketches.set_overlaps(iris).toDF(
+        "endpoint_a", "endpoint_b", "iris_a", "iris_b", "jaccard"
+    )

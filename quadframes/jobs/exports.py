@@ -1,20 +1,39 @@
 """Jobs that write the store, its calls and its transactions as text for other systems."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframes.jobs.inputs import ALL_TRIPLES_VARIABLES, default_graph
 from quadframes.operators import calls, exports, scripts, transactions
-from quadframes.operators.statements import STATEMENT, is_sound, statements
+from quadframes.operators.requests import request_queries, triple_requests
+from quadframes.operators.statements import (
+    STATEMENT,
+    has_blank_node,
+    is_sound,
+    skolemize_graphs,
+    statements,
+)
 from quadframes.plans.lineage import Scratch
 from quadframes.plans.skew import join_parts
+from quadframes.sources.nquads import nquads_line
 from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.text_files import write_csv, write_documents, write_lines
-from quadframes.sources.versions import Draft, publish
+from quadframes.sources.versions import Draft, publish, publish_table
+
+
+def _save_lines(rendered: DataFrame, columns: Sequence[str], output: str | None) -> DataFrame:
+    """Publish statement rows as ``lines`` and as ``text``; those without a line are ``invalid``."""
+    destination = F.when(F.col("line").isNull(), "invalid").otherwise("lines")
+    with publish(rendered.sparkSession, output) as draft:
+        lines, _ = draft.split(rendered, destination, lines=columns, invalid=STATEMENT)
+        write_lines(lines, draft.add_folder("text"))
+        return lines
 
 
 def _save_scripts(draft: Draft, parts: DataFrame, stem: Column) -> DataFrame:
-    """Save scripts as a table and as ``<stem>.ru`` files; a huge one as ``<stem>.ru.<part>`` files."""
+    """Save scripts as a table and as files: ``<stem>.ru``, or ``<stem>.ru.<part>`` if huge."""
     stored = draft.write("scripts", parts)
     suffix = F.when(F.col("part") > 0, F.format_string("%07d", "part"))
     name = F.concat_ws(".", stem.cast("string"), F.lit("ru"), suffix)
@@ -28,7 +47,9 @@ def select_to_csv(spark: SparkSession, tables: Tables, output: str | None = None
     header = exports.csv_header(ALL_TRIPLES_VARIABLES)
     with publish(spark, output) as draft:
         write_csv(lines, header, draft.add_folder("csv"))
-    first = spark.range(0, 1, 1, 1).select(F.lit(True).alias("is_header"), F.lit(header).alias("line"))
+    first = spark.range(0, 1, 1, 1).select(
+        F.lit(True).alias("is_header"), F.lit(header).alias("line")
+    )
     return first.union(lines.select(F.lit(False), "line"))
 
 
@@ -46,17 +67,44 @@ def export_statement_lines(
 ) -> DataFrame:
     """Dump the store as text, one ``subject predicate object .`` line per statement."""
     rendered = scripts.quads_to_lines(statements(read_table(spark, tables, "quads")))
-    destination = F.when(F.col("line").isNull(), "invalid").otherwise("lines")
+    return _save_lines(rendered, ["g", "line"], output)
+
+
+def export_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Dump the store with its graphs as N-Quads, which other stores can load in bulk."""
+    distinct = statements(read_table(spark, tables, "quads"))
+    return _save_lines(
+        distinct.withColumn("line", F.when(is_sound(), nquads_line())), ["line"], output
+    )
+
+
+def export_request_queries(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Render each request as the query to send to an endpoint; null where no safe query exists."""
+    stored = read_table(spark, tables, "requests")
+    select, ask = (
+        request_queries(triple_requests(stored, form), form) for form in ("select", "ask")
+    )
+    return publish_table(output, "queries", select.union(ask).select("request_id", "query"))
+
+
+def export_clear_scripts(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Render each clear call as the CLEAR request that an endpoint accepts."""
+    clears = read_table(spark, tables, "update_calls").where(F.col("op") == "clear")
     with publish(spark, output) as draft:
-        lines, _ = draft.split(rendered, destination, lines=["g", "line"], invalid=STATEMENT)
-        write_lines(lines, draft.add_folder("text"))
-    return lines
+        failed = draft.write("failed_calls", calls.failed_calls(clears))
+        return draft.write(
+            "scripts", scripts.clears_to_updates(clears.join(failed, "call_id", "anti"))
+        )
 
 
 def export_update_scripts(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
-    """Render each add or remove call as the INSERT DATA or DELETE DATA script an endpoint accepts."""
+    """Render each add or remove call as an INSERT DATA or DELETE DATA script for an endpoint."""
     chosen = read_table(spark, tables, "update_calls").where(F.col("op").isin("add", "remove"))
     handed = read_table(spark, tables, "call_statements")
     with publish(spark, output) as draft:
@@ -72,11 +120,38 @@ def export_transaction_scripts(
     log = read_table(spark, tables, "txn_log")
     with publish(spark, output) as draft:
         refused = draft.write("failed_transactions", scripts.unexportable_transactions(log))
-        parts = scripts.changes_to_updates(log, transactions.commits(log).join(refused, "txn", "anti"))
+        parts = scripts.changes_to_updates(
+            log, transactions.commits(log).join(refused, "txn", "anti")
+        )
         saved = _save_scripts(draft, parts, F.format_string("%019d", "commit_seq"))
         return join_parts(saved, ["txn", "commit_seq"], "script")
 
 
+def export_patch_scripts(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    most: int = scripts.SCRIPT_STATEMENTS,
+) -> DataFrame:
+    """Render the net effect of the whole log as a few scripts that a mirror can run in any order.
+
+    No request can name a blank node that a mirror already holds, so such changes are ``left_out``.
+    """
+    with publish(spark, output) as draft, Scratch() as scratch:
+        net = scratch.save(transactions.net_changes(read_table(spark, tables, "txn_log")))
+        net, expressible = skolemize_graphs(net), is_sound() & ~has_blank_node()
+        draft.write("left_out", net.where(~expressible))
+
+        def scripts_for(op: str) -> DataFrame:
+            changes = net.where(expressible & (F.col("op") == op))
+            return scripts.quads_to_updates(changes, op, most=most).withColumn("op", F.lit(op))
+
+        parts = scripts_for("add").union(scripts_for("remove"))
+        saved = _save_scripts(draft, parts, F.concat_ws("-", "op", "script_id"))
+        return join_parts(saved, ["op", "script_id"], "script")
+
+
 def export_store_scripts(
     spark: SparkSession,
     tables: Tables,
@@ -84,7 +159,7 @@ def export_store_scripts(
     *,
     most: int = scripts.SCRIPT_STATEMENTS,
 ) -> DataFrame:
-    """Split the store into INSERT DATA scripts that load independently, and list what each holds."""
+    """Split the store into INSERT DATA scripts that load independently, listing their contents."""
     with publish(spark, output) as draft, Scratch() as scratch:
         distinct = statements(read_table(spark, tables, "quads"))
         checked = scratch.save(distinct.withColumn("sound", is_sound()))

@@ -26,6 +26,31 @@ FROM {sql.STATEMENTS} WHERE g IS NULL"""
 
 EXPORT_STATEMENT_LINES = f"SELECT g, {_LINE} AS line FROM {sql.STATEMENTS} WHERE {sql.SOUND}"
 
+EXPORT_NQUADS = f"""
+SELECT concat_ws(' ', {_resource("s")}, '<' || p || '>', {_OBJECT}, {_resource("g")}, '.') AS line
+FROM {sql.STATEMENTS} WHERE {sql.SOUND}"""
+
+EXPORT_REQUEST_QUERIES = f"""
+WITH written AS (
+    SELECT request_id, form, '<' || a || '>' AS x, '<' || b || '>' AS y, {_OBJECT} AS z,
+        [iri FOR iri IN [a, b, if(dt IS NULL, o, NULL)] IF starts_with(iri, '_:')] = []
+        AND [iri FOR iri IN [a, b, coalesce(dt, o)] IF NOT {sql.valid_iri("iri")}] = []
+        AND (dt IS NULL OR lang IS NULL OR lang SIMILAR TO '[a-zA-Z]+(-[a-zA-Z0-9]+)*') AS safe
+    FROM (SELECT *, c AS o, if(c IS NULL, NULL, c_dt) AS dt, c_lang AS lang FROM requests))
+SELECT request_id, CASE WHEN safe THEN concat_ws(' ',
+    if(form = 'ask', 'ASK', concat_ws(' ', 'SELECT', coalesce('(' || x || ' AS ?a)', '?a'),
+        coalesce('(' || y || ' AS ?b)', '?b'), coalesce('(' || z || ' AS ?c)', '?c'), 'WHERE')),
+    '{{', coalesce(x, '?a'), coalesce(y, '?b'), coalesce(z, '?c'), '}}') END AS query
+FROM written WHERE form IN ('select', 'ask')"""
+
+EXPORT_CLEAR_SCRIPTS = f"""
+WITH {sql.CALLS}
+SELECT call_id, string_agg(
+    CASE WHEN graph_no IS NULL THEN 'CLEAR ALL' WHEN graph IS NULL THEN 'CLEAR DEFAULT; '
+        ELSE 'CLEAR GRAPH <' || graph || '>; ' END, '' ORDER BY graph_no) AS script
+FROM calls ANTI JOIN failed USING (call_id) LEFT JOIN listed USING (call_id)
+WHERE calls.op = 'clear' GROUP BY call_id"""
+
 EXPORT_UPDATE_SCRIPTS = f"""
 WITH {sql.CALLS},
 blocks AS (
@@ -36,7 +61,8 @@ blocks AS (
     SELECT call_id, pos, {_IN_OWN_GRAPH} FROM carried WHERE graph_no IS NULL)
 SELECT call_id, {_OPEN} || coalesce(string_agg(block, '' ORDER BY graph_no), '') || '}}' AS script
 FROM calls ANTI JOIN failed USING (call_id) LEFT JOIN blocks USING (call_id)
-WHERE op IN ('add', 'remove') AND call_id NOT IN (SELECT call_id FROM carried WHERE {_REMOVES_BLANK})
+WHERE op IN ('add', 'remove') AND call_id NOT IN (SELECT call_id FROM carried
+    WHERE {_REMOVES_BLANK})
 GROUP BY call_id, op"""
 
 EXPORT_TRANSACTION_SCRIPTS = f"""

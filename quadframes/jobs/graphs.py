@@ -12,7 +12,9 @@ from quadframes.sources.versions import publish, publish_table
 from quadframes.vocabulary import RDF_TYPE
 
 
-def path_closure(spark: SparkSession, tables: Tables, *, predicate: str = names.WITHIN) -> DataFrame:
+def path_closure(
+    spark: SparkSession, tables: Tables, *, predicate: str = names.WITHIN
+) -> DataFrame:
     """List everything that each resource reaches through one or more links, and in how few hops."""
     edges = match_links(read_table(spark, tables, "quads"), "?s", predicate, "?o")
     return paths.transitive_closure(edges).toDF("s", "ancestor", "hops")
@@ -31,7 +33,7 @@ def path_distance_to_target(
 
 
 def infer_types(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Publish all class ``memberships`` under the schema, and the new ones as ``inferred`` statements."""
+    """Publish all class ``memberships`` under the schema, and the new ones as ``inferred``."""
     quads, ontology = read_table(spark, tables, "quads"), read_table(spark, tables, "ontology")
     with publish(spark, output) as draft:
         memberships = draft.write("memberships", reasoning.entailed_types(quads, ontology))
@@ -46,8 +48,10 @@ def infer_links(spark: SparkSession, tables: Tables, output: str | None = None)
     return publish_table(output, "inferred", reasoning.entailed_triples(quads, ontology))
 
 
-def merge_same_entities(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Publish the store with one name for resources declared the same, and the ``names`` it used."""
+def merge_same_entities(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Publish the store with one name for resources declared the same, and those ``names``."""
     quads = read_table(spark, tables, "quads")
     with publish(spark, output) as draft:
         chosen = draft.write("names", reasoning.same_as_names(quads))
@@ -68,7 +72,7 @@ def unroll_lists(
     *,
     predicate: str = names.AUTHORS,
 ) -> DataFrame:
-    """Publish the linked lists of works as ordered ``members``, and the others as ``broken_lists``."""
+    """Publish whole linked lists as ordered ``members``, and the others as ``broken_lists``."""
     quads = read_table(spark, tables, "quads")
     owners = match_links(quads, "?work", predicate, "?head")
     members, broken = blank_nodes.walk_lists(quads, owners.select("head"))

@@ -8,7 +8,8 @@ paths(s, ancestor, hops) USING KEY (s, ancestor) AS (
     SELECT s, o, 1 FROM edges
     UNION ALL
     SELECT DISTINCT paths.s, edges.o, hops + 1 FROM paths JOIN edges ON edges.s = ancestor
-    WHERE NOT EXISTS (FROM recurring.paths known WHERE known.s = paths.s AND known.ancestor = edges.o))
+    WHERE NOT EXISTS (FROM recurring.paths known
+        WHERE known.s = paths.s AND known.ancestor = edges.o))
 FROM paths"""
 
 PATH_DISTANCE_TO_TARGET = f"""
@@ -33,7 +34,8 @@ direct AS (
     WHERE dt IS NULL),
 members AS (
     FROM direct
-    UNION SELECT m.s, r.o FROM members m JOIN ontology r ON r.s = class AND r.p = '{sql.RDFS}subClassOf')
+    UNION SELECT m.s, r.o FROM members m JOIN ontology r ON r.s = class
+        AND r.p = '{sql.RDFS}subClassOf')
 SELECT s, class,
     EXISTS (FROM {sql.LINKS} l WHERE l.s = m.s AND p = '{sql.RDF}type' AND o = class) AS stated
 FROM members m"""
@@ -54,7 +56,8 @@ MERGE_SAME_ENTITIES = f"""
 WITH RECURSIVE edges AS (
     SELECT unnest([s, o]) AS member, unnest([o, s]) AS other FROM {sql.LINKS}
     WHERE p = '{sql.OWL}sameAs'),
-same AS (FROM edges UNION SELECT same.member, edges.other FROM same JOIN edges ON edges.member = same.other),
+same AS (FROM edges UNION SELECT same.member, edges.other
+    FROM same JOIN edges ON edges.member = same.other),
 names AS (
     SELECT member, first(other ORDER BY starts_with(other, '_:'), other) AS name
     FROM same GROUP BY member)
@@ -84,7 +87,8 @@ walk AS (
 SELECT "work", head, position, o, dt, lang FROM walk JOIN cells USING (cell)"""
 
 RANK_RESOURCES = f"""
-WITH RECURSIVE edges AS (SELECT DISTINCT s, o FROM {sql.LINKS} WHERE p <> '{sql.RDF}type' AND s <> o),
+WITH RECURSIVE edges AS (SELECT DISTINCT s, o FROM {sql.LINKS}
+    WHERE p <> '{sql.RDF}type' AND s <> o),
 nodes AS (
     SELECT node, count(s) AS degree, count(*) OVER () AS n
     FROM (SELECT s AS node FROM edges UNION SELECT o FROM edges) LEFT JOIN edges ON s = node

@@ -33,8 +33,10 @@ def select_bound(
     b: str | None = None,
     c: Term | str | None = names.PERSON + "0",
 ) -> DataFrame:
-    """Select ``?a ?b ?c`` from the default graph with any of the three bound; None leaves one free."""
-    bindings = {name: value for name, value in {"a": a, "b": b, "c": c}.items() if value is not None}
+    """Select ``?a ?b ?c`` from the default graph with any of the three bound; None is free."""
+    bindings = {
+        name: value for name, value in {"a": a, "b": b, "c": c}.items() if value is not None
+    }
     found = bind(default_graph(spark, tables), **bindings)
     return found.select("a", "b", F.col("c.text").alias("c"))
 

@@ -17,7 +17,8 @@ UNION ALL SELECT 'literal', EXISTS (
     FROM {_DEFAULT_GRAPH} WHERE o = 'not existing' AND dt = '{sql.XSD}string' AND lang IS NULL)
 UNION ALL SELECT 'statement', EXISTS (
     FROM {_DEFAULT_GRAPH}
-    WHERE s = 'urn:x:catalog:main' AND p = '{sql.RDF}type' AND o = 'urn:x:c:Catalog' AND dt IS NULL)"""
+    WHERE s = 'urn:x:catalog:main' AND p = '{sql.RDF}type' AND o = 'urn:x:c:Catalog'
+        AND dt IS NULL)"""
 
 SELECT_PER_REQUEST = f"""
 SELECT request_id, s AS a, p AS b, o AS c, dt AS c_dt, lang AS c_lang

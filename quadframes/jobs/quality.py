@@ -39,11 +39,13 @@ def canonicalize_numbers(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def skolemize_graphs(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Give the blank graphs of the statements handed to calls an IRI, so that they can be stored."""
+    """Give each blank graph among the statements of calls an IRI, so that it can be stored."""
     return statements.skolemize_graphs(read_table(spark, tables, "call_statements").distinct())
 
 
-def validate_statements(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def validate_statements(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Publish the clean statements as a store, and those with bad IRIs or values as ``faulty``."""
     checked = statements.with_faults(statements.statements(read_table(spark, tables, "quads")))
     destination = F.when(F.size("faults") == 0, "quads").otherwise("faulty")
@@ -63,14 +65,14 @@ def summarize_class_links(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def find_dangling_links(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Find the resources that are pointed at but never described, to know what to fetch or repair."""
+    """Find resources that are pointed at but never described, to know what to fetch or repair."""
     return profiling.dangling_links(read_table(spark, tables, "quads"))
 
 
 def check_ontology_rules(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
-    """Publish the ``violations`` of the schema: several values for one, and links to a wrong class."""
+    """Publish the ``violations`` of the schema: too many values, and links to a wrong class."""
     quads, ontology = read_table(spark, tables, "quads"), read_table(spark, tables, "ontology")
     many = reasoning.too_many_values(quads, ontology).withColumn("rule", F.lit("many_values"))
     wrong = reasoning.out_of_range(quads, ontology).withColumn("rule", F.lit("wrong_class"))

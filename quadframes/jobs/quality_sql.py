@@ -24,8 +24,8 @@ SELECT DISTINCT call_id, pos, {sql.TRIPLE}, {sql.graph_name("c.g")} AS g,
 FROM call_statements c"""
 
 _CHECKED = (
-    "integer|long|int|short|byte|unsigned(Long|Int|Short|Byte)|decimal|float|double|boolean|dateTime"
-    "|(positive|negative|nonPositive|nonNegative)Integer"
+    "integer|long|int|short|byte|unsigned(Long|Int|Short|Byte)|decimal|float|double"
+    "|boolean|dateTime|(positive|negative|nonPositive|nonNegative)Integer"
 )
 
 VALIDATE_STATEMENTS = f"""
@@ -58,7 +58,8 @@ GROUP BY o"""
 CHECK_ONTOLOGY_RULES = f"""
 WITH RECURSIVE memberships AS (
     FROM {_TYPES}
-    UNION SELECT member, o FROM memberships JOIN ontology ON s = class AND p = '{sql.RDFS}subClassOf')
+    UNION SELECT member, o FROM memberships JOIN ontology ON s = class
+        AND p = '{sql.RDFS}subClassOf')
 SELECT s, p, 'many_values' AS rule, count(*) AS terms FROM {sql.TRIPLES}
 WHERE p IN (SELECT s FROM ontology WHERE p = '{sql.RDF}type' AND o = '{sql.OWL}FunctionalProperty')
 GROUP BY s, p HAVING count(*) > 1

@@ -33,7 +33,9 @@ PERSON_RECORDS = TableMapping(
     ),
     link_prefixes={"employer": names.ORG},
 )
-PERSON_PROFILES = replace(PERSON_RECORDS, predicates=_predicates("name", "employer", "age", "active"))
+PERSON_PROFILES = replace(
+    PERSON_RECORDS, predicates=_predicates("name", "employer", "age", "active")
+)
 
 WAREHOUSE_TABLES = ("region", "nation", "customer", "orders")
 FOREIGN_KEYS = {"n_regionkey": "region", "c_nationkey": "nation", "o_custkey": "customer"}
@@ -68,7 +70,11 @@ def records_to_statements(
 
 def _warehouse_quads(table: DataFrame, name: str) -> DataFrame:
     key, *values = table.columns
-    money = {column: F.col(column).try_cast("decimal(18,2)") for column in MONEY_COLUMNS if column in values}
+    money = {
+        column: F.col(column).try_cast("decimal(18,2)")
+        for column in MONEY_COLUMNS
+        if column in values
+    }
     mapping = TableMapping(
         key=key,
         subject_prefix=f"{names.NAMESPACE}{name}:",
@@ -92,11 +98,11 @@ def upsert_records(
     *,
     mapping: TableMapping = PERSON_PROFILES,
 ) -> DataFrame:
-    """Replace each entity's mapped values in the store by its latest record. A null only deletes."""
+    """Replace each entity's mapped values in the store by its latest record; a null deletes."""
     with cached(_latest_records(spark, tables, mapping)) as latest:
         merged = updates.replace_values(
             read_table(spark, tables, "quads"),
-            latest.select(mapping.subject()),
+            latest.select(mapping.subject(latest)),
             list(mapping.predicates.values()),
             mapping.graph,
             table_to_quads(latest, mapping),

@@ -4,7 +4,8 @@ from quadframes.jobs import common_sql as sql
 
 _LATEST = """latest AS (
     SELECT *, 'urn:x:person:' || entity_id AS s FROM entity_records
-    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY updated_at DESC, record_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY updated_at DESC,
+        record_id DESC) = 1)"""
 
 _UTC = "'%Y-%m-%dT%H:%M:%S.%fZ'"
 
@@ -95,8 +96,10 @@ SELECT s AS person,
     max(TRY_CAST(o AS INTEGER)) FILTER (p = 'urn:x:p:age' AND {sql.IS_INTEGER}) AS age,
     min({sql.INSTANT}) FILTER (p = 'urn:x:p:joined') AS joined,
     bool_or({sql.BOOLEAN}) FILTER (p = 'urn:x:p:active') AS active,
-    coalesce(list(DISTINCT o ORDER BY o) FILTER (p = 'urn:x:p:email' AND dt IS NOT NULL), []) AS email,
-    coalesce(list(DISTINCT o ORDER BY o) FILTER (p = 'urn:x:p:employer' AND dt IS NULL), []) AS employer
+    coalesce(list(DISTINCT o ORDER BY o) FILTER (p = 'urn:x:p:email'
+        AND dt IS NOT NULL), []) AS email,
+    coalesce(list(DISTINCT o ORDER BY o) FILTER (p = 'urn:x:p:employer'
+        AND dt IS NULL), []) AS employer
 FROM {sql.TRIPLES}
 GROUP BY s
 HAVING bool_or(p = '{sql.RDF}type' AND dt IS NULL

@@ -34,7 +34,7 @@ def _ingesting(
 
 
 def triage_replies(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Split the replies into ``usable`` and ``rejects``, and list each one's outcome and message."""
+    """Split the replies into ``usable`` and ``rejects``, listing each outcome and message."""
     responses = read_table(spark, tables, "responses")
     columns = [*responses.columns, "outcome", "message"]
     with publish(spark, output) as draft:
@@ -62,7 +62,7 @@ def ingest_ask_replies(spark: SparkSession, tables: Tables, output: str | None =
 
 
 def load_result_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Archive the SELECT replies as result ``files``, and load that folder as the table ``rows``."""
+    """Archive the SELECT replies as result ``files``, and load that folder as ``rows``."""
     with publish(spark, output) as draft:
         folder = draft.add_folder("files")
         write_results_xml(inputs.usable_selects(spark, tables, keep_bodies=True), folder)
@@ -80,7 +80,7 @@ def replies_to_csv(spark: SparkSession, tables: Tables, output: str | None = Non
 
 
 def replies_to_json(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Convert each result to a SPARQL JSON binding object, saved as JSON lines beside the headers."""
+    """Convert each result to a SPARQL JSON object, saved as JSON lines beside the headers."""
     with _ingesting(spark, tables, output) as (usable, draft):
         draft.write("headers", usable.select("doc_id", "variables"))
         folder = draft.add_folder("bindings")
@@ -155,7 +155,7 @@ def harvest_replies_into_store(
 
 
 def list_reply_variables(spark: SparkSession, tables: Tables) -> DataFrame:
-    """List each reply's variables and how often they are bound, to find the schemas in a capture."""
+    """List each reply's variables and how often they are bound, to see a capture's schemas."""
     return replies.result_variables(inputs.usable_selects(spark, tables))
 
 
@@ -170,7 +170,9 @@ def join_replies_with_store(spark: SparkSession, tables: Tables) -> DataFrame:
         F.col("name.text").alias("name"),
     )
     employers = match_links(read_table(spark, tables, "quads"), "?iri", names.EMPLOYER, "?org")
-    return optional(materialize(results), employers).select("doc_id", "row_no", "org", "person", "name")
+    return optional(materialize(results), employers).select(
+        "doc_id", "row_no", "org", "person", "name"
+    )
 
 
 def compare_mirror_replies(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -179,6 +181,6 @@ def compare_mirror_replies(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def find_unanswered_queries(spark: SparkSession, tables: Tables) -> DataFrame:
-    """List the queries that never got a usable reply from an endpoint, so they can be sent again."""
+    """List the queries that never got a usable reply from an endpoint, to send them again."""
     checked = replies.read_replies(read_table(spark, tables, "responses"))
     return replies.unanswered(materialize(replies.summarize_attempts(checked)))

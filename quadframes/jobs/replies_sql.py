@@ -17,7 +17,8 @@ SELECT doc_id, row_no, var_no, variable, kind, o AS value, dt, lang FROM cells""
 INGEST_ASK_REPLIES = rf"""
 WITH {sql.REPLIES}
 SELECT doc_id, query_id,
-    if(outcome = 'usable', regexp_matches(body, '<boolean>\s*(?i:true)\s*</boolean>'), NULL) AS answer,
+    if(outcome = 'usable', regexp_matches(body, '<boolean>\s*(?i:true)\s*</boolean>'), NULL)
+        AS answer,
     outcome <> 'usable' AS failed
 FROM judged WHERE form = 'ask'"""
 
@@ -70,7 +71,8 @@ HARVEST_REPLIES_INTO_STORE = f"""
 WITH {sql.REPLIES},
 harvest AS (
     SELECT if(a.kind = 'bnode', '_:d' || doc_id || '_' || a.o[3:], a.o) AS s, b.o AS p,
-        if(c.kind = 'bnode', '_:d' || doc_id || '_' || c.o[3:], c.o) AS o, c.dt, c.lang, endpoint AS g
+        if(c.kind = 'bnode', '_:d' || doc_id || '_'
+            || c.o[3:], c.o) AS o, c.dt, c.lang, endpoint AS g
     FROM {sql.ABC_RESULTS} JOIN selects USING (doc_id)
     WHERE list_has_all(header, ['a', 'b', 'c']) AND a.kind <> 'literal' AND b.kind = 'iri')
 {sql.with_is_new(f"FROM quads UNION ALL FROM harvest WHERE {sql.SOUND}")}"""
@@ -100,7 +102,8 @@ solutions AS (
         list([variable, kind, if(kind = 'bnode', '', o), dt, lang] ORDER BY variable) AS solution
     FROM results LEFT JOIN terms USING (doc_id, row_no) GROUP BY ALL),
 contents AS (
-    SELECT doc_id, list(solution ORDER BY row_no) AS ordered, list(solution ORDER BY solution) AS bag
+    SELECT doc_id, list(solution ORDER BY row_no) AS ordered, list(solution ORDER BY solution)
+        AS bag
     FROM solutions GROUP BY doc_id)
 SELECT query_id, count(*)::INTEGER AS endpoints, min(len(elements))::INTEGER AS fewest,
     max(len(elements))::INTEGER AS most,

@@ -21,7 +21,7 @@ from quadframes.streaming.batches import current
 
 
 def stream_result_files(
-    spark: SparkSession, tables: Tables, output: str | None = None, *, deliveries: int = 2
+    spark: SparkSession, tables: Tables, output: str | None = None, *, deliveries: int = 3
 ) -> DataFrame:
     """Deliver the SELECT replies as result files in several lots, decoding each lot as it lands."""
     output = output_root(spark, output)
@@ -45,7 +45,9 @@ def stream_bound_csv(
 ) -> DataFrame:
     """Write the ``?a ?b ?c`` results with one predicate as CSV lines, as replies arrive."""
     output, responses = output_root(spark, output), stream_table(spark, tables, "responses")
-    replies.export_bound_csv(responses, ALL_TRIPLES_VARIABLES, {"b": predicate}, output).awaitTermination()
+    replies.export_bound_csv(
+        responses, ALL_TRIPLES_VARIABLES, {"b": predicate}, output
+    ).awaitTermination()
     return current(spark, output).read("lines")
 
 
@@ -56,7 +58,9 @@ def stream_new_triples(spark: SparkSession, tables: Tables, output: str | None =
     return replies.seen_triples(current(spark, output))
 
 
-def stream_reply_errors(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+def stream_reply_errors(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
     """Keep each endpoint's failures and latency per hour, as replies arrive."""
     output = output_root(spark, output)
     replies.track_health(stream_table(spark, tables, "responses"), output).awaitTermination()

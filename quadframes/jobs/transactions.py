@@ -11,18 +11,22 @@ from quadframes.sources.tables import Tables, read_table, write_store
 from quadframes.sources.versions import publish, publish_table
 
 
-def replay_transactions(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Publish the store after all committed transactions, noting the ``last_commit_seq`` it holds."""
+def replay_transactions(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Publish the store after all committed transactions, noting its ``last_commit_seq``."""
     quads, log = read_table(spark, tables, "quads"), read_table(spark, tables, "txn_log")
     with publish(spark, output) as draft:
-        draft.notes["last_commit_seq"] = transactions.commits(log).agg(F.max("commit_seq")).first()[0]
+        draft.notes["last_commit_seq"] = (
+            transactions.commits(log).agg(F.max("commit_seq")).first()[0]
+        )
         return write_store(draft, transactions.replay_log(quads, log))
 
 
 def snapshot_as_of(
     spark: SparkSession, tables: Tables, *, moment: str = "2024-03-16T00:00:00Z"
 ) -> DataFrame:
-    """Show the store as a reader saw it at an ISO 8601 moment, which is UTC unless it says otherwise."""
+    """Show the store as a reader saw it at an ISO 8601 moment; no offset means UTC."""
     quads, log = read_table(spark, tables, "quads"), read_table(spark, tables, "txn_log")
     as_of = datetime.fromisoformat(moment)
     return transactions.replay_log(quads, log, as_of.replace(tzinfo=as_of.tzinfo or UTC))
@@ -48,5 +52,5 @@ def audit_transactions(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def find_write_conflicts(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Find the commits that overwrote what another transaction committed while they were running."""
+    """Find the commits that overwrote what another transaction committed while they ran."""
     return transactions.write_conflicts(read_table(spark, tables, "txn_log"))

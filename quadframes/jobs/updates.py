@@ -14,8 +14,10 @@ from quadframes.operators.isomorphism import compare_graphs
 from quadframes.operators.joins import join_patterns
 from quadframes.operators.patterns import construct, match, match_links
 from quadframes.operators.solutions import filter_values
-from quadframes.operators.statements import statements
-from quadframes.sources.tables import Tables, publish_store, read_table, write_store
+from quadframes.operators.statements import STATEMENT, is_sound, skolemize_graphs, statements
+from quadframes.session import tune
+from quadframes.sources.nquads import parse_nquads
+from quadframes.sources.tables import Tables, publish_store, read_table, table_location, write_store
 from quadframes.sources.versions import Draft, publish, publish_table
 
 
@@ -38,14 +40,28 @@ def _applying(
     chosen = read_table(spark, tables, "update_calls").where(which)
     handed = read_table(spark, tables, "call_statements")
     with publish(spark, output) as draft:
-        failed = draft.write("failed_calls", chosen.join(calls.failed_calls(chosen, handed), "call_id"))
+        failed = draft.write(
+            "failed_calls", chosen.join(calls.failed_calls(chosen, handed), "call_id")
+        )
         draft.write("failed_statements", handed.join(failed, "call_id", "semi"))
         passed = chosen.join(failed, "call_id", "anti")
         yield _Backlog(read_table(spark, tables, "quads"), passed, handed), draft
 
 
+def import_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Publish the N-Quads or N-Triples files of ``nquads`` as a store, with ``bad_lines`` apart."""
+    lines = tune(spark).read.text(table_location(tables, "nquads"))
+    parsed = skolemize_graphs(parse_nquads(lines))
+    distinct = parsed.select(
+        *STATEMENT, F.when(~is_sound(), F.col("line")).alias("line")
+    ).distinct()
+    destination = F.when(F.col("line").isNull(), "quads").otherwise("bad_lines")
+    with publish(spark, output) as draft:
+        return draft.split(distinct, destination, quads=STATEMENT, bad_lines=["line"])[0]
+
+
 def add_statements(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Load the add calls that list no graph, each all or nothing, every statement in its own graph."""
+    """Load each add call that lists no graph, all or nothing, every statement in its own graph."""
     which = (F.col("op") == "add") & ~calls.lists_graphs()
     with _applying(spark, tables, output, which) as (backlog, draft):
         return write_store(draft, updates.add(backlog.quads, backlog.carried()))
@@ -90,14 +106,16 @@ def replace_graphs(spark: SparkSession, tables: Tables, output: str | None = Non
 
 
 def diff_graph_dumps(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Publish the ``patch`` of adds and removes that brings stored graphs in line with their dumps."""
+    """Publish the ``patch`` of adds and removes that brings graphs in line with their dumps."""
     quads, dumps = read_table(spark, tables, "quads"), read_table(spark, tables, "graph_dumps")
     return publish_table(output, "patch", updates.diff(updates.same_graphs(quads, dumps), dumps))
 
 
 def compare_graphs_modulo_blanks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell the dumped graphs that really changed from those that only got new blank labels."""
-    return compare_graphs(read_table(spark, tables, "quads"), read_table(spark, tables, "graph_dumps"))
+    return compare_graphs(
+        read_table(spark, tables, "quads"), read_table(spark, tables, "graph_dumps")
+    )
 
 
 def insert_where(

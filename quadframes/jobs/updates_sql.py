@@ -18,19 +18,23 @@ SELECT {sql.STATEMENT} FROM quads EXCEPT SELECT {sql.STATEMENT} FROM carried WHE
 
 CLEAR_GRAPHS = f"""
 WITH {sql.CALLS}
-FROM {sql.STATEMENTS} WHERE NOT EXISTS (FROM clears WHERE everything OR graph IS NOT DISTINCT FROM g)"""
+FROM {sql.STATEMENTS} WHERE NOT EXISTS (FROM clears WHERE everything OR graph IS NOT DISTINCT
+    FROM g)"""
 
 APPLY_UPDATE_CALLS = f"""
 WITH {sql.CALLS},
 steps AS (
     SELECT {sql.STATEMENT}, 'add' AS op, 0 AS turn FROM quads
     UNION ALL SELECT {sql.STATEMENT}, op, turn FROM carried),
-latest AS (SELECT {sql.STATEMENT}, arg_max(op, turn) AS op, max(turn) AS turn FROM steps GROUP BY ALL)
+latest AS (SELECT {sql.STATEMENT}, arg_max(op, turn) AS op, max(turn) AS turn FROM steps
+    GROUP BY ALL)
 SELECT {sql.STATEMENT} FROM latest
 WHERE op = 'add' AND NOT EXISTS (
     FROM clears WHERE clears.turn > latest.turn AND (everything OR graph IS NOT DISTINCT FROM g))"""
 
-REPLACE_GRAPHS = sql.with_is_new("FROM quads ANTI JOIN graph_dumps USING (g) UNION FROM graph_dumps")
+REPLACE_GRAPHS = sql.with_is_new(
+    "FROM quads ANTI JOIN graph_dumps USING (g) UNION FROM graph_dumps"
+)
 
 DIFF_GRAPH_DUMPS = """
 SELECT *, 'add' AS op FROM (FROM graph_dumps EXCEPT FROM quads)

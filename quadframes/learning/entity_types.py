@@ -35,7 +35,8 @@ def resource_features(quads: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, subjects: DataFrame) -> DataFrame:
     """The model table, from the subjects that have a label."""
-    return bayes.fit(features, subjects.dropna(subset="label"), SMOOTHING, MIN_SUPPORT)
+    dealt = subjects.withColumns({"fold": bayes.fold_of(F.col("id")), "items": F.lit(1)})
+    return bayes.fit(features, dealt.dropna(subset="label"), SMOOTHING, MIN_SUPPORT)
 
 
 def classify(features: DataFrame, subjects: DataFrame, model: DataFrame) -> DataFrame:
@@ -60,7 +61,9 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
     per_class = (
         predictions.dropna(subset="label")
         .groupBy("label")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("predicted") == F.col("label")).alias("hits"))
+        .agg(
+            F.count("*").alias("n"), F.count_if(F.col("predicted") == F.col("label")).alias("hits")
+        )
     )
     return per_class.agg(
         F.sum("n").alias("labelled"),

@@ -1 +1 @@
-"""DataFrame-in, DataFrame-out operators. None changes its input or knows where tables are stored."""
+"""DataFrame-in, DataFrame-out operators. None changes its input or knows where it is stored."""

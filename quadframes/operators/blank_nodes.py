@@ -22,7 +22,7 @@ def describe(quads: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _list_cells(quads: DataFrame) -> DataFrame:
-    """Per cell: its ``member``, and its ``fault`` or else its ``next`` cell, null on the last one."""
+    """Per cell: its ``member``, and its ``fault`` or else its ``next`` cell, null on the last."""
     first = F.when(F.col("p") == RDF_FIRST, object_term())
     rest = F.when(F.col("p") == RDF_REST, object_term())
     forked = (F.min(first) != F.max(first)) | (F.min(rest) != F.max(rest))

@@ -21,7 +21,7 @@ BATCHES_PER_MERGE = 100
 
 
 def _smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
-    """For nodes 0 to size - 1, the smallest node that the edges in ``ends`` (2 x n) connect it to."""
+    """For nodes 0 to size - 1, the smallest node that the edges in ``ends`` (2 x n) reach."""
     root = np.arange(size)
     while True:
         low, high = np.sort(root[ends], axis=0)

@@ -1,4 +1,4 @@
-"""Results as SPARQL CSV and SPARQL JSON. All are plain projections, so they also work on streams."""
+"""Results as SPARQL CSV and SPARQL JSON. All are plain projections, so they work on streams."""
 
 from collections.abc import Sequence
 
@@ -44,7 +44,7 @@ def _binding_of(result: Column) -> Column:
 
 
 def json_bindings(replies: DataFrame) -> DataFrame:
-    """One row per result, with its ``binding`` as a map that a JSON writer turns into the object."""
+    """One row per result, with its ``binding`` as a map that is ready for a JSON writer."""
     rows = replies.select("doc_id", "variables", F.posexplode("results").alias("row_no", "result"))
     return rows.select("doc_id", "row_no", _binding_of(F.col("result")).alias("binding"))
 

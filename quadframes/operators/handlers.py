@@ -36,7 +36,7 @@ class ResultHandler:
 
 
 class Fingerprint(ResultHandler):
-    """Counts its calls and hashes what they carry, to check that results arrive whole and in order."""
+    """Counts its calls and hashes what they carry, to show that results come whole and in order."""
 
     SCHEMA = "starts int, results int, ends int, digest string"
 

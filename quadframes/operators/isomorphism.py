@@ -162,7 +162,7 @@ class _Matcher:
         return edges, open_edges, ties
 
     def _split_off_small(self, edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """The fingerprints of the small clusters, and the edges of the large ones with their count."""
+        """The fingerprints of small clusters, and the edges of large ones with their count."""
         side = F.col("side").cast("string")
         s, o = (F.when(is_blank(F.col(end)), F.to_json(F.array("g", side, end))) for end in "so")
         clustered = (
@@ -180,7 +180,7 @@ class _Matcher:
         return fingerprints, large, large_edges
 
     def _some_pairing_fits(self, edges: DataFrame) -> bool:
-        """Break the tie in one large, wholly symmetric graph: pin a node to each possible partner."""
+        """Break the tie in one large symmetric graph: pin a node to each possible partner."""
         nodes = _blank_ends(edges).select("side", "node", "colour").distinct()
         _, chosen, colour = nodes.where(F.col("side") == _STORED).first()
         partners = nodes.where((F.col("side") == _DUMPED) & (F.col("colour") == colour))

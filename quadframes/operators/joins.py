@@ -65,14 +65,18 @@ def _at_meeting_points(table: DataFrame, shared: _Shared, is_left: bool) -> Data
     for name, column in zip(shared.loose, shared.points, strict=True):
         value = F.col(name)
         both, left_unbound, right_unbound = (
-            F.struct(F.lit(case).alias("case"), F.when(F.lit(case == _BOTH_BOUND), value).alias(name))
+            F.struct(
+                F.lit(case).alias("case"), F.when(F.lit(case == _BOTH_BOUND), value).alias(name)
+            )
             for case in (_BOTH_BOUND, _LEFT_UNBOUND, _ONLY_RIGHT_UNBOUND)
         )
         if is_left:
             bound, unbound = F.array(both, right_unbound), F.array(left_unbound)
         else:
             bound, unbound = F.array(both, left_unbound), F.array(right_unbound, left_unbound)
-        table = table.withColumn(column, F.explode(F.when(value.isNull(), unbound).otherwise(bound)))
+        table = table.withColumn(
+            column, F.explode(F.when(value.isNull(), unbound).otherwise(bound))
+        )
     return table
 
 
@@ -105,7 +109,7 @@ def join_patterns(first: DataFrame, *others: DataFrame) -> DataFrame:
 
 
 def union(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, repeats kept. A variable that a table lacks is unbound in its rows."""
+    """All rows of all tables, repeats kept. A variable that a table lacks is unbound there."""
     combined = reduce(
         lambda left, right: left.unionByName(right, allowMissingColumns=True), _aligned(tables)
     )
@@ -122,7 +126,7 @@ def union(*tables: DataFrame) -> DataFrame:
 
 
 def _filter_by_partner(left: DataFrame, right: DataFrame, how: str, overlap: bool) -> DataFrame:
-    """A semi or anti join. With ``overlap``, a partner must also bind a variable that the row binds."""
+    """A semi or anti join. With ``overlap``, row and partner must also bind a common variable."""
     left, right = _aligned([left, right])
     shared = _shared(left, right)
     offered = _at_meeting_points(right, shared, False).select(*shared.keys).distinct()
@@ -151,7 +155,7 @@ def minus(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def optional(left: DataFrame, right: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Extend each left row by the right rows that agree and meet the condition, or keep it as it is.
+    """Extend each left row by the right rows that agree and meet the condition, if there are any.
 
     An outer join can split hot keys on its left side only. So this is an inner join, which can
     split both, together with the rows that found no partner.

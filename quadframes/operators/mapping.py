@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from quadframes.functions.iris import is_valid_iri, mint_iri
 from quadframes.functions.literals import encode
@@ -29,9 +30,9 @@ class TableMapping:
     graph: str | None = None
     """The named graph to fill, or None for the default graph."""
 
-    def subject(self) -> Column:
-        """The IRI of a row."""
-        return mint_iri(self.subject_prefix, F.col(self.key)).alias("s")
+    def subject(self, table: DataFrame) -> Column:
+        """The IRI of a row of the table."""
+        return _key_iri(table, self.key, self.subject_prefix).alias("s")
 
 
 class Property(NamedTuple):
@@ -41,6 +42,13 @@ class Property(NamedTuple):
     summarize: Callable[[Column], Column]
 
 
+def _key_iri(table: DataFrame, column: str, prefix: str) -> Column:
+    """Whole numbers need no percent-encoding, which is the slow part of making an IRI."""
+    if isinstance(table.schema[column].dataType, IntegralType):
+        return F.concat(F.lit(prefix), F.col(column).cast("string"))
+    return mint_iri(prefix, F.col(column))
+
+
 def latest_versions(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row by ``order``. Tasks keep one row per key, so a hot key is cheap."""
     latest = F.max_by(F.struct(*records.columns), F.struct(*order)).alias("_latest")
@@ -52,12 +60,12 @@ def table_to_quads(table: DataFrame, mapping: TableMapping) -> DataFrame:
 
     def cell(column: str) -> Column:
         if column in mapping.link_prefixes:
-            value = term(mint_iri(mapping.link_prefixes[column], F.col(column)))
+            value = term(_key_iri(table, column, mapping.link_prefixes[column]))
         else:
             value = encode(F.col(column), table.schema[column].dataType)
         return F.struct(F.lit(mapping.predicates[column]).alias("p"), value.alias("value"))
 
-    cells = table.select(mapping.subject(), F.inline(F.array(*map(cell, mapping.predicates))))
+    cells = table.select(mapping.subject(table), F.inline(F.array(*map(cell, mapping.predicates))))
     graph = F.lit(mapping.graph).cast("string").alias("g")
     return cells.select("s", "p", *object_columns(F.col("value")), graph).dropna(subset=["s", "o"])
 
@@ -99,4 +107,6 @@ def choose_labels(quads: DataFrame, predicate: str, languages: Sequence[str]) ->
     """One ``label`` and its ``lang`` per subject: best language, then smallest tag and text."""
     usable = (F.col("p") == predicate) & F.col("dt").isNotNull() & ~is_white_space(F.col("o"))
     best = F.min(F.struct(language_rank(F.col("lang"), languages), "lang", "o"))
-    return quads.where(usable).groupBy("s").agg(best["o"].alias("label"), best["lang"].alias("lang"))
+    return quads.where(usable).groupBy("s").agg(
+        best["o"].alias("label"), best["lang"].alias("lang")
+    )

@@ -11,7 +11,7 @@ from quadframes.plans.lineage import Scratch
 from quadframes.plans.skew import splittable
 
 # A search that is still going after this many passes stops to build shortcuts along chains.
-PASSES_BEFORE_SHORTCUTS = 20
+PASSES_BEFORE_SHORTCUTS = 32
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -83,7 +83,9 @@ def distances_to(edges: DataFrame, target: str) -> DataFrame:
                 known.selectExpr("node", "hops", "via", "false AS fresh")
                 .union(offers.selectExpr("node", "hops + length", "via", "true"))
                 .groupBy("node")
-                .agg(F.expr("min((hops, via)) AS best"), F.expr("min((hops, fresh)).fresh AS fresh"))
+                .agg(
+                    F.expr("min((hops, via)) AS best"), F.expr("min((hops, fresh)).fresh AS fresh")
+                )
                 .select("node", "best.*", "fresh")
             )
             known, improved = scratch.advance(known, merged, F.bool_or("fresh"))
@@ -122,7 +124,9 @@ def rings_of_three(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("x", "y").where(F.col("x") != F.col("y"))
     ends = edges.select(F.explode(F.array("x", "y")).alias("node"))
     degrees = splittable(ends.groupBy("node").count())
-    weighed = edges.join(degrees.toDF("x", "x_degree"), "x").join(degrees.toDF("y", "y_degree"), "y")
+    weighed = edges.join(degrees.toDF("x", "x_degree"), "x").join(
+        degrees.toDF("y", "y_degree"), "y"
+    )
     rises = (F.col("x_degree") < F.col("y_degree")) | (
         (F.col("x_degree") == F.col("y_degree")) & (F.col("x") < F.col("y"))
     )

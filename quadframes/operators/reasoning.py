@@ -151,7 +151,9 @@ def same_as_names(quads: DataFrame) -> DataFrame:
     members = connected_components(quads.where(_is_same_as_link()).select("s", "o"))
     smallest = F.min(F.struct(is_blank(F.col("node")), "node"))["node"]
     names = members.groupBy("component").agg(smallest.alias("name"))
-    return members.join(splittable(names), "component").select(F.col("node").alias("member"), "name")
+    return members.join(splittable(names), "component").select(
+        F.col("node").alias("member"), "name"
+    )
 
 
 def merge_resources(quads: DataFrame, names: DataFrame) -> DataFrame:

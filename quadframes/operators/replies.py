@@ -121,7 +121,7 @@ def result_cells(replies: DataFrame) -> DataFrame:
 
 
 def result_variables(replies: DataFrame) -> DataFrame:
-    """Each reply's variables in order, with its number of results and how many of them bind each."""
+    """Each reply's variables in order, with its number of results and how many bind each."""
 
     def usage(name: Column) -> Column:
         bound = F.filter("results", lambda row: result_xml.bound_term(row, name).isNotNull())
@@ -222,7 +222,7 @@ def summarize_attempts(replies: DataFrame) -> DataFrame:
 
 
 def unanswered(attempts: DataFrame) -> DataFrame:
-    """The rows of ``summarize_attempts`` that still lack an answer, and whether a mirror gave one."""
+    """The rows of ``summarize_attempts`` without an answer, and whether a mirror gave one."""
     elsewhere = attempts.groupBy("query_id").agg(F.bool_or("answered").alias("answered_elsewhere"))
     waiting = attempts.where(~F.col("answered")).drop("answered")
     return waiting.join(splittable(elsewhere), "query_id")

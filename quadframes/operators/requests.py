@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadframes.functions.terms import term
+from quadframes.functions.formats import term_text
+from quadframes.functions.iris import is_valid_iri
+from quadframes.functions.literals import LANGUAGE_TAG_FORM, spelt
+from quadframes.functions.terms import is_iri, is_literal, term
+from quadframes.functions.variables import as_term
 from quadframes.plans.skew import splittable
 
-# A request that binds nothing matches every solution, so its work is dealt into this many lanes.
-OPEN_REQUEST_LANES = 256
-
 
 def triple_requests(requests: DataFrame, form: str) -> DataFrame:
     """The stored requests of one form, as parameters for the pattern ``?a ?b ?c``."""
@@ -56,19 +57,21 @@ def bind_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
     """
     names = _parameter_names(solutions, parameters)
     tags = [name for name in parameters.columns if name not in names]
-    last_lane = F.when(_shape(names) == 0, OPEN_REQUEST_LANES - 1).otherwise(0)
+    # A request that binds nothing matches every solution, so its work is dealt out to all cores.
+    lanes = solutions.sparkSession.sparkContext.defaultParallelism
+    last_lane = F.when(_shape(names) == 0, lanes - 1).otherwise(0)
     wanted = parameters.select(
         *tags,
         F.struct(*names).alias("_key"),
         F.explode(F.sequence(F.lit(0), last_lane)).alias("_lane"),
     )
-    lane = F.when(F.col("_shape") == 0, F.pmod(F.hash(*solutions.columns), OPEN_REQUEST_LANES))
+    lane = F.when(F.col("_shape") == 0, F.pmod(F.hash(*solutions.columns), lanes))
     offered = _offers(solutions, parameters, names).withColumn("_lane", lane.otherwise(0))
     return offered.join(wanted, ["_key", "_lane"]).select(*tags, *solutions.columns)
 
 
 def ask_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
-    """The rows of ``parameters``, each with an ``answer``. Matches are never paired with requests."""
+    """Each row of ``parameters`` with its ``answer``. Matches are never paired with requests."""
     names = _parameter_names(solutions, parameters)
     wanted = parameters.withColumn("_key", F.struct(*names))
     asked = splittable(wanted.select("_key").distinct())
@@ -77,3 +80,26 @@ def ask_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
     return wanted.join(found, "_key", "left").select(
         *parameters.columns, F.col("_found").isNotNull().alias("answer")
     )
+
+
+def request_queries(parameters: DataFrame, form: str) -> DataFrame:
+    """Add each request's ``query``: the SELECT or ASK for ``?a ?b ?c`` with its terms written in.
+
+    A blank node would act as a variable there, and an invalid IRI could alter the query. A request
+    that binds either gets null.
+    """
+    pattern, projection, expressible = [], [], F.lit(True)
+    for name in "abc":
+        value, free = as_term(parameters, name), F.lit(f"?{name}")
+        pattern.append(F.coalesce(term_text(value), free))
+        fixed = F.concat(F.lit("("), term_text(value), F.lit(f" AS ?{name})"))
+        projection.append(F.coalesce(fixed, free))
+        tag_is_safe = value["lang"].isNull() | spelt(value["lang"], LANGUAGE_TAG_FORM)
+        expressible &= (
+            F.when(is_literal(value), is_valid_iri(value["dt"]) & tag_is_safe)
+            .when(is_iri(value), is_valid_iri(value["text"]))
+            .otherwise(value.isNull())
+        )
+    opening = [F.lit("ASK")] if form == "ask" else [F.lit("SELECT"), *projection, F.lit("WHERE")]
+    query = F.concat_ws(" ", *opening, F.lit("{"), *pattern, F.lit("}"))
+    return parameters.withColumn("query", F.when(expressible, query))

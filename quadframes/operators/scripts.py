@@ -25,10 +25,13 @@ from quadframes.operators.transactions import committed_changes
 from quadframes.operators.updates import in_graphs
 from quadframes.plans.lineage import materialize
 from quadframes.plans.numbering import number_rows, running_total
-from quadframes.plans.skew import concat_in_parts
+from quadframes.plans.skew import concat_in_parts, large_groups
 
 SCRIPT_STATEMENTS = 10_000
 
+# About what brackets, quotes and keywords add to the text of one statement.
+_MARKUP_BYTES = 64
+
 # The order of the pieces of a script, and of the block of one listed graph.
 _OPENING, _BODY, _CLOSING = range(3)
 
@@ -39,19 +42,26 @@ def _checked(text: Column, allowed: Column) -> Column:
     return F.when(allowed, text).otherwise(F.raise_error(problem))
 
 
+def _statement_bytes() -> Column:
+    """Roughly how long a statement's text will be, without rendering it."""
+    return F.octet_length(F.concat_ws("", *STATEMENT)).cast("bigint") + _MARKUP_BYTES
+
+
 def _frame(opening: Column, closing: Column) -> Column:
     """Two rows of ``(slot, text)`` that go around a body."""
-    return F.stack(F.lit(2), F.lit(_OPENING), opening, F.lit(_CLOSING), closing).alias("slot", "text")
+    return (
+        F.stack(F.lit(2), F.lit(_OPENING), opening, F.lit(_CLOSING), closing).alias("slot", "text")
+    )
 
 
 def quads_to_lines(quads: DataFrame, with_graph: bool = False) -> DataFrame:
-    """Add each row's ``line``, or its whole ``GRAPH`` block; null where it would come out corrupt."""
+    """Add each row's ``line``, or its whole ``GRAPH`` block; null where it would be corrupt."""
     text = formats.statement_block() if with_graph else formats.statement_line()
     return quads.withColumn("line", F.when(is_sound(), text))
 
 
 def calls_to_updates(calls: DataFrame, call_statements: DataFrame) -> DataFrame:
-    """The script of each add or remove call, by ``call_id``. The calls must be known not to fail."""
+    """The script of each add or remove call, by ``call_id``. None of the calls may fail."""
     outer = calls.select(
         "call_id", _frame(formats.command_open(F.col("op")), F.lit(formats.COMMAND_CLOSE))
     ).withColumnRenamed("slot", "section")
@@ -68,7 +78,22 @@ def calls_to_updates(calls: DataFrame, call_statements: DataFrame) -> DataFrame:
         listed.select("call_id", "graph_no", graph_frame), allowMissingColumns=True
     )
     pieces = body.withColumn("section", F.lit(_BODY)).unionByName(outer, allowMissingColumns=True)
-    return concat_in_parts(pieces, ["call_id"], ["section", "graph_no", "slot", "pos"])
+    copies = F.greatest(F.array_size("graphs"), F.lit(1))
+    large = large_groups(
+        call_statements.join(calls, "call_id"), ["call_id"], _statement_bytes() * copies
+    )
+    return concat_in_parts(pieces, ["call_id"], ["section", "graph_no", "slot", "pos"], large)
+
+
+def clears_to_updates(calls: DataFrame) -> DataFrame:
+    """The ``script`` of each clear call, by ``call_id``. The calls must be known not to fail."""
+
+    def command(graph: Column) -> Column:
+        named = F.format_string(formats.CLEAR_NAMED_GRAPH, graph)
+        return F.when(graph.isNull(), formats.CLEAR_DEFAULT_GRAPH).otherwise(named)
+
+    listed = F.when(call_operators.lists_graphs(), F.array_join(F.transform("graphs", command), ""))
+    return calls.select("call_id", listed.otherwise(formats.CLEAR_EVERYTHING).alias("script"))
 
 
 def unexportable_transactions(log: DataFrame) -> DataFrame:
@@ -95,7 +120,7 @@ def changes_to_updates(log: DataFrame, committed: DataFrame) -> DataFrame:
     commands = changes.select(*keys, "seq", command.alias("text"))
     # The commit stands in as an empty piece, so a transaction without changes keeps its row.
     pieces = commands.union(committed.select(*keys, "commit_seq", F.lit("")))
-    return concat_in_parts(pieces, keys, ["seq"])
+    return concat_in_parts(pieces, keys, ["seq"], large_groups(log, ["txn"], _statement_bytes()))
 
 
 def _with_blank_groups(tied: DataFrame) -> DataFrame:
@@ -133,13 +158,14 @@ def render_scripts(assigned: DataFrame, op: str = "add") -> DataFrame:
     """The text of each ``script_id``, adding or removing every statement in its own graph."""
     allowed = is_sound() if op == "add" else is_sound() & ~has_blank_node()
     body = assigned.select("script_id", F.lit(_BODY), _checked(formats.statement_block(), allowed))
-    frame = _frame(formats.command_open(F.lit(op)), F.lit(formats.COMMAND_CLOSE))
+    frame = _frame(F.lit(formats.COMMAND_OPEN[op]), F.lit(formats.COMMAND_CLOSE))
     frames = assigned.select("script_id").distinct().select("script_id", frame)
-    return concat_in_parts(frames.union(body), ["script_id"], ["slot", "text"])
+    large = large_groups(assigned, ["script_id"], _statement_bytes())
+    return concat_in_parts(frames.union(body), ["script_id"], ["slot"], large)
 
 
 def quads_to_updates(
     quads: DataFrame, op: str = "add", graphs: Sequence[str] = (), most: int = SCRIPT_STATEMENTS
 ) -> DataFrame:
-    """Scripts of bounded size that add or remove statements, in their own graph or the given ones."""
+    """Scripts of bounded size that add or remove statements, in their own or the given graphs."""
     return render_scripts(assign_scripts(statements(in_graphs(quads, graphs)), most), op)

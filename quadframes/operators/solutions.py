@@ -7,13 +7,15 @@ readers in ``functions.literals``, whose null stands for a type error.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quadframes.functions.literals import decode, encode
 from quadframes.functions.variables import as_term, optional_variable
-from quadframes.plans.skew import concat_in_parts, join_parts, look_up, splittable
+from quadframes.plans.lineage import materialize
+from quadframes.plans.numbering import number_rows
+from quadframes.plans.skew import concat_in_parts, join_parts, large_groups, look_up, splittable
 
 
 class Descending(NamedTuple):
@@ -63,8 +65,10 @@ def group_concat(
     solutions: DataFrame, keys: Sequence[str], text: Column, separator: str, name: str
 ) -> DataFrame:
     """Each group's distinct texts, sorted and joined into one string."""
-    pieces = solutions.select(*keys, text.alias("text")).dropna(subset="text").distinct()
-    return join_parts(concat_in_parts(pieces, keys, ["text"], separator), keys, name, separator)
+    texts = solutions.select(*keys, text.alias("text")).dropna(subset="text")
+    pieces = materialize(texts.distinct())
+    large = large_groups(pieces, keys, F.octet_length("text") + len(separator))
+    return join_parts(concat_in_parts(pieces, keys, [], large, separator), keys, name, separator)
 
 
 def best_per_group(solutions: DataFrame, keys: Sequence[str], score: str) -> DataFrame:
@@ -73,32 +77,24 @@ def best_per_group(solutions: DataFrame, keys: Sequence[str], score: str) -> Dat
     return look_up(solutions, best, [*keys, score], "semi")
 
 
-def _with_sort_keys(solutions: DataFrame, keys: SortKeys) -> tuple[DataFrame, list[Column]]:
-    """Compute the keys as columns; a sort would otherwise decode a term at every comparison."""
+def order_by(
+    solutions: DataFrame, keys: SortKeys, limit: int | None = None, offset: int = 0
+) -> DataFrame:
+    """Sort the rows, or take one page of them, and give each its ``position`` in the whole order.
+
+    ``functions.ordering`` has the keys of a term. With a limit, every task keeps only its best
+    ``offset + limit`` rows and nothing is sorted in full.
+    """
     columns, order = {}, []
     for index, key in enumerate(keys):
         name, descending = f"_key_{index}", isinstance(key, Descending)
         columns[name] = key.value if descending else key
         order.append(F.desc(name) if descending else F.asc(name))
-    return solutions.withColumns(columns), order
-
-
-def order_by(solutions: DataFrame, keys: SortKeys) -> DataFrame:
-    """Sort the whole table. ``functions.ordering`` gives the keys of a term."""
-    keyed, order = _with_sort_keys(solutions, keys)
-    return keyed.orderBy(*order).select(*solutions.columns)
-
-
-def page(solutions: DataFrame, keys: SortKeys, limit: int, offset: int = 0) -> DataFrame:
-    """One page of the sorted table, with each row's ``position`` in the whole order.
-
-    Every task keeps only its best ``offset + limit`` rows, so nothing is sorted in full and the
-    final numbering sees no more rows than that.
-    """
-    keyed, order = _with_sort_keys(solutions, keys)
-    position = (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint").alias("position")
-    leading = keyed.orderBy(*order).limit(offset + limit).select(position, *solutions.columns)
-    return leading.where(F.col("position") >= offset)
+    # The keys become columns first; a sort would otherwise decode a term at every comparison.
+    ordered = solutions.withColumns(columns).orderBy(*order).select(*solutions.columns)
+    leading = ordered if limit is None else ordered.limit(offset + limit)
+    numbered, _ = number_rows(leading, "position")
+    return numbered.where(F.col("position") >= offset)
 
 
 def decode_literals(solutions: DataFrame, types: Mapping[str, T.DataType]) -> DataFrame:

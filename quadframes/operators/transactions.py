@@ -28,7 +28,7 @@ def is_end() -> Column:
 
 
 def ends(log: DataFrame) -> DataFrame:
-    """Per ended transaction: ``end_seq``, whether it ``committed``, and its stated ``n_changes``."""
+    """Per ended transaction: ``end_seq``, whether it ``committed``, and its ``n_changes``."""
     return (
         log.where(is_end())
         .groupBy("txn")
@@ -69,7 +69,7 @@ def complete_commits(log: DataFrame) -> DataFrame:
 
 
 def replay_log(quads: DataFrame, log: DataFrame, as_of: datetime | int | None = None) -> DataFrame:
-    """The store after all committed transactions, or as it was at a moment (``ts``) or a ``seq``."""
+    """The store after all committed transactions, or as it was at a ``ts`` or a ``seq``."""
     if as_of is not None:
         log = log.where(F.col("ts" if isinstance(as_of, datetime) else "seq") <= as_of)
     return updates.apply_changes(quads, committed_changes(log), COMMIT_ORDER)
@@ -113,7 +113,7 @@ def history(quads: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def audit(log: DataFrame) -> DataFrame:
-    """Per transaction: how it ended, what it sent before and after, and whether changes were lost."""
+    """Per transaction: how it ended, what it sent before and after, and if changes were lost."""
     rows = log.select("txn", "seq", F.when(is_change(), F.col("op")).alias("change")).distinct()
     late = F.coalesce(F.col("seq") > F.col("end_seq"), F.lit(False))
     counted = (

@@ -5,6 +5,7 @@ repeated rows, merges copies before they travel, and has no key that a subject o
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,32 +13,32 @@ from pyspark.sql import functions as F
 from quadframes.functions.iris import graph_iri
 from quadframes.functions.terms import BLANK_PREFIX
 from quadframes.operators.statements import STATEMENT, statements
+from quadframes.plans.lineage import materialize
 from quadframes.plans.skew import look_up, splittable
 
 
 def membership(**tables: DataFrame) -> DataFrame:
-    """Each statement of any table once, with a boolean column per table that says if it is there."""
+    """Each statement of any table once, with a column per table that says if it is there."""
     tagged = [
         table.select(*STATEMENT, F.lit(2**bit).alias("_tables"))
         for bit, table in enumerate(tables.values())
     ]
-    stacked = tagged[0]
-    for table in tagged[1:]:
-        stacked = stacked.union(table)
     found = F.bit_or("_tables")
     flags = ((F.bit_get(found, F.lit(bit)) == 1).alias(name) for bit, name in enumerate(tables))
-    return stacked.groupBy(*STATEMENT).agg(*flags)
+    return reduce(DataFrame.union, tagged).groupBy(*STATEMENT).agg(*flags)
 
 
 def in_graphs(quads: DataFrame, graphs: Sequence[str]) -> DataFrame:
-    """A copy of each statement in every given graph instead of its own; with none, its own stays."""
+    """A copy of each statement in every given graph instead of its own, if any are given."""
     placed = quads.withColumn("g", F.explode(F.lit(list(graphs)))) if graphs else quads
     return placed.withColumn("g", graph_iri(F.col("g")))
 
 
 def add(quads: DataFrame, new: DataFrame) -> DataFrame:
     """The union of both, with ``is_new`` true for the statements that the store lacked."""
-    return membership(stored=quads, added=new).select(*STATEMENT, (~F.col("stored")).alias("is_new"))
+    return membership(stored=quads, added=new).select(
+        *STATEMENT, (~F.col("stored")).alias("is_new")
+    )
 
 
 def add_to_graphs(quads: DataFrame, new: DataFrame, graphs: Sequence[str]) -> DataFrame:
@@ -85,7 +86,7 @@ def apply_changes(
 
 
 def effective(quads: DataFrame, patch: DataFrame) -> DataFrame:
-    """The rows of a patch that alter the store: adds of absent and removes of present statements."""
+    """The rows of a patch that alter the store: adds of absent, removes of present statements."""
     touched = look_up(quads, patch.select(*STATEMENT), STATEMENT, "semi")
     present = statements(touched).withColumn("_present", F.lit(True))
     checked = look_up(patch, present, STATEMENT, "left")
@@ -118,7 +119,7 @@ def replace_values(
     graph: str | None,
     new: DataFrame,
 ) -> DataFrame:
-    """Drop what one graph says about the subjects ``s`` through the predicates, then add ``new``."""
+    """Drop what a graph says about the subjects ``s`` through the predicates, and add ``new``."""
     at_stake = F.col("g").eqNullSafe(graph) & F.col("p").isin(list(predicates))
     others = quads.where(at_stake).join(splittable(subjects.distinct()), "s", "anti")
     kept = quads.where(~at_stake).unionByName(others)
@@ -127,7 +128,10 @@ def replace_values(
 
 def erase(quads: DataFrame, resources: DataFrame) -> DataFrame:
     """Remove every statement about, or pointing at, the resources of a one-column table."""
-    doomed = splittable(resources.toDF("_doomed").distinct())
-    points_at = (F.col("o") == F.col("_doomed")) & F.col("dt").isNull()
-    about_others = quads.join(doomed, F.col("s") == F.col("_doomed"), "anti")
-    return statements(about_others.join(doomed, points_at, "anti"))
+    # Once written, the list has a known size, and a small one spares the store both join shuffles.
+    doomed = materialize(resources.distinct())
+    is_link = F.col("dt").isNull()
+    sound_links = quads.where(is_link).join(doomed.toDF("o"), "o", "anti")
+    return statements(
+        quads.where(~is_link).unionByName(sound_links).join(doomed.toDF("s"), "s", "anti")
+    )

@@ -26,7 +26,9 @@ def _with_partition_starts(rows: DataFrame, weight: Column) -> tuple[DataFrame,
             "_start": pa.array(starts[:-1], pa.int64()),
         }
     )
-    placed = frozen.join(F.broadcast(rows.sparkSession.createDataFrame(per_partition)), "_partition")
+    placed = frozen.join(
+        F.broadcast(rows.sparkSession.createDataFrame(per_partition)), "_partition"
+    )
     return placed.withColumn("_index", F.col("_index") - F.col("_first")), starts[-1]
 
 

@@ -11,8 +11,6 @@ from quadframes.plans.lineage import materialize
 
 WHOLE_TEXT_BYTES = 64 * 2**20
 
-# What a collected piece takes besides its text, so that many empty pieces also count as large.
-_PIECE_BYTES = 32
 _MOST_PARTITIONS = 2**31 - 1
 
 
@@ -75,30 +73,37 @@ def greatest_before(
 
 
 def _joined_in_order(order: Sequence[str], separator: str) -> Column:
-    pieces = F.sort_array(F.collect_list(F.struct(*order, F.col("text").alias("_piece"))))
-    return F.array_join(pieces["_piece"], separator)
+    if not order:
+        return F.array_join(F.sort_array(F.collect_list("text")), separator)
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], separator)
+
+
+def large_groups(
+    rows: DataFrame, keys: Sequence[str], row_bytes: Column, most: int = WHOLE_TEXT_BYTES
+) -> DataFrame:
+    """The keys of the groups whose text would be too large to build in one task."""
+    sizes = rows.groupBy(*keys).agg(F.sum(row_bytes).alias("_bytes"))
+    return sizes.where(F.col("_bytes") > most).select(*keys)
 
 
 def concat_in_parts(
     pieces: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    large: DataFrame,
     separator: str = "",
-    whole_bytes: int = WHOLE_TEXT_BYTES,
 ) -> DataFrame:
-    """Join each group's ``text`` in order, as rows of ``(keys, part, text)``.
+    """Join each group's ``text``, sorted by ``order`` and then itself, as ``(keys, part, text)``.
 
-    A group of up to ``whole_bytes`` gives one row, part 0. A larger one is sorted and joined by
-    many tasks at once, and gives one part for each, numbered upwards in the order of the text.
+    An ordinary group gives one row, part 0. One that is among the ``large_groups`` is sorted and
+    joined by many tasks at once, and gives a part for each, numbered upwards in text order.
     """
-    sizes = pieces.groupBy(*keys).agg(F.sum(F.octet_length("text") + _PIECE_BYTES).alias("bytes"))
-    large = sizes.where(F.col("bytes") > whole_bytes).select(*keys)
     if large.isEmpty():
         placed = pieces.withColumn("part", F.lit(0))
     else:
         large = materialize(large)
-        whole = look_up(pieces, large, keys, "anti").withColumn("part", F.lit(0))
-        split = _in_blocks(look_up(pieces, large, keys, "semi"), [*keys, *order])
+        whole = look_up(pieces, large, large.columns, "anti").withColumn("part", F.lit(0))
+        split = _in_blocks(look_up(pieces, large, large.columns, "semi"), [*keys, *order, "text"])
         placed = whole.union(split.select(*pieces.columns, F.col("_block") + 1))
     return placed.groupBy(*keys, "part").agg(_joined_in_order(order, separator).alias("text"))
 

@@ -9,7 +9,11 @@ RUNTIME_SETTINGS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # XML and IRIs compress so well that a small shuffle block is still a lot of work.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer methods, so Spark should split such a stage into short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams remember every id they have seen, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,7 +43,7 @@ def build_session(
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in those of ``RUNTIME_SETTINGS`` for which the session has made no choice itself."""
-    # By default a batch of small files is listed with one task per file, which outweighs reading it.
+    # By default a batch of small files is listed with a task per file, which outweighs reading it.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
     for key, value in (RUNTIME_SETTINGS | listing).items():

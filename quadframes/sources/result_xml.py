@@ -25,14 +25,12 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 _COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
 _FILLER = rf"(?:[ \t\r\n]++|{_COMMENT_OR_INSTRUCTION})*+"
 _DOCTYPE = r"<!DOCTYPE[^\[>]*+(?>\[.*?\]\s*+>|>)"
-_ROOT = r"(?:[\w.-]++:)?sparql"
+_ROOT = r"(?<root>(?:[\w.-]++:)?sparql)"
 _ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
-_CONTENT = (
-    rf"(?:[^<]++|<(?![!?]|/{_ROOT}[\s>])|<!\[CDATA\[.*?\]\]>|{_COMMENT_OR_INSTRUCTION})*+"
-)
+_CONTENT = rf"(?:[^<]++|<(?![!?]|/\k<root>[\s>])|<!\[CDATA\[.*?\]\]>|{_COMMENT_OR_INSTRUCTION})*+"
 _ONE_DOCUMENT = (
     rf"(?s)\A\uFEFF?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
-    rf"<{_ROOT}{_ATTRIBUTES}(?:/>|>{_CONTENT}</{_ROOT}\s*+>){_FILLER}\z"
+    rf"<{_ROOT}{_ATTRIBUTES}(?:/>|>{_CONTENT}</\k<root>\s*+>){_FILLER}\z"
 )
 
 

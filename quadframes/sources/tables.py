@@ -32,13 +32,18 @@ SCHEMAS = {
     ),
 }
 
+# Inputs that are folders of text and not Parquet.
+TEXT_TABLES = ("nquads",)
+
 # How much input a micro-batch takes at most, which also bounds any hot key within the batch.
 BATCH_BYTES = 16 * 2**30
 
 
 def table_location(tables: Tables, name: str) -> str:
     """Where a table is stored."""
-    return str(tables[name]) if isinstance(tables, Mapping) else f"{tables}/{name}.parquet"
+    if isinstance(tables, Mapping):
+        return str(tables[name])
+    return f"{tables}/{name}" if name in TEXT_TABLES else f"{tables}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:

@@ -48,12 +48,15 @@ class Version:
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table, oldest first."""
+        if name not in self.tables:
+            raise LookupError(f"version {self.number} of {self.root} has no table {name}")
         return [f"{self.root}/{folder['path']}" for folder in self.tables[name]["folders"]]
 
     def read(self, name: str) -> DataFrame:
         """A Parquet table of this version."""
+        folders = self.folders(name)
         schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        return self.spark.read.schema(schema).parquet(*folders)
 
 
 class Draft(Version):
@@ -80,7 +83,11 @@ class Draft(Version):
             column: [name for name, wanted in columns.items() if column in wanted]
             for column in rows.columns
         }
-        cells = [F.when(table.isin(names), F.col(column)).alias(column) for column, names in users.items() if names]
+        cells = [
+            F.when(table.isin(names), F.col(column)).alias(column)
+            for column, names in users.items()
+            if names
+        ]
         routed = rows.withColumn("_table", destination).select(table.alias("table"), *cells)
         routed.write.partitionBy("table").parquet(f"{self.root}/{path}")
         for name, wanted in columns.items():

@@ -34,7 +34,9 @@ def watch_open_transactions(
 
     def on_batch(updated: DataFrame, draft: Draft) -> None:
         earlier_clock = F.lit(draft.notes.get("clock")).cast("bigint")
-        clock = draft.notes["clock"] = updated.agg(F.greatest(F.max(last_seen), earlier_clock)).first()[0]
+        clock = draft.notes["clock"] = updated.agg(
+            F.greatest(F.max(last_seen), earlier_clock)
+        ).first()[0]
         still_open = updated.where(~F.col("ended")).drop("ended")
         if "open" in draft.tables:
             still_open = draft.read("open").join(updated, "txn", "anti").union(still_open)

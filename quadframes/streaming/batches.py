@@ -24,7 +24,8 @@ def publish_batches(
     """Start a stream whose ``on_batch`` writes a batch into the next version of ``output``.
 
     Spark repeats a batch that was interrupted. If its version was never published, nothing of it is
-    visible and it is written afresh; if it was, it is recognised by its number and not written again.
+    visible and it is written afresh; if it was, it is recognised by its number and not written
+    again.
     """
     spark = stream.sparkSession
 

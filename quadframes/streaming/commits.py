@@ -52,7 +52,9 @@ def _settle(batch: DataFrame, draft: Draft) -> Release:
         if journal is not None:
             arrivals = batch.select(F.explode("arrivals")).distinct().collect()
             pruned = journal.where(F.col("arrived").isin([arrived for (arrived,) in arrivals]))
-            held = scratch.save(pruned.join(splittable(rows.select("txn").distinct()), "txn", "semi"))
+            held = scratch.save(
+                pruned.join(splittable(rows.select("txn").distinct()), "txn", "semi")
+            )
             rows = rows.unionByName(held)
         votes = complete_commits(rows).withColumn("vote", F.lit(1)).union(
             complete_commits(held).withColumn("vote", F.lit(-1))

@@ -110,7 +110,9 @@ def assert_matches_sql(result, folder, sql):
     for row, other in zip(ours, theirs, strict=True):
         if row != other:
             close = (
-                pytest.approx(cell, rel=1e-9, abs=0, nan_ok=True) if isinstance(cell, float) else cell
+                pytest.approx(cell, rel=1e-9, abs=0, nan_ok=True)
+                if isinstance(cell, float)
+                else cell
                 for cell in other
             )
             assert row == tuple(close)

@@ -20,7 +20,9 @@ def test_distinct_counts(spark, tables):
         SELECT if(grouping(g) = 1, 'all', 'graph'), g, count(*), count(DISTINCT s),
             count(DISTINCT (o, dt, lang))
         FROM quads GROUP BY ROLLUP (g)""")
-    expected = {row[:2]: (row[2], pytest.approx(row[3:], rel=0.05, abs=2)) for row in exact.fetchall()}
+    expected = {
+        row[:2]: (row[2], pytest.approx(row[3:], rel=0.05, abs=2)) for row in exact.fetchall()
+    }
     found = rows(estimates.approx_distinct_terms(spark, tables))
     assert {row[:2]: (row[2], row[3:]) for row in found} == expected
 
@@ -31,7 +33,9 @@ def test_an_empty_store_still_has_its_total():
 
 def test_quantiles(spark, tables):
     numbers = f"SELECT p, {sql.NUMBER} AS v FROM {sql.TRIPLES} WHERE v IS NOT NULL"
-    exact = dict(database(tables).sql(f"SELECT p, list(v ORDER BY v) FROM ({numbers}) GROUP BY p").fetchall())
+    exact = dict(
+        database(tables).sql(f"SELECT p, list(v ORDER BY v) FROM ({numbers}) GROUP BY p").fetchall()
+    )
     for p, n, lowest, highest, *found in rows(estimates.approx_value_quantiles(spark, tables)):
         values = exact.pop(p)
         assert (n, lowest, highest) == (len(values), values[0], values[-1])
@@ -45,7 +49,9 @@ def test_frequent_terms(spark, tables):
     stored = database(tables).sql("SELECT s, o, dt, lang FROM quads").fetchall()
     exact = Counter(("subject", s, None, None) for s, *_ in stored)
     exact += Counter(("object", *term) for _, *term in stored)
-    found, unit = {row[:4]: row[4] for row in rows(estimates.approx_frequent_terms(spark, tables))}, len(stored) / 1000
+    found, unit = {
+        row[:4]: row[4] for row in rows(estimates.approx_frequent_terms(spark, tables))
+    }, len(stored) / 1000
     assert {term for term, count in exact.items() if count >= 2 * unit} <= found.keys()
     assert all(exact[term] >= unit >= abs(exact[term] - count) for term, count in found.items())
 
@@ -53,7 +59,8 @@ def test_frequent_terms(spark, tables):
 def test_endpoint_overlap(spark, data):
     tables = str(data / "sf0.01")
     iris = f"""WITH {sql.REPLIES}
-        SELECT endpoint, list(o) FROM terms JOIN selects USING (doc_id) WHERE kind = 'iri' GROUP BY ALL"""
+        SELECT endpoint, list(o) FROM terms JOIN selects USING (doc_id) WHERE kind = 'iri'
+            GROUP BY ALL"""
     sets = {name: set(members) for name, members in database(tables).sql(iris).fetchall()}
     found = {row[:2]: row[2:] for row in rows(estimates.approx_endpoint_overlap(spark, tables))}
     assert sorted(found) == list(combinations(sorted(sets), 2))
@@ -64,7 +71,9 @@ def test_endpoint_overlap(spark, data):
 
 def test_overlap_of_sets_larger_than_their_sketches(spark):
     halves = spark.range(200_000).selectExpr("stack(2, 'a', string(id), 'b', string(id + 100000))")
-    found = sorted(rows(sketches.set_overlaps(halves.union(frame("n string, m string", [("c", "")])))))
+    found = sorted(
+        rows(sketches.set_overlaps(halves.union(frame("n string, m string", [("c", "")]))))
+    )
     large = pytest.approx(200_000, rel=0.05)
     assert found == [
         ("a", "b", large, large, pytest.approx(1 / 3, abs=0.05)),

@@ -8,6 +8,7 @@ from pyspark.errors import SparkRuntimeException
 
 from quadframes.jobs import common_sql
 from quadframes.jobs import exports as jobs
+from quadframes.jobs.updates import import_nquads
 from quadframes.operators import scripts
 from quadframes.sources.versions import latest_version
 from quadframes.vocabulary import RDF_LANG_STRING, XSD_STRING
@@ -31,7 +32,11 @@ LINE = "<x:s> <x:p> <x:o> . \n"
 
 def test_statement_lines_escape_literals_and_set_bad_iris_aside(spark, tmp_path):
     bad = quad("x:s", "x:p", "x:a>b")
-    store = [quad("_:b", "x:p", "\\\t\n\r\b\f\"' é", XSD_STRING), quad("x:s", "x:p", "_:a", RDF_LANG_STRING, "fr"), bad]
+    store = [
+        quad("_:b", "x:p", "\\\t\n\r\b\f\"' é", XSD_STRING),
+        quad("x:s", "x:p", "_:a", RDF_LANG_STRING, "fr"),
+        bad,
+    ]
     jobs.export_statement_lines(spark, write_tables(tmp_path, quads=store), f"{tmp_path}/out")
     version = latest_version(spark, f"{tmp_path}/out")
     assert sorted(folder_text(*version.folders("text")).splitlines(keepends=True)) == [
@@ -53,7 +58,11 @@ def test_the_files_of_a_csv_folder_form_one_document(spark, tmp_path, configure,
 
 
 def test_the_default_graph_as_json(spark, tmp_path):
-    store = [quad("_:b", "x:p", "1\n", "x:dt"), quad("_:b", "x:p", "1\n", "x:dt"), quad(*LINK[:3], g="x:g")]
+    store = [
+        quad("_:b", "x:p", "1\n", "x:dt"),
+        quad("_:b", "x:p", "1\n", "x:dt"),
+        quad(*LINK[:3], g="x:g"),
+    ]
     (text,) = column(jobs.select_to_json(spark, write_tables(tmp_path, quads=store)), "json")
     assert json.loads(text) == {
         "a": {"type": "bnode", "value": "b"},
@@ -63,8 +72,12 @@ def test_the_default_graph_as_json(spark, tmp_path):
 
 
 def test_call_scripts(spark, tmp_path):
-    backlog = [("add", None), ("remove", ["_:g", "x:h"]), ("add", ["x:h"]), ("remove", []), ("clear", [])]
-    handed = [(0, 10, *LINK), (0, 10, *LINK), (0, 9, *LINK[:5], "_:own"), (1, 0, *LINK[:5], "x:own")]
+    backlog = (
+        [("add", None), ("remove", ["_:g", "x:h"]), ("add", ["x:h"]), ("remove", []), ("clear", [])]
+    )
+    handed = (
+        [(0, 10, *LINK), (0, 10, *LINK), (0, 9, *LINK[:5], "_:own"), (1, 0, *LINK[:5], "x:own")]
+    )
     tables = write_tables(
         tmp_path,
         update_calls=[(n, minute(n), *call) for n, call in enumerate(backlog)],
@@ -72,7 +85,8 @@ def test_call_scripts(spark, tmp_path):
     )
     expected = {
         0: f"INSERT DATA \n{{ \n    GRAPH <urn:nodeid:own> {{ \n{LINE}    }}\n{LINE}}}",
-        1: f"DELETE DATA \n{{ \n    GRAPH <urn:nodeid:g> {{ \n{LINE} }} \n    GRAPH <x:h> {{ \n{LINE} }} \n}}",
+        1: f"DELETE DATA \n{{ \n    GRAPH <urn:nodeid:g> {{ \n{LINE} }} \n"
+        f"    GRAPH <x:h> {{ \n{LINE} }} \n}}",
         2: "INSERT DATA \n{ \n    GRAPH <x:h> { \n } \n}",
     }
     assert dict(rows(jobs.export_update_scripts(spark, tables, f"{tmp_path}/out"))) == expected
@@ -83,11 +97,17 @@ def test_call_scripts(spark, tmp_path):
 
 
 def test_transaction_scripts_are_saved_in_commit_order(spark, tmp_path):
-    log = [log_row(1, "a", "add", LINK), log_row(2, "a", "remove", LINK), log_row(3, "b", "add", LINK)]
+    log = [
+        log_row(1, "a", "add", LINK),
+        log_row(2, "a", "remove", LINK),
+        log_row(3, "b", "add", LINK),
+    ]
     log += [log_row(9, "b", "commit"), log_row(10, "a", "commit"), log_row(11, "empty", "commit")]
     log += [log_row(12, "bad", "add", quad("s", "x:p", "x:o")), log_row(13, "bad", "commit")]
     insert, delete = (f"{verb} DATA \n{{ \n{LINE}}}; " for verb in ("INSERT", "DELETE"))
-    found = jobs.export_transaction_scripts(spark, write_tables(tmp_path, txn_log=log * 2), f"{tmp_path}/out")
+    found = jobs.export_transaction_scripts(
+        spark, write_tables(tmp_path, txn_log=log * 2), f"{tmp_path}/out"
+    )
     assert sorted(rows(found)) == [("a", 10, insert + delete), ("b", 9, insert), ("empty", 11, "")]
     version = latest_version(spark, f"{tmp_path}/out")
     assert folder_text(*version.folders("files")) == insert + insert + delete
@@ -119,7 +139,9 @@ def test_only_a_tied_group_may_outgrow_a_script():
 def test_store_scripts_hold_every_sound_statement_once(spark, data, tmp_path):
     contents = jobs.export_store_scripts(spark, str(data / "sf0.01"), str(tmp_path))
     sound = f"FROM {common_sql.STATEMENTS} WHERE {common_sql.SOUND}"
-    assert bag(contents.drop("script_id")) == bag(database(data / "sf0.01").sql(sound).to_arrow_table())
+    assert bag(contents.drop("script_id")) == bag(
+        database(data / "sf0.01").sql(sound).to_arrow_table()
+    )
     assert all(len(found) == 1 for found in scripts_of_blank_nodes(rows(contents)).values())
     sizes = Counter(column(contents, "script_id"))
     assert max(sizes.values()) <= 10_000 and len(sizes) <= 1 + sizes.total() / 2_000
@@ -132,3 +154,68 @@ def test_statements_can_be_removed_from_given_graphs_unless_they_are_blank():
     assert column(removal, "text") == [f"DELETE DATA \n{{ \n    GRAPH <x:g> {{ \n{LINE}    }}\n}}"]
     with pytest.raises(SparkRuntimeException, match="cannot export"):
         scripts.quads_to_updates(quads(("_:b", "x:p", "x:o")), "remove").collect()
+
+
+def test_nquads_come_back_as_they_were_dumped(spark, tmp_path):
+    texts = ["", " a\\n\n\r\"' . # \u2028\x01😀", "\\u0041", "x" * 100_000]
+    store = [quad("_:a.b", "x:p", text, XSD_STRING, g="x:g") for text in texts]
+    store += (
+        [LINK, quad("x:s", "x:p", "_:o"), quad("x:s", "x:p", "<x:o>", RDF_LANG_STRING, "de-ch")]
+    )
+    jobs.export_nquads(spark, write_tables(tmp_path, quads=store), f"{tmp_path}/out")
+    (dump,) = latest_version(spark, f"{tmp_path}/out").folders("text")
+    assert bag(import_nquads(spark, {"nquads": dump})) == Counter(store)
+
+
+def test_nquads_from_elsewhere_may_use_short_forms_and_hold_bad_lines(spark, tmp_path):
+    good = {
+        "<x:s><x:p><x:o>.# packed": LINK,
+        '\t<x:\\u00e9> <x:p> "\\uFEFF\\U0001F600" _:g. ': quad(
+            "x:é", "x:p", "\ufeff😀", XSD_STRING, g="urn:nodeid:g"
+        ),
+        '<x:s> <x:p> "a"@EN .': quad("x:s", "x:p", "a", RDF_LANG_STRING, "en"),
+    }
+    # These lines are made up and broken on purpose.
+    bad = (
+        ["<x:s> <x:p> <x:o>", '"s" <x:p> <x:o> .', '<x:s> <x:p> "\\uD800" .', "<x:s> <x:p> <a b> ."]
+    )
+    (tmp_path / "nquads").write_text("\r\n".join([*good, "", " # a comment", *good, *bad]))
+    assert bag(import_nquads(spark, str(tmp_path), f"{tmp_path}/out")) == Counter(good.values())
+    assert sorted(
+        column(latest_version(spark, f"{tmp_path}/out").read("bad_lines"), "line")
+    ) == sorted(bad)
+
+
+def test_a_binding_cannot_break_out_of_its_query(spark, tmp_path):
+    expected = {
+        (
+            "select",
+            "x:s",
+            None,
+            None,
+            "ignored",
+            None,
+        ): "SELECT (<x:s> AS ?a) ?b ?c WHERE { <x:s> ?b ?c }",
+        ("ask", None, "x:p", '" }', RDF_LANG_STRING, "en"): 'ASK { ?a <x:p> "\\" }"@en }',
+        ("ask", "x:s> }", None, None, None, None): None,
+        ("ask", None, None, "a", RDF_LANG_STRING, "en }"): None,
+        ("ask", None, None, "_:b", None, None): None,
+    }
+    tables = write_tables(tmp_path, requests=[(n, *request) for n, request in enumerate(expected)])
+    assert sorted(rows(jobs.export_request_queries(spark, tables))) == list(
+        enumerate(expected.values())
+    )
+
+
+def test_patch_scripts_hold_only_the_last_change_of_each_statement(spark, tmp_path):
+    kept, blank = quad("x:s", "x:p", "x:kept"), quad("_:b", "x:p", "x:o")
+    changes = [("add", LINK), ("remove", kept), ("remove", LINK), ("add", kept), ("add", blank)]
+    log = [log_row(n, "t", *change) for n, change in enumerate(changes)] + [
+        log_row(9, "t", "commit")
+    ]
+    found = jobs.export_patch_scripts(spark, write_tables(tmp_path, txn_log=log), f"{tmp_path}/out")
+    assert sorted(column(found, "script")) == [
+        f"DELETE DATA \n{{ \n{LINE}}}",
+        "INSERT DATA \n{ \n<x:s> <x:p> <x:kept> . \n}",
+    ]
+    assert column(latest_version(spark, f"{tmp_path}/out").read("left_out"), "s") == ["_:b"]

@@ -16,7 +16,9 @@ def edge_table(edges):
 
 def random_edges(nodes, count, seed):
     dice = random.Random(seed)
-    return sorted({(f"n{dice.randrange(nodes)}", f"n{dice.randrange(nodes)}") for _ in range(count)})
+    return sorted(
+        {(f"n{dice.randrange(nodes)}", f"n{dice.randrange(nodes)}") for _ in range(count)}
+    )
 
 
 def chain(prefix, length):
@@ -40,10 +42,16 @@ def test_closure_has_shortest_paths_and_cycles():
 
 def test_distances_cross_a_chain_far_longer_than_the_number_of_passes(monkeypatch):
     monkeypatch.setattr(paths, "PASSES_BEFORE_SHORTCUTS", 2)
-    edges = random_edges(15, 35, 2) + chain("c", 300) + [("c300", "n0"), ("c100", "c290"), ("n0", "c0")]
+    edges = (
+        random_edges(15, 35, 2) + chain("c", 300) + [("c300", "n0"), ("c100", "c290"), ("n0", "c0")]
+    )
     hops = hops_from([(b, a) for a, b in edges], "n0") | {"n0": 0}
     expected = {
-        (node, far, min((b for a, b in edges if a == node and hops.get(b) == far - 1), default=None))
+        (
+            node,
+            far,
+            min((b for a, b in edges if a == node and hops.get(b) == far - 1), default=None),
+        )
         for node, far in hops.items()
     }
     assert bag(paths.distances_to(edge_table(edges), "n0")) == Counter(expected)
@@ -83,7 +91,8 @@ def test_ranks_equal_the_plain_iteration_when_hubs_are_split(monkeypatch):
     for _ in range(4):
         idle = sum(rank[node] for node in nodes if not degree[node]) / len(nodes)
         rank = {
-            node: 0.15 / len(nodes) + 0.85 * (idle + sum(rank[a] / degree[a] for a, b in edges if b == node))
+            node: 0.15 / len(nodes)
+            + 0.85 * (idle + sum(rank[a] / degree[a] for a, b in edges if b == node))
             for node in nodes
         }
     assert dict(rows(ranking.page_rank(edge_table(edges), iterations=4))) == pytest.approx(rank)
@@ -107,7 +116,14 @@ def test_whole_lists_are_unrolled_and_broken_ones_are_named():
         quad("_:text0", RDF_FIRST, "x:0"),
         quad("_:text0", RDF_REST, RDF_NIL, XSD_STRING),
     ]
-    faults = {"cut": "cut", "text": "cut", "absent": "cut", "fork": "forked", "loop": "looping", "self": "looping"}
+    faults = {
+        "cut": "cut",
+        "text": "cut",
+        "absent": "cut",
+        "fork": "forked",
+        "loop": "looping",
+        "self": "looping",
+    }
     heads = [f"_:{name}0" for name in ("long", "sharing", *faults)] + [RDF_NIL]
     members, broken = blank_nodes.walk_lists(quads(*store), frame("head string", zip(heads)))
     expected = [("_:long0", n, f"x:{n % 3}") for n in range(70)]
@@ -117,19 +133,38 @@ def test_whole_lists_are_unrolled_and_broken_ones_are_named():
 
 
 def test_descriptions_follow_blank_nodes_only():
-    shared = [*linked_list("ring", 100, end="_:ring0"), quad("_:ring50", "x:p", "_:leaf"), quad("_:leaf", "x:p", "x:b")]
+    shared = [
+        *linked_list("ring", 100, end="_:ring0"),
+        quad("_:ring50", "x:p", "_:leaf"),
+        quad("_:leaf", "x:p", "x:b"),
+    ]
     own = {
         "x:a": [quad("x:a", "x:p", "_:ring7"), quad("x:a", "x:p", "_:hidden", XSD_STRING)],
         "x:b": [quad("x:b", "x:p", "_:ring0")],
     }
     store = quads(*shared, *own["x:a"], *own["x:b"], ("_:hidden", "x:p", "x:o"))
-    described = blank_nodes.describe(store, frame("root string", zip(["x:a", "x:a", "x:b", "x:none"])))
-    assert bag(described) == Counter((root, *each[:5]) for root in own for each in own[root] + shared)
+    described = blank_nodes.describe(
+        store, frame("root string", zip(["x:a", "x:a", "x:b", "x:none"]))
+    )
+    assert bag(described) == Counter(
+        (root, *each[:5]) for root in own for each in own[root] + shared
+    )
 
 
 def test_same_resources_take_their_smallest_iri():
-    same = [quad("_:a", OWL_SAME_AS, "x:2"), quad("x:1", OWL_SAME_AS, "x:2"), quad("_:z", OWL_SAME_AS, "_:y")]
-    facts = [quad("_:a", "x:p", "x:2"), quad("x:2", "x:p", "x:1"), quad("_:z", OWL_SAME_AS, "x:2", XSD_STRING)]
+    same = [
+        quad("_:a", OWL_SAME_AS, "x:2"),
+        quad("x:1", OWL_SAME_AS, "x:2"),
+        quad("_:z", OWL_SAME_AS, "_:y"),
+    ]
+    facts = [
+        quad("_:a", "x:p", "x:2"),
+        quad("x:2", "x:p", "x:1"),
+        quad("_:z", OWL_SAME_AS, "x:2", XSD_STRING),
+    ]
     store = quads(*same, *facts)
     merged = reasoning.merge_resources(store, reasoning.same_as_names(store))
-    assert sorted(rows(merged)) == [quad("_:y", OWL_SAME_AS, "x:2", XSD_STRING), quad("x:1", "x:p", "x:1")]
+    assert sorted(rows(merged)) == [
+        quad("_:y", OWL_SAME_AS, "x:2", XSD_STRING),
+        quad("x:1", "x:p", "x:1"),
+    ]

@@ -34,12 +34,18 @@ def shuffled(edges, seed=0):
 
 def some_renaming_fits(ours, theirs):
     same_size = len(blanks(ours)) == len(blanks(theirs))
-    return same_size and any(renamed(ours, labels) == theirs for labels in permutations(blanks(theirs)))
+    return same_size and any(
+        renamed(ours, labels) == theirs for labels in permutations(blanks(theirs))
+    )
 
 
 def random_graph(dice):
     """Two random permutations: every node looks like every other from close by."""
-    return {(f"_:{a}", p, f"_:{b}") for p in dice.choices(["x:p", "x:q"], k=2) for a, b in enumerate(dice.sample(range(4), 4))}
+    return {
+        (f"_:{a}", p, f"_:{b}")
+        for p in dice.choices(["x:p", "x:q"], k=2)
+        for a, b in enumerate(dice.sample(range(4), 4))
+    }
 
 
 PRISM = both_ways(["ab", "bc", "ca", "de", "ef", "fd", "ad", "be", "cf"])
@@ -48,13 +54,17 @@ TWO_TRIPLES_FULLY_JOINED = both_ways(a + b for a in "abc" for b in "def")
 
 def test_fingerprints_agree_with_trying_every_renaming():
     dice = random.Random(0)
-    graphs = [random_graph(dice) for _ in range(60)] + [PRISM, shuffled(PRISM), TWO_TRIPLES_FULLY_JOINED]
+    graphs = (
+        [random_graph(dice) for _ in range(60)] + [PRISM, shuffled(PRISM), TWO_TRIPLES_FULLY_JOINED]
+    )
     forms = [(graph, canonical_form(graph)[0]) for graph in graphs]
     for (ours, our_form), (theirs, their_form) in combinations(forms, 2):
         assert (our_form == their_form) == some_renaming_fits(ours, theirs)
 
 
-@pytest.mark.parametrize("graph", [ring("r", 1000), both_ways(combinations(range(20), 2))], ids=["ring", "clique"])
+@pytest.mark.parametrize(
+    "graph", [ring("r", 1000), both_ways(combinations(range(20), 2))], ids=["ring", "clique"]
+)
 def test_highly_symmetric_clusters_are_fingerprinted_quickly(graph):
     assert canonical_form(graph)[0] == canonical_form(shuffled(graph))[0]
 
@@ -64,7 +74,12 @@ def as_rows(cases, side):
 
 
 def test_verdicts(spark, tmp_path):
-    people = {("_:a", "x:name", "x:Al"), ("_:a", "x:age", "x:1"), ("_:b", "x:name", "x:Bo"), ("_:b", "x:age", "x:2")}
+    people = {
+        ("_:a", "x:name", "x:Al"),
+        ("_:a", "x:age", "x:1"),
+        ("_:b", "x:name", "x:Bo"),
+        ("_:b", "x:age", "x:2"),
+    }
     swapped = {(s, p, {"x:1": "x:2", "x:2": "x:1"}.get(o, o)) for s, p, o in people}
     star = {("_:hub", "x:p", f"_:leaf{n}") for n in range(40)}
     cases = {
@@ -73,7 +88,11 @@ def test_verdicts(spark, tmp_path):
         "people": (people, shuffled(people), "relabelled"),
         "swapped": (people, swapped, "changed"),
         "ground": (people | {("x:a", "x:p", "x:b")}, people | {("x:a", "x:p", "x:c")}, "changed"),
-        "literal": ({("_:a", "x:p", "_:a", XSD_STRING)}, {("_:b", "x:p", "_:b", XSD_STRING)}, "changed"),
+        "literal": (
+            {("_:a", "x:p", "_:a", XSD_STRING)},
+            {("_:b", "x:p", "_:b", XSD_STRING)},
+            "changed",
+        ),
         "star": (star, shuffled(star), "relabelled"),
         "rings": (ring("a", 3) | ring("b", 3), ring("c", 6), "changed"),
         "regular": (PRISM, TWO_TRIPLES_FULLY_JOINED, "changed"),
@@ -82,9 +101,13 @@ def test_verdicts(spark, tmp_path):
     for n in range(40):
         ours = random_graph(dice)
         theirs = shuffled(random_graph(dice) if n % 2 else ours, n)
-        cases[f"random{n}"] = ours, theirs, "relabelled" if some_renaming_fits(ours, theirs) else "changed"
+        cases[f"random{n}"] = (
+            ours, theirs, "relabelled" if some_renaming_fits(ours, theirs) else "changed"
+        )
     tables = write_tables(tmp_path, quads=as_rows(cases, 0) * 2, graph_dumps=as_rows(cases, 1) * 2)
-    expected = [(name, len(ours), len(theirs), verdict) for name, (ours, theirs, verdict) in cases.items()]
+    expected = [
+        (name, len(ours), len(theirs), verdict) for name, (ours, theirs, verdict) in cases.items()
+    ]
     assert sorted(rows(compare_graphs_modulo_blanks(spark, tables))) == sorted(expected)
 
 
@@ -95,5 +118,9 @@ def test_clusters_too_large_for_a_task_are_decided_by_joins():
         "ring": (ring("a", 4), shuffled(ring("a", 4)), "relabelled"),
         "rings": (ring("a", 3) | ring("b", 3), ring("c", 6), "changed"),
     }
-    compared = compare_graphs(quads(*as_rows(cases, 0)), quads(*as_rows(cases, 1)), cluster_statements=3)
-    assert dict(rows(compared.select("g", "verdict"))) == {name: case[2] for name, case in cases.items()}
+    compared = compare_graphs(
+        quads(*as_rows(cases, 0)), quads(*as_rows(cases, 1)), cluster_statements=3
+    )
+    assert dict(rows(compared.select("g", "verdict"))) == {
+        name: case[2] for name, case in cases.items()
+    }

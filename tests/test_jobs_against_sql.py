@@ -12,7 +12,10 @@ from tests.support import assert_matches_sql, database
 NULLABLE = {
     "quads": ("s, p, o", "dt lang g"),
     "graph_dumps": ("s, p, o", "dt lang"),
-    "entity_records": ("record_id", "name employer age rating balance joined active handle homepage"),
+    "entity_records": (
+        "record_id",
+        "name employer age rating balance joined active handle homepage",
+    ),
     "responses": ("doc_id", "elapsed_ms status body"),
     "call_statements": ("call_id, pos", "s o dt lang g"),
     "txn_log": ("seq", "s p dt lang g n_changes"),
@@ -40,7 +43,9 @@ def rough_tables(data, tmp_path_factory):
     tables = {name: f"FROM {name}" for name in ("region", "nation", "update_calls")}
     tables["ontology"] = f"FROM ontology UNION ALL {RULES_ABOUT_TYPES}"
     for name, (key, nullable) in NULLABLE.items():
-        holes = ", ".join(f"if(hash({key}, '{c}') % 40 = 0, NULL, {c}) AS {c}" for c in nullable.split())
+        holes = ", ".join(
+            f"if(hash({key}, '{c}') % 40 = 0, NULL, {c}) AS {c}" for c in nullable.split()
+        )
         copies = "" if name in UNIQUE else f"UNION ALL FROM {name} WHERE hash({key}) % 7 = 0"
         tables[name] = f"SELECT * REPLACE ({holes}) FROM (FROM {name} {copies})"
     for name, query in tables.items():

@@ -96,11 +96,25 @@ def test_decoding_undoes_encoding():
         "i double, j timestamp",
         [
             ("  pad ", True, -128, 5, 234, -(2**63), Decimal("1E-10"), 1.26, 2e23, None),
-            ("", False, 0, 0, 0, 0, Decimal(0), -math.inf, 5e-324, datetime(2024, 4, 6, 16, 15, tzinfo=UTC)),
+            (
+                "",
+                False,
+                0,
+                0,
+                0,
+                0,
+                Decimal(0),
+                -math.inf,
+                5e-324,
+                datetime(2024, 4, 6, 16, 15, tzinfo=UTC),
+            ),
             (None,) * 10,
         ],
     )
-    back = [literals.decode(literals.encode(F.col(f.name), f.dataType), f.dataType) for f in table.schema]
+    back = [
+        literals.decode(literals.encode(F.col(f.name), f.dataType), f.dataType)
+        for f in table.schema
+    ]
     assert rows(table.select(*back)) == rows(table)
 
 
@@ -135,7 +149,11 @@ def test_canonical_spellings():
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.sets(st.from_regex(r"[+-]?[0-9]{1,45}(\.[0-9]{0,45})?(e-?[0-9])?", fullmatch=True), min_size=20))
+@given(
+    st.sets(
+        st.from_regex(r"[+-]?[0-9]{1,45}(\.[0-9]{0,45})?(e-?[0-9])?", fullmatch=True), min_size=20
+    )
+)
 def test_canonical_spellings_keep_the_value_and_are_final(texts):
     cases = [(text, name) for text in texts for name in ("integer", "decimal", "double")]
     once = apply(canonical_text, cases)
@@ -160,7 +178,9 @@ def test_an_iri_needs_a_colon_and_no_forbidden_character():
 def test_text_tests_fold_ascii_only():
     table = frame("text string", zip(["EN", "en-GB", "enm", "a\nVELb", "ｖｅｌ"]))
     assert column(table, language_matches(F.col("text"), "en")) == [True, True, False, False, False]
-    assert column(table, contains_folded(F.col("text"), "vel")) == [False, False, False, True, False]
+    assert (
+        column(table, contains_folded(F.col("text"), "vel")) == [False, False, False, True, False]
+    )
 
 
 def test_terms_sort_by_kind_and_then_by_value():

@@ -30,8 +30,12 @@ def store():
 
 
 def test_a_typed_record_can_be_selected_and_asked_about():
-    records = frame("id string, name string, n int, boss bigint", [("a b", "  Al ", 5, 7), (None, "?", 1, 1)])
-    mapping = TableMapping("id", "x:", {"name": "x:name", "n": "x:n", "boss": "x:boss"}, {"boss": "x:"})
+    records = frame(
+        "id string, name string, n int, boss bigint", [("a b", "  Al ", 5, 7), (None, "?", 1, 1)]
+    )
+    mapping = TableMapping(
+        "id", "x:", {"name": "x:name", "n": "x:n", "boss": "x:boss"}, {"boss": "x:"}
+    )
     everything = match(table_to_quads(records, mapping), "?a", "?b", "?c", Scope.DEFAULT_GRAPH)
     assert set(column(everything, "c")) == {literal("  Al "), literal("5", XSD_INT), Term("x:7")}
     assert rows(bind(everything, b="x:boss")) == [("x:a%20b", "x:boss", Term("x:7"))]
@@ -50,7 +54,9 @@ def test_graph_scopes(store):
 
 def test_a_literal_never_passes_for_a_resource(store):
     assert rows(match(store, "?x", "?p", "?x")) == [("x:alice", "x:likes")]
-    chain = joins.join_patterns(match(store, "x:bob", "x:likes", "?y"), match_links(store, "?y", "x:likes", "?z"))
+    chain = joins.join_patterns(
+        match(store, "x:bob", "x:likes", "?y"), match_links(store, "?y", "x:likes", "?z")
+    )
     assert rows(chain) == [(Term("x:alice"), "x:alice")]
 
 
@@ -74,12 +80,16 @@ def test_computed_values_become_literals_when_exported(store):
     found = match(store, "x:alice", "?p", "?o")
     extended = solutions.extend(found, twice=number(F.col("o")) * 2, loud=F.upper("p"))
     assert may_be_unbound(extended, "twice")
-    assert sorted(column(results_to_csv(extended, ["twice", "loud"]), "line")) == [",X:LIKES", "2.0E0,X:AGE"]
+    assert sorted(
+        column(results_to_csv(extended, ["twice", "loud"]), "line")
+    ) == [",X:LIKES", "2.0E0,X:AGE"]
 
 
 def test_a_page_past_the_end_is_short():
     numbers = frame("n int", zip(range(5)))
-    assert rows(solutions.page(numbers, [solutions.Descending(F.col("n"))], 10, 3)) == [(3, 1), (4, 0)]
+    assert rows(
+        solutions.order_by(numbers, [solutions.Descending(F.col("n"))], 10, 3)
+    ) == [(3, 1), (4, 0)]
 
 
 def test_requests_of_every_shape_get_exactly_their_answers():
@@ -87,7 +97,9 @@ def test_requests_of_every_shape_get_exactly_their_answers():
     facts = list(product(["x:a", "x:b"], ["x:p", "x:q"], objects))[::2]
     wishes = list(product([None, "x:a", "x:none"], [None, "x:q"], [None, *objects])) * 2
     table = frame(f"a string, b string, c {TERM}", facts)
-    parameters = frame(f"id int, a string, b string, c {TERM}", [(n, *w) for n, w in enumerate(wishes)])
+    parameters = frame(
+        f"id int, a string, b string, c {TERM}", [(n, *w) for n, w in enumerate(wishes)]
+    )
     expected = Counter(
         (n, *fact)
         for n, wish in enumerate(wishes)
@@ -114,13 +126,17 @@ def agree(ours, theirs):
     return all(theirs.get(name, value) == value for name, value in ours.items())
 
 
-@pytest.mark.parametrize(("left_loose", "right_loose"), [("", ""), ("y", ""), ("y", "y"), ("xy", "xy")])
+@pytest.mark.parametrize(
+    ("left_loose", "right_loose"), [("", ""), ("y", ""), ("y", "y"), ("xy", "xy")]
+)
 def test_joins_follow_the_definition_of_agreement(left_loose, right_loose):
     left, lefts = random_solutions("axy", left_loose, 1)
     right, rights = random_solutions("xyb", right_loose, 5)
 
     def check(table, expected):
-        assert bag(table) == Counter(tuple(row.get(name) for name in table.columns) for row in expected)
+        assert bag(table) == Counter(
+            tuple(row.get(name) for name in table.columns) for row in expected
+        )
 
     def partners(row):
         return [row | other for other in rights if agree(row, other)]
@@ -135,7 +151,11 @@ def test_joins_follow_the_definition_of_agreement(left_loose, right_loose):
     check(joins.exists(left, right, negate=True), [row for row in lefts if not partners(row)])
     check(
         joins.minus(left, right),
-        [row for row in lefts if not any(agree(row, other) and row.keys() & other for other in rights)],
+        [
+            row
+            for row in lefts
+            if not any(agree(row, other) and row.keys() & other for other in rights)
+        ],
     )
     check(joins.union(left, right), lefts + rights)
 

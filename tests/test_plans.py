@@ -30,7 +30,9 @@ def hot(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    return spark.range(0, 40_000, 1, 8).selectExpr("string(if(id % 2 = 0, 0, id % 999)) AS key", "id")
+    return spark.range(0, 40_000, 1, 8).selectExpr(
+        "string(if(id % 2 = 0, 0, id % 999)) AS key", "id"
+    )
 
 
 def test_a_hot_key_is_split_when_rows_meet_their_summary(hot):
@@ -47,7 +49,13 @@ def test_a_hot_key_on_the_optional_side_is_split(spark, hot):
 
 def test_a_huge_transaction_is_split(hot):
     statement = [f"string(id) AS {name}" for name in ("s", "p", "o", "dt", "lang", "g")]
-    log = hot.selectExpr("id AS seq", "key AS txn", "if(id > 39000, 'commit', 'add') AS op", "1 AS n_changes", *statement)
+    log = hot.selectExpr(
+        "id AS seq",
+        "key AS txn",
+        "if(id > 39000, 'commit', 'add') AS op",
+        "1 AS n_changes",
+        *statement,
+    )
     assert "skew=true" in final_plan(committed_changes(log))
 
 
@@ -61,14 +69,18 @@ def test_a_running_maximum_is_carried_across_blocks():
         expected.append(best.get(key))
         if value is not None:
             best[key] = max(value, best.get(key, 0))
-    found = skew.greatest_before(frame("key string, n int, v int", table), ["key"], "n", F.col("v"), "best")
+    found = skew.greatest_before(
+        frame("key string, n int, v int", table), ["key"], "n", F.col("v"), "best"
+    )
     assert column(found.orderBy("n"), "best") == expected
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_only_a_large_group_is_joined_in_parts():
     pieces = [("hot", n, str(n)) for n in range(500, 0, -1)] + [("cold", 2, ""), ("cold", 1, "a")]
-    parts = skew.concat_in_parts(frame("key string, n int, text string", pieces), ["key"], ["n"], ";", 1000)
+    table = frame("key string, n int, text string", pieces)
+    large = skew.large_groups(table, ["key"], F.length("text"), most=1000)
+    parts = skew.concat_in_parts(table, ["key"], ["n"], large, ";")
     assert column(parts.where("key = 'cold'"), "part") == [0]
     assert parts.where("key = 'hot'").count() == 8
     whole = dict(rows(skew.join_parts(parts, ["key"], "all", ";")))
@@ -81,19 +93,25 @@ def test_numbering_runs_through_all_partitions(spark):
     numbered, count = numbering.number_rows(ordered, "position")
     assert (sorted(rows(numbered)), count) == (list(enumerate(range(300, 0, -1))), 300)
     totalled, total = numbering.running_total(ordered, "id", "before")
-    assert [*sorted(column(totalled, "before")), total] == list(accumulate(range(300, 0, -1), initial=0))
+    assert [*sorted(column(totalled, "before")), total] == list(
+        accumulate(range(300, 0, -1), initial=0)
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_ordered_files_read_back_in_order_by_name(spark, data):
     files = sorted(analyses.order_all_terms(spark, str(data / "sf0.001")).inputFiles())
-    positions = [position for path in files for position in column(spark.read.parquet(path), "position")]
+    positions = [
+        position for path in files for position in column(spark.read.parquet(path), "position")
+    ]
     assert len(files) > 1 and positions == list(range(len(positions)))
 
 
 def test_bindings_reach_the_scan(spark, data, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    pushed = final_plan(lookups.select_bound(spark, str(data / "sf0.001"))).split("PushedFilters")[1]
+    pushed = (
+        final_plan(lookups.select_bound(spark, str(data / "sf0.001"))).split("PushedFilters")[1]
+    )
     assert "EqualTo(o,urn:x:person:0)" in pushed and "IsNull(g)" in pushed
 
 
@@ -111,7 +129,11 @@ def test_bindings_reach_the_scan(spark, data, configure):
 )
 def test_no_nested_loops_windows_or_python(spark, data, job):
     plan = final_plan(job(spark, str(data / "sf0.001")))
-    assert not [step for step in ("NestedLoop", "Cartesian", "Window", "Python", "SinglePartition") if step in plan]
+    assert not [
+        step
+        for step in ("NestedLoop", "Cartesian", "Window", "Python", "SinglePartition")
+        if step in plan
+    ]
 
 
 def test_scratch_tables_go_and_kept_ones_stay(spark):
@@ -123,6 +145,8 @@ def test_scratch_tables_go_and_kept_ones_stay(spark):
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    cluster = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         lineage.shared_folder(cluster)

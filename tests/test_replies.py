@@ -71,7 +71,9 @@ def test_a_typed_entity_decodes_in_order_to_native_values():
         ("2020-12-04T11:47:06.127+01:00", "dateTime", T.TimestampType(), moment),
         ("true", "boolean", T.BooleanType(), True),
     ]
-    results = [[("c", f'<literal datatype="{XSD}{dt}">{text}</literal>')] for text, dt, *_ in values]
+    results = [
+        [("c", f'<literal datatype="{XSD}{dt}">{text}</literal>')] for text, dt, *_ in values
+    ]
     decoded = replies.parse_results_xml(usable(select_xml("c", *results)), ["c"]).orderBy("row_no")
     table = rows(decoded.select(*(decode(F.col("c"), target) for _, _, target, _ in values)))
     assert [row[place] for place, row in enumerate(table)] == [value for *_, value in values]
@@ -133,7 +135,9 @@ def test_a_large_reply_is_decoded_whole_and_parsed_once():
     assert final_plan(counts).count("from_xml") == 1
 
 
-@pytest.mark.parametrize("body", [ONE_RESULT[: ONE_RESULT.index("</uri>")], NESTED], ids=["cut", "nested"])
+@pytest.mark.parametrize(
+    "body", [ONE_RESULT[: ONE_RESULT.index("</uri>")], NESTED], ids=["cut", "nested"]
+)
 def test_a_bad_file_fails_the_load(spark, tmp_path, body):
     (tmp_path / "7.xml").write_text(body)
     with pytest.raises(Exception, match="7.xml"):
@@ -155,15 +159,21 @@ def test_csv_documents_are_saved_byte_for_byte_and_rejects_are_kept(spark, tmp_p
         [("b", f'<literal datatype="{XSD}double">120</literal>')],
         [("a", "<bnode>x</bnode>"), ("b", "<literal> back\\slash </literal>")],
     )
-    captured = [response(1, body), response(1, body), response(2, select_xml("v")), response(3, "<a")]
+    captured = (
+        [response(1, body), response(1, body), response(2, select_xml("v")), response(3, "<a")]
+    )
     jobs.replies_to_csv(spark, write_tables(tmp_path, responses=captured), f"{tmp_path}/out")
     version = latest_version(spark, f"{tmp_path}/out")
-    saved = {path.name: path.read_bytes() for path in local_path(*version.folders("files")).iterdir()}
+    saved = {
+        path.name: path.read_bytes() for path in local_path(*version.folders("files")).iterdir()
+    }
     assert saved == {
         "1.csv": 'a,b\r\n"urn:a,b","say ""hi"",\n#é"\r\n,1.2E2\r\n_:x, back\\slash \r\n'.encode(),
         "2.csv": b"v\r\n",
     }
-    assert rows(version.read("rejects").select("doc_id", "body", "outcome")) == [(3, "<a", "malformed")]
+    assert rows(
+        version.read("rejects").select("doc_id", "body", "outcome")
+    ) == [(3, "<a", "malformed")]
 
 
 def test_an_unbound_single_column_keeps_its_empty_line():
@@ -233,10 +243,14 @@ def test_partitions_of_solutions_each_get_one_start_and_one_end():
 
 def test_harvested_blank_nodes_stay_apart_and_bad_results_are_named():
     iri, blank, text = "<uri>urn:p</uri>", "<bnode>b</bnode>", "<literal>_:b</literal>"
-    results = [(blank, iri, text), (text, iri, iri), (iri, blank, iri), (iri, iri, "<uri>a b</uri>")]
+    results = (
+        [(blank, iri, text), (text, iri, iri), (iri, blank, iri), (iri, iri, "<uri>a b</uri>")]
+    )
     body = select_xml("abc", *(list(zip("abc", result, strict=True)) for result in results))
     harvest = replies.harvest_statements(usable(body, body))
-    assert set(rows(harvest.where("reason IS NULL").select("s", "o"))) == {("_:d0_b", "_:b"), ("_:d1_b", "_:b")}
+    assert set(
+        rows(harvest.where("reason IS NULL").select("s", "o"))
+    ) == {("_:d0_b", "_:b"), ("_:d1_b", "_:b")}
     assert bag(harvest.select("reason").dropna()) == {("not_a_statement",): 4, ("invalid_iri",): 2}
 
 
@@ -253,4 +267,6 @@ def test_mirrors_are_compared_by_their_latest_results():
         captured.append(response(query, select_xml("v", a, a, b), query_id=query))
         captured.append(response(10 + query, body, endpoint="urn:e:2", query_id=query))
     compared = replies.compare_mirrors(replies.select_replies(read(*captured)))
-    assert column(compared.orderBy("query_id"), "verdict") == ["identical", "reordered", "different", "different"]
+    assert column(
+        compared.orderBy("query_id"), "verdict"
+    ) == ["identical", "reordered", "different", "different"]

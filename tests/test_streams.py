@@ -53,7 +53,9 @@ def fold_folders_early(monkeypatch):
 )
 def test_shuffled_and_repeated_rows_over_several_runs(spark, data, tmp_path, job, source):
     for name in ("quads", "requests"):
-        pq.write_table(pq.read_table(data / "sf0.001" / f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(data / "sf0.001" / f"{name}.parquet"), tmp_path / f"{name}.parquet"
+        )
     table = pq.read_table(data / "sf0.01" / f"{source}.parquet")
     arrival = [*range(table.num_rows), *range(0, table.num_rows, 5)]
     random.Random(0).shuffle(arrival)
@@ -73,20 +75,28 @@ def test_the_store_shows_whole_transactions_and_takes_back_false_ones(spark, tmp
         land(tmp_path, "txn_log", arrow_table("txn_log", log))
         return set(rows(streams.stream_commits_to_store(spark, tables, f"{tmp_path}/out")))
 
-    assert store_after(log_row(19, "t", "commit", n_changes=2), log_row(11, "t", "remove", A)) == {A}
+    assert store_after(
+        log_row(19, "t", "commit", n_changes=2), log_row(11, "t", "remove", A)
+    ) == {A}
     assert store_after(log_row(12, "t", "add", B), log_row(11, "t", "remove", A)) == {B}
     assert store_after(log_row(15, "t", "rollback")) == {A}
-    assert store_after(log_row(1, "early", "add", B), log_row(2, "early", "commit", n_changes=1)) == {A, B}
+    assert store_after(
+        log_row(1, "early", "add", B), log_row(2, "early", "commit", n_changes=1)
+    ) == {A, B}
 
 
 def test_a_late_end_withdraws_an_alert(spark, tmp_path):
     def alerts_after(*log):
         land(tmp_path, "txn_log", arrow_table("txn_log", log))
         source = stream_table(spark, str(tmp_path), "txn_log")
-        alerts.watch_open_transactions(source, timedelta(hours=1), f"{tmp_path}/out").awaitTermination()
+        alerts.watch_open_transactions(
+            source, timedelta(hours=1), f"{tmp_path}/out"
+        ).awaitTermination()
         return column(current(spark, f"{tmp_path}/out").read("alerts"), "txn")
 
-    assert alerts_after(log_row(1, "quiet", "add", A, at=0), log_row(3, "busy", "noop", at=60)) == []
+    assert alerts_after(
+        log_row(1, "quiet", "add", A, at=0), log_row(3, "busy", "noop", at=60)
+    ) == []
     assert alerts_after(log_row(4, "busy", "commit", at=61)) == ["quiet"]
     assert alerts_after(log_row(2, "quiet", "rollback", at=1)) == []
 

@@ -99,7 +99,9 @@ def test_a_call_that_fails_has_no_effect_and_is_quarantined_whole(spark, tmp_pat
         update_calls=[(n, minute(n), op, graphs) for n, (op, graphs, *_) in enumerate(cases)],
         call_statements=[*handed, (99, 0, *B)],
     )
-    assert set(rows(jobs.apply_update_calls(spark, tables, f"{tmp_path}/out"))) == {A, within(A, "x:g")}
+    assert set(
+        rows(jobs.apply_update_calls(spark, tables, f"{tmp_path}/out"))
+    ) == {A, within(A, "x:g")}
     version = latest_version(spark, f"{tmp_path}/out")
     reasons = dict(rows(version.read("failed_calls").select("call_id", "reason")))
     assert reasons == {n: reason for n, (*_, reason) in enumerate(cases) if reason}
@@ -121,13 +123,20 @@ def test_changes_show_only_once_they_are_committed():
         ("adding", "remove", B, 1),
         ("adding", "commit", None, 1),
     ]
-    log = frame("txn_log", [log_row(n, txn, op, each or (None,) * 6) for n, (txn, op, each, _) in enumerate(steps)])
+    log = frame(
+        "txn_log",
+        [log_row(n, txn, op, each or (None,) * 6) for n, (txn, op, each, _) in enumerate(steps)],
+    )
     seen = [transactions.replay_log(quads(), log, as_of=n).count() for n in range(len(steps))]
     assert seen == [visible for *_, visible in steps]
 
 
 def test_commit_order_beats_the_order_of_changes(spark, tmp_path):
-    log = [log_row(1, "slow", "add", A), log_row(2, "fast", "remove", A), log_row(3, "fast", "commit")]
+    log = [
+        log_row(1, "slow", "add", A),
+        log_row(2, "fast", "remove", A),
+        log_row(3, "fast", "commit"),
+    ]
     log += [log_row(4, "slow", "commit"), log_row(5, "undone", "rollback")]
     tables = write_tables(tmp_path, quads=[], txn_log=log)
     assert rows(transaction_jobs.replay_transactions(spark, tables, f"{tmp_path}/out")) == [A]
@@ -142,7 +151,11 @@ def test_history_of_a_statement_that_spans_many_partitions(configure):
     dice, log, periods, present, since = random.Random(3), [], [], True, None
     for n in range(0, 900, 3):
         op = dice.choice(["add", "remove"]) if n % 450 < 150 else "add"
-        log += [log_row(n, str(n), "remove", A), log_row(n + 1, str(n), op, A), log_row(n + 2, str(n), "commit")]
+        log += [
+            log_row(n, str(n), "remove", A),
+            log_row(n + 1, str(n), op, A),
+            log_row(n + 2, str(n), "commit"),
+        ]
         if present and op == "remove":
             periods.append((*A, since, n + 2))
         elif not present:
