@@ -17,7 +17,7 @@ from quadframes.operators.patterns import match_links
 from quadframes.operators.solutions import decode_literals
 from quadframes.plans.lineage import cached, materialize
 from quadframes.sources.result_files import read_results_xml, write_results_xml
-from quadframes.sources.tables import Tables, read_table, write_store
+from quadframes.sources.tables import Tables, read_store, read_table, write_store
 from quadframes.sources.text_files import write_documents
 from quadframes.sources.versions import Draft, publish
 
@@ -151,7 +151,8 @@ def harvest_replies_into_store(
         harvest = replies.harvest_statements(usable)
         draft.write("skipped", harvest.where(F.col("reason").isNotNull()))
         sound = harvest.where(F.col("reason").isNull())
-        return write_store(draft, updates.add(read_table(spark, tables, "quads"), sound))
+        quads, is_set = read_store(spark, tables)
+        return write_store(draft, updates.add(quads, sound, is_set))
 
 
 def list_reply_variables(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadframes.operators import transactions, updates
 from quadframes.plans.lineage import Scratch
-from quadframes.sources.tables import Tables, read_table, write_store
+from quadframes.sources.tables import Tables, read_store, read_table, write_store
 from quadframes.sources.versions import publish, publish_table
 
 
@@ -15,21 +15,22 @@ def replay_transactions(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Publish the store after all committed transactions, noting its ``last_commit_seq``."""
-    quads, log = read_table(spark, tables, "quads"), read_table(spark, tables, "txn_log")
+    quads, is_set = read_store(spark, tables)
+    log = read_table(spark, tables, "txn_log")
     with publish(spark, output) as draft:
-        draft.notes["last_commit_seq"] = (
-            transactions.commits(log).agg(F.max("commit_seq")).first()[0]
-        )
-        return write_store(draft, transactions.replay_log(quads, log))
+        (last_commit,) = transactions.commits(log).agg(F.max("commit_seq")).first()
+        draft.notes["last_commit_seq"] = last_commit
+        return write_store(draft, transactions.replay_log(quads, log, is_set=is_set))
 
 
 def snapshot_as_of(
     spark: SparkSession, tables: Tables, *, moment: str = "2024-03-16T00:00:00Z"
 ) -> DataFrame:
     """Show the store as a reader saw it at an ISO 8601 moment; no offset means UTC."""
-    quads, log = read_table(spark, tables, "quads"), read_table(spark, tables, "txn_log")
-    as_of = datetime.fromisoformat(moment)
-    return transactions.replay_log(quads, log, as_of.replace(tzinfo=as_of.tzinfo or UTC))
+    quads, is_set = read_store(spark, tables)
+    given = datetime.fromisoformat(moment)
+    as_of = given.replace(tzinfo=given.tzinfo or UTC)
+    return transactions.replay_log(quads, read_table(spark, tables, "txn_log"), as_of, is_set)
 
 
 def compact_change_log(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

@@ -17,7 +17,14 @@ from quadframes.operators.solutions import filter_values
 from quadframes.operators.statements import STATEMENT, is_sound, skolemize_graphs, statements
 from quadframes.session import tune
 from quadframes.sources.nquads import parse_nquads
-from quadframes.sources.tables import Tables, publish_store, read_table, table_location, write_store
+from quadframes.sources.tables import (
+    Tables,
+    publish_store,
+    read_store,
+    read_table,
+    table_location,
+    write_store,
+)
 from quadframes.sources.versions import Draft, publish, publish_table
 
 
@@ -27,6 +34,7 @@ class _Backlog(NamedTuple):
     quads: DataFrame
     calls: DataFrame
     handed: DataFrame
+    is_set: bool
 
     def carried(self) -> DataFrame:
         return calls.carried_statements(self.calls, self.handed)
@@ -39,22 +47,20 @@ def _applying(
     """The chosen calls that pass, and a new version in which the others are quarantined whole."""
     chosen = read_table(spark, tables, "update_calls").where(which)
     handed = read_table(spark, tables, "call_statements")
+    quads, is_set = read_store(spark, tables)
     with publish(spark, output) as draft:
-        failed = draft.write(
-            "failed_calls", chosen.join(calls.failed_calls(chosen, handed), "call_id")
-        )
+        reasons = calls.failed_calls(chosen, handed)
+        failed = draft.write("failed_calls", chosen.join(reasons, "call_id"))
         draft.write("failed_statements", handed.join(failed, "call_id", "semi"))
-        passed = chosen.join(failed, "call_id", "anti")
-        yield _Backlog(read_table(spark, tables, "quads"), passed, handed), draft
+        yield _Backlog(quads, chosen.join(failed, "call_id", "anti"), handed, is_set), draft
 
 
 def import_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Publish the N-Quads or N-Triples files of ``nquads`` as a store, with ``bad_lines`` apart."""
     lines = tune(spark).read.text(table_location(tables, "nquads"))
     parsed = skolemize_graphs(parse_nquads(lines))
-    distinct = parsed.select(
-        *STATEMENT, F.when(~is_sound(), F.col("line")).alias("line")
-    ).distinct()
+    bad_line = F.when(~is_sound(), F.col("line")).alias("line")
+    distinct = parsed.select(*STATEMENT, bad_line).distinct()
     destination = F.when(F.col("line").isNull(), "quads").otherwise("bad_lines")
     with publish(spark, output) as draft:
         return draft.split(distinct, destination, quads=STATEMENT, bad_lines=["line"])[0]
@@ -64,20 +70,21 @@ def add_statements(spark: SparkSession, tables: Tables, output: str | None = Non
     """Load each add call that lists no graph, all or nothing, every statement in its own graph."""
     which = (F.col("op") == "add") & ~calls.lists_graphs()
     with _applying(spark, tables, output, which) as (backlog, draft):
-        return write_store(draft, updates.add(backlog.quads, backlog.carried()))
+        return write_store(draft, updates.add(backlog.quads, backlog.carried(), backlog.is_set))
 
 
 def add_to_graphs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Copy the statements of each add call that lists graphs into every one of those graphs."""
     which = (F.col("op") == "add") & calls.lists_graphs()
     with _applying(spark, tables, output, which) as (backlog, draft):
-        return write_store(draft, updates.add(backlog.quads, backlog.carried()))
+        return write_store(draft, updates.add(backlog.quads, backlog.carried(), backlog.is_set))
 
 
 def remove_statements(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Delete the statements of each remove call, from their own graph or from the listed ones."""
     with _applying(spark, tables, output, F.col("op") == "remove") as (backlog, draft):
-        return write_store(draft, updates.remove(backlog.quads, backlog.carried()))
+        remaining = updates.remove(backlog.quads, backlog.carried(), is_set=backlog.is_set)
+        return write_store(draft, remaining)
 
 
 def clear_graphs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -85,9 +92,10 @@ def clear_graphs(spark: SparkSession, tables: Tables, output: str | None = None)
     clears = read_table(spark, tables, "update_calls").where(F.col("op") == "clear")
     with publish(spark, output) as draft:
         failed = draft.write("failed_calls", clears.join(calls.failed_calls(clears), "call_id"))
+        quads, is_set = read_store(spark, tables)
         passed = clears.join(failed, "call_id", "anti")
-        remaining = calls.not_cleared(read_table(spark, tables, "quads"), passed)
-        return write_store(draft, statements(remaining))
+        remaining = calls.not_cleared(quads, calls.last_clears(passed))
+        return write_store(draft, remaining if is_set else statements(remaining))
 
 
 def apply_update_calls(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -126,13 +134,13 @@ def insert_where(
     graph: str = names.DERIVED_GRAPH,
 ) -> DataFrame:
     """Link each work to the employers of its creators, and add those links to a named graph."""
-    quads = read_table(spark, tables, "quads")
+    quads, is_set = read_store(spark, tables)
     matches = join_patterns(
         match_links(quads, "?work", names.CREATOR, "?person"),
         match_links(quads, "?person", names.EMPLOYER, "?org"),
     )
     derived = construct(matches, "?work", names.MADE_AT, "?org", graph)
-    return publish_store(output, updates.add(quads, derived))
+    return publish_store(output, updates.add(quads, derived, is_set))
 
 
 def delete_where(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

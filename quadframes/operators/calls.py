@@ -11,6 +11,7 @@ from quadframes.functions.iris import graph_iri, is_valid_iri
 from quadframes.functions.terms import is_blank
 from quadframes.operators import updates
 from quadframes.operators.statements import STATEMENT, has_blank_node, has_invalid_iri, is_filled
+from quadframes.plans.lineage import materialize
 from quadframes.plans.skew import look_up
 
 CALL_ORDER = ("called_at", "call_id")
@@ -64,27 +65,30 @@ def carried_statements(calls: DataFrame, call_statements: DataFrame) -> DataFram
     return placed.withColumn("g", graph).select(*CALL_ORDER, "op", *STATEMENT)
 
 
-def not_cleared(rows: DataFrame, calls: DataFrame, since: Column | None = None) -> DataFrame:
-    """The rows whose graph no clear call empties, or none that comes after the row's ``since``."""
-    clears, moment = calls.where(F.col("op") == "clear"), F.struct(*CALL_ORDER)
-    listed = clears.select(F.explode("graphs").alias("g"), moment.alias("_cleared"))
-    per_graph = listed.groupBy("g").agg(F.max("_cleared").alias("_cleared"))
-    everything = clears.where(~lists_graphs()).agg(F.max(moment)).scalar()
-    cleared = look_up(rows, per_graph, ["g"], "left").withColumn(
-        "_cleared", F.greatest("_cleared", everything)
-    )
-    survives = F.col("_cleared").isNull()
-    if since is not None:
-        survives |= F.col("_cleared") < since
-    return cleared.where(survives).drop("_cleared")
+def last_clears(calls: DataFrame) -> DataFrame:
+    """The last call that ``cleared`` each graph ``g``, and the last that cleared ``everything``."""
+    named = calls.where(F.col("op") == "clear").withColumn("g", F.explode_outer("graphs"))
+    per_graph = named.groupBy("g", (~lists_graphs()).alias("everything"))
+    return materialize(per_graph.agg(F.max(F.struct(*CALL_ORDER)).alias("cleared")))
+
 
+def not_cleared(rows: DataFrame, clears: DataFrame, since: Column | None = None) -> DataFrame:
+    """The rows whose graph is not among the ``last_clears``, or not after the row's ``since``."""
+    per_graph = clears.where(~F.col("everything")).select("g", "cleared")
+    cleared = F.greatest("cleared", clears.where("everything").select("cleared").scalar())
+    survives = cleared.isNull() if since is None else cleared.isNull() | (cleared < since)
+    return look_up(rows, per_graph, ["g"], "left").where(survives).drop("cleared")
 
-def apply_calls(quads: DataFrame, calls: DataFrame, call_statements: DataFrame) -> DataFrame:
+
+def apply_calls(
+    quads: DataFrame, calls: DataFrame, call_statements: DataFrame, is_set: bool = False
+) -> DataFrame:
     """The store after calls that are known not to fail, as if they had run one after another.
 
     No replay is needed: a statement is decided by its last change, unless its graph was cleared
     after that, and stored statements count as older than every call.
     """
+    clears = last_clears(calls)
     changes = updates.last_changes(carried_statements(calls, call_statements), CALL_ORDER)
-    patch = not_cleared(changes, calls, since=F.struct(*CALL_ORDER))
-    return updates.apply_patch(not_cleared(quads, calls), patch)
+    patch = not_cleared(changes, clears, since=F.struct(*CALL_ORDER))
+    return updates.apply_patch(not_cleared(quads, clears), patch, is_set)

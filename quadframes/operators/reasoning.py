@@ -12,6 +12,7 @@ from quadframes.functions.terms import is_blank
 from quadframes.operators.components import connected_components
 from quadframes.operators.paths import transitive_closure
 from quadframes.operators.statements import STATEMENT, TRIPLE, links, statements, triples
+from quadframes.plans.lineage import materialize
 from quadframes.plans.skew import splittable
 
 # How a triple has been turned on its way to another predicate. Turning also drops a language tag.
@@ -69,7 +70,7 @@ def entailed_types(quads: DataFrame, ontology: DataFrame) -> DataFrame:
         evidence("o", F.when(is_link, F.col("ranges")), F.lit(False)),
     )
     direct = (
-        quads.join(splittable(implied.withColumnRenamed("predicate", "p")), "p", "left")
+        quads.join(materialize(implied.withColumnRenamed("predicate", "p")), "p", "left")
         .select(F.inline(sources))
         .select("s", F.explode("classes").alias("direct"), "stated")
     )

@@ -49,9 +49,8 @@ def _statement_bytes() -> Column:
 
 def _frame(opening: Column, closing: Column) -> Column:
     """Two rows of ``(slot, text)`` that go around a body."""
-    return (
-        F.stack(F.lit(2), F.lit(_OPENING), opening, F.lit(_CLOSING), closing).alias("slot", "text")
-    )
+    rows = F.stack(F.lit(2), F.lit(_OPENING), opening, F.lit(_CLOSING), closing)
+    return rows.alias("slot", "text")
 
 
 def quads_to_lines(quads: DataFrame, with_graph: bool = False) -> DataFrame:

@@ -68,11 +68,13 @@ def complete_commits(log: DataFrame) -> DataFrame:
     return counted.where(F.col("changes") == F.col("n_changes")).select("txn", "commit_seq")
 
 
-def replay_log(quads: DataFrame, log: DataFrame, as_of: datetime | int | None = None) -> DataFrame:
+def replay_log(
+    quads: DataFrame, log: DataFrame, as_of: datetime | int | None = None, is_set: bool = False
+) -> DataFrame:
     """The store after all committed transactions, or as it was at a ``ts`` or a ``seq``."""
     if as_of is not None:
         log = log.where(F.col("ts" if isinstance(as_of, datetime) else "seq") <= as_of)
-    return updates.apply_changes(quads, committed_changes(log), COMMIT_ORDER)
+    return updates.apply_changes(quads, committed_changes(log), COMMIT_ORDER, is_set)
 
 
 def net_changes(log: DataFrame) -> DataFrame:

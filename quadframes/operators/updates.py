@@ -2,9 +2,12 @@
 
 Store and changes are stacked and grouped by the whole statement. That one shuffle also removes
 repeated rows, merges copies before they travel, and has no key that a subject or graph can heat up.
+
+A store that already holds each statement once (``is_set``) needs no such shuffle for a small
+update: only the rows that the changes may concern are grouped, and the rest pass straight through.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +19,25 @@ from quadframes.operators.statements import STATEMENT, statements
 from quadframes.plans.lineage import materialize
 from quadframes.plans.skew import look_up, splittable
 
+# The most changes whose 8-byte hashes are broadcast to pick out the rows that they concern.
+SMALL_UPDATE_ROWS = 5_000_000
+
+
+def _on_concerned_rows(
+    update: Callable[[DataFrame, DataFrame], DataFrame], quads: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """``update(quads, changes)`` for a set. A chance match of hashes only groups one row more."""
+    changes = materialize(changes)
+    if changes.count() > SMALL_UPDATE_ROWS:
+        return update(quads, changes)
+    digest = F.xxhash64(*STATEMENT)
+    changed, is_changed = (
+        F.broadcast(changes.select(digest.alias("_hash"))), digest == F.col("_hash")
+    )
+    updated = update(quads.join(changed, is_changed, "semi"), changes)
+    others = quads.join(changed, is_changed, "anti").withColumn("is_new", F.lit(False))
+    return updated.union(others.select(*updated.columns))
+
 
 def membership(**tables: DataFrame) -> DataFrame:
     """Each statement of any table once, with a column per table that says if it is there."""
@@ -34,22 +56,29 @@ def in_graphs(quads: DataFrame, graphs: Sequence[str]) -> DataFrame:
     return placed.withColumn("g", graph_iri(F.col("g")))
 
 
-def add(quads: DataFrame, new: DataFrame) -> DataFrame:
+def add(quads: DataFrame, new: DataFrame, is_set: bool = False) -> DataFrame:
     """The union of both, with ``is_new`` true for the statements that the store lacked."""
-    return membership(stored=quads, added=new).select(
-        *STATEMENT, (~F.col("stored")).alias("is_new")
-    )
+    if is_set:
+        return _on_concerned_rows(add, quads, new)
+    both = membership(stored=quads, added=new)
+    return both.select(*STATEMENT, (~F.col("stored")).alias("is_new"))
 
 
-def add_to_graphs(quads: DataFrame, new: DataFrame, graphs: Sequence[str]) -> DataFrame:
+def add_to_graphs(
+    quads: DataFrame, new: DataFrame, graphs: Sequence[str], is_set: bool = False
+) -> DataFrame:
     """Add every new statement to each of the graphs, whatever its own graph."""
-    return add(quads, in_graphs(new, graphs))
+    return add(quads, in_graphs(new, graphs), is_set)
 
 
-def remove(quads: DataFrame, old: DataFrame, graphs: Sequence[str] = ()) -> DataFrame:
+def remove(
+    quads: DataFrame, old: DataFrame, graphs: Sequence[str] = (), is_set: bool = False
+) -> DataFrame:
     """Remove statements from their own graph or from the given ones. Absent ones are ignored."""
-    both = membership(stored=quads, removed=in_graphs(old, graphs) if graphs else old)
-    return both.where(~F.col("removed")).select(*STATEMENT)
+    old = in_graphs(old, graphs) if graphs else old
+    if is_set:
+        return _on_concerned_rows(remove, quads, old)
+    return membership(stored=quads, removed=old).where(~F.col("removed")).select(*STATEMENT)
 
 
 def clear(quads: DataFrame, *graphs: str | None) -> DataFrame:
@@ -69,8 +98,10 @@ def last_changes(changes: DataFrame, order: Sequence[str], keep: Sequence[str] =
     return changes.groupBy(*STATEMENT).agg(last).select(*STATEMENT, "_last.*")
 
 
-def apply_patch(quads: DataFrame, patch: DataFrame) -> DataFrame:
+def apply_patch(quads: DataFrame, patch: DataFrame, is_set: bool = False) -> DataFrame:
     """Apply adds and removes of which no two concern the same statement."""
+    if is_set:
+        return _on_concerned_rows(apply_patch, quads, patch)
     stacked = quads.select(*STATEMENT, F.lit(False).alias("_removed")).union(
         patch.select(*STATEMENT, F.col("op") == "remove")
     )
@@ -79,10 +110,10 @@ def apply_patch(quads: DataFrame, patch: DataFrame) -> DataFrame:
 
 
 def apply_changes(
-    quads: DataFrame, changes: DataFrame, order: Sequence[str] = ("seq",)
+    quads: DataFrame, changes: DataFrame, order: Sequence[str] = ("seq",), is_set: bool = False
 ) -> DataFrame:
     """Apply ordered adds and removes; the last change to each statement wins."""
-    return apply_patch(quads, last_changes(changes, order))
+    return apply_patch(quads, last_changes(changes, order), is_set)
 
 
 def effective(quads: DataFrame, patch: DataFrame) -> DataFrame:
@@ -101,12 +132,12 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def same_graphs(quads: DataFrame, other: DataFrame) -> DataFrame:
     """The rows of those graphs that ``other`` has statements in."""
-    return look_up(quads, other.select("g").distinct(), ["g"], "semi")
+    return look_up(quads, materialize(other.select("g").distinct()), ["g"], "semi")
 
 
 def replace_graphs(quads: DataFrame, dumps: DataFrame) -> DataFrame:
     """Give each dumped graph the content of its dump, with ``is_new`` as in ``add``."""
-    dumped_graphs = dumps.select("g", F.lit(True).alias("replaced")).distinct()
+    dumped_graphs = materialize(dumps.select("g", F.lit(True).alias("replaced")).distinct())
     both = look_up(membership(stored=quads, dumped=dumps), dumped_graphs, ["g"], "left")
     kept = both.where(F.col("dumped") | F.col("replaced").isNull())
     return kept.select(*STATEMENT, (~F.col("stored")).alias("is_new"))
@@ -128,10 +159,8 @@ def replace_values(
 
 def erase(quads: DataFrame, resources: DataFrame) -> DataFrame:
     """Remove every statement about, or pointing at, the resources of a one-column table."""
-    # Once written, the list has a known size, and a small one spares the store both join shuffles.
     doomed = materialize(resources.distinct())
     is_link = F.col("dt").isNull()
-    sound_links = quads.where(is_link).join(doomed.toDF("o"), "o", "anti")
-    return statements(
-        quads.where(~is_link).unionByName(sound_links).join(doomed.toDF("s"), "s", "anti")
-    )
+    links_elsewhere = quads.where(is_link).join(doomed.toDF("o"), "o", "anti")
+    remaining = quads.where(~is_link).unionByName(links_elsewhere)
+    return statements(remaining.join(doomed.toDF("s"), "s", "anti"))

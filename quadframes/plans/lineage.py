@@ -46,7 +46,11 @@ def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the shared folder, for a result that outlives its steps."""
+    """Compute rows now and keep them in the shared folder.
+
+    This also tells Spark their true size. It can then broadcast a small table from the outset,
+    where it would otherwise find that out only after shuffling the other side of the join.
+    """
     return _write_and_read(rows, str(new_folder(rows.sparkSession, "table")))
 
 

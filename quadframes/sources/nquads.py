@@ -16,7 +16,7 @@ from quadframes.vocabulary import RDF_LANG_STRING, XSD_STRING
 _BASIC = r"(?![dD][89a-fA-F])\p{XDigit}{4}"
 _CODE_POINT = rf"\\(?:u|U0000){_BASIC}|\\U00(?:0[1-9a-fA-F]|10)\p{{XDigit}}{{4}}"
 _IRI = rf"<(?:[^<>\\]++|{_CODE_POINT})*+>"
-_RESOURCE = rf'{_IRI}|_:[^\s<>"]*[^\s<>".]'
+_RESOURCE = rf'{_IRI}|_:[^\s<>"]*(?<!\.)'
 _STRING = rf""""(?:[^"\\]++|\\[tbnrf"'\\]|{_CODE_POINT})*+\""""
 _OBJECT = rf"({_RESOURCE})|({_STRING})(?:@({LANGUAGE_TAG_FORM})|\^\^({_IRI}))?"
 _LINE_END = r"\s*+(?:#.*)?\z"

@@ -21,15 +21,18 @@ DOCUMENT_SCHEMA = (
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 
 # The parser takes any root and stops at its end tag. This pattern adds that the root is `sparql`
-# and that nothing but comments follows it. All loops are possessive, so it runs in linear time.
-_COMMENT_OR_INSTRUCTION = r"<!--.*?-->|<\?.*?\?>"
-_FILLER = rf"(?:[ \t\r\n]++|{_COMMENT_OR_INSTRUCTION})*+"
+# and that nothing illegal surrounds it. All loops are possessive, so it runs in linear time.
+_SPACE = r"[ \t\r\n]"
+_SETTING = rf"""{_SPACE}++\w++{_SPACE}*+={_SPACE}*+(?:"[\w.-]++"|'[\w.-]++')"""
+_DECLARATION = rf"<\?xml(?:{_SETTING})++{_SPACE}*+\?>"
+_REMARK = r"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]).*?\?>"
+_FILLER = rf"(?:{_SPACE}++|{_REMARK})*+"
 _DOCTYPE = r"<!DOCTYPE[^\[>]*+(?>\[.*?\]\s*+>|>)"
 _ROOT = r"(?<root>(?:[\w.-]++:)?sparql)"
 _ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
-_CONTENT = rf"(?:[^<]++|<(?![!?]|/\k<root>[\s>])|<!\[CDATA\[.*?\]\]>|{_COMMENT_OR_INSTRUCTION})*+"
+_CONTENT = rf"(?:[^<]++|<(?![!?]|/\k<root>[\s>])|<!\[CDATA\[.*?\]\]>|{_REMARK})*+"
 _ONE_DOCUMENT = (
-    rf"(?s)\A\uFEFF?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
+    rf"(?s)\A\uFEFF?(?:{_DECLARATION})?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
     rf"<{_ROOT}{_ATTRIBUTES}(?:/>|>{_CONTENT}</\k<root>\s*+>){_FILLER}\z"
 )
 
@@ -37,7 +40,11 @@ _ONE_DOCUMENT = (
 def parse_document(body: Column) -> Column:
     """Parse a body; the result is null, or has ``_broken`` set, unless it is one whole document."""
     options = {**XML_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
-    return F.when(body.rlike(_ONE_DOCUMENT), F.from_xml(body, DOCUMENT_SCHEMA, options))
+    # XML forbids these two characters, but the parser only notices them when it reads bytes.
+    is_xml_text = ~body.contains("\ufffe") & ~body.contains("\uffff")
+    return F.when(
+        is_xml_text & body.rlike(_ONE_DOCUMENT), F.from_xml(body, DOCUMENT_SCHEMA, options)
+    )
 
 
 def is_malformed(document: Column) -> Column:

@@ -11,6 +11,7 @@ from quadframes.sources.versions import Draft, latest_version, publish
 # A folder that holds <name>.parquet for each table, or the location of each table by its name.
 Tables = str | Mapping[str, str]
 
+_IS_SET = "quads_are_distinct"
 _STATEMENT = "s string, p string, o string, dt string, lang string, g string"
 
 SCHEMAS = {
@@ -68,8 +69,17 @@ def stream_table(
     return reader.parquet(location)
 
 
+def read_store(spark: SparkSession, tables: Tables) -> tuple[DataFrame, bool]:
+    """The ``quads`` table, and whether it is known to hold each statement only once."""
+    version = latest_version(tune(spark), table_location(tables, "quads"))
+    if version and version.notes.get(_IS_SET):
+        return version.read("quads").drop("is_new"), True
+    return read_table(spark, tables, "quads"), False
+
+
 def write_store(draft: Draft, quads: DataFrame) -> DataFrame:
-    """Write the ``quads`` of a version, sorted so that pattern scans can skip most row groups."""
+    """Write distinct statements as ``quads``, sorted so that pattern scans can skip most pages."""
+    draft.notes[_IS_SET] = True
     return draft.write("quads", quads.sortWithinPartitions("p", "s"))
 
 

@@ -26,25 +26,27 @@ def write_csv(lines: DataFrame, header: str, folder: str) -> None:
 
 
 def write_documents(documents: DataFrame, name: Column, text: Column, folder: str) -> int:
-    """Save each row as a UTF-8 file of its own, unchanged, and return how many were written.
+    """Save each row as a UTF-8 file of its own, unchanged, and return how many rows there were.
 
     Spark's writers choose the file names and add a line end, so the tasks write these files
-    themselves. Each file gets its name only when it is whole, and a retried task writes the same
-    bytes again. Names are percent-encoded and so cannot point outside the folder.
+    themselves. A file gets its name only when it is whole, and one that exists is left alone, so a
+    task can be repeated. Names are percent-encoded and cannot point outside the folder.
     """
     target = StoragePath(documents.sparkSession, folder)
     target.make_folder()
     uri = quote(str(target), safe="/:@").replace("s3a://", "s3://", 1)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = fs.FileSystem.from_uri(uri)
-        draft = f"{path}/.draft-{uuid.uuid4().hex}"
+        system, root = fs.FileSystem.from_uri(uri)
+        draft = f"{root}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for file_name, content in zip(batch["name"].to_pylist(), batch["text"], strict=True):
-                with system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, f"{path}/{file_name}")
+            files = system.get_file_info([f"{root}/{each}" for each in batch["name"].to_pylist()])
+            for file, content in zip(files, batch["text"], strict=True):
+                if not file.is_file:
+                    with system.open_output_stream(draft, compression=None) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(draft, file.path)
             yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
 
-    files = documents.select(percent_encode(name).alias("name"), text.alias("text"))
-    return files.mapInArrow(save, "files bigint").agg(F.sum("files")).first()[0] or 0
+    named = documents.select(percent_encode(name).alias("name"), text.alias("text"))
+    return named.mapInArrow(save, "files bigint").agg(F.sum("files")).first()[0] or 0

@@ -195,7 +195,7 @@ def test_terms_sort_by_kind_and_then_by_value():
         literal("2020-01-01T09:00:00+10:00", XSD + "dateTime"),
         literal("2020-01-01T00:00:00Z", XSD + "dateTime"),
         literal("-INF", XSD + "double"),
-        literal("￿"),
+        literal("\uffff"),
         literal("😀"),
     ]
     table = frame(f"value {TERM}", zip(reversed(ordered)))

@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadframes.jobs import analyses, lookups, quality, transactions
-from quadframes.operators import joins
+from quadframes.operators import joins, updates
 from quadframes.operators.transactions import committed_changes
 from quadframes.plans import lineage, numbering, skew
-from tests.support import column, final_plan, frame, local_path, rows
+from tests.support import column, final_plan, frame, local_path, quads, rows
 
 
 @pytest.fixture
@@ -107,6 +107,13 @@ def test_ordered_files_read_back_in_order_by_name(spark, data):
     assert len(files) > 1 and positions == list(range(len(positions)))
 
 
+def test_a_small_update_lets_the_rest_of_the_store_pass_without_a_shuffle(spark, data):
+    store = spark.read.parquet(str(data / "sf0.001" / "quads.parquet"))
+    plan = final_plan(updates.add(store, quads(("x:s", "x:p", "x:o")), is_set=True))
+    grouped, passed_through = plan.split("LeftAnti")
+    assert "hashpartitioning" in grouped and "hashpartitioning" not in passed_through
+
+
 def test_bindings_reach_the_scan(spark, data, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     pushed = (

@@ -92,7 +92,7 @@ def test_each_reply_gets_the_first_outcome_that_applies():
     prefixed = "<r:sparql xmlns:r='urn:r'><r:head/><r:results/></r:sparql>"
     cases = [
         (ONE_RESULT, 200, "usable", None),
-        ("﻿<!-- a --><sparql><results/></sparql ><!-- b -->\n", 200, "usable", None),
+        ("\ufeff<!-- a --><sparql><results/></sparql ><!-- b -->\n", 200, "usable", None),
         (prefixed, 200, "usable", None),
         ("bla", 500, "http_error", "bla"),
         (ONE_RESULT, 206, "http_error", ONE_RESULT),
@@ -101,10 +101,12 @@ def test_each_reply_gets_the_first_outcome_that_applies():
         (None, 200, "malformed", None),
         ("<html><results/></html>", 200, "malformed", None),
         ("<sparqlx><results/></sparqlx>", 200, "malformed", None),
+        (ONE_RESULT + ONE_RESULT[:21], 200, "malformed", None),
         (ONE_RESULT + "junk", 200, "malformed", None),
         (ONE_RESULT + "<sparql></sparql>", 200, "malformed", None),
         (ONE_RESULT.replace("urn:a", "a & b"), 200, "malformed", None),
         (ONE_RESULT.replace("urn:a", "\x01"), 200, "malformed", None),
+        (ONE_RESULT.replace("urn:a", "\uffff"), 200, "malformed", None),
         (ONE_RESULT.replace("</binding>", ""), 200, "malformed", None),
         ("<sparql/>", 200, "no_answer", None),
         ("<sparql><boolean>true</boolean></sparql>", 200, "no_answer", None),

@@ -57,6 +57,28 @@ def test_a_batch_of_changes_equals_applying_them_one_by_one(stored, changes):
     assert bag(updates.apply_changes(quads(*stored), table)) == Counter(expected)
 
 
+@pytest.mark.parametrize("small", [0, 100], ids=["large update", "small update"])
+def test_a_store_known_to_be_a_set_gives_the_same_results(monkeypatch, small):
+    monkeypatch.setattr(updates, "SMALL_UPDATE_ROWS", small)
+    store, batch = quads(*POOL[:6]), quads(*POOL[4:], *POOL[4:])
+    patch = updates.diff(store, batch)
+    for update, changes in {
+        updates.add: batch,
+        updates.remove: batch,
+        updates.apply_patch: patch,
+    }.items():
+        assert bag(update(store, changes, is_set=True)) == bag(update(store, changes))
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.apply_update_calls, jobs.clear_graphs, transaction_jobs.replay_transactions]
+)
+def test_running_a_job_again_on_its_own_store_changes_nothing(spark, data, tmp_path, job):
+    tables = {path.stem: str(path) for path in (data / "sf0.001").iterdir()}
+    once = job(spark, tables, str(tmp_path))
+    assert bag(job(spark, tables | {"quads": str(tmp_path)}, str(tmp_path))) == bag(once)
+
+
 def test_a_diff_turns_one_store_into_the_other():
     old, new = quads(*POOL[:6]), quads(*POOL[4:])
     assert bag(updates.apply_patch(old, updates.diff(old, new))) == Counter(POOL[4:])
@@ -140,7 +162,7 @@ def test_commit_order_beats_the_order_of_changes(spark, tmp_path):
     log += [log_row(4, "slow", "commit"), log_row(5, "undone", "rollback")]
     tables = write_tables(tmp_path, quads=[], txn_log=log)
     assert rows(transaction_jobs.replay_transactions(spark, tables, f"{tmp_path}/out")) == [A]
-    assert latest_version(spark, f"{tmp_path}/out").notes == {"last_commit_seq": 4}
+    assert latest_version(spark, f"{tmp_path}/out").notes["last_commit_seq"] == 4
     assert rows(transaction_jobs.snapshot_as_of(spark, tables, moment="2024-03-01T00:03:00")) == []
     conflicts = transaction_jobs.find_write_conflicts(spark, tables)
     assert rows(conflicts) == [("slow", *A, "add", "fast", "remove")]
