@@ -6,6 +6,8 @@ anything, and a native type for a computed number, time or boolean. Columns whos
 an underscore are bookkeeping and not variables.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,3 +43,20 @@ def optional_variable(value: Column, name: str) -> Column:
 def may_be_unbound(solutions: DataFrame, name: str) -> bool:
     """Whether a variable was made by ``optional_variable``."""
     return solutions.schema[name].metadata.get(_OPTIONAL, False)
+
+
+def aligned(tables: Sequence[DataFrame]) -> list[DataFrame]:
+    """Store a variable as a term struct everywhere, if the tables disagree on its form."""
+    forms: dict[str, set[str]] = {}
+    for table in tables:
+        for name in variables(table):
+            forms.setdefault(name, set()).add(table.schema[name].dataType.simpleString())
+
+    def widened(table: DataFrame, name: str) -> Column:
+        if len(forms.get(name, ())) < 2:
+            return F.col(name)
+        return as_term(table, name).alias(name, metadata=table.schema[name].metadata)
+
+    if all(len(seen) == 1 for seen in forms.values()):
+        return list(tables)
+    return [table.select(*(widened(table, name) for name in table.columns)) for table in tables]

@@ -59,6 +59,7 @@ def walk_lists(quads: DataFrame, heads: DataFrame) -> tuple[DataFrame, DataFrame
         "fault",
         F.when(F.col("member").isNull(), "cut").when(F.col("next").isNotNull(), "looping"),
     )
-    broken = visited.groupBy("head").agg(F.max_by(fault, "position").alias("fault")).dropna()
-    whole = visited.join(splittable(broken), "head", "anti")
+    endings = visited.groupBy("head").agg(F.max_by(fault, "position").alias("fault"))
+    broken = splittable(endings.dropna())
+    whole = splittable(visited.join(broken, "head", "anti"))
     return whole.select("head", "position", *object_columns(F.col("member"))), broken

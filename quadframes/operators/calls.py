@@ -12,7 +12,7 @@ from quadframes.functions.terms import is_blank
 from quadframes.operators import updates
 from quadframes.operators.statements import STATEMENT, has_blank_node, has_invalid_iri, is_filled
 from quadframes.plans.lineage import materialize
-from quadframes.plans.skew import look_up
+from quadframes.plans.skew import look_up, splittable
 
 CALL_ORDER = ("called_at", "call_id")
 
@@ -30,7 +30,7 @@ def with_statements(calls: DataFrame, call_statements: DataFrame) -> DataFrame:
     """
     carrying = calls.where(F.col("op").isin("add", "remove"))
     own_graph = F.when(~lists_graphs(), graph_iri(F.col("g")))
-    return call_statements.join(carrying, "call_id").withColumns(
+    return call_statements.join(splittable(carrying), "call_id").withColumns(
         {"lang": F.lower("lang"), "g": own_graph}
     )
 

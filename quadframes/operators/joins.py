@@ -6,14 +6,13 @@ each row is instead sent to at most two *meeting points* per such variable, chos
 that agree share exactly one. Every join is then an equi-join whose hot keys Spark can split.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadframes.functions.variables import as_term, may_be_unbound, optional_variable, variables
+from quadframes.functions.variables import aligned, may_be_unbound, optional_variable, variables
 from quadframes.plans.skew import look_up, splittable
 
 _BOTH_BOUND, _LEFT_UNBOUND, _ONLY_RIGHT_UNBOUND = range(3)
@@ -44,23 +43,6 @@ def _shared(left: DataFrame, right: DataFrame) -> _Shared:
     return _Shared([name for name in names if name not in loose], loose)
 
 
-def _aligned(tables: Sequence[DataFrame]) -> list[DataFrame]:
-    """Store a variable as a term struct everywhere, if the tables disagree on its form."""
-    forms: dict[str, set[str]] = {}
-    for table in tables:
-        for name in variables(table):
-            forms.setdefault(name, set()).add(table.schema[name].dataType.simpleString())
-
-    def widened(table: DataFrame, name: str) -> Column:
-        if len(forms.get(name, ())) < 2:
-            return F.col(name)
-        return as_term(table, name).alias(name, metadata=table.schema[name].metadata)
-
-    if all(len(seen) == 1 for seen in forms.values()):
-        return list(tables)
-    return [table.select(*(widened(table, name) for name in table.columns)) for table in tables]
-
-
 def _at_meeting_points(table: DataFrame, shared: _Shared, is_left: bool) -> DataFrame:
     for name, column in zip(shared.loose, shared.points, strict=True):
         value = F.col(name)
@@ -81,7 +63,7 @@ def _at_meeting_points(table: DataFrame, shared: _Shared, is_left: bool) -> Data
 
 
 def _agreeing_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    left, right = _aligned([left, right])
+    left, right = aligned([left, right])
     shared = _shared(left, right)
     if not shared.names:
         raise ValueError(f"{variables(left)} and {variables(right)} have no variable in common")
@@ -111,7 +93,7 @@ def join_patterns(first: DataFrame, *others: DataFrame) -> DataFrame:
 def union(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, repeats kept. A variable that a table lacks is unbound there."""
     combined = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True), _aligned(tables)
+        lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned(tables)
     )
     loose = {
         name
@@ -127,7 +109,7 @@ def union(*tables: DataFrame) -> DataFrame:
 
 def _filter_by_partner(left: DataFrame, right: DataFrame, how: str, overlap: bool) -> DataFrame:
     """A semi or anti join. With ``overlap``, row and partner must also bind a common variable."""
-    left, right = _aligned([left, right])
+    left, right = aligned([left, right])
     shared = _shared(left, right)
     offered = _at_meeting_points(right, shared, False).select(*shared.keys).distinct()
     if not shared.loose:

@@ -14,7 +14,8 @@ from quadframes.functions.formats import term_text
 from quadframes.functions.iris import is_valid_iri
 from quadframes.functions.literals import LANGUAGE_TAG_FORM, spelt
 from quadframes.functions.terms import is_iri, is_literal, term
-from quadframes.functions.variables import as_term
+from quadframes.functions.variables import aligned, as_term
+from quadframes.plans.pruning import split_by_hashes
 from quadframes.plans.skew import splittable
 
 
@@ -43,10 +44,12 @@ def _key(names: Sequence[str], shape: Column) -> Column:
 
 
 def _offers(solutions: DataFrame, parameters: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Each solution with its ``_key`` under every shape in use: at most 2 ** len(names) of them."""
-    shapes = parameters.agg(F.collect_set(_shape(names))).first()[0]
-    offered = solutions.withColumn("_shape", F.explode(F.lit(sorted(shapes)).cast("array<int>")))
-    return offered.withColumn("_key", _key(names, F.col("_shape")))
+    """Solutions with their ``_key`` under each shape in use, unless nobody can want that key."""
+    (shapes,) = parameters.agg(F.sort_array(F.collect_set(_shape(names)))).first()
+    shaped = solutions.withColumn("_shape", F.explode(F.lit(shapes).cast("array<int>")))
+    keyed = shaped.withColumn("_key", _key(names, F.col("_shape")))
+    asked = parameters.select(_shape(names).alias("_shape"), F.struct(*names).alias("_key"))
+    return split_by_hashes(keyed, asked, asked.columns)[0]
 
 
 def bind_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
@@ -55,6 +58,7 @@ def bind_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
     Columns of ``parameters`` that are named like a variable bind it where they are not null. Its
     other columns, such as a request id, are copied to each answer.
     """
+    solutions, parameters = aligned([solutions, parameters])
     names = _parameter_names(solutions, parameters)
     tags = [name for name in parameters.columns if name not in names]
     # A request that binds nothing matches every solution, so its work is dealt out to all cores.
@@ -72,11 +76,11 @@ def bind_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
 
 def ask_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
     """Each row of ``parameters`` with its ``answer``. Matches are never paired with requests."""
+    solutions, parameters = aligned([solutions, parameters])
     names = _parameter_names(solutions, parameters)
     wanted = parameters.withColumn("_key", F.struct(*names))
-    asked = splittable(wanted.select("_key").distinct())
-    hits = _offers(solutions, parameters, names).select("_key").join(asked, "_key", "semi")
-    found = splittable(hits.distinct().withColumn("_found", F.lit(True)))
+    offered = _offers(solutions, parameters, names).select("_key").distinct()
+    found = splittable(offered.withColumn("_found", F.lit(True)))
     return wanted.join(found, "_key", "left").select(
         *parameters.columns, F.col("_found").isNotNull().alias("answer")
     )

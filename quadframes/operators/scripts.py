@@ -78,9 +78,8 @@ def calls_to_updates(calls: DataFrame, call_statements: DataFrame) -> DataFrame:
     )
     pieces = body.withColumn("section", F.lit(_BODY)).unionByName(outer, allowMissingColumns=True)
     copies = F.greatest(F.array_size("graphs"), F.lit(1))
-    large = large_groups(
-        call_statements.join(calls, "call_id"), ["call_id"], _statement_bytes() * copies
-    )
+    handed = call_operators.with_statements(calls, call_statements)
+    large = large_groups(handed, ["call_id"], _statement_bytes() * copies)
     return concat_in_parts(pieces, ["call_id"], ["section", "graph_no", "slot", "pos"], large)
 
 

@@ -58,14 +58,11 @@ def committed_changes(log: DataFrame, committed: DataFrame | None = None) -> Dat
 
 
 def complete_commits(log: DataFrame) -> DataFrame:
-    """The committed transactions that have exactly as many changes as their commit states."""
+    """The committed transactions that have changes, and exactly as many as their commit states."""
     sent = log.where(is_change()).select("txn", "seq").distinct()
     paired = sent.join(splittable(commits(log)), "txn").where(F.col("seq") < F.col("commit_seq"))
-    tally = paired.select("txn", "commit_seq", "n_changes", F.lit(1).alias("changes")).union(
-        commits(log).withColumn("changes", F.lit(0))
-    )
-    counted = tally.groupBy("txn", "commit_seq", "n_changes").agg(F.sum("changes").alias("changes"))
-    return counted.where(F.col("changes") == F.col("n_changes")).select("txn", "commit_seq")
+    counted = paired.groupBy("txn", "commit_seq", "n_changes").count()
+    return counted.where(F.col("count") == F.col("n_changes")).select("txn", "commit_seq")
 
 
 def replay_log(

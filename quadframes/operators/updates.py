@@ -17,26 +17,18 @@ from quadframes.functions.iris import graph_iri
 from quadframes.functions.terms import BLANK_PREFIX
 from quadframes.operators.statements import STATEMENT, statements
 from quadframes.plans.lineage import materialize
+from quadframes.plans.pruning import split_by_hashes
 from quadframes.plans.skew import look_up, splittable
 
-# The most changes whose 8-byte hashes are broadcast to pick out the rows that they concern.
-SMALL_UPDATE_ROWS = 5_000_000
-
 
 def _on_concerned_rows(
     update: Callable[[DataFrame, DataFrame], DataFrame], quads: DataFrame, changes: DataFrame
 ) -> DataFrame:
-    """``update(quads, changes)`` for a set. A chance match of hashes only groups one row more."""
+    """``update(quads, changes)`` for a store that is a set."""
     changes = materialize(changes)
-    if changes.count() > SMALL_UPDATE_ROWS:
-        return update(quads, changes)
-    digest = F.xxhash64(*STATEMENT)
-    changed, is_changed = (
-        F.broadcast(changes.select(digest.alias("_hash"))), digest == F.col("_hash")
-    )
-    updated = update(quads.join(changed, is_changed, "semi"), changes)
-    others = quads.join(changed, is_changed, "anti").withColumn("is_new", F.lit(False))
-    return updated.union(others.select(*updated.columns))
+    concerned, others = split_by_hashes(quads, changes, STATEMENT)
+    updated = update(concerned, changes)
+    return updated.union(others.withColumn("is_new", F.lit(False)).select(*updated.columns))
 
 
 def membership(**tables: DataFrame) -> DataFrame:
@@ -118,10 +110,10 @@ def apply_changes(
 
 def effective(quads: DataFrame, patch: DataFrame) -> DataFrame:
     """The rows of a patch that alter the store: adds of absent, removes of present statements."""
-    touched = look_up(quads, patch.select(*STATEMENT), STATEMENT, "semi")
-    present = statements(touched).withColumn("_present", F.lit(True))
-    checked = look_up(patch, present, STATEMENT, "left")
-    return checked.where((F.col("op") == "add") == F.col("_present").isNull()).drop("_present")
+    concerned, _ = split_by_hashes(quads, patch, STATEMENT)
+    presence = membership(stored=concerned, patched=patch).where("patched")
+    alters = (F.col("op") == "remove") == F.col("stored")
+    return look_up(patch, presence, STATEMENT).where(alters).select(*patch.columns)
 
 
 def diff(old: DataFrame, new: DataFrame) -> DataFrame:

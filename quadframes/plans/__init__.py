@@ -1 +1 @@
-"""Plan shapes that keep jobs safe at scale: cut lineage, split hot groups, number rows."""
+"""Plan shapes for scale: cutting lineage, pruning shuffles, splitting hot groups, numbering."""

@@ -20,8 +20,8 @@ DOCUMENT_SCHEMA = (
 )
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true"}
 
-# The parser takes any root and stops at its end tag. This pattern adds that the root is `sparql`
-# and that nothing illegal surrounds it. All loops are possessive, so it runs in linear time.
+# The parser takes any root and stops at its end tag. These patterns add that the root is `sparql`
+# and that nothing illegal surrounds it. All loops are possessive, so they run in linear time.
 _SPACE = r"[ \t\r\n]"
 _SETTING = rf"""{_SPACE}++\w++{_SPACE}*+={_SPACE}*+(?:"[\w.-]++"|'[\w.-]++')"""
 _DECLARATION = rf"<\?xml(?:{_SETTING})++{_SPACE}*+\?>"
@@ -31,20 +31,24 @@ _DOCTYPE = r"<!DOCTYPE[^\[>]*+(?>\[.*?\]\s*+>|>)"
 _ROOT = r"(?<root>(?:[\w.-]++:)?sparql)"
 _ATTRIBUTES = r"""(?:\s++[^\s=/>]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s*+"""
 _CONTENT = rf"(?:[^<]++|<(?![!?]|/\k<root>[\s>])|<!\[CDATA\[.*?\]\]>|{_REMARK})*+"
-_ONE_DOCUMENT = (
-    rf"(?s)\A\uFEFF?(?:{_DECLARATION})?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
-    rf"<{_ROOT}{_ATTRIBUTES}(?:/>|>{_CONTENT}</\k<root>\s*+>){_FILLER}\z"
-)
+_PROLOG = rf"(?s)\A\ufeff?(?:{_DECLARATION})?{_FILLER}(?:{_DOCTYPE}{_FILLER})?"
+_ONE_DOCUMENT = rf"{_PROLOG}<{_ROOT}{_ATTRIBUTES}(?:/>|>{_CONTENT}</\k<root>\s*+>){_FILLER}\z"
+_USUAL_START = rf"{_PROLOG}<sparql{_ATTRIBUTES}>"
+_UNUSUAL_END = rf"</sparql(?!>{_SPACE}*+\z)"
+
+
+def _may_be_one_document(body: Column) -> Column:
+    """The usual layout is recognised by a quick search; only other bodies are walked tag by tag."""
+    is_usual = body.rlike(_USUAL_START) & ~body.rlike(_UNUSUAL_END)
+    # XML forbids these two characters, but the parser only notices them when it reads bytes.
+    is_xml_text = ~body.contains("\ufffe") & ~body.contains("\uffff")
+    return is_xml_text & (is_usual | body.rlike(_ONE_DOCUMENT))
 
 
 def parse_document(body: Column) -> Column:
     """Parse a body; the result is null, or has ``_broken`` set, unless it is one whole document."""
     options = {**XML_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
-    # XML forbids these two characters, but the parser only notices them when it reads bytes.
-    is_xml_text = ~body.contains("\ufffe") & ~body.contains("\uffff")
-    return F.when(
-        is_xml_text & body.rlike(_ONE_DOCUMENT), F.from_xml(body, DOCUMENT_SCHEMA, options)
-    )
+    return F.when(_may_be_one_document(body), F.from_xml(body, DOCUMENT_SCHEMA, options))
 
 
 def is_malformed(document: Column) -> Column:

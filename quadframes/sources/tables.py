@@ -37,7 +37,8 @@ SCHEMAS = {
 TEXT_TABLES = ("nquads",)
 
 # How much input a micro-batch takes at most, which also bounds any hot key within the batch.
-BATCH_BYTES = 16 * 2**30
+BATCH_BYTES_SETTING = "spark.quadframes.batchBytes"
+DEFAULT_BATCH_BYTES = 16 * 2**30
 
 
 def table_location(tables: Tables, name: str) -> str:
@@ -56,15 +57,14 @@ def read_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     return reader.parquet(*(version.folders(name) if version else [location]))
 
 
-def stream_table(
-    spark: SparkSession, tables: Tables, name: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """Read a table as a stream of its Parquet files: those it has and those that land later."""
     tune(spark)
     location = table_location(tables, name)
     if not StoragePath(spark, location).is_folder():
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(location)
 

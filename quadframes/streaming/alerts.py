@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quadframes.operators.transactions import is_change, is_end
 from quadframes.sources.versions import Draft
-from quadframes.streaming.batches import publish_batches
+from quadframes.streaming.batches import publish_batches, without_copies
 
 
 def watch_open_transactions(
@@ -19,9 +19,9 @@ def watch_open_transactions(
     The clock is the greatest ``ts`` seen so far. Only open transactions are rewritten per batch,
     and an end that arrives late takes its alert away.
     """
+    narrow = log.select("seq", "txn", "ts", is_change().alias("change"), is_end().alias("end"))
     summaries = (
-        log.select("seq", "txn", "ts", is_change().alias("change"), is_end().alias("end"))
-        .dropDuplicates(["seq"])
+        without_copies(narrow, "seq")
         .groupBy("txn")
         .agg(
             F.min("ts").alias("first_ts"),
@@ -34,9 +34,8 @@ def watch_open_transactions(
 
     def on_batch(updated: DataFrame, draft: Draft) -> None:
         earlier_clock = F.lit(draft.notes.get("clock")).cast("bigint")
-        clock = draft.notes["clock"] = updated.agg(
-            F.greatest(F.max(last_seen), earlier_clock)
-        ).first()[0]
+        (clock,) = updated.agg(F.greatest(F.max(last_seen), earlier_clock)).first()
+        draft.notes["clock"] = clock
         still_open = updated.where(~F.col("ended")).drop("ended")
         if "open" in draft.tables:
             still_open = draft.read("open").join(updated, "txn", "anti").union(still_open)

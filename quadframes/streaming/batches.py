@@ -1,7 +1,9 @@
 """Running a stream so that every micro-batch publishes exactly one version of its output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -9,6 +11,21 @@ from quadframes.plans.lineage import cached
 from quadframes.sources.versions import Draft, Version, latest_version, publish
 
 
+def without_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Each value of a numeric key once, however late a copy comes.
+
+    Unlike the batch operator, a stream's ``dropDuplicates`` shuffles every copy to its key's task.
+    Thinning out each Arrow batch first keeps a flood of copies from landing on one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def checkpointed(stream: DataFrame, output: str, every: str | None) -> DataStreamWriter:
     """A writer that runs at an interval such as ``"1 minute"``, or else until it has caught up."""
     writer = stream.writeStream.option("checkpointLocation", f"{output}/_checkpoint")

@@ -15,7 +15,7 @@ from quadframes.operators.patterns import bind
 from quadframes.operators.statements import TRIPLE
 from quadframes.sources.text_files import write_lines
 from quadframes.sources.versions import Draft, Version
-from quadframes.streaming.batches import checkpointed, publish_batches
+from quadframes.streaming.batches import checkpointed, publish_batches, without_copies
 
 
 def append_rows(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -23,6 +23,10 @@ def append_rows(rows: DataFrame, output: str, every: str | None = None) -> Strea
     return checkpointed(rows, output, every).format("parquet").start(f"{output}/rows")
 
 
+def _new_replies(responses: DataFrame) -> DataFrame:
+    return reply_operators.parse_replies(without_copies(responses, "doc_id"))
+
+
 def _usable_selects(batch: DataFrame, draft: Draft) -> DataFrame:
     draft.append("rejects", reply_operators.rejects(batch))
     return reply_operators.select_replies(batch)
@@ -42,7 +46,7 @@ def export_bound_csv(
         lines = draft.append("lines", results_to_csv(bind(results, **bindings), variables))
         write_lines(lines, draft.add_folder("csv"), CSV_LINE_END)
 
-    return publish_batches(reply_operators.read_replies(responses), output, on_batch, every)
+    return publish_batches(_new_replies(responses), output, on_batch, every)
 
 
 def _merge_sightings(sightings: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def track_triples(responses: DataFrame, output: str, every: str | None = None) -
         )
         draft.append("triples", _merge_sightings(once_per_reply), _merge_sightings)
 
-    return publish_batches(reply_operators.read_replies(responses), output, on_batch, every)
+    return publish_batches(_new_replies(responses), output, on_batch, every)
 
 
 def seen_triples(version: Version) -> DataFrame:
@@ -88,9 +92,9 @@ def _latest_hours(hours: DataFrame) -> DataFrame:
 
 def track_health(responses: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each endpoint's replies, failures and latency per UTC hour. Bodies are not even read."""
+    narrow = responses.select("doc_id", "endpoint", "received_at", "status", "elapsed_ms")
     hours = (
-        responses.select("doc_id", "endpoint", "received_at", "status", "elapsed_ms")
-        .dropDuplicates(["doc_id"])
+        without_copies(narrow, "doc_id")
         .groupBy("endpoint", F.window("received_at", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("replies"),

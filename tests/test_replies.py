@@ -117,6 +117,14 @@ def test_each_reply_gets_the_first_outcome_that_applies():
     assert found == [(outcome, message) for *_, outcome, message in cases]
 
 
+def test_triage_puts_each_reply_whole_into_one_of_two_tables(spark, tmp_path):
+    good, bad = response(1, ONE_RESULT), response(2, "bla", status=500)
+    jobs.triage_replies(spark, write_tables(tmp_path, responses=[good, bad] * 2), f"{tmp_path}/out")
+    version = latest_version(spark, f"{tmp_path}/out")
+    assert rows(version.read("usable")) == [(*good, "usable", None)]
+    assert rows(version.read("rejects")) == [(*bad, "http_error", "bla")]
+
+
 def test_a_reply_cut_anywhere_is_malformed():
     whole = ONE_RESULT.rstrip()
     cut = read(*(response(length, whole[:length]) for length in range(len(whole))))

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from quadframes.jobs import streams, streams_sql
 from quadframes.sources import versions
 from quadframes.sources.storage import StoragePath
-from quadframes.sources.tables import stream_table
+from quadframes.sources.tables import BATCH_BYTES_SETTING, stream_table
 from quadframes.streaming import alerts, commits, replies
 from quadframes.streaming.batches import current
 from tests.support import (
@@ -125,6 +125,20 @@ def test_a_crash_inside_a_batch_loses_and_doubles_nothing(spark, tmp_path, monke
     assert column(version.read("rejects"), "doc_id") == [2]
 
 
+def test_a_running_stream_publishes_one_version_per_batch(spark, tmp_path, configure):
+    configure({BATCH_BYTES_SETTING: "1"})
+    for doc_id, status in [(1, 200), (2, 204), (1, 200)]:
+        land(tmp_path, "responses", arrow_table("responses", [response(doc_id, "", status)] * 2))
+    source, output = stream_table(spark, str(tmp_path), "responses"), f"{tmp_path}/out"
+    query = replies.track_health(source, output, every="100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    tables = (replies.hourly_health(versions.open_version(spark, output, n)) for n in (1, 2, 3))
+    assert [
+        rows(table.select("replies", "failures")) for table in tables
+    ] == [[(1, 0)], [(2, 1)], [(2, 1)]]
+
+
 def test_delivering_result_files_again_adds_no_rows(spark, data, tmp_path):
     streams.stream_result_files(spark, str(data / "sf0.001"), str(tmp_path), deliveries=3)
     again = streams.stream_result_files(spark, str(data / "sf0.001"), str(tmp_path), deliveries=1)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from quadframes.jobs import transactions as transaction_jobs
 from quadframes.jobs import updates as jobs
 from quadframes.operators import calls, transactions, updates
+from quadframes.plans import pruning
 from quadframes.sources.tables import SCHEMAS
 from quadframes.sources.versions import latest_version
 from quadframes.vocabulary import XSD_INT, XSD_STRING
@@ -59,7 +60,7 @@ def test_a_batch_of_changes_equals_applying_them_one_by_one(stored, changes):
 
 @pytest.mark.parametrize("small", [0, 100], ids=["large update", "small update"])
 def test_a_store_known_to_be_a_set_gives_the_same_results(monkeypatch, small):
-    monkeypatch.setattr(updates, "SMALL_UPDATE_ROWS", small)
+    monkeypatch.setattr(pruning, "MOST_HASHES", small)
     store, batch = quads(*POOL[:6]), quads(*POOL[4:], *POOL[4:])
     patch = updates.diff(store, batch)
     for update, changes in {
