@@ -13,10 +13,11 @@ from quadframes.vocabulary import RDF_FIRST, RDF_NIL, RDF_REST
 
 def describe(quads: DataFrame, roots: DataFrame) -> DataFrame:
     """Each ``root`` with its own triples and those of all blank nodes below it, at any depth."""
-    to_blanks = quads.where(is_blank_node(object_term()))
-    main_successor = F.max(F.struct(F.col("p") == RDF_REST, "o"))["o"]
-    chains = to_blanks.where(is_blank(F.col("s"))).groupBy("s").agg(main_successor)
-    members = reachable(roots, to_blanks.select("s", "o").distinct(), chains).toDF("root", "s")
+    with Scratch() as scratch:
+        to_blanks = quads.where(is_blank_node(object_term())).groupBy("s", "o")
+        edges = scratch.save(to_blanks.agg(F.bool_and(F.col("p") == RDF_FIRST).alias("to_member")))
+        chains = edges.where(is_blank(F.col("s")) & ~F.col("to_member")).select("s", "o")
+        members = reachable(roots, edges.select("s", "o"), chains).toDF("root", "s")
     wanted = quads.join(splittable(members.select("s").distinct()), "s", "semi")
     return members.join(triples(wanted), "s").select("root", *TRIPLE)
 

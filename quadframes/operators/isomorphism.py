@@ -23,7 +23,7 @@ from quadframes.plans.lineage import Scratch
 from quadframes.plans.skew import splittable
 
 # The most statements of one cluster that are fingerprinted together.
-CLUSTER_STATEMENTS = 5_000
+CLUSTER_STATEMENTS = 50_000
 
 _STORED, _DUMPED = -1, 1
 _WIDE = "decimal(38,0)"

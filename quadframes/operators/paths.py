@@ -57,13 +57,31 @@ def chain_jumps(scratch: Scratch, successors: DataFrame) -> list[DataFrame]:
         )
 
 
-def _chain_shortcuts(scratch: Scratch, steps: DataFrame) -> DataFrame:
-    """The steps, and longer ones along the stretches where each node has a single way on."""
-    ways_on = steps.groupBy("node").agg(F.min("via").alias("via"), F.max("via").alias("other"))
-    chains = ways_on.where("via = other").select("node", "via")
-    for power, jumps in list(enumerate(chain_jumps(scratch, chains)))[1:]:
-        steps = steps.unionByName(jumps.join(chains, "node").withColumn("length", F.lit(2**power)))
-    return steps
+def _shortcuts(scratch: Scratch, edges: DataFrame) -> list[DataFrame]:
+    """``(node, via, target, length)`` for walks of 2, 4, 8, ... edges along unbranched stretches.
+
+    On such a stretch an edge has one way on besides turning back, so edges themselves form chains.
+    """
+    ways = (
+        edges.toDF("node", "via")
+        .where("node != via")
+        .groupBy("node")
+        .agg(
+            F.array_distinct(F.array(F.min("via"), F.max("via"))).alias("ways"),
+            F.count("*").alias("n"),
+        )
+    )
+    narrow = splittable(ways.where("n <= 2").drop("n"))
+    successors = (
+        narrow.selectExpr("node", "explode(ways) AS via")
+        .join(narrow.toDF("via", "ways"), "via")
+        .withColumn("onward", F.array_remove("ways", F.col("node")))
+        .where("size(onward) = 1")
+        .selectExpr("array(node, via)", "array(via, onward[0])")
+    )
+    walk = "node[0] AS node", "node[1] AS via", "target[0] AS target"
+    levels = enumerate(chain_jumps(scratch, successors))
+    return [jumps.selectExpr(*walk, f"{2**power} AS length") for power, jumps in levels if power]
 
 
 def distances_to(edges: DataFrame, target: str) -> DataFrame:
@@ -92,19 +110,20 @@ def distances_to(edges: DataFrame, target: str) -> DataFrame:
             if not improved:
                 break
             if passes == PASSES_BEFORE_SHORTCUTS:
-                steps = scratch.save(_chain_shortcuts(scratch, steps))
+                shortcuts = _shortcuts(scratch, steps.select("node", "via"))
+                steps = scratch.save(reduce(DataFrame.union, shortcuts, steps))
         return scratch.keep(known).drop("fresh")
 
 
 def reachable(roots: DataFrame, edges: DataFrame, chains: DataFrame) -> DataFrame:
     """``(root, node)`` for every node that a root reaches through zero or more edges.
 
-    ``chains`` picks at most one of the edges per node. Shortcuts along those edges let the search
-    cross a long list in a logarithmic number of passes; they never change what is reached.
+    ``chains`` are those of the edges that may form long lists. Shortcuts along them let the search
+    cross such a list in a logarithmic number of passes; they never change what is reached.
     """
     start = roots.toDF("root").distinct().selectExpr("root", "root AS node", "true AS fresh")
     with Scratch() as scratch:
-        shortcuts = chain_jumps(scratch, chains)[1:]
+        shortcuts = [jumps.select("node", "target") for jumps in _shortcuts(scratch, chains)]
         steps = scratch.save(reduce(DataFrame.union, shortcuts, edges.toDF("node", "target")))
         known, growing = scratch.save_measured(start, F.bool_or("fresh"))
         while growing:
@@ -124,12 +143,10 @@ def rings_of_three(edges: DataFrame) -> DataFrame:
     edges = edges.toDF("x", "y").where(F.col("x") != F.col("y"))
     ends = edges.select(F.explode(F.array("x", "y")).alias("node"))
     degrees = splittable(ends.groupBy("node").count())
-    weighed = edges.join(degrees.toDF("x", "x_degree"), "x").join(
-        degrees.toDF("y", "y_degree"), "y"
-    )
-    rises = (F.col("x_degree") < F.col("y_degree")) | (
-        (F.col("x_degree") == F.col("y_degree")) & (F.col("x") < F.col("y"))
-    )
+    weighed = edges
+    for end in "xy":
+        weighed = weighed.join(degrees.toDF(end, f"{end}_degree"), end)
+    rises = F.expr("x_degree < y_degree OR (x_degree = y_degree AND x < y)")
     into_lowest = weighed.where(~rises).select(F.col("x").alias("y"), F.col("y").alias("lowest"))
     from_lowest = weighed.where(rises).select(F.col("x").alias("lowest"), F.col("y").alias("x"))
     rings = into_lowest.join(from_lowest, "lowest").join(splittable(edges), ["x", "y"], "semi")

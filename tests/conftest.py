@@ -13,6 +13,8 @@ def spark():
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

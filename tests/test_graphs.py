@@ -45,6 +45,8 @@ def test_distances_cross_a_chain_far_longer_than_the_number_of_passes(monkeypatc
     edges = (
         random_edges(15, 35, 2) + chain("c", 300) + [("c300", "n0"), ("c100", "c290"), ("n0", "c0")]
     )
+    two_way = [*chain("t", 200), ("t200", "c5")]
+    edges += [*two_way, *((b, a) for a, b in two_way), ("t100", "t100")]
     hops = hops_from([(b, a) for a, b in edges], "n0") | {"n0": 0}
     expected = {
         (

@@ -1,4 +1,5 @@
 import random
+from collections import defaultdict
 from itertools import combinations, permutations
 
 import pytest
@@ -7,7 +8,7 @@ from quadframes.functions.shapes import canonical_form
 from quadframes.jobs.updates import compare_graphs_modulo_blanks
 from quadframes.operators.isomorphism import compare_graphs
 from quadframes.vocabulary import XSD_STRING
-from tests.support import quad, quads, rows, write_tables
+from tests.support import database, quad, quads, rows, write_tables
 
 
 def ring(name, size):
@@ -111,6 +112,44 @@ def test_verdicts(spark, tmp_path):
     assert sorted(rows(compare_graphs_modulo_blanks(spark, tables))) == sorted(expected)
 
 
+def backtrack(ours, theirs, names):
+    """Whether a partial renaming extends to one that maps each of our statements to one of theirs."""
+    if not ours:
+        return True
+    s, p, o, dt, lang = ours[0]
+    for other in (other for other in theirs if (other[1], *other[3:]) == (p, dt, lang)):
+        wider, ends = dict(names), [(s, other[0], True), (o, other[2], not dt)]
+        fits = all(
+            wider.setdefault(a, b) == b and b[:2] == "_:" if resource and a[:2] == "_:" else a == b
+            for a, b, resource in ends
+        )
+        if fits and len(set(wider.values())) == len(wider) and backtrack(ours[1:], theirs, wider):
+            return True
+    return False
+
+
+def test_verdicts_on_the_dumps_agree_with_a_plain_search(spark, data):
+    stored, dumped = defaultdict(set), defaultdict(set)
+    for graphs, table in [(stored, "quads"), (dumped, "graph_dumps")]:
+        for row in database(data / "sf0.1").sql(f"FROM {table}").fetchall():
+            graphs[row[5]].add(row[:5])
+
+    def verdict(ours, theirs):
+        if not ours or ours == theirs:
+            return "identical" if ours else "new"
+        tied = sorted(
+            (each for each in ours if "_:" in (each[0][:2], each[2][:2])), key=str, reverse=True
+        )
+        fits = (
+            len(ours) == len(theirs) and ours - set(tied) <= theirs and backtrack(tied, theirs, {})
+        )
+        return "relabelled" if fits else "changed"
+
+    found = compare_graphs_modulo_blanks(spark, str(data / "sf0.1")).select("g", "verdict")
+    expected = {graph: verdict(stored[graph], theirs) for graph, theirs in dumped.items()}
+    assert dict(rows(found)) == expected and len(set(expected.values())) == 4
+
+
 def test_clusters_too_large_for_a_task_are_decided_by_joins():
     path = {(f"_:{n}", "x:next", f"_:{n + 1}") for n in range(8)}
     cases = {
