@@ -47,10 +47,8 @@ def select_to_csv(spark: SparkSession, tables: Tables, output: str | None = None
     header = exports.csv_header(ALL_TRIPLES_VARIABLES)
     with publish(spark, output) as draft:
         write_csv(lines, header, draft.add_folder("csv"))
-    first = spark.range(0, 1, 1, 1).select(
-        F.lit(True).alias("is_header"), F.lit(header).alias("line")
-    )
-    return first.union(lines.select(F.lit(False), "line"))
+    first = spark.range(1, numPartitions=1).select(F.lit(True), F.lit(header))
+    return first.union(lines.select(F.lit(False), "line")).toDF("is_header", "line")
 
 
 def select_to_json(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -73,9 +71,8 @@ def export_statement_lines(
 def export_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Dump the store with its graphs as N-Quads, which other stores can load in bulk."""
     distinct = statements(read_table(spark, tables, "quads"))
-    return _save_lines(
-        distinct.withColumn("line", F.when(is_sound(), nquads_line())), ["line"], output
-    )
+    rendered = distinct.withColumn("line", F.when(is_sound(), nquads_line()))
+    return _save_lines(rendered, ["line"], output)
 
 
 def export_request_queries(
@@ -96,9 +93,8 @@ def export_clear_scripts(
     clears = read_table(spark, tables, "update_calls").where(F.col("op") == "clear")
     with publish(spark, output) as draft:
         failed = draft.write("failed_calls", calls.failed_calls(clears))
-        return draft.write(
-            "scripts", scripts.clears_to_updates(clears.join(failed, "call_id", "anti"))
-        )
+        passed = clears.join(failed, "call_id", "anti")
+        return draft.write("scripts", scripts.clears_to_updates(passed))
 
 
 def export_update_scripts(
@@ -120,9 +116,8 @@ def export_transaction_scripts(
     log = read_table(spark, tables, "txn_log")
     with publish(spark, output) as draft:
         refused = draft.write("failed_transactions", scripts.unexportable_transactions(log))
-        parts = scripts.changes_to_updates(
-            log, transactions.commits(log).join(refused, "txn", "anti")
-        )
+        exportable = transactions.commits(log).join(refused, "txn", "anti")
+        parts = scripts.changes_to_updates(log, exportable)
         saved = _save_scripts(draft, parts, F.format_string("%019d", "commit_seq"))
         return join_parts(saved, ["txn", "commit_seq"], "script")
 

@@ -45,9 +45,8 @@ def stream_bound_csv(
 ) -> DataFrame:
     """Write the ``?a ?b ?c`` results with one predicate as CSV lines, as replies arrive."""
     output, responses = output_root(spark, output), stream_table(spark, tables, "responses")
-    replies.export_bound_csv(
-        responses, ALL_TRIPLES_VARIABLES, {"b": predicate}, output
-    ).awaitTermination()
+    bindings = {"b": predicate}
+    replies.export_bound_csv(responses, ALL_TRIPLES_VARIABLES, bindings, output).awaitTermination()
     return current(spark, output).read("lines")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quadframes.operators import transactions, updates
 from quadframes.plans.lineage import Scratch
-from quadframes.sources.tables import Tables, read_store, read_table, write_store
+from quadframes.sources.tables import Tables, publish_store, read_store, read_table, write_store
 from quadframes.sources.versions import publish, publish_table
 
 
@@ -23,6 +23,13 @@ def replay_transactions(
         return write_store(draft, transactions.replay_log(quads, log, is_set=is_set))
 
 
+def apply_change_batch(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Publish the store after all logged changes in order, as if each had taken effect at once."""
+    quads, is_set = read_store(spark, tables)
+    changes = read_table(spark, tables, "txn_log").where(transactions.is_change())
+    return publish_store(output, updates.apply_changes(quads, changes, is_set=is_set))
+
+
 def snapshot_as_of(
     spark: SparkSession, tables: Tables, *, moment: str = "2024-03-16T00:00:00Z"
 ) -> DataFrame:

@@ -7,6 +7,12 @@ _WRITES = f"""writes AS (
 
 REPLAY_TRANSACTIONS = f"WITH {sql.transactions()} {sql.store_after('applied')}"
 
+APPLY_CHANGE_BATCH = f"""
+WITH immediate AS (
+    SELECT *, seq AS commit_seq FROM txn_log
+    WHERE op IN ('add', 'remove') AND s IS NOT NULL AND p IS NOT NULL AND o IS NOT NULL)
+{sql.store_after("immediate")}"""
+
 SNAPSHOT_AS_OF = f"""
 WITH {sql.transactions("ts <= TIMESTAMPTZ '2024-03-16 00:00:00+00'")}
 {sql.store_after("applied")}"""

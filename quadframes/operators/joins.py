@@ -43,22 +43,24 @@ def _shared(left: DataFrame, right: DataFrame) -> _Shared:
     return _Shared([name for name in names if name not in loose], loose)
 
 
+def _meeting_points(value: Column, is_left: bool) -> Column:
+    """Where a row waits for partners on one variable: one point for each way to agree."""
+
+    def point(case: int) -> Column:
+        compared = F.when(F.lit(case == _BOTH_BOUND), value)
+        return F.struct(F.lit(case).alias("case"), compared.alias("value"))
+
+    if is_left:
+        if_bound, if_unbound = [_BOTH_BOUND, _ONLY_RIGHT_UNBOUND], [_LEFT_UNBOUND]
+    else:
+        if_bound, if_unbound = [_BOTH_BOUND, _LEFT_UNBOUND], [_ONLY_RIGHT_UNBOUND, _LEFT_UNBOUND]
+    bound, unbound = F.array(*map(point, if_bound)), F.array(*map(point, if_unbound))
+    return F.when(value.isNull(), unbound).otherwise(bound)
+
+
 def _at_meeting_points(table: DataFrame, shared: _Shared, is_left: bool) -> DataFrame:
     for name, column in zip(shared.loose, shared.points, strict=True):
-        value = F.col(name)
-        both, left_unbound, right_unbound = (
-            F.struct(
-                F.lit(case).alias("case"), F.when(F.lit(case == _BOTH_BOUND), value).alias(name)
-            )
-            for case in (_BOTH_BOUND, _LEFT_UNBOUND, _ONLY_RIGHT_UNBOUND)
-        )
-        if is_left:
-            bound, unbound = F.array(both, right_unbound), F.array(left_unbound)
-        else:
-            bound, unbound = F.array(both, left_unbound), F.array(right_unbound, left_unbound)
-        table = table.withColumn(
-            column, F.explode(F.when(value.isNull(), unbound).otherwise(bound))
-        )
+        table = table.withColumn(column, F.explode(_meeting_points(F.col(name), is_left)))
     return table
 
 
@@ -68,8 +70,8 @@ def _agreeing_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     if not shared.names:
         raise ValueError(f"{variables(left)} and {variables(right)} have no variable in common")
     theirs = {name: f"_right_{name}" for name in shared.loose}
-    pairs = _at_meeting_points(left, shared, True).join(
-        _at_meeting_points(right, shared, False).withColumnsRenamed(theirs), shared.keys
+    pairs = _at_meeting_points(left, shared, is_left=True).join(
+        _at_meeting_points(right, shared, is_left=False).withColumnsRenamed(theirs), shared.keys
     )
 
     def merged(name: str) -> Column:
@@ -111,13 +113,13 @@ def _filter_by_partner(left: DataFrame, right: DataFrame, how: str, overlap: boo
     """A semi or anti join. With ``overlap``, row and partner must also bind a common variable."""
     left, right = aligned([left, right])
     shared = _shared(left, right)
-    offered = _at_meeting_points(right, shared, False).select(*shared.keys).distinct()
+    offered = _at_meeting_points(right, shared, is_left=False).select(*shared.keys).distinct()
     if not shared.loose:
         return left.join(splittable(offered), shared.keys, how).select(*left.columns)
     if overlap and not shared.certain:
         cases = F.array(*(F.col(point)["case"] for point in shared.points))
         offered = offered.where(F.array_contains(cases, _BOTH_BOUND))
-    wanted = _at_meeting_points(left.select(*shared.names).distinct(), shared, True)
+    wanted = _at_meeting_points(left.select(*shared.names).distinct(), shared, is_left=True)
     found = wanted.join(splittable(offered), shared.keys, "semi").select(*shared.names).distinct()
     return look_up(left, found, shared.names, how)
 

@@ -91,7 +91,7 @@ def distances_to(edges: DataFrame, target: str) -> DataFrame:
     whose distance has just improved.
     """
     origin = {"node": F.lit(target), "hops": F.lit(0), "via": null_text(), "fresh": F.lit(True)}
-    known = edges.sparkSession.range(0, 1, 1, 1).withColumns(origin).drop("id")
+    known = edges.sparkSession.range(1, numPartitions=1).withColumns(origin).drop("id")
     with Scratch() as scratch:
         direct = edges.toDF("node", "via").selectExpr("*", "via AS target", "1 AS length")
         steps, known = scratch.save(direct), scratch.save(known)

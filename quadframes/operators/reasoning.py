@@ -47,9 +47,8 @@ def _generalize(rows: DataFrame, column: str, ancestors: DataFrame, name: str) -
     return joined.withColumn(name, F.explode(lineage)).drop("above")
 
 
-def entailed_types(quads: DataFrame, ontology: DataFrame) -> DataFrame:
-    """``(s, class, stated)`` from type links, domains and ranges, through both hierarchies."""
-    classes, properties = _ancestors(ontology, V.RDFS_SUB_CLASS_OF, V.RDFS_SUB_PROPERTY_OF)
+def _implications(ontology: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per predicate: its inherited ``domains`` and ``ranges``, and if it ``types`` a subject."""
     known = ontology.select(F.col("s").alias("predicate")).distinct()
     inherited = _generalize(known, "predicate", properties, "s").join(ontology, "s", "left")
     implied = inherited.groupBy("predicate").agg(
@@ -57,6 +56,12 @@ def entailed_types(quads: DataFrame, ontology: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("p") == V.RDFS_RANGE, F.col("o"))).alias("ranges"),
         F.bool_or(F.col("s") == V.RDF_TYPE).alias("types"),
     )
+    return materialize(implied.withColumnRenamed("predicate", "p"))
+
+
+def entailed_types(quads: DataFrame, ontology: DataFrame) -> DataFrame:
+    """``(s, class, stated)`` from type links, domains and ranges, through both hierarchies."""
+    classes, properties = _ancestors(ontology, V.RDFS_SUB_CLASS_OF, V.RDFS_SUB_PROPERTY_OF)
     is_link = F.col("dt").isNull()
 
     def evidence(resource: str, implied_classes: Column, stated: Column) -> Column:
@@ -70,7 +75,7 @@ def entailed_types(quads: DataFrame, ontology: DataFrame) -> DataFrame:
         evidence("o", F.when(is_link, F.col("ranges")), F.lit(False)),
     )
     direct = (
-        quads.join(materialize(implied.withColumnRenamed("predicate", "p")), "p", "left")
+        quads.join(_implications(ontology, properties), "p", "left")
         .select(F.inline(sources))
         .select("s", F.explode("classes").alias("direct"), "stated")
     )
@@ -152,9 +157,8 @@ def same_as_names(quads: DataFrame) -> DataFrame:
     members = connected_components(quads.where(_is_same_as_link()).select("s", "o"))
     smallest = F.min(F.struct(is_blank(F.col("node")), "node"))["node"]
     names = members.groupBy("component").agg(smallest.alias("name"))
-    return members.join(splittable(names), "component").select(
-        F.col("node").alias("member"), "name"
-    )
+    named = members.join(splittable(names), "component")
+    return named.select(F.col("node").alias("member"), "name")
 
 
 def merge_resources(quads: DataFrame, names: DataFrame) -> DataFrame:

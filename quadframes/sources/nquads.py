@@ -60,9 +60,8 @@ def parse_nquads(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     # One match rewrites the line as its tokens, with a line end between them that none can hold.
     groups = "\n".join(f"${number}" for number in range(1, len(_TOKENS) + 1))
-    split = lines.toDF("line").where(~line.rlike(rf"(?s)\A{_LINE_END}")).withColumn(
-        "tokens", F.split(F.regexp_replace(line, _LINE, groups), "\n")
-    )
+    meaningful = lines.toDF("line").where(~line.rlike(rf"(?s)\A{_LINE_END}"))
+    split = meaningful.withColumn("tokens", F.split(F.regexp_replace(line, _LINE, groups), "\n"))
     matched = F.size("tokens") == len(_TOKENS)
     tokens = (
         F.when(matched, F.get("tokens", place)).alias(name) for place, name in enumerate(_TOKENS)

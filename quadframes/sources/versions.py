@@ -4,7 +4,7 @@
     <root>/_versions/<version>.json                the folders that make up that version
 
 A version exists from the moment its small manifest does. A run that stops earlier leaves only
-folders that no manifest names, so it can simply be started again. Nothing is overwritten, moved or
+folders that no manifest names, so it can simply be started again. No table is overwritten, moved or
 deleted, which also holds up on object stores. One writer per root is assumed.
 """
 
@@ -62,9 +62,9 @@ class Version:
 class Draft(Version):
     """A version that is being written and that no reader sees yet."""
 
-    def add_folder(self, name: str, generation: int = 0) -> str:
+    def add_folder(self, name: str) -> str:
         """Name one more folder of a table, for the caller to fill in any format."""
-        return self._register(name, self._fresh_path(name), generation)
+        return self._register(name, self._fresh_path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as stored."""
@@ -122,7 +122,7 @@ class Draft(Version):
         return f"{self.root}/{path}"
 
     def _add_rows(self, name: str, rows: DataFrame, generation: int = 0) -> DataFrame:
-        folder = self.add_folder(name, generation)
+        folder = self._register(name, self._fresh_path(name), generation)
         rows.write.parquet(folder)
         self.tables[name]["schema"] = rows.schema.jsonValue()
         return self.spark.read.schema(rows.schema).parquet(folder)

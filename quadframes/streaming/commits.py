@@ -1,8 +1,9 @@
 """Releasing whole transactions from a live log whose rows come twice, late or out of order.
 
 Every row is held in a journal. Spark's state keeps, per transaction, only the batches in which it
-had rows, so a batch re-reads just those parts of the journal and judges just the transactions it
-touches. They are judged with the ordinary batch operators, so one of any size stays distributed.
+had rows and whether a commit has come. A batch judges just the transactions with a commit that it
+touches, and re-reads just their parts of the journal. They are judged with the ordinary batch
+operators, so a transaction of any size stays distributed.
 
 A transaction that looked complete can stop being so, when an earlier rollback or a surplus change
 turns up late. It is then listed in ``withdrawn``, and readers no longer see what it released.
@@ -20,6 +21,7 @@ from quadframes.operators.requests import bind_each
 from quadframes.operators.statements import STATEMENT
 from quadframes.operators.transactions import committed_changes, complete_commits, is_change, is_end
 from quadframes.plans.lineage import Scratch
+from quadframes.plans.pruning import split_by_hashes
 from quadframes.plans.skew import splittable
 from quadframes.sources.versions import Draft, Version
 from quadframes.streaming.batches import publish_batches
@@ -33,34 +35,44 @@ class Release(NamedTuple):
 
 
 def _with_arrival_index(log: DataFrame) -> DataFrame:
-    """The rows of a batch, and for each of their transactions a row with all its ``arrivals``."""
+    """A batch's rows, and one with all ``arrivals`` for each of its transactions with a commit."""
     batch_time = F.unix_micros(F.current_timestamp()).alias("arrived")
-    rows = log.where(is_change() | is_end()).select(
-        "seq", "txn", "op", *STATEMENT, "n_changes", batch_time
+    meaningful = log.where(is_change() | is_end())
+    rows = meaningful.select("seq", "txn", "op", *STATEMENT, "n_changes", batch_time)
+    index = rows.groupBy("txn").agg(
+        F.collect_set("arrived").alias("arrivals"),
+        F.bool_or(F.col("op") == "commit").alias("has_commit"),
     )
-    index = rows.groupBy("txn").agg(F.collect_set("arrived").alias("arrivals"))
-    return rows.unionByName(index, allowMissingColumns=True)
+    return rows.unionByName(index.where("has_commit").drop("has_commit"), allowMissingColumns=True)
+
+
+def _held_rows(journal: DataFrame, index: DataFrame) -> DataFrame:
+    """What the journal holds of the indexed transactions. Only the batch times are gathered."""
+    times = [time for (time,) in index.select(F.explode("arrivals")).distinct().collect()]
+    candidates, _ = split_by_hashes(journal.where(F.col("arrived").isin(times)), index, ["txn"])
+    return candidates.join(splittable(index.select("txn")), "txn", "semi")
+
+
+def _turns(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The commits that have become complete (``turn`` 1) or have stopped being so (-1)."""
+    gained = complete_commits(after).withColumn("turn", F.lit(1))
+    lost = complete_commits(before).withColumn("turn", F.lit(-1))
+    net = gained.union(lost).groupBy("txn", "commit_seq").agg(F.sum("turn").alias("turn"))
+    return net.where(F.col("turn") != 0)
 
 
 def _settle(batch: DataFrame, draft: Draft) -> Release:
-    """Hold a batch, and compare which of its transactions were complete before and are now."""
+    """Hold a batch, and release or withdraw the transactions whose fate it changes."""
+    is_index = F.col("arrivals").isNotNull()
     journal = draft.read("journal") if "journal" in draft.tables else None
-    rows = draft.append("journal", batch.where(F.col("arrivals").isNull()).drop("arrivals"))
+    fresh = draft.append("journal", batch.where(~is_index).drop("arrivals"))
     stamp = F.lit(draft.notes["batch"]).cast("bigint").alias("batch")
     with Scratch() as scratch:
-        held = rows.limit(0)
+        held = fresh.limit(0)
         if journal is not None:
-            arrivals = batch.select(F.explode("arrivals")).distinct().collect()
-            pruned = journal.where(F.col("arrived").isin([arrived for (arrived,) in arrivals]))
-            held = scratch.save(
-                pruned.join(splittable(rows.select("txn").distinct()), "txn", "semi")
-            )
-            rows = rows.unionByName(held)
-        votes = complete_commits(rows).withColumn("vote", F.lit(1)).union(
-            complete_commits(held).withColumn("vote", F.lit(-1))
-        )
-        turns = votes.groupBy("txn", "commit_seq").agg(F.sum("vote").alias("turn"))
-        turns = scratch.save(turns.where(F.col("turn") != 0))
+            held = scratch.save(_held_rows(journal, batch.where(is_index)))
+        rows = fresh.unionByName(held)
+        turns = scratch.save(_turns(held, rows))
         changes = committed_changes(rows, turns.where(F.col("turn") > 0)).distinct()
         return Release(
             draft.append("changes", changes.select("*", stamp)),

@@ -113,7 +113,7 @@ def test_verdicts(spark, tmp_path):
 
 
 def backtrack(ours, theirs, names):
-    """Whether a partial renaming extends to one that maps each of our statements to one of theirs."""
+    """Whether a partial renaming extends to one that maps all our statements to theirs."""
     if not ours:
         return True
     s, p, o, dt, lang = ours[0]
