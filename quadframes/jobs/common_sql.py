@@ -138,6 +138,8 @@ judged AS (
         WHEN NOT regexp_full_match(coalesce(markup, ''),
             '(?s)(<\?xml[^>]*>)?\s*<sparql.*</sparql>\s*')
             THEN 'malformed'
+        WHEN regexp_matches(body, '[\x00-\x08\x0b\x0c\x0e-\x1f\x{{fffe}}\x{{ffff}}]')
+            THEN 'malformed'
         WHEN NOT contains(markup, if(form = 'ask', '<boolean', '<results')) THEN 'no_answer'
         WHEN contains(markup, '<triple') THEN 'nested_triple'
         ELSE 'usable' END AS outcome
