@@ -19,6 +19,9 @@ from quadframes.plans.lineage import Scratch
 # A task merges this many Arrow batches of edges at a time, however large its partition is.
 BATCHES_PER_MERGE = 100
 
+# A task that sees few edges merges little, so a pass is not cut into shares smaller than this.
+EDGES_PER_TASK = 250_000
+
 
 def _smallest_connected(ends: np.ndarray, size: int) -> np.ndarray:
     """For nodes 0 to size - 1, the smallest node that the edges in ``ends`` (2 x n) reach."""
@@ -44,17 +47,17 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes.take(by_hash), "root": nodes.take(by_hash[roots])})
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, tasks: int) -> DataFrame:
     """``(node, root)`` as each task sees it. Rebalancing splits the edges of a hub over tasks."""
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"))
-    hashed = both_ways.hint("rebalance", "a").withColumns(
-        {f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"}
-    )
-    return hashed.mapInArrow(_local_roots, "node string, root string")
+    shares = both_ways.hint("rebalance", "a").coalesce(tasks)
+    hashed = shares.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    kind = dict(edges.dtypes)["a"]
+    return hashed.mapInArrow(_local_roots, f"node {kind}, root {kind}")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for the two string columns of ``edges``, in either direction.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """``(node, component)`` for the two columns of ``edges``, in either direction.
 
     A component is named by one of its nodes. Nodes that are joined only to themselves give no row.
     """
@@ -62,7 +65,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels = []
     with Scratch() as scratch:
         for seed in count():
-            roots = scratch.save(_contract(edges, seed))
+            edges, size = scratch.save_counted(edges)
+            roots = scratch.save(_contract(edges, seed, size // edges_per_task + 1))
             chosen = roots.groupBy("node").agg(
                 F.min("root").alias("component"), (F.min("root") != F.max("root")).alias("disputed")
             )

@@ -6,30 +6,24 @@ partition starts.
 
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quadframes.plans.constants import constant
 from quadframes.plans.lineage import freeze_partitions
 
 
 def _with_partition_starts(rows: DataFrame, weight: Column) -> tuple[DataFrame, int]:
     """Add ``_partition``, ``_index`` (the place in it) and ``_start`` (the weight before it)."""
-    marks = {"_partition": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
+    # The lower 33 bits of this id count the rows of a partition.
+    index = F.monotonically_increasing_id() % 2**33
+    marks = {"_partition": F.spark_partition_id(), "_index": index}
     frozen = freeze_partitions(rows.withColumns(marks))
-    totals = sorted(frozen.groupBy("_partition").agg(F.min("_index"), F.sum(weight)).collect())
-    starts = list(accumulate((size for _, _, size in totals), initial=0))
-    per_partition = pa.table(
-        {
-            "_partition": pa.array([partition for partition, _, _ in totals], pa.int32()),
-            "_first": pa.array([first for _, first, _ in totals], pa.int64()),
-            "_start": pa.array(starts[:-1], pa.int64()),
-        }
-    )
-    placed = frozen.join(
-        F.broadcast(rows.sparkSession.createDataFrame(per_partition)), "_partition"
-    )
-    return placed.withColumn("_index", F.col("_index") - F.col("_first")), starts[-1]
+    totals = dict(frozen.groupBy("_partition").agg(F.sum(weight)).collect())
+    sizes = (totals.get(partition, 0) for partition in range(max(totals, default=0) + 1))
+    starts = list(accumulate(sizes, initial=0))
+    start = constant(starts, "array<long>")[F.col("_partition")]
+    return frozen.withColumn("_start", start), starts[-1]
 
 
 def number_rows(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
