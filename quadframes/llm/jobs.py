@@ -23,15 +23,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 
 
-def good_examples(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The ids of the documents that are labelled as good."""
-    return read_table(spark, tables, "labels").where(F.col("quality") == 1).select("doc_id")
-
-
 def select_by_importance(spark: SparkSession, tables: Tables) -> DataFrame:
     """Weigh every document against those labelled as good, and say which are kept."""
     docs = read_table(spark, tables, "documents")
-    return quality.resample_by_importance(docs, good_examples(spark, tables))
+    return quality.resample_by_importance(docs, read_table(spark, tables, "labels"))
 
 
 def scan_secrets(spark: SparkSession, tables: Tables) -> DataFrame:

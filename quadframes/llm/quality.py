@@ -6,7 +6,6 @@ to the log weights and taking the top k samples k documents without replacement,
 their weights (Xie et al., "Data selection for language models via importance resampling", 2023).
 """
 
-import math
 import string
 from collections.abc import Iterator
 
@@ -33,6 +32,9 @@ FOLDS = 4
 # The target model starts out as the raw one, with this many imagined n-grams per bucket.
 PRIOR_PER_BUCKET = 10
 
+# In choosing the sample's size, losing a good document costs as much as keeping this many bad ones.
+GOOD_WORTH = 3
+
 # White space separates tokens, and a run of punctuation is a token of its own. Case is kept.
 _TOKEN_CLASSES = np.select(
     [byte_set(WHITE_SPACE), byte_set(string.punctuation.encode())], [0, 1], 2
@@ -56,9 +58,8 @@ def _in_folds(docs: DataFrame) -> DataFrame:
 
 
 def _marked(rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add ``is_example`` as 0 or 1. The examples are a bounded sample of distinct ids."""
-    marks = F.broadcast(examples.select("doc_id", F.lit(1).alias("is_example")))
-    return rows.join(marks, "doc_id", "left").fillna(0, ["is_example"])
+    """Add ``is_good`` and ``is_bad`` as 0 or 1, from a bounded sample of distinct ids."""
+    return rows.join(F.broadcast(examples), "doc_id", "left").fillna(0, ["is_good", "is_bad"])
 
 
 def _fit_log_ratios(docs: DataFrame, examples: DataFrame, buckets: int) -> np.ndarray:
@@ -66,7 +67,7 @@ def _fit_log_ratios(docs: DataFrame, examples: DataFrame, buckets: int) -> np.nd
 
     def cells_of(batch: pa.RecordBatch) -> np.ndarray:
         rows, ngrams = _ngram_buckets(batch["text"], buckets)
-        group = batch["is_example"].to_numpy() * FOLDS + batch["fold"].to_numpy()
+        group = batch["is_good"].to_numpy() * FOLDS + batch["fold"].to_numpy()
         return (group[rows] * buckets + ngrams).ravel()
 
     counts = count_cells(_marked(_in_folds(docs), examples), cells_of, 2 * FOLDS * buckets)
@@ -94,44 +95,50 @@ def _weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     return _in_folds(docs).mapInArrow(weigh, "doc_id long, n_tokens long, log_weight double")
 
 
+def _top(keyed: DataFrame, k: int | None) -> DataFrame:
+    """Add ``kept`` for the k largest keys, or for as many as suit the labelled documents best."""
+    place = F.struct((-F.col("gumbel_key")).alias("lag"), "doc_id")
+    gain = GOOD_WORTH * F.col("is_good") - F.col("is_bad") if k is None else F.lit(1)
+    ranked, _ = running_total(keyed.withColumn("gain", gain).orderBy(place), "gain", "ahead")
+    if k is not None:
+        return ranked.withColumn("kept", F.col("ahead") < k)
+    best = F.max(F.struct((F.col("ahead") + F.col("gain")).alias("total"), place.alias("place")))
+    last, good = ranked.agg(best["place"], F.sum("is_good")).first()
+    if not good:
+        return ranked.withColumn("kept", F.lit(True))
+    cut = F.struct(F.lit(last.lag).alias("lag"), F.lit(last.doc_id).cast("long").alias("doc_id"))
+    return ranked.withColumn("kept", place <= cut)
+
+
 def resample_by_importance(
     docs: DataFrame,
-    targets: DataFrame,
+    labels: DataFrame,
     *,
     k: int | None = None,
-    target_recall: float = 0.995,
     buckets: int = 2**14,
     most_examples: int = 1_000_000,
     seed: int = 0,
 ) -> DataFrame:
     """Per document: ``doc_id, n_tokens, log_weight, gumbel_key`` and whether it is ``kept``.
 
-    ``targets`` has the ``doc_id`` of documents that are known to be good. The target model is
-    fitted on at most ``most_examples`` of them, and the raw model on all documents. The ``k``
-    largest keys are kept, ties going to the smaller id. Without ``k``, the sample is the smallest
-    one that holds ``target_recall`` of the examples, so that good text stays whatever its share.
+    ``labels`` is ``(doc_id, quality)``, with 1 for good and 0 for bad; at most ``most_examples`` of
+    them are used. The target model is fitted on the good ones, and the raw model on all documents.
+    The ``k`` largest keys are kept, ties going to the smaller id. Without ``k``, the sample is the
+    largest that best parts good from bad examples, so good text stays whatever its share.
 
     A null or empty text has log weight 0. Repeated rows give one row, rows without an id give
-    none, and other columns are ignored. If no example is among the documents, all weights are
-    equal, and all documents are kept unless ``k`` is given.
+    none, and other columns and other labels are ignored. If no good example is among the
+    documents, all weights are equal, and all documents are kept unless ``k`` is given.
     """
+    is_good = F.max(F.col("quality").cast("int"))
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    known = known.agg(is_good.alias("is_good"), (1 - is_good).alias("is_bad"))
     with Scratch() as scratch:
-        named = targets.select("doc_id").dropna().distinct()
-        examples = scratch.save(bounded_sample(named, most_examples, seed))
-        weights = _weigh(docs, _fit_log_ratios(docs, examples, buckets))
-        gumbel = -F.log(-F.log(uniform("importance", seed)))
-        keyed = scratch.save(
-            _marked(weights.dropDuplicates(["doc_id"]), examples).withColumn(
-                "gumbel_key", F.col("log_weight") + gumbel
-            )
-        )
-        counted = keyed.withColumn("counts", F.col("is_example") if k is None else F.lit(1))
-        ranked, total = running_total(
-            counted.orderBy(F.desc("gumbel_key"), "doc_id"), "counts", "ahead"
-        )
-    quota = max(math.ceil(target_recall * total), 1) if k is None else k
-    kept = F.col("ahead") < quota
-    return ranked.select("doc_id", "n_tokens", "log_weight", "gumbel_key", kept.alias("kept"))
+        examples = scratch.save(bounded_sample(known, most_examples, seed))
+        weights = _weigh(docs, _fit_log_ratios(docs, examples, buckets)).dropDuplicates(["doc_id"])
+        key = F.col("log_weight") - F.log(-F.log(uniform("importance", seed)))
+        judged = _top(scratch.save(_marked(weights, examples).withColumn("gumbel_key", key)), k)
+    return judged.select("doc_id", "n_tokens", "log_weight", "gumbel_key", "kept")
 
 
 def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
