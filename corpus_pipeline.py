@@ -17,7 +17,7 @@ from quadframes.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what importance resampling towards the documents labelled as good rejects."""
-    verdicts = quality.resample_by_importance(docs, jobs.good_examples(spark, sf_dir))
+    verdicts = quality.resample_by_importance(docs, read_table(spark, sf_dir, "labels"))
     return quality.drop_rejected(docs, verdicts)
 
 
