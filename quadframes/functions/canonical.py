@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from quadframes.functions.literals import is_decimal, is_floating, is_integer
 from quadframes.vocabulary import XSD_DOUBLE
 
+_DIGITS = "0123456789"
+
+# The last digits of an exponent, which are shifted as a number. A carry goes into the rest as text.
+_TAIL = 12
+
 
 def canonical_text(value: Column) -> Column:
     """The canonical spelling of a well-typed integer, decimal or double; any other text stays.
@@ -57,19 +62,38 @@ def _decimal(text: Column) -> Column:
     return F.when(_is_zero(text), "0.0").otherwise(spelling)
 
 
+def _stepped(digits: Column, edge: str, refill: str, successors: str) -> Column:
+    """Digits plus or minus one: a tail of ``edge`` wraps around, and the digit before it moves."""
+    backwards = F.ltrim(F.reverse(digits), F.lit(edge))
+    moved = F.overlay(backwards, F.translate(F.left(backwards, F.lit(1)), _DIGITS, successors), 1)
+    return F.rpad(F.reverse(moved), F.length(digits), refill)
+
+
+def _shifted_exponent(text: Column, shift: Column) -> Column:
+    """A double's exponent, of any length, plus a shift that fits 32 bits."""
+    digits, is_negative = F.regexp_extract(text, r"[eE][+-]?0*+([0-9]*)", 1), text.rlike("[eE]-")
+    sign = F.when(is_negative, -1).otherwise(1)
+    tail = F.concat(F.lit("0"), F.right(digits, F.lit(_TAIL))).cast("bigint") + sign * shift
+    head = F.concat(F.lit("0"), F.left(digits, F.length(digits) - _TAIL))
+    carried = F.array(
+        _stepped(head, "0", "9", "9012345678"), head, _stepped(head, "9", "0", "1234567890")
+    )[F.floor(tail / 10**_TAIL) + 1]
+    whole = F.concat(carried, F.lpad(F.pmod(tail, F.lit(10**_TAIL)).cast("string"), _TAIL, "0"))
+    long_form = F.concat(F.when(is_negative, "-").otherwise(""), F.ltrim(whole, F.lit("0")))
+    return F.when(F.length(digits) <= _TAIL, (sign * tail).cast("string")).otherwise(long_form)
+
+
 def _double(text: Column) -> Column:
-    """Scientific form. An exponent of more than 38 digits cannot be shifted and stays as it is."""
+    """Scientific form, with one digit before the point."""
     mantissa = F.regexp_extract(text, r"\A[^eE]*", 0)
     fraction = _fraction_digits(mantissa)
     digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("+-0"))
-    stated = _or_zero(F.regexp_extract(text, r"[eE](.*)", 1)).try_cast("decimal(38,0)")
-    exponent = F.try_add(stated, F.length(digits) - F.length(fraction) - 1)
     spelling = F.concat(
         _sign(text),
         F.substring(digits, 1, 1),
         F.lit("."),
         _or_zero(F.rtrim(F.substr(digits, F.lit(2)), F.lit("0"))),
         F.lit("E"),
-        exponent.cast("string"),
+        _shifted_exponent(text, F.length(digits) - F.length(fraction) - 1),
     )
-    return F.when(_is_zero(mantissa), "0.0E0").otherwise(F.coalesce(spelling, text))
+    return F.when(_is_zero(mantissa), "0.0E0").otherwise(spelling)

@@ -11,6 +11,14 @@ FORBIDDEN_IN_IRI = "".join(map(chr, range(0x21))) + '<>"{}|^`\\'
 # The namespace under which a blank node is given an IRI when it names a graph.
 BLANK_GRAPH_PREFIX = "urn:nodeid:"
 
+# The characters of a blank node's label in SPARQL and N-Quads: those that may start it, and others.
+_LABEL_START = (
+    r"A-Za-z0-9_\xC0-\xD6\xD8-\xF6\xF8-\u02FF\u0370-\u037D\u037F-\u1FFF\u200C\u200D\u2070-\u218F"
+    r"\u2C00-\u2FEF\u3001-\uD7FF\uF900-\uFDCF\uFDF0-\uFFFD\x{10000}-\x{EFFFF}"
+)
+_LABEL_REST = r"\-\xB7\u0300-\u036F\u203F\u2040"
+BLANK_NODE_FORM = rf"_:[{_LABEL_START}](?:\.*+[{_LABEL_START}{_LABEL_REST}]++)*+"
+
 # Where HTML form encoding, which Spark offers, differs from the percent-encoding of RFC 3986.
 _FORM_TO_PERCENT = {"+": "%20", "*": "%2A", "%7E": "~"}
 

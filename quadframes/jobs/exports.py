@@ -1,4 +1,8 @@
-"""Jobs that write the store, its calls and its transactions as text for other systems."""
+"""Jobs that write the store, its calls and its transactions for other systems.
+
+Scripts of any size are saved as the table ``scripts``: a script is the ``text`` of its rows in the
+order of ``part``. With ``files``, each is also saved whole as one ``.ru`` file.
+"""
 
 from collections.abc import Sequence
 
@@ -6,20 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadframes.jobs.inputs import ALL_TRIPLES_VARIABLES, default_graph
-from quadframes.operators import calls, exports, scripts, transactions
+from quadframes.operators import calls, dictionary, exports, scripts, transactions
 from quadframes.operators.requests import request_queries, triple_requests
 from quadframes.operators.statements import (
     STATEMENT,
-    has_blank_node,
     is_sound,
     skolemize_graphs,
     statements,
+    unwritable_reason,
 )
-from quadframes.plans.lineage import Scratch
-from quadframes.plans.skew import join_parts
+from quadframes.plans.lineage import Scratch, materialize
+from quadframes.plans.pruning import split_by_hashes
+from quadframes.plans.skew import join_parts, look_up
 from quadframes.sources.nquads import nquads_line
 from quadframes.sources.tables import Tables, read_table
-from quadframes.sources.text_files import write_csv, write_documents, write_lines
+from quadframes.sources.text_files import write_csv, write_lines, write_parted_documents
 from quadframes.sources.versions import Draft, publish, publish_table
 
 
@@ -27,23 +32,22 @@ def _save_lines(rendered: DataFrame, columns: Sequence[str], output: str | None)
     """Publish statement rows as ``lines`` and as ``text``; those without a line are ``invalid``."""
     destination = F.when(F.col("line").isNull(), "invalid").otherwise("lines")
     with publish(rendered.sparkSession, output) as draft:
-        lines, _ = draft.split(rendered, destination, lines=columns, invalid=STATEMENT)
+        invalid = rendered.drop("line").columns
+        lines, _ = draft.split(rendered, destination, lines=columns, invalid=invalid)
         write_lines(lines, draft.add_folder("text"))
         return lines
 
 
-def _save_scripts(draft: Draft, parts: DataFrame, stem: Column) -> DataFrame:
-    """Save scripts as a table and as files: ``<stem>.ru``, or ``<stem>.ru.<part>`` if huge."""
+def _save_scripts(draft: Draft, parts: DataFrame, stem: Column, files: bool) -> DataFrame:
     stored = draft.write("scripts", parts)
-    suffix = F.when(F.col("part") > 0, F.format_string("%07d", "part"))
-    name = F.concat_ws(".", stem.cast("string"), F.lit("ru"), suffix)
-    write_documents(stored, name, F.col("text"), draft.add_folder("files"))
+    if files:
+        write_parted_documents(stored, F.concat(stem, F.lit(".ru")), draft.add_folder("files"))
     return stored
 
 
 def select_to_csv(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Export the default graph as one SPARQL CSV document, spread over the files of a folder."""
-    lines = exports.results_to_csv(default_graph(spark, tables), ALL_TRIPLES_VARIABLES)
+    lines = materialize(exports.results_to_csv(default_graph(spark, tables), ALL_TRIPLES_VARIABLES))
     header = exports.csv_header(ALL_TRIPLES_VARIABLES)
     with publish(spark, output) as draft:
         write_csv(lines, header, draft.add_folder("csv"))
@@ -70,11 +74,37 @@ def export_statement_lines(
 
 def export_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Dump the store with its graphs as N-Quads, which other stores can load in bulk."""
-    distinct = statements(read_table(spark, tables, "quads"))
-    rendered = distinct.withColumn("line", F.when(is_sound(), nquads_line()))
+    checked = statements(read_table(spark, tables, "quads")).withColumn("reason", unwritable_reason())
+    rendered = checked.withColumn("line", F.when(F.col("reason").isNull(), nquads_line()))
     return _save_lines(rendered, ["line"], output)
 
 
+def encode_store(
+    spark: SparkSession,
+    tables: Tables,
+    output: str | None = None,
+    *,
+    loads: Sequence[str] = ("quads", "graph_dumps"),
+) -> DataFrame:
+    """Export statements as the integer ids of ``encoded``, with the ``dictionary`` of their terms.
+
+    The tables are loaded in turn, on top of what the output already holds, and no id ever changes.
+    The returned rows are the encoded statements, decoded again.
+    """
+    with publish(spark, output, carry_over=True) as draft, Scratch() as scratch:
+        for name in loads:
+            quads, is_first = read_table(spark, tables, name), "dictionary" not in draft.tables
+            known = None if is_first else draft.read("dictionary")
+            draft.append("dictionary", dictionary.new_entries(quads, known))
+            encoded = dictionary.encode(quads, draft.read("dictionary"))
+            if not is_first:
+                encoded = scratch.save(encoded)
+                earlier, _ = split_by_hashes(draft.read("encoded"), encoded, dictionary.IDS)
+                encoded = look_up(encoded, earlier, dictionary.IDS, "anti")
+            draft.append("encoded", encoded)
+    return dictionary.decode(draft.read("encoded"), draft.read("dictionary"))
+
+
 def export_request_queries(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
@@ -98,7 +128,7 @@ def export_clear_scripts(
 
 
 def export_update_scripts(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None, *, files: bool = False
 ) -> DataFrame:
     """Render each add or remove call as an INSERT DATA or DELETE DATA script for an endpoint."""
     chosen = read_table(spark, tables, "update_calls").where(F.col("op").isin("add", "remove"))
@@ -106,11 +136,12 @@ def export_update_scripts(
     with publish(spark, output) as draft:
         failed = draft.write("failed_calls", calls.failed_calls(chosen, handed, for_export=True))
         parts = scripts.calls_to_updates(chosen.join(failed, "call_id", "anti"), handed)
-        return join_parts(_save_scripts(draft, parts, F.col("call_id")), ["call_id"], "script")
+        saved = _save_scripts(draft, parts, F.col("call_id").cast("string"), files)
+        return join_parts(saved, ["call_id"], "script")
 
 
 def export_transaction_scripts(
-    spark: SparkSession, tables: Tables, output: str | None = None
+    spark: SparkSession, tables: Tables, output: str | None = None, *, files: bool = False
 ) -> DataFrame:
     """Render each committed transaction as one update request; file names sort in commit order."""
     log = read_table(spark, tables, "txn_log")
@@ -118,7 +149,7 @@ def export_transaction_scripts(
         refused = draft.write("failed_transactions", scripts.unexportable_transactions(log))
         exportable = transactions.commits(log).join(refused, "txn", "anti")
         parts = scripts.changes_to_updates(log, exportable)
-        saved = _save_scripts(draft, parts, F.format_string("%019d", "commit_seq"))
+        saved = _save_scripts(draft, parts, F.format_string("%019d", "commit_seq"), files)
         return join_parts(saved, ["txn", "commit_seq"], "script")
 
 
@@ -128,22 +159,26 @@ def export_patch_scripts(
     output: str | None = None,
     *,
     most: int = scripts.SCRIPT_STATEMENTS,
+    files: bool = False,
 ) -> DataFrame:
     """Render the net effect of the whole log as a few scripts that a mirror can run in any order.
 
-    No request can name a blank node that a mirror already holds, so such changes are ``left_out``.
+    The mirror starts as ``quads``. Changes that no request can make are ``left_out`` with a reason:
+    those of a blank node that the mirror already holds, and those that cannot be written validly.
     """
     with publish(spark, output) as draft, Scratch() as scratch:
         net = scratch.save(transactions.net_changes(read_table(spark, tables, "txn_log")))
-        net, expressible = skolemize_graphs(net), is_sound() & ~has_blank_node()
-        draft.write("left_out", net.where(~expressible))
+        mirror = read_table(spark, tables, "quads")
+        writable, left_out = scripts.split_for_mirror(skolemize_graphs(net), mirror)
+        draft.write("left_out", left_out)
+        writable = scratch.save(writable)
 
         def scripts_for(op: str) -> DataFrame:
-            changes = net.where(expressible & (F.col("op") == op))
+            changes = writable.where(F.col("op") == op)
             return scripts.quads_to_updates(changes, op, most=most).withColumn("op", F.lit(op))
 
         parts = scripts_for("add").union(scripts_for("remove"))
-        saved = _save_scripts(draft, parts, F.concat_ws("-", "op", "script_id"))
+        saved = _save_scripts(draft, parts, F.concat_ws("-", "op", "script_id"), files)
         return join_parts(saved, ["op", "script_id"], "script")
 
 
@@ -153,6 +188,7 @@ def export_store_scripts(
     output: str | None = None,
     *,
     most: int = scripts.SCRIPT_STATEMENTS,
+    files: bool = False,
 ) -> DataFrame:
     """Split the store into INSERT DATA scripts that load independently, listing their contents."""
     with publish(spark, output) as draft, Scratch() as scratch:
@@ -160,5 +196,6 @@ def export_store_scripts(
         checked = scratch.save(distinct.withColumn("sound", is_sound()))
         draft.write("invalid", checked.where(~F.col("sound")).drop("sound"))
         contents = draft.write("contents", scripts.assign_scripts(checked.where("sound"), most))
-        _save_scripts(draft, scripts.render_scripts(contents), F.col("script_id"))
+        parts = scripts.render_scripts(contents)
+        _save_scripts(draft, parts, F.col("script_id").cast("string"), files)
         return contents

@@ -7,7 +7,8 @@ from quadframes.jobs import names
 from quadframes.operators import blank_nodes, paths, reasoning
 from quadframes.operators.patterns import construct, match_links
 from quadframes.operators.ranking import page_rank
-from quadframes.sources.tables import Tables, read_table, write_store
+from quadframes.sources.store import read_store, update_store
+from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.versions import publish, publish_table
 from quadframes.vocabulary import RDF_TYPE
 
@@ -52,10 +53,11 @@ def merge_same_entities(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Publish the store with one name for resources declared the same, and those ``names``."""
-    quads = read_table(spark, tables, "quads")
+    store = read_store(spark, tables)
     with publish(spark, output) as draft:
-        chosen = draft.write("names", reasoning.same_as_names(quads))
-        return write_store(draft, reasoning.merge_resources(quads, chosen))
+        chosen = draft.write("names", reasoning.same_as_names(store.quads))
+        update = reasoning.merging_resources(store.quads, chosen)
+        return update_store(draft, store, update).drop("is_new")
 
 
 def describe_resources(spark: SparkSession, tables: Tables) -> DataFrame:

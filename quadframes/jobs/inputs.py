@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quadframes.operators.patterns import Scope, match
 from quadframes.operators.replies import read_replies, select_replies
+from quadframes.sources.store import read_store
 from quadframes.sources.tables import Tables, read_table
 
 ALL_TRIPLES_VARIABLES = ("a", "b", "c")
@@ -12,8 +13,9 @@ ALL_TRIPLES_VARIABLES = ("a", "b", "c")
 
 def default_graph(spark: SparkSession, tables: Tables, each_once: bool = True) -> DataFrame:
     """The solutions of ``?a ?b ?c`` in the default graph of the store."""
-    quads = read_table(spark, tables, "quads")
-    return match(quads, "?a", "?b", "?c", Scope.DEFAULT_GRAPH, distinct=each_once)
+    store = read_store(spark, tables)
+    distinct = each_once and not store.is_set
+    return match(store.near_default_graph(), "?a", "?b", "?c", Scope.DEFAULT_GRAPH, distinct)
 
 
 def captured_selects(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -15,7 +15,8 @@ from quadframes.operators import mapping as mappings
 from quadframes.operators import updates
 from quadframes.operators.mapping import Property, TableMapping, table_to_quads
 from quadframes.plans.lineage import cached
-from quadframes.sources.tables import Tables, publish_store, read_table
+from quadframes.sources.store import publish_store, publish_update, read_store
+from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.versions import publish_table
 from quadframes.vocabulary import RDF_TYPE, XSD_DOUBLE, XSD_FLOAT
 
@@ -100,14 +101,13 @@ def upsert_records(
 ) -> DataFrame:
     """Replace each entity's mapped values in the store by its latest record; a null deletes."""
     with cached(_latest_records(spark, tables, mapping)) as latest:
-        merged = updates.replace_values(
-            read_table(spark, tables, "quads"),
+        update = updates.replacing_values(
             latest.select(mapping.subject(latest)),
             list(mapping.predicates.values()),
             mapping.graph,
             table_to_quads(latest, mapping),
         )
-        return publish_store(output, merged)
+        return publish_update(output, read_store(spark, tables), update).drop("is_new")
 
 
 def mint_iris(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -14,12 +14,14 @@ from quadframes.operators import exports, replies, updates
 from quadframes.operators.handlers import Fingerprint, ResultHandler, handle_replies
 from quadframes.operators.joins import optional
 from quadframes.operators.patterns import match_links
+from quadframes.operators.reconciliation import reconcile
 from quadframes.operators.solutions import decode_literals
 from quadframes.plans.lineage import cached, materialize
 from quadframes.sources.result_files import read_results_xml, write_results_xml
-from quadframes.sources.tables import Tables, read_store, read_table, write_store
+from quadframes.sources.store import read_store, update_store
+from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.text_files import write_documents
-from quadframes.sources.versions import Draft, publish
+from quadframes.sources.versions import Draft, publish, publish_table
 
 
 @contextmanager
@@ -151,8 +153,16 @@ def harvest_replies_into_store(
         harvest = replies.harvest_statements(usable)
         draft.write("skipped", harvest.where(F.col("reason").isNotNull()))
         sound = harvest.where(F.col("reason").isNull())
-        quads, is_set = read_store(spark, tables)
-        return write_store(draft, updates.add(quads, sound, is_set))
+        return update_store(draft, read_store(spark, tables), updates.adding(sound))
+
+
+def reconcile_endpoint_values(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Publish the ``values`` that most endpoints give for single-valued properties, with verdicts."""
+    claims = replies.shown_triples(inputs.usable_selects(spark, tables), "endpoint", "received_at")
+    quads, ontology = read_table(spark, tables, "quads"), read_table(spark, tables, "ontology")
+    return publish_table(output, "values", reconcile(claims, quads, ontology))
 
 
 def list_reply_variables(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -77,6 +77,24 @@ harvest AS (
     WHERE list_has_all(header, ['a', 'b', 'c']) AND a.kind <> 'literal' AND b.kind = 'iri')
 {sql.with_is_new(f"FROM quads UNION ALL FROM harvest WHERE {sql.SOUND}")}"""
 
+RECONCILE_ENDPOINT_VALUES = f"""
+WITH {sql.REPLIES},
+claimed AS (
+    SELECT a.o AS s, b.o AS p, c.o, c.dt, c.lang, count(DISTINCT endpoint) AS votes,
+        max(received_at) AS latest
+    FROM {sql.ABC_RESULTS} JOIN selects USING (doc_id)
+    WHERE a.kind = 'iri' AND b.kind = 'iri' AND c.kind <> 'bnode' AND b.o IN (
+        SELECT s FROM ontology WHERE p = '{sql.RDF}type' AND o = '{sql.OWL}FunctionalProperty')
+    GROUP BY ALL)
+SELECT {sql.TRIPLE}, votes, count(*) OVER (PARTITION BY s, p) AS candidates, CASE
+    WHEN EXISTS (FROM quads q WHERE q.s = w.s AND q.p = w.p AND q.o = w.o
+        AND q.dt IS NOT DISTINCT FROM w.dt AND q.lang IS NOT DISTINCT FROM w.lang) THEN 'confirmed'
+    WHEN EXISTS (FROM quads q WHERE q.s = w.s AND q.p = w.p) THEN 'conflict'
+    ELSE 'new' END AS verdict
+FROM claimed w
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY s, p ORDER BY votes DESC, latest DESC, o, dt NULLS FIRST, lang NULLS FIRST)"""
+
 LIST_REPLY_VARIABLES = f"""
 WITH {sql.REPLIES}
 SELECT doc_id, var_no, variable, len(elements)::INTEGER AS results, count(kind)::INTEGER AS bound

@@ -16,7 +16,7 @@ from quadframes.plans.lineage import cached
 from quadframes.sources.result_files import stream_results_xml, write_results_xml
 from quadframes.sources.tables import Tables, read_table, stream_table
 from quadframes.sources.versions import output_root
-from quadframes.streaming import alerts, commits, replies, store
+from quadframes.streaming import alerts, commits, replies, store, views
 from quadframes.streaming.batches import current
 
 
@@ -54,7 +54,7 @@ def stream_new_triples(spark: SparkSession, tables: Tables, output: str | None =
     """Keep a table of the triples that endpoints return, with when and how often each was seen."""
     output = output_root(spark, output)
     replies.track_triples(stream_table(spark, tables, "responses"), output).awaitTermination()
-    return replies.seen_triples(current(spark, output))
+    return current(spark, output).read("triples")
 
 
 def stream_reply_errors(
@@ -63,7 +63,7 @@ def stream_reply_errors(
     """Keep each endpoint's failures and latency per hour, as replies arrive."""
     output = output_root(spark, output)
     replies.track_health(stream_table(spark, tables, "responses"), output).awaitTermination()
-    return replies.hourly_health(current(spark, output))
+    return current(spark, output).read("hours")
 
 
 def stream_commits(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -79,7 +79,18 @@ def stream_commits_to_store(
     """Keep the store current from the live log, applying only whole committed transactions."""
     output, log = output_root(spark, output), stream_table(spark, tables, "txn_log")
     store.follow_log(read_table(spark, tables, "quads"), log, output).awaitTermination()
-    return store.live_store(current(spark, output))
+    return current(spark, output).read("quads")
+
+
+def stream_maintained_view(
+    spark: SparkSession, tables: Tables, output: str | None = None
+) -> DataFrame:
+    """Keep each organisation's number of works, and of their creators, current from the live log."""
+    output, log = output_root(spark, output), stream_table(spark, tables, "txn_log")
+    quads = read_table(spark, tables, "quads")
+    query = views.maintain_chain_counts(quads, log, names.CREATOR, names.EMPLOYER, output)
+    query.awaitTermination()
+    return current(spark, output).read("view")
 
 
 def stream_open_transactions(

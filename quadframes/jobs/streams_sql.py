@@ -34,6 +34,12 @@ SELECT seq, txn, commit_seq, op, {sql.STATEMENT} FROM complete"""
 
 STREAM_COMMITS_TO_STORE = f"WITH {sql.transactions()} {sql.store_after('complete')}"
 
+STREAM_MAINTAINED_VIEW = f"""
+WITH final_links AS (SELECT DISTINCT s, p, o FROM ({STREAM_COMMITS_TO_STORE}) WHERE dt IS NULL)
+SELECT job.o AS org, count(DISTINCT made.s) AS works, count(DISTINCT job.s) AS people
+FROM final_links made JOIN final_links job ON made.o = job.s
+WHERE made.p = 'urn:x:p:creator' AND job.p = 'urn:x:p:employer' GROUP BY ALL"""
+
 STREAM_OPEN_TRANSACTIONS = f"""
 WITH {sql.transactions()}
 SELECT txn, min(ts) AS first_ts, max(ts) AS last_ts,

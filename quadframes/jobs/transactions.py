@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quadframes.operators import transactions, updates
 from quadframes.plans.lineage import Scratch
-from quadframes.sources.tables import Tables, publish_store, read_store, read_table, write_store
+from quadframes.sources.store import publish_update, read_store, update_store
+from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.versions import publish, publish_table
 
 
@@ -15,29 +16,30 @@ def replay_transactions(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
     """Publish the store after all committed transactions, noting its ``last_commit_seq``."""
-    quads, is_set = read_store(spark, tables)
+    store = read_store(spark, tables)
     log = read_table(spark, tables, "txn_log")
     with publish(spark, output) as draft:
         (last_commit,) = transactions.commits(log).agg(F.max("commit_seq")).first()
         draft.notes["last_commit_seq"] = last_commit
-        return write_store(draft, transactions.replay_log(quads, log, is_set=is_set))
+        return update_store(draft, store, transactions.replaying(log)).drop("is_new")
 
 
 def apply_change_batch(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Publish the store after all logged changes in order, as if each had taken effect at once."""
-    quads, is_set = read_store(spark, tables)
+    store = read_store(spark, tables)
     changes = read_table(spark, tables, "txn_log").where(transactions.is_change())
-    return publish_store(output, updates.apply_changes(quads, changes, is_set=is_set))
+    return publish_update(output, store, updates.changing(changes)).drop("is_new")
 
 
 def snapshot_as_of(
     spark: SparkSession, tables: Tables, *, moment: str = "2024-03-16T00:00:00Z"
 ) -> DataFrame:
     """Show the store as a reader saw it at an ISO 8601 moment; no offset means UTC."""
-    quads, is_set = read_store(spark, tables)
+    store = read_store(spark, tables)
     given = datetime.fromisoformat(moment)
     as_of = given.replace(tzinfo=given.tzinfo or UTC)
-    return transactions.replay_log(quads, read_table(spark, tables, "txn_log"), as_of, is_set)
+    log = read_table(spark, tables, "txn_log")
+    return transactions.replay_log(store.quads, log, as_of, store.is_set)
 
 
 def compact_change_log(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:

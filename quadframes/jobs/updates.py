@@ -14,27 +14,20 @@ from quadframes.operators.isomorphism import compare_graphs
 from quadframes.operators.joins import join_patterns
 from quadframes.operators.patterns import construct, match, match_links
 from quadframes.operators.solutions import filter_values
-from quadframes.operators.statements import STATEMENT, is_sound, skolemize_graphs, statements
+from quadframes.operators.statements import STATEMENT, is_sound, skolemize_graphs
+from quadframes.plans.lineage import Scratch
 from quadframes.session import tune
 from quadframes.sources.nquads import parse_nquads
-from quadframes.sources.tables import (
-    Tables,
-    publish_store,
-    read_store,
-    read_table,
-    table_location,
-    write_store,
-)
+from quadframes.sources.store import QUADS, publish_update, read_store, update_store
+from quadframes.sources.tables import Tables, read_table, table_location
 from quadframes.sources.versions import Draft, publish, publish_table
 
 
 class _Backlog(NamedTuple):
-    """The store, the calls that passed their checks, and the statements handed to any call."""
+    """The calls that passed their checks, and the statements handed to any call."""
 
-    quads: DataFrame
     calls: DataFrame
     handed: DataFrame
-    is_set: bool
 
     def carried(self) -> DataFrame:
         return calls.carried_statements(self.calls, self.handed)
@@ -47,44 +40,61 @@ def _applying(
     """The chosen calls that pass, and a new version in which the others are quarantined whole."""
     chosen = read_table(spark, tables, "update_calls").where(which)
     handed = read_table(spark, tables, "call_statements")
-    quads, is_set = read_store(spark, tables)
     with publish(spark, output) as draft:
         reasons = calls.failed_calls(chosen, handed)
         failed = draft.write("failed_calls", chosen.join(reasons, "call_id"))
         draft.write("failed_statements", handed.join(failed, "call_id", "semi"))
-        yield _Backlog(quads, chosen.join(failed, "call_id", "anti"), handed, is_set), draft
+        yield _Backlog(chosen.join(failed, "call_id", "anti"), handed), draft
 
 
-def import_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Publish the N-Quads or N-Triples files of ``nquads`` as a store, with ``bad_lines`` apart."""
-    lines = tune(spark).read.text(table_location(tables, "nquads"))
-    parsed = skolemize_graphs(parse_nquads(lines))
-    bad_line = F.when(~is_sound(), F.col("line")).alias("line")
-    distinct = parsed.select(*STATEMENT, bad_line).distinct()
-    destination = F.when(F.col("line").isNull(), "quads").otherwise("bad_lines")
-    with publish(spark, output) as draft:
-        return draft.split(distinct, destination, quads=STATEMENT, bad_lines=["line"])[0]
+def _import_lines(lines: DataFrame, scope: Column | None, output: str | None) -> DataFrame:
+    with publish(lines.sparkSession, output) as draft, Scratch() as scratch:
+        parsed = skolemize_graphs(parse_nquads(lines, scope))
+        bad = F.when(~is_sound(), F.struct(*lines.columns)).alias("bad")
+        judged = scratch.save(parsed.select(*STATEMENT, bad))
+        draft.write("bad_lines", judged.where("bad IS NOT NULL").select("bad.*").distinct())
+        QUADS.write(draft, judged.where("bad IS NULL").drop("bad").distinct())
+        return draft.read("quads")
+
+
+def import_nquads(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, labels_by_file: bool = False
+) -> DataFrame:
+    """Publish the N-Quads or N-Triples files of ``nquads`` as a store, with ``bad_lines`` apart.
+
+    The files of one dump share their blank labels. For separate documents, ``labels_by_file``
+    keeps equal labels of different files apart.
+    """
+    text = tune(spark).read.text(table_location(tables, "nquads"))
+    lines = text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    return _import_lines(lines, F.md5("file") if labels_by_file else None, output)
+
+
+def import_dump_lines(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
+    """Publish the documents in ``dump_lines`` as one store, each with blank nodes of its own."""
+    lines = read_table(spark, tables, "dump_lines")
+    return _import_lines(lines, F.col("file_id").cast("string"), output)
 
 
 def add_statements(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Load each add call that lists no graph, all or nothing, every statement in its own graph."""
     which = (F.col("op") == "add") & ~calls.lists_graphs()
     with _applying(spark, tables, output, which) as (backlog, draft):
-        return write_store(draft, updates.add(backlog.quads, backlog.carried(), backlog.is_set))
+        return update_store(draft, read_store(spark, tables), updates.adding(backlog.carried()))
 
 
 def add_to_graphs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Copy the statements of each add call that lists graphs into every one of those graphs."""
     which = (F.col("op") == "add") & calls.lists_graphs()
     with _applying(spark, tables, output, which) as (backlog, draft):
-        return write_store(draft, updates.add(backlog.quads, backlog.carried(), backlog.is_set))
+        return update_store(draft, read_store(spark, tables), updates.adding(backlog.carried()))
 
 
 def remove_statements(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Delete the statements of each remove call, from their own graph or from the listed ones."""
     with _applying(spark, tables, output, F.col("op") == "remove") as (backlog, draft):
-        remaining = updates.remove(backlog.quads, backlog.carried(), is_set=backlog.is_set)
-        return write_store(draft, remaining)
+        update = updates.removing(backlog.carried())
+        return update_store(draft, read_store(spark, tables), update).drop("is_new")
 
 
 def clear_graphs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -92,10 +102,8 @@ def clear_graphs(spark: SparkSession, tables: Tables, output: str | None = None)
     clears = read_table(spark, tables, "update_calls").where(F.col("op") == "clear")
     with publish(spark, output) as draft:
         failed = draft.write("failed_calls", clears.join(calls.failed_calls(clears), "call_id"))
-        quads, is_set = read_store(spark, tables)
-        passed = clears.join(failed, "call_id", "anti")
-        remaining = calls.not_cleared(quads, calls.last_clears(passed))
-        return write_store(draft, remaining if is_set else statements(remaining))
+        update = calls.clearing(clears.join(failed, "call_id", "anti"))
+        return update_store(draft, read_store(spark, tables), update).drop("is_new")
 
 
 def apply_update_calls(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
@@ -104,19 +112,20 @@ def apply_update_calls(spark: SparkSession, tables: Tables, output: str | None =
     with _applying(spark, tables, output, which) as (backlog, draft):
         every_call = read_table(spark, tables, "update_calls")
         draft.write("orphan_statements", backlog.handed.join(every_call, "call_id", "anti"))
-        return write_store(draft, calls.apply_calls(*backlog))
+        update = calls.backlog_update(*backlog)
+        return update_store(draft, read_store(spark, tables), update).drop("is_new")
 
 
 def replace_graphs(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Reload named graphs from their newer dumps; no reader sees one cleared but not refilled."""
-    quads, dumps = read_table(spark, tables, "quads"), read_table(spark, tables, "graph_dumps")
-    return publish_store(output, updates.replace_graphs(quads, dumps))
+    store, dumps = read_store(spark, tables), read_table(spark, tables, "graph_dumps")
+    return publish_update(output, store, updates.replacing_graphs(store.quads, dumps))
 
 
 def diff_graph_dumps(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Publish the ``patch`` of adds and removes that brings graphs in line with their dumps."""
     quads, dumps = read_table(spark, tables, "quads"), read_table(spark, tables, "graph_dumps")
-    return publish_table(output, "patch", updates.diff(updates.same_graphs(quads, dumps), dumps))
+    return publish_table(output, "patch", updates.replacing_graphs(quads, dumps).patch)
 
 
 def compare_graphs_modulo_blanks(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -134,18 +143,18 @@ def insert_where(
     graph: str = names.DERIVED_GRAPH,
 ) -> DataFrame:
     """Link each work to the employers of its creators, and add those links to a named graph."""
-    quads, is_set = read_store(spark, tables)
+    store = read_store(spark, tables)
     matches = join_patterns(
-        match_links(quads, "?work", names.CREATOR, "?person"),
-        match_links(quads, "?person", names.EMPLOYER, "?org"),
+        match_links(store.quads, "?work", names.CREATOR, "?person"),
+        match_links(store.quads, "?person", names.EMPLOYER, "?org"),
     )
     derived = construct(matches, "?work", names.MADE_AT, "?org", graph)
-    return publish_store(output, updates.add(quads, derived, is_set))
+    return publish_update(output, store, updates.adding(derived))
 
 
 def delete_where(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Erase every resource that is marked inactive, and all links to it."""
-    quads = read_table(spark, tables, "quads")
-    flags = match(quads, "?resource", names.ACTIVE, "?active", distinct=False)
+    store = read_store(spark, tables)
+    flags = match(store.quads, "?resource", names.ACTIVE, "?active", distinct=False)
     inactive = filter_values(flags, ~boolean(F.col("active"))).select("resource")
-    return publish_store(output, updates.erase(quads, inactive))
+    return publish_update(output, store, updates.erasing(inactive)).drop("is_new")

@@ -4,6 +4,8 @@ A call is ``(call_id, called_at, op, graphs)``, and its statements are rows of a
 Calls are atomic: one bad statement or graph makes the whole call fail and have no effect.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,23 +74,37 @@ def last_clears(calls: DataFrame) -> DataFrame:
     return materialize(per_graph.agg(F.max(F.struct(*CALL_ORDER)).alias("cleared")))
 
 
-def not_cleared(rows: DataFrame, clears: DataFrame, since: Column | None = None) -> DataFrame:
-    """The rows whose graph is not among the ``last_clears``, or not after the row's ``since``."""
+def split_by_clears(
+    rows: DataFrame, clears: DataFrame, since: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose graph is among the ``last_clears`` after the row's ``since``, and the rest."""
     per_graph = clears.where(~F.col("everything")).select("g", "cleared")
     cleared = F.greatest("cleared", clears.where("everything").select("cleared").scalar())
     survives = cleared.isNull() if since is None else cleared.isNull() | (cleared < since)
-    return look_up(rows, per_graph, ["g"], "left").where(survives).drop("cleared")
+    dated = look_up(rows, per_graph, ["g"], "left")
+    return dated.where(~survives).drop("cleared"), dated.where(survives).drop("cleared")
 
 
-def apply_calls(
-    quads: DataFrame, calls: DataFrame, call_statements: DataFrame, is_set: bool = False
-) -> DataFrame:
-    """The store after calls that are known not to fail, as if they had run one after another.
+def clearing(calls: DataFrame) -> updates.Update:
+    """What the clear calls do to a store. None of them may fail."""
+    return updates.Update(split=partial(split_by_clears, clears=last_clears(calls)))
+
+
+def backlog_update(calls: DataFrame, call_statements: DataFrame) -> updates.Update:
+    """What calls that are known not to fail do to a store, if they run one after another.
 
     No replay is needed: a statement is decided by its last change, unless its graph was cleared
     after that, and stored statements count as older than every call.
     """
     clears = last_clears(calls)
     changes = updates.last_changes(carried_statements(calls, call_statements), CALL_ORDER)
-    patch = not_cleared(changes, clears, since=F.struct(*CALL_ORDER))
-    return updates.apply_patch(not_cleared(quads, clears), patch, is_set)
+    _, patch = split_by_clears(changes, clears, since=F.struct(*CALL_ORDER))
+    return updates.Update(patch, partial(split_by_clears, clears=clears))
+
+
+def apply_calls(
+    quads: DataFrame, calls: DataFrame, call_statements: DataFrame, is_set: bool = False
+) -> DataFrame:
+    """The store after the ``backlog_update``."""
+    update = backlog_update(calls, call_statements)
+    return updates.apply_update(quads, update, is_set).drop("is_new")

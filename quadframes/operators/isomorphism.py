@@ -1,197 +1,78 @@
 """Deciding whether two versions of a graph differ by more than their blank labels.
 
-The decision is exact. A blank node gets a colour that hashes its surroundings, and one whose colour
-is unique in its graph is *pinned*: renamed to that colour, since any renaming must map it to the
-node of the same colour on the other side. What stays blank falls into clusters. Small ones get a
-fingerprint; large ones are refined further with joins, so no task ever holds a whole graph.
+Sizes and the statements without blank nodes settle most graphs. For the others, the blank nodes of
+each version form a coloured graph, and ``operators.shapes`` says whether the two have one shape.
+No task ever holds a whole graph.
 """
 
-from decimal import Decimal
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframes.functions.formats import json_text
-from quadframes.functions.shapes import shape_fingerprint
-from quadframes.functions.terms import is_blank, is_blank_node, object_term, term
-from quadframes.operators.components import connected_components
+from quadframes.functions.terms import is_blank, is_blank_node, object_term
+from quadframes.operators.shapes import Graphs, ShapeHasher, bag_hash, fresh_name
 from quadframes.operators.statements import has_blank_node
 from quadframes.operators.updates import membership, same_graphs
 from quadframes.plans.lineage import Scratch
-from quadframes.plans.skew import splittable
 
-# The most statements of one cluster that are fingerprinted together.
-CLUSTER_STATEMENTS = 50_000
+_SIDES = ("stored", "dumped")
 
-_STORED, _DUMPED = -1, 1
-_WIDE = "decimal(38,0)"
 
+def _version(side: Column) -> Column:
+    return fresh_name("g", side.alias("side"))
 
-def compare_graphs(
-    quads: DataFrame, dumps: DataFrame, cluster_statements: int = CLUSTER_STATEMENTS
-) -> DataFrame:
-    """Per dumped graph: both sizes, and ``new``, ``identical``, ``relabelled`` or ``changed``."""
-    one_sided = F.col("stored") != F.col("dumped")
-    with Scratch() as scratch:
-        both = scratch.save(membership(stored=same_graphs(quads, dumps), dumped=dumps))
-        stored, dumped = F.count_if("stored"), F.count_if("dumped")
-        verdict = (
-            F.when(stored == 0, "new")
-            .when(~F.bool_or(one_sided), "identical")
-            .when((stored != dumped) | F.bool_or(one_sided & ~has_blank_node()), "changed")
-        )
-        graphs = scratch.save(
-            both.groupBy("g").agg(
-                stored.alias("stored"), dumped.alias("dumped"), verdict.alias("verdict")
-            )
-        )
-        undecided = both.where(has_blank_node()).join(graphs.where("verdict IS NULL"), "g", "semi")
-        differing = _Matcher(scratch, cluster_statements).differing(_as_edges(undecided))
-        found = scratch.save(differing.withColumn("found", F.lit("changed")))
-        final = F.coalesce("verdict", "found", F.lit("relabelled")).alias("verdict")
-        judged = scratch.keep(graphs).join(scratch.keep(found), "g", "left")
-        return judged.select("g", "stored", "dumped", final)
-
-
-def _as_edges(both: DataFrame) -> DataFrame:
-    """``(g, side, s, p, o)`` and a colour per end. Only blank nodes keep their ``_:``."""
 
-    def end(value: Column) -> Column:
-        return F.when(is_blank_node(value), value["text"]).otherwise(F.sha2(json_text(value), 256))
-
-    sides = F.array(F.when(F.col("stored"), _STORED), F.when(F.col("dumped"), _DUMPED))
-    edges = both.select(
-        "g",
-        F.explode(F.array_compact(sides)).alias("side"),
-        end(term(F.col("s"))).alias("s"),
-        json_text(F.struct("p", "lang")).alias("p"),
-        end(object_term()).alias("o"),
+def _blank_graphs(both: DataFrame) -> Graphs:
+    """A statement between two blank nodes labels an arc; any other colours its one blank node."""
+    sides = F.array_compact(F.array(*(F.when(F.col(side), side) for side in _SIDES)))
+    is_open = {"s": is_blank(F.col("s")), "o": is_blank_node(object_term())}
+    fixed = (F.when(~is_open[end], F.col(end)).alias(end) for end in "so")
+    role = json_text(F.struct(*fixed, "p", "dt", "lang"))
+    s, o = (F.when(is_open[end], F.md5(F.concat("graph", end))) for end in "so")
+    ends = F.stack(F.lit(2), s, o, F.xxhash64(role, F.lit("out")), o, s, F.xxhash64(role, F.lit("in")))
+    views = (
+        both.withColumn("side", F.explode(sides))
+        .withColumn("graph", _version(F.col("side")))
+        .select("graph", ends.alias("node", "other", "label"))
+        .where(F.col("node").isNotNull())
     )
-    return edges.withColumns(
-        {f"{name}_colour": F.xxhash64(F.when(~is_blank(F.col(name)), F.col(name))) for name in "so"}
+    is_loop = F.col("node") == F.col("other")
+    return Graphs(
+        views.groupBy("graph", "node").agg(bag_hash("label", is_loop).alias("colour")),
+        views.where(~is_loop).groupBy("node", "other").agg(bag_hash("label").alias("label")),
     )
 
 
-def _is_open() -> Column:
-    return is_blank(F.col("s")) | is_blank(F.col("o"))
+def _differing(both: DataFrame, undecided: DataFrame, hasher: ShapeHasher) -> DataFrame:
+    """The undecided graphs ``g`` whose two versions get different hashes."""
+    tied = both.where(has_blank_node()).join(undecided, "g", "semi")
+    versions = F.explode(F.array(*(_version(F.lit(side)) for side in _SIDES))).alias("graph")
+    shapes = undecided.select("g", versions).join(hasher.hashes(_blank_graphs(tied)), "graph")
+    per_graph = shapes.groupBy("g").agg((F.min("shape") != F.max("shape")).alias("differs"))
+    return per_graph.where("differs")
 
 
-def _blank_ends(edges: DataFrame) -> DataFrame:
-    """Each blank end of each edge: the ``node``, its ``colour`` and a hash of what it ``sees``."""
-    loop = F.col("s") == F.col("o")
-    ends = F.stack(
-        F.lit(2),
-        *("s", "s_colour", F.xxhash64(F.lit("out"), "p", loop, "o_colour")),
-        *("o", "o_colour", F.xxhash64(F.lit("in"), "p", loop, "s_colour")),
+def compare_graphs(quads: DataFrame, dumps: DataFrame) -> DataFrame:
+    """Per dumped graph: both sizes, and ``new``, ``identical``, ``relabelled`` or ``changed``."""
+    one_sided = F.col("stored") != F.col("dumped")
+    stored, dumped = F.count_if("stored"), F.count_if("dumped")
+    verdict = (
+        F.when(stored == 0, "new")
+        .when(~F.bool_or(one_sided), "identical")
+        .when((stored != dumped) | F.bool_or(one_sided & ~has_blank_node()), "changed")
     )
-    listed = edges.select("g", "side", ends.alias("node", "colour", "sees"))
-    return listed.where(is_blank(F.col("node")))
-
-
-def _items(edges: DataFrame, *columns: str) -> DataFrame:
-    return edges.select("g", "side", F.to_json(F.struct(*columns)).alias("item"))
-
-
-def _settled(edges: DataFrame) -> DataFrame:
-    return _items(edges.where(~_is_open()), "s", "p", "o")
-
-
-class _Matcher:
-    """Finds the graphs whose two sides no renaming of blank nodes makes equal."""
-
-    def __init__(self, scratch: Scratch, cluster_statements: int):
-        self._scratch = scratch
-        self._cluster_statements = cluster_statements
-        self._serials = count()
-
-    def differing(self, edges: DataFrame) -> DataFrame:
-        """The ``g`` of each such graph."""
-        edges, open_edges, _ = self._refine(edges)
-        items = [_settled(edges)]
-        while open_edges:
-            fingerprints, edges, open_edges = self._split_off_small(edges.where(_is_open()))
-            items.append(fingerprints)
-            before, ties = open_edges, None
-            while open_edges > before // 2:
-                edges, open_edges, ties_left = self._refine(edges.where(_is_open()))
-                items = [self._scratch.save(reduce(DataFrame.union, items, _settled(edges)))]
-                if ties_left == ties:
-                    break
-                ties = ties_left
-            if open_edges == before:
-                break
-        stalled = edges.where(_is_open())
-        items.append(_items(stalled, "s_colour", "p", "o_colour"))
-        balance = reduce(DataFrame.union, items).groupBy("g", "item").agg(F.sum("side").alias("n"))
-        differing = balance.where(F.col("n") != 0).select("g").distinct()
-        if open_edges:
-            tied = self._scratch.save(stalled.select("g").distinct().join(differing, "g", "anti"))
-            unmatched = [
-                graph
-                for (graph,) in tied.toLocalIterator()
-                if not self._some_pairing_fits(stalled.where(F.col("g") == graph))
-            ]
-            differing = differing.union(tied.where(F.col("g").isin(unmatched)))
-        return differing
-
-    def _refine(self, edges: DataFrame) -> tuple[DataFrame, int, Decimal]:
-        """Recolour once and pin. Gives the edges, how many are open and how many node pairs tie."""
-        surroundings = F.sum(F.col("sees").cast(_WIDE))
-        nodes = (
-            _blank_ends(edges)
-            .groupBy("g", "side", "node", "colour")
-            .agg(F.xxhash64("colour", surroundings).alias("refined"))
-        )
-        peers = nodes.groupBy("g", "side", "refined").agg((F.count("*") - 1).alias("peers"))
-        pin = F.format_string(f"#{next(self._serials)}.%d", "refined")
-        named = nodes.join(splittable(peers), ["g", "side", "refined"]).withColumn(
-            "name", F.when(F.col("peers") == 0, pin).otherwise(F.col("node"))
-        )
-        named, ties = self._scratch.save_measured(named, F.sum(F.col("peers").cast(_WIDE)))
-        for end in "so":
-            names = named.select("g", "side", F.col("node").alias(end), "name", "refined")
-            colour = f"{end}_colour"
-            edges = (
-                edges.join(names, ["g", "side", end], "left")
-                .withColumns({end: F.coalesce("name", end), colour: F.coalesce("refined", colour)})
-                .drop("name", "refined")
+    with Scratch() as scratch:
+        both = scratch.save(membership(stored=same_graphs(quads, dumps), dumped=dumps))
+        graphs = scratch.save(
+            both.groupBy("g").agg(
+                stored.alias("stored"), dumped.alias("dumped"), verdict.alias("verdict")
             )
-        edges, open_edges = self._scratch.save_measured(edges, F.count_if(_is_open()))
-        return edges, open_edges, ties
-
-    def _split_off_small(self, edges: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """The fingerprints of small clusters, and the edges of large ones with their count."""
-        side = F.col("side").cast("string")
-        s, o = (F.when(is_blank(F.col(end)), F.to_json(F.array("g", side, end))) for end in "so")
-        clustered = (
-            edges.withColumn("node", F.coalesce(s, o))
-            .join(connected_components(edges.select(s, o)), "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
         )
-        sized = clustered.join(splittable(clustered.groupBy("component").count()), "component")
-        is_large = F.col("count") > self._cluster_statements
-        sized, large_edges = self._scratch.save_measured(sized, F.count_if(is_large))
-        small = sized.where(~is_large).groupBy("g", "side", "component")
-        shapes = small.agg(F.collect_list(F.array("s", "p", "o")).alias("edges"))
-        fingerprints = shapes.select("g", "side", shape_fingerprint(F.col("edges")).alias("item"))
-        large = sized.where(is_large).drop("node", "component", "count")
-        return fingerprints, large, large_edges
-
-    def _some_pairing_fits(self, edges: DataFrame) -> bool:
-        """Break the tie in one large symmetric graph: pin a node to each possible partner."""
-        nodes = _blank_ends(edges).select("side", "node", "colour").distinct()
-        _, chosen, colour = nodes.where(F.col("side") == _STORED).first()
-        partners = nodes.where((F.col("side") == _DUMPED) & (F.col("colour") == colour))
-        pin = f"#{next(self._serials)}"
-        for _, partner, _ in partners.toLocalIterator():
-            paired = F.when(F.col("side") == _STORED, chosen).otherwise(partner)
-            changes = {}
-            for end in "so":
-                hit = F.col(end) == paired
-                changes[end] = F.when(hit, pin).otherwise(F.col(end))
-                changes[f"{end}_colour"] = F.xxhash64(F.when(hit, pin), f"{end}_colour")
-            if self.differing(edges.withColumns(changes)).isEmpty():
-                return True
-        return False
+        quick = ShapeHasher(scratch, every_choice=False)
+        differing = scratch.save(_differing(both, graphs.where("verdict IS NULL"), quick))
+        if quick.guessed:
+            thorough = ShapeHasher(scratch, every_choice=True)
+            differing = scratch.save(_differing(both, differing, thorough))
+        final = F.coalesce("verdict", F.when(F.col("differs"), "changed"), F.lit("relabelled"))
+        judged = scratch.keep(graphs).join(scratch.keep(differing), "g", "left")
+        return judged.select("g", "stored", "dumped", final.alias("verdict"))

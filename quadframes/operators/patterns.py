@@ -5,6 +5,7 @@ Constants and bindings become plain column comparisons, which Spark pushes into
 """
 
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,15 +115,12 @@ def ask(solutions: DataFrame, /, **bindings: Term | str) -> DataFrame:
 
 
 def ask_all(solutions: DataFrame, questions: dict[str, dict[str, Term | str]]) -> DataFrame:
-    """Answer a handful of named sets of bindings in one scan, as ``(question, answer)``."""
-    answers = [
-        F.struct(
-            F.lit(question).alias("question"),
-            (F.count_if(agrees(solutions, **bindings)) > 0).alias("answer"),
-        )
+    """Answer named sets of bindings as ``(question, answer)``, each by a pruned scan of its own."""
+    answers = (
+        ask(solutions, **bindings).select(F.lit(question).alias("question"), "answer")
         for question, bindings in questions.items()
-    ]
-    return solutions.agg(F.array(*answers).alias("answers")).select(F.inline("answers"))
+    )
+    return reduce(DataFrame.union, answers)
 
 
 def construct(

@@ -11,7 +11,8 @@ from quadframes import vocabulary as V
 from quadframes.functions.terms import is_blank
 from quadframes.operators.components import connected_components
 from quadframes.operators.paths import transitive_closure
-from quadframes.operators.statements import STATEMENT, TRIPLE, links, statements, triples
+from quadframes.operators.statements import STATEMENT, TRIPLE, links, triples
+from quadframes.operators.updates import Update, adding, split_by_mention
 from quadframes.plans.lineage import materialize
 from quadframes.plans.skew import splittable
 
@@ -161,14 +162,19 @@ def same_as_names(quads: DataFrame) -> DataFrame:
     return named.select(F.col("node").alias("member"), "name")
 
 
-def merge_resources(quads: DataFrame, names: DataFrame) -> DataFrame:
+def merging_resources(quads: DataFrame, names: DataFrame) -> Update:
     """Rewrite subjects and resource objects to their ``name``, and drop the same-as links."""
-    remaining = quads.where(~_is_same_as_link()).select(*STATEMENT)
+    names = materialize(names.where(F.col("member") != F.col("name")))
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        outdated, others = split_by_mention(rows.where(~_is_same_as_link()), names.select("member"))
+        return outdated.union(rows.where(_is_same_as_link())), others
 
     def renamed(rows: DataFrame, column: str) -> DataFrame:
         joined = rows.join(names.toDF(column, "name"), column, "left")
         return joined.withColumn(column, F.coalesce("name", column)).select(*STATEMENT)
 
     is_link = F.col("dt").isNull()
-    new_objects = renamed(remaining.where(is_link), "o").union(remaining.where(~is_link))
-    return statements(renamed(new_objects, "s"))
+    moved = materialize(split(quads.select(*STATEMENT))[0].where(~_is_same_as_link()))
+    new_objects = renamed(moved.where(is_link), "o").union(moved.where(~is_link))
+    return adding(renamed(new_objects, "s"))._replace(split=split)

@@ -103,6 +103,14 @@ def parse_results_xml(
     return rows.select(*keep, "row_no", *bound)
 
 
+def shown_triples(replies: DataFrame, *keep: str) -> DataFrame:
+    """The triple of each ``?a ?b ?c`` result that has no blank node, and columns of its reply."""
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+    is_shown = terms.is_iri(a) & terms.is_iri(b) & (terms.is_iri(c) | terms.is_literal(c))
+    results = parse_results_xml(replies, ["a", "b", "c"], keep).where(is_shown)
+    return results.select(a["text"].alias("s"), b["text"].alias("p"), *terms.object_columns(c), *keep)
+
+
 def result_cells(replies: DataFrame) -> DataFrame:
     """One row per result and header variable, which holds replies with any mix of headers."""
     rows = replies.select("doc_id", "variables", F.posexplode("results").alias("row_no", "row"))

@@ -15,9 +15,15 @@ from quadframes.functions.iris import is_valid_iri
 from quadframes.functions.literals import LANGUAGE_TAG_FORM, spelt
 from quadframes.functions.terms import is_iri, is_literal, term
 from quadframes.functions.variables import aligned, as_term
+from quadframes.plans.lineage import Scratch
 from quadframes.plans.pruning import split_by_hashes
 from quadframes.plans.skew import splittable
 
+# A key whose requests and offers make more answers than this is split into lanes of that size.
+ANSWERS_PER_LANE = 250_000
+_LANES_PER_TASK = 8
+_MOST_TASKS = 1_000_000
+
 
 def triple_requests(requests: DataFrame, form: str) -> DataFrame:
     """The stored requests of one form, as parameters for the pattern ``?a ?b ?c``."""
@@ -52,6 +58,20 @@ def _offers(solutions: DataFrame, parameters: DataFrame, names: Sequence[str]) -
     return split_by_hashes(keyed, asked, asked.columns)[0]
 
 
+def _crowded_keys(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(_digest, _lanes)`` for the keys with too many answers for one task.
+
+    Adaptive execution cannot find them, as it sees only what goes into a join.
+    """
+    offers, requests = (
+        rows.groupBy("_digest").agg(F.count("*").alias(name))
+        for rows, name in ((offered, "offers"), (wanted, "requests"))
+    )
+    lanes = F.least("offers", F.ceil(F.col("offers") / ANSWERS_PER_LANE * F.col("requests")))
+    counted = offers.join(requests, "_digest").select("_digest", lanes.alias("_lanes"))
+    return counted.where(F.col("_lanes") > 1)
+
+
 def bind_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
     """Every solution of every request.
 
@@ -61,16 +81,21 @@ def bind_each(solutions: DataFrame, parameters: DataFrame) -> DataFrame:
     solutions, parameters = aligned([solutions, parameters])
     names = _parameter_names(solutions, parameters)
     tags = [name for name in parameters.columns if name not in names]
-    # A request that binds nothing matches every solution, so its work is dealt out to all cores.
-    lanes = solutions.sparkSession.sparkContext.defaultParallelism
-    last_lane = F.when(_shape(names) == 0, lanes - 1).otherwise(0)
-    wanted = parameters.select(
-        *tags,
-        F.struct(*names).alias("_key"),
-        F.explode(F.sequence(F.lit(0), last_lane)).alias("_lane"),
-    )
-    lane = F.when(F.col("_shape") == 0, F.pmod(F.hash(*solutions.columns), lanes))
-    offered = _offers(solutions, parameters, names).withColumn("_lane", lane.otherwise(0))
+    digest, lanes = F.xxhash64("_key"), F.coalesce("_lanes", F.lit(1))
+    wanted = parameters.select(*tags, F.struct(*names).alias("_key")).withColumn("_digest", digest)
+    offered = _offers(solutions, parameters, names).withColumn("_digest", digest)
+    with Scratch() as scratch:
+        crowded, all_lanes = scratch.save_measured(_crowded_keys(offered, wanted), F.sum("_lanes"))
+        scratch.keep(crowded)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    wanted = wanted.join(crowded, "_digest", "left").withColumn("_lane", every_lane)
+    own_lane = F.pmod(F.xxhash64(*solutions.columns), lanes)
+    offered = offered.join(crowded, "_digest", "left").withColumn("_lane", own_lane)
+    if all_lanes:
+        # A fixed number of tasks keeps Spark from merging the lanes again for their small input.
+        usual = int(solutions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(usual + all_lanes // _LANES_PER_TASK, _MOST_TASKS)
+        offered = offered.repartition(tasks, "_key", "_lane")
     return offered.join(wanted, ["_key", "_lane"]).select(*tags, *solutions.columns)
 
 

@@ -20,11 +20,13 @@ from quadframes.operators.statements import (
     is_sound,
     skolemize_graphs,
     statements,
+    unwritable_reason,
 )
 from quadframes.operators.transactions import committed_changes
-from quadframes.operators.updates import in_graphs
+from quadframes.operators.updates import in_graphs, split_by_mention
 from quadframes.plans.lineage import materialize
 from quadframes.plans.numbering import number_rows, running_total
+from quadframes.plans.pruning import split_by_keys
 from quadframes.plans.skew import concat_in_parts, large_groups
 
 SCRIPT_STATEMENTS = 10_000
@@ -121,6 +123,26 @@ def changes_to_updates(log: DataFrame, committed: DataFrame) -> DataFrame:
     return concat_in_parts(pieces, keys, ["seq"], large_groups(log, ["txn"], _statement_bytes()))
 
 
+def split_for_mirror(patch: DataFrame, quads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The changes that requests can make on a mirror of ``quads``, and the rest with a ``reason``.
+
+    A request can bring new blank nodes, but cannot name one that the mirror already holds. A
+    removal that concerns only new ones has nothing to remove, and is in neither table.
+    """
+
+    def blank_nodes(rows: DataFrame) -> DataFrame:
+        ends = F.array("s", F.when(F.col("dt").isNull(), F.col("o")))
+        return rows.select(F.explode(ends).alias("node")).where(is_blank(F.col("node")))
+
+    held, _ = split_by_keys(blank_nodes(quads), blank_nodes(patch), ["node"])
+    checked = patch.withColumn("reason", unwritable_reason())
+    attached, free = split_by_mention(checked, materialize(held.distinct()))
+    attached = attached.fillna("known_blank_node", ["reason"])
+    has_effect = (F.col("op") == "add") | ~has_blank_node()
+    writable = free.where(F.col("reason").isNull() & has_effect).drop("reason")
+    return writable, attached.union(free.dropna(subset="reason"))
+
+
 def _with_blank_groups(tied: DataFrame) -> DataFrame:
     """Add ``group``, which statements share when blank nodes tie them together."""
     subject_is_blank = is_blank(F.col("s"))

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframes.functions.canonical import canonical_text
-from quadframes.functions.iris import graph_iri, is_valid_iri, is_valid_resource
-from quadframes.functions.literals import is_ill_typed
+from quadframes.functions.iris import BLANK_NODE_FORM, graph_iri, is_valid_iri, is_valid_resource
+from quadframes.functions.literals import LANGUAGE_TAG_FORM, is_ill_typed, spelt
 from quadframes.functions.terms import is_blank, is_blank_node, object_term
 
 TRIPLE = ("s", "p", "o", "dt", "lang")
@@ -59,6 +59,18 @@ def has_blank_node() -> Column:
     return is_blank(F.col("s")) | is_blank_node(object_term())
 
 
+def unwritable_reason() -> Column:
+    """Why no valid line can state a row, or null. Beyond soundness, labels and tags are checked."""
+    resources = F.col("s"), F.when(F.col("dt").isNull(), F.col("o")), F.col("g")
+    s, o, g = (is_blank(text) & ~spelt(text, BLANK_NODE_FORM) for text in resources)
+    return (
+        F.when(~is_filled(), "missing_term")
+        .when(has_invalid_iri(), "invalid_iri")
+        .when(s | o | g, "invalid_label")
+        .when(F.col("dt").isNotNull() & ~spelt(F.col("lang"), LANGUAGE_TAG_FORM), "invalid_tag")
+    )
+
+
 def with_faults(quads: DataFrame) -> DataFrame:
     """Add ``faults``, which lists ``invalid_iri`` and ``ill_typed`` as far as they apply."""
     invalid = F.when(has_invalid_iri(), "invalid_iri")

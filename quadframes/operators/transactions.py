@@ -57,21 +57,29 @@ def committed_changes(log: DataFrame, committed: DataFrame | None = None) -> Dat
     )
 
 
-def complete_commits(log: DataFrame) -> DataFrame:
-    """The committed transactions that have changes, and exactly as many as their commit states."""
-    sent = log.where(is_change()).select("txn", "seq").distinct()
-    paired = sent.join(splittable(commits(log)), "txn").where(F.col("seq") < F.col("commit_seq"))
+def complete_commits(ledger: DataFrame) -> DataFrame:
+    """The committed transactions that have changes, and exactly as many as their commit states.
+
+    ``ledger`` has ``(seq, txn, op, n_changes)`` of the rows that are changes or ends.
+    """
+    sent = ledger.where(~is_end()).select("txn", "seq").distinct()
+    paired = sent.join(splittable(commits(ledger)), "txn").where(F.col("seq") < F.col("commit_seq"))
     counted = paired.groupBy("txn", "commit_seq", "n_changes").count()
     return counted.where(F.col("count") == F.col("n_changes")).select("txn", "commit_seq")
 
 
+def replaying(log: DataFrame) -> updates.Update:
+    """What the committed transactions do to a store."""
+    return updates.changing(committed_changes(log), COMMIT_ORDER)
+
+
 def replay_log(
     quads: DataFrame, log: DataFrame, as_of: datetime | int | None = None, is_set: bool = False
 ) -> DataFrame:
     """The store after all committed transactions, or as it was at a ``ts`` or a ``seq``."""
     if as_of is not None:
         log = log.where(F.col("ts" if isinstance(as_of, datetime) else "seq") <= as_of)
-    return updates.apply_changes(quads, committed_changes(log), COMMIT_ORDER, is_set)
+    return updates.apply_update(quads, replaying(log), is_set).drop("is_new")
 
 
 def net_changes(log: DataFrame) -> DataFrame:

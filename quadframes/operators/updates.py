@@ -9,26 +9,61 @@ update: only the rows that the changes may concern are grouped, and the rest pas
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadframes.functions.iris import graph_iri
-from quadframes.functions.terms import BLANK_PREFIX
+from quadframes.functions.terms import BLANK_PREFIX, null_text
 from quadframes.operators.statements import STATEMENT, statements
 from quadframes.plans.lineage import materialize
-from quadframes.plans.pruning import split_by_hashes
-from quadframes.plans.skew import look_up, splittable
+from quadframes.plans.pruning import split_by_hashes, split_by_keys
+from quadframes.plans.skew import look_up
 
 
-def _on_concerned_rows(
-    update: Callable[[DataFrame, DataFrame], DataFrame], quads: DataFrame, changes: DataFrame
-) -> DataFrame:
-    """``update(quads, changes)`` for a store that is a set."""
-    changes = materialize(changes)
-    concerned, others = split_by_hashes(quads, changes, STATEMENT)
-    updated = update(concerned, changes)
-    return updated.union(others.withColumn("is_new", F.lit(False)).select(*updated.columns))
+class Update(NamedTuple):
+    """What to do to a store: drop some of its rows, and then apply a patch.
+
+    ``patch`` has statements with the ``op`` add or remove, and never both for one statement.
+    ``split`` parts any rows of the store into those to drop and those to keep.
+    """
+
+    patch: DataFrame | None = None
+    split: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None
+
+    def concerned(self, quads: DataFrame) -> list[DataFrame]:
+        """Tables that hold every statement which the update may add or take away."""
+        dropped = [self.split(quads)[0]] if self.split else []
+        return dropped if self.patch is None else [*dropped, self.patch]
+
+
+def adding(new: DataFrame) -> Update:
+    """Add statements, each in its own graph."""
+    return Update(new.select(*STATEMENT, F.lit("add").alias("op")))
+
+
+def removing(old: DataFrame) -> Update:
+    """Remove statements, each from its own graph."""
+    return Update(old.select(*STATEMENT, F.lit("remove").alias("op")))
+
+
+def apply_update(quads: DataFrame, update: Update, is_set: bool = False) -> DataFrame:
+    """The updated store, with ``is_new`` true for the statements that only the patch brought."""
+    kept = (update.split(quads)[1] if update.split else quads).select(*STATEMENT)
+    if update.patch is None:
+        return (kept if is_set else kept.distinct()).withColumn("is_new", F.lit(False))
+    if is_set:
+        concerned, others = split_by_hashes(kept, update.patch, STATEMENT)
+        patched = apply_update(concerned, Update(update.patch))
+        return patched.union(others.withColumn("is_new", F.lit(False)))
+    added, stored, removed = range(3)
+    stacked = kept.withColumn("_state", F.lit(stored)).union(
+        update.patch.select(*STATEMENT, F.when(F.col("op") == "remove", removed).otherwise(added))
+    )
+    merged = stacked.groupBy(*STATEMENT).agg(F.max("_state").alias("_state"))
+    state = F.col("_state")
+    return merged.where(state != removed).select(*STATEMENT, (state == added).alias("is_new"))
 
 
 def membership(**tables: DataFrame) -> DataFrame:
@@ -50,10 +85,7 @@ def in_graphs(quads: DataFrame, graphs: Sequence[str]) -> DataFrame:
 
 def add(quads: DataFrame, new: DataFrame, is_set: bool = False) -> DataFrame:
     """The union of both, with ``is_new`` true for the statements that the store lacked."""
-    if is_set:
-        return _on_concerned_rows(add, quads, new)
-    both = membership(stored=quads, added=new)
-    return both.select(*STATEMENT, (~F.col("stored")).alias("is_new"))
+    return apply_update(quads, adding(new), is_set)
 
 
 def add_to_graphs(
@@ -68,9 +100,7 @@ def remove(
 ) -> DataFrame:
     """Remove statements from their own graph or from the given ones. Absent ones are ignored."""
     old = in_graphs(old, graphs) if graphs else old
-    if is_set:
-        return _on_concerned_rows(remove, quads, old)
-    return membership(stored=quads, removed=old).where(~F.col("removed")).select(*STATEMENT)
+    return apply_update(quads, removing(old), is_set).drop("is_new")
 
 
 def clear(quads: DataFrame, *graphs: str | None) -> DataFrame:
@@ -92,20 +122,19 @@ def last_changes(changes: DataFrame, order: Sequence[str], keep: Sequence[str] =
 
 def apply_patch(quads: DataFrame, patch: DataFrame, is_set: bool = False) -> DataFrame:
     """Apply adds and removes of which no two concern the same statement."""
-    if is_set:
-        return _on_concerned_rows(apply_patch, quads, patch)
-    stacked = quads.select(*STATEMENT, F.lit(False).alias("_removed")).union(
-        patch.select(*STATEMENT, F.col("op") == "remove")
-    )
-    merged = stacked.groupBy(*STATEMENT).agg(F.bool_or("_removed").alias("_removed"))
-    return merged.where(~F.col("_removed")).select(*STATEMENT)
+    return apply_update(quads, Update(patch), is_set).drop("is_new")
+
+
+def changing(changes: DataFrame, order: Sequence[str] = ("seq",)) -> Update:
+    """Make ordered adds and removes; the last change to each statement wins."""
+    return Update(last_changes(changes, order))
 
 
 def apply_changes(
     quads: DataFrame, changes: DataFrame, order: Sequence[str] = ("seq",), is_set: bool = False
 ) -> DataFrame:
-    """Apply ordered adds and removes; the last change to each statement wins."""
-    return apply_patch(quads, last_changes(changes, order), is_set)
+    """The store after ordered adds and removes."""
+    return apply_update(quads, changing(changes, order), is_set).drop("is_new")
 
 
 def effective(quads: DataFrame, patch: DataFrame) -> DataFrame:
@@ -124,35 +153,36 @@ def diff(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def same_graphs(quads: DataFrame, other: DataFrame) -> DataFrame:
     """The rows of those graphs that ``other`` has statements in."""
-    return look_up(quads, materialize(other.select("g").distinct()), ["g"], "semi")
+    return split_by_keys(quads, materialize(other.select("g").distinct()), ["g"])[0]
 
 
-def replace_graphs(quads: DataFrame, dumps: DataFrame) -> DataFrame:
-    """Give each dumped graph the content of its dump, with ``is_new`` as in ``add``."""
-    dumped_graphs = materialize(dumps.select("g", F.lit(True).alias("replaced")).distinct())
-    both = look_up(membership(stored=quads, dumped=dumps), dumped_graphs, ["g"], "left")
-    kept = both.where(F.col("dumped") | F.col("replaced").isNull())
-    return kept.select(*STATEMENT, (~F.col("stored")).alias("is_new"))
+def replacing_graphs(quads: DataFrame, dumps: DataFrame) -> Update:
+    """Give each dumped graph the content of its dump, by changing only what differs."""
+    return Update(diff(same_graphs(quads, dumps), dumps))
 
 
-def replace_values(
-    quads: DataFrame,
-    subjects: DataFrame,
-    predicates: Sequence[str],
-    graph: str | None,
-    new: DataFrame,
-) -> DataFrame:
+def replacing_values(
+    subjects: DataFrame, predicates: Sequence[str], graph: str | None, new: DataFrame
+) -> Update:
     """Drop what a graph says about the subjects ``s`` through the predicates, and add ``new``."""
     at_stake = F.col("g").eqNullSafe(graph) & F.col("p").isin(list(predicates))
-    others = quads.where(at_stake).join(splittable(subjects.distinct()), "s", "anti")
-    kept = quads.where(~at_stake).unionByName(others)
-    return statements(kept.select(*STATEMENT).union(new.select(*STATEMENT)))
+
+    def split(quads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        outdated, others = split_by_keys(quads.where(at_stake), subjects, ["s"])
+        return outdated, quads.where(~at_stake).union(others)
+
+    return adding(new)._replace(split=split)
+
+
+def split_by_mention(quads: DataFrame, resources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows about, or pointing at, the resources of a one-column table, and the others."""
+    about, others = split_by_keys(quads, resources.toDF("s"), ["s"])
+    as_objects = resources.toDF("o").withColumn("dt", null_text())
+    pointing, unrelated = split_by_keys(others, as_objects, ["o", "dt"])
+    return about.union(pointing), unrelated
 
 
-def erase(quads: DataFrame, resources: DataFrame) -> DataFrame:
-    """Remove every statement about, or pointing at, the resources of a one-column table."""
+def erasing(resources: DataFrame) -> Update:
+    """Remove every statement that mentions one of the resources of a one-column table."""
     doomed = materialize(resources.distinct())
-    is_link = F.col("dt").isNull()
-    links_elsewhere = quads.where(is_link).join(doomed.toDF("o"), "o", "anti")
-    remaining = quads.where(~is_link).unionByName(links_elsewhere)
-    return statements(remaining.join(doomed.toDF("s"), "s", "anti"))
+    return Update(split=lambda quads: split_by_mention(quads, doomed))

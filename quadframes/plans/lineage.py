@@ -40,18 +40,14 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, shared_folder(spark), f"quadframes-{label}")
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the shared folder.
+    """Compute rows now and keep them in the shared folder until the application ends.
 
     This also tells Spark their true size. It can then broadcast a small table from the outset,
     where it would otherwise find that out only after shuffling the other side of the join.
     """
-    return _write_and_read(rows, str(new_folder(rows.sparkSession, "table")))
+    with Scratch() as scratch:
+        return scratch.keep(scratch.save(rows))
 
 
 def freeze_partitions(rows: DataFrame) -> DataFrame:
@@ -86,7 +82,8 @@ class Scratch:
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows and return the table that reads them."""
         folder = new_folder(rows.sparkSession, "step")
-        table = _write_and_read(rows, str(folder))
+        rows.write.parquet(str(folder))
+        table = rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
         self._folders[table] = folder
         return table
 
@@ -107,6 +104,6 @@ class Scratch:
         return saved
 
     def keep(self, table: DataFrame) -> DataFrame:
-        """Let a saved table outlive the block, because the result reads it."""
-        del self._folders[table]
+        """Let a saved table last until the application ends, because the result reads it."""
+        self._folders.pop(table).remove_at_exit()
         return table

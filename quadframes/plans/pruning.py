@@ -5,9 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quadframes.plans.skew import look_up
+
 # The most rows whose hashes are broadcast. At 8 bytes each, the width of the rows plays no role.
 MOST_HASHES = 5_000_000
 
+# The most bytes of whole keys that are broadcast, each counted with its share of the hash table.
+MOST_KEY_BYTES = 128 * 2**20
+_BYTES_PER_KEY = 64
+
 
 def split_by_hashes(
     rows: DataFrame, wanted: DataFrame, columns: Sequence[str]
@@ -22,3 +28,17 @@ def split_by_hashes(
     hashes = F.broadcast(wanted.select(digest.alias("_hash")))
     is_hit = digest == F.col("_hash")
     return rows.join(hashes, is_hit, "semi"), rows.join(hashes, is_hit, "anti")
+
+
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that equal a wanted row on the columns, and the others. Null equals null.
+
+    Either half is one scan, and is shuffled only if the wanted keys are too large to broadcast.
+    """
+    keys = wanted.select(*columns)
+    key_bytes = F.octet_length(F.concat_ws("", *columns)) + _BYTES_PER_KEY
+    is_small = (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= MOST_KEY_BYTES
+    keys = F.broadcast(keys) if is_small else keys.distinct()
+    return look_up(rows, keys, columns, "semi"), look_up(rows, keys, columns, "anti")

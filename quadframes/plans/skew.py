@@ -11,6 +11,9 @@ from quadframes.plans.lineage import materialize
 
 WHOLE_TEXT_BYTES = 64 * 2**20
 
+# The members of a group that are paired with as many others under one join key.
+MEMBERS_PER_LANE = 256
+
 _MOST_PARTITIONS = 2**31 - 1
 
 
@@ -38,6 +41,21 @@ def look_up(
     return joined.drop(*aliases.values())
 
 
+def pairs_within(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """``(a, b)``, the smaller first, for each two members of a group.
+
+    A group is dealt to lanes of bounded size, and each pair of lanes is a join key of its own.
+    """
+    sizes = splittable(rows.groupBy(group).count().where(F.col("count") > 1))
+    lanes = F.ceil(F.col("count") / MEMBERS_PER_LANE)
+    own = F.pmod(F.xxhash64(member), lanes)
+    dealt = rows.join(sizes, group).select(
+        group, member, own, F.explode(F.sequence(F.lit(0), lanes - 1))
+    )
+    left, right = dealt.toDF(group, "a", "_x", "_y"), dealt.toDF(group, "b", "_y", "_x")
+    return left.join(right, [group, "_x", "_y"]).where("a < b").select("a", "b")
+
+
 def _in_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cut the rows into consecutive ranges of even size, numbered in ``_block``."""
     return rows.repartitionByRange(*columns).withColumn("_block", F.spark_partition_id())
@@ -79,11 +97,11 @@ def _joined_in_order(order: Sequence[str], separator: str) -> Column:
 
 
 def large_groups(
-    rows: DataFrame, keys: Sequence[str], row_bytes: Column, most: int = WHOLE_TEXT_BYTES
+    rows: DataFrame, keys: Sequence[str], row_bytes: Column, most: int | None = None
 ) -> DataFrame:
     """The keys of the groups whose text would be too large to build in one task."""
     sizes = rows.groupBy(*keys).agg(F.sum(row_bytes).alias("_bytes"))
-    return sizes.where(F.col("_bytes") > most).select(*keys)
+    return sizes.where(F.col("_bytes") > (most or WHOLE_TEXT_BYTES)).select(*keys)
 
 
 def concat_in_parts(
@@ -109,5 +127,10 @@ def concat_in_parts(
 
 
 def join_parts(parts: DataFrame, keys: Sequence[str], name: str, separator: str = "") -> DataFrame:
-    """Make one value of each group's parts, for callers who need it. Spark's limit is 2 GB."""
-    return parts.groupBy(*keys).agg(_joined_in_order(["part"], separator).alias(name))
+    """Make one value of each group's parts, for callers who need it. Spark's limit is 2 GB.
+
+    Groups that are a single part pass without a shuffle.
+    """
+    is_whole = F.col("part") == 0
+    joined = parts.where(~is_whole).groupBy(*keys).agg(_joined_in_order(["part"], separator))
+    return parts.where(is_whole).select(*keys, F.col("text").alias(name)).union(joined)

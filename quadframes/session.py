@@ -26,6 +26,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column makes large expressions slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,26 +1,28 @@
 """N-Quads and N-Triples, the formats with one statement per line in which stores are dumped.
 
-Lines are independent, so a plain text file of any size is split over many tasks. Blank labels are
-kept as they are, which is right for the files of one dump.
+Lines are independent, so a plain text file of any size is split over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadframes.functions.formats import STRING_ESCAPES, resource_text, term_text
+from quadframes.functions.iris import BLANK_NODE_FORM
 from quadframes.functions.literals import LANGUAGE_TAG_FORM
-from quadframes.functions.terms import object_term
+from quadframes.functions.terms import BLANK_PREFIX, blank_label, is_blank, object_term
 from quadframes.vocabulary import RDF_LANG_STRING, XSD_STRING
 
 # The grammar of a line. A code point is no surrogate and at most 10FFFF.
 _BASIC = r"(?![dD][89a-fA-F])\p{XDigit}{4}"
 _CODE_POINT = rf"\\(?:u|U0000){_BASIC}|\\U00(?:0[1-9a-fA-F]|10)\p{{XDigit}}{{4}}"
-_IRI = rf"<(?:[^<>\\]++|{_CODE_POINT})*+>"
-_RESOURCE = rf'{_IRI}|_:[^\s<>"]*(?<!\.)'
-_STRING = rf""""(?:[^"\\]++|\\[tbnrf"'\\]|{_CODE_POINT})*+\""""
+_IRI = rf"<(?!_:)(?:[^<>\\\r\n]++|{_CODE_POINT})*+>"
+_RESOURCE = rf"{_IRI}|{BLANK_NODE_FORM}"
+_STRING = rf""""(?:[^"\\\r\n]++|\\[tbnrf"'\\]|{_CODE_POINT})*+\""""
 _OBJECT = rf"({_RESOURCE})|({_STRING})(?:@({LANGUAGE_TAG_FORM})|\^\^({_IRI}))?"
-_LINE_END = r"\s*+(?:#.*)?\z"
-_LINE = rf"(?s)\A\s*+({_RESOURCE})\s*+({_IRI})\s*+(?:{_OBJECT})\s*+({_RESOURCE})?\s*+\.{_LINE_END}"
+_GAP, _PADDING = r"[ \t]*+", r"[ \t\r\n]*+"
+_START = rf"\A\uFEFF?+{_PADDING}"
+_STATEMENT = _GAP.join([f"({_RESOURCE})", f"({_IRI})", f"(?:{_OBJECT})", f"({_RESOURCE})?", r"\."])
+_LINE = rf"{_START}{_STATEMENT}{_GAP}(?:#[^\r\n]*+)?{_PADDING}\z"
 _TOKENS = ("s", "p", "resource", "string", "lang", "dt", "g")
 
 
@@ -41,39 +43,42 @@ def _unescaped_piece(piece: Column) -> Column:
     return plain.otherwise(piece)
 
 
-def _content(token: Column) -> Column:
+def _content(token: Column, scope: Column | None = None) -> Column:
     """What a token says, without its brackets or quotes; null when the line has no such token."""
     inner = F.substr(token, F.lit(2), F.length(token) - 2)
     pieces = F.regexp_extract_all(inner, F.lit(r"\\u.{4}|\\U.{8}|\\.|[^\\]++"), 0)
+    scoped = token if scope is None else F.concat(scope, F.lit("_"), blank_label(token))
     return (
-        F.when(token.startswith("_:"), token)
+        F.when(is_blank(token), scoped)
         .when(token.contains("\\"), F.array_join(F.transform(pieces, _unescaped_piece), ""))
         .when(token != "", inner)
     )
 
 
-def parse_nquads(lines: DataFrame) -> DataFrame:
-    """Each ``line`` of a one-column table beside its statement, which is null if it has none.
+def parse_nquads(lines: DataFrame, document: Column | None = None) -> DataFrame:
+    """Each row that has a ``line`` beside that line's statement, which is null if it has none.
 
-    Empty lines and comments give no row.
+    Null and empty lines and comments give no row. Blank labels stay as they are, unless
+    ``document`` names each line's document in letters and digits: label L of D becomes ``_:fD_L``.
     """
+    scope = None if document is None else F.concat(F.lit(f"{BLANK_PREFIX}f"), document)
     line = F.col("line")
     # One match rewrites the line as its tokens, with a line end between them that none can hold.
     groups = "\n".join(f"${number}" for number in range(1, len(_TOKENS) + 1))
-    meaningful = lines.toDF("line").where(~line.rlike(rf"(?s)\A{_LINE_END}"))
+    meaningful = lines.where(~line.rlike(rf"{_START}(?:#|\z)"))
     split = meaningful.withColumn("tokens", F.split(F.regexp_replace(line, _LINE, groups), "\n"))
-    matched = F.size("tokens") == len(_TOKENS)
+    matched = (F.size("tokens") == len(_TOKENS)) & (F.array_join("tokens", "\n") != line)
     tokens = (
         F.when(matched, F.get("tokens", place)).alias(name) for place, name in enumerate(_TOKENS)
     )
     tagged = F.col("lang") != ""
     implied = F.when(tagged, RDF_LANG_STRING).when(F.col("string") != "", XSD_STRING)
-    return split.select(line, *tokens).select(
-        line,
-        _content(F.col("s")).alias("s"),
+    return split.select(*lines.columns, *tokens).select(
+        *lines.columns,
+        _content(F.col("s"), scope).alias("s"),
         _content(F.col("p")).alias("p"),
-        _content(F.concat("resource", "string")).alias("o"),
+        _content(F.concat("resource", "string"), scope).alias("o"),
         F.coalesce(_content(F.col("dt")), implied).alias("dt"),
         F.when(tagged, F.lower("lang")).alias("lang"),
-        _content(F.col("g")).alias("g"),
+        _content(F.col("g"), scope).alias("g"),
     )

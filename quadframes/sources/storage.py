@@ -27,6 +27,14 @@ class StoragePath:
         """Whether anything is stored at the path."""
         return self._system.exists(self._path)
 
+    def names(self) -> list[str]:
+        """The names of what a folder holds, sorted."""
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless it exists."""
         self._system.mkdirs(self._path)
@@ -61,3 +69,7 @@ class OwnFolder(StoragePath):
     def remove(self) -> None:
         """Delete the folder with all that was written to it."""
         self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Delete the folder, which must exist by now, when the application ends."""
+        self._system.deleteOnExit(self._path)

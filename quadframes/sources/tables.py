@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quadframes.session import tune
 from quadframes.sources.storage import StoragePath
-from quadframes.sources.versions import Draft, latest_version, publish
+from quadframes.sources.versions import latest_version
 
 # A folder that holds <name>.parquet for each table, or the location of each table by its name.
 Tables = str | Mapping[str, str]
 
-_IS_SET = "quads_are_distinct"
 _STATEMENT = "s string, p string, o string, dt string, lang string, g string"
 
 SCHEMAS = {
     "quads": _STATEMENT,
     "graph_dumps": _STATEMENT,
+    "dump_lines": "file_id bigint, line_no bigint, line string",
     "ontology": "s string, p string, o string",
     "requests": (
         "request_id bigint, form string, a string, b string, c string, c_dt string, c_lang string"
@@ -67,23 +67,3 @@ def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(location)
-
-
-def read_store(spark: SparkSession, tables: Tables) -> tuple[DataFrame, bool]:
-    """The ``quads`` table, and whether it is known to hold each statement only once."""
-    version = latest_version(tune(spark), table_location(tables, "quads"))
-    if version and version.notes.get(_IS_SET):
-        return version.read("quads").drop("is_new"), True
-    return read_table(spark, tables, "quads"), False
-
-
-def write_store(draft: Draft, quads: DataFrame) -> DataFrame:
-    """Write distinct statements as ``quads``, sorted so that pattern scans can skip most pages."""
-    draft.notes[_IS_SET] = True
-    return draft.write("quads", quads.sortWithinPartitions("p", "s"))
-
-
-def publish_store(output: str | None, quads: DataFrame) -> DataFrame:
-    """Publish a version whose only table is the store, and return its rows as stored."""
-    with publish(quads.sparkSession, output) as draft:
-        return write_store(draft, quads)

@@ -2,6 +2,8 @@
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,11 +28,13 @@ def write_csv(lines: DataFrame, header: str, folder: str) -> None:
 
 
 def write_documents(documents: DataFrame, name: Column, text: Column, folder: str) -> int:
-    """Save each row as a UTF-8 file of its own, unchanged, and return how many rows there were.
+    """Save each text as a UTF-8 file of its own, unchanged, and return how many there were.
 
     Spark's writers choose the file names and add a line end, so the tasks write these files
     themselves. A file gets its name only when it is whole, and one that exists is left alone, so a
     task can be repeated. Names are percent-encoded and cannot point outside the folder.
+
+    Rows of one name that follow each other in a partition are the parts of one text.
     """
     target = StoragePath(documents.sparkSession, folder)
     target.make_folder()
@@ -39,14 +43,26 @@ def write_documents(documents: DataFrame, name: Column, text: Column, folder: st
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
-        for batch in batches:
-            files = system.get_file_info([f"{root}/{each}" for each in batch["name"].to_pylist()])
-            for file, content in zip(files, batch["text"], strict=True):
-                if not file.is_file:
-                    with system.open_output_stream(draft, compression=None) as stream:
+        rows = (row for b in batches for row in zip(b["name"].to_pylist(), b["text"], strict=True))
+        count = 0
+        for file_name, parts in groupby(rows, itemgetter(0)):
+            count += 1
+            if not system.get_file_info(f"{root}/{file_name}").is_file:
+                with system.open_output_stream(draft, compression=None) as stream:
+                    for _, content in parts:
                         stream.write(content.as_buffer())
-                    system.move(draft, file.path)
-            yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+                system.move(draft, f"{root}/{file_name}")
+        yield pa.record_batch({"files": pa.array([count], pa.int64())})
 
     named = documents.select(percent_encode(name).alias("name"), text.alias("text"))
     return named.mapInArrow(save, "files bigint").agg(F.sum("files")).first()[0] or 0
+
+
+def write_parted_documents(parts: DataFrame, name: Column, folder: str) -> int:
+    """Save rows of ``(part, text)`` as one whole file per name, however many parts it has.
+
+    Only texts of several parts are shuffled, and they are streamed to their file part by part.
+    """
+    named, is_whole = parts.select(name.alias("name"), "part", "text"), F.col("part") == 0
+    lined_up = named.where(~is_whole).repartition("name").sortWithinPartitions("name", "part")
+    return write_documents(named.where(is_whole).union(lined_up), F.col("name"), F.col("text"), folder)

@@ -30,6 +30,7 @@ from quadframes.sources.storage import StoragePath
 FOLDERS_PER_GENERATION = 8
 
 Combine = Callable[[DataFrame], DataFrame]
+FolderTest = Callable[[dict[str, Any]], bool]
 
 
 def _manifest(spark: SparkSession, root: str, number: int) -> StoragePath:
@@ -46,15 +47,16 @@ class Version:
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def folders(self, name: str) -> list[str]:
-        """The folders that hold a table, oldest first."""
+    def folders(self, name: str, wanted: FolderTest | None = None) -> list[str]:
+        """The folders that hold a table, oldest first, or those whose entry is ``wanted``."""
         if name not in self.tables:
             raise LookupError(f"version {self.number} of {self.root} has no table {name}")
-        return [f"{self.root}/{folder['path']}" for folder in self.tables[name]["folders"]]
+        entries = filter(wanted, self.tables[name]["folders"])
+        return [f"{self.root}/{folder['path']}" for folder in entries]
 
-    def read(self, name: str) -> DataFrame:
-        """A Parquet table of this version."""
-        folders = self.folders(name)
+    def read(self, name: str, wanted: FolderTest | None = None) -> DataFrame:
+        """A Parquet table of this version, or the part of it in the ``wanted`` folders."""
+        folders = self.folders(name, wanted)
         schema = StructType.fromJson(self.tables[name]["schema"])
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -64,7 +66,7 @@ class Draft(Version):
 
     def add_folder(self, name: str) -> str:
         """Name one more folder of a table, for the caller to fill in any format."""
-        return self._register(name, self._fresh_path(name))
+        return self._register(name, self.fresh_path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, and return them as stored."""
@@ -78,7 +80,7 @@ class Draft(Version):
 
         The keywords give the columns of each table. The tables are returned in that order.
         """
-        path, table = self._fresh_path("+".join(columns)), F.col("_table")
+        path, table = self.fresh_path("+".join(columns)), F.col("_table")
         users = {
             column: [name for name, wanted in columns.items() if column in wanted]
             for column in rows.columns
@@ -113,7 +115,8 @@ class Draft(Version):
             self._add_rows(name, combine(pile) if combine else pile, generation + 1)
         return stored
 
-    def _fresh_path(self, name: str) -> str:
+    def fresh_path(self, name: str) -> str:
+        """An unused folder for a table, relative to the root."""
         return f"{name}/{self.number:010d}-{uuid.uuid4().hex[:12]}"
 
     def _register(self, name: str, path: str, generation: int = 0) -> str:
@@ -122,7 +125,7 @@ class Draft(Version):
         return f"{self.root}/{path}"
 
     def _add_rows(self, name: str, rows: DataFrame, generation: int = 0) -> DataFrame:
-        folder = self._register(name, self._fresh_path(name), generation)
+        folder = self._register(name, self.fresh_path(name), generation)
         rows.write.parquet(folder)
         self.tables[name]["schema"] = rows.schema.jsonValue()
         return self.spark.read.schema(rows.schema).parquet(folder)

@@ -15,7 +15,8 @@ def without_copies(stream: DataFrame, key: str) -> DataFrame:
     """Each value of a numeric key once, however late a copy comes.
 
     Unlike the batch operator, a stream's ``dropDuplicates`` shuffles every copy to its key's task.
-    Thinning out each Arrow batch first keeps a flood of copies from landing on one task.
+    Thinning out each Arrow batch first keeps a flood of copies from landing on one task. The rows
+    pass through Python for that, so they should be narrow.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,6 +33,14 @@ def checkpointed(stream: DataFrame, output: str, every: str | None) -> DataStrea
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def publish_start(spark: SparkSession, output: str, start: Callable[[Draft], object]) -> None:
+    """Publish the tables that a stream has before its first batch, unless it has begun already."""
+    if latest_version(spark, output) is None:
+        with publish(spark, output) as draft:
+            draft.notes["batch"] = -1
+            start(draft)
+
+
 def publish_batches(
     stream: DataFrame,
     output: str,

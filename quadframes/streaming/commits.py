@@ -1,9 +1,9 @@
 """Releasing whole transactions from a live log whose rows come twice, late or out of order.
 
-Every row is held in a journal. Spark's state keeps, per transaction, only the batches in which it
-had rows and whether a commit has come. A batch judges just the transactions with a commit that it
-touches, and re-reads just their parts of the journal. They are judged with the ordinary batch
-operators, so a transaction of any size stays distributed.
+Fates are judged from a narrow ``ledger`` of ``(seq, txn, op, n_changes)``, with the ordinary batch
+operators, so a transaction of any size stays distributed. Spark's state keeps, per transaction, the
+batches in which it had rows, and a batch reads only those parts of the ledger. Statements are
+``held`` until they are released to ``changes``, and are read again only when a fate turns.
 
 A transaction that looked complete can stop being so, when an earlier rollback or a surplus change
 turns up late. It is then listed in ``withdrawn``, and readers no longer see what it released.
@@ -12,26 +12,28 @@ turns up late. It is then listed in ``withdrawn``, and readers no longer see wha
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadframes.functions.terms import object_term
 from quadframes.operators.requests import bind_each
 from quadframes.operators.statements import STATEMENT
-from quadframes.operators.transactions import committed_changes, complete_commits, is_change, is_end
+from quadframes.operators.transactions import complete_commits, is_change, is_end
 from quadframes.plans.lineage import Scratch
-from quadframes.plans.pruning import split_by_hashes
-from quadframes.plans.skew import splittable
+from quadframes.plans.pruning import split_by_keys
 from quadframes.sources.versions import Draft, Version
 from quadframes.streaming.batches import publish_batches
 
+# A filter names at most this many earlier batches one by one, and covers older ones by a range.
+MOST_NAMED_BATCHES = 1_000
+
 
 class Release(NamedTuple):
-    """What one batch decided: the changes it released, and the ``txn`` of those it took back."""
+    """What one batch decided: the changes that it released, and those that it took back."""
 
     changes: DataFrame
-    withdrawn: DataFrame
+    taken_back: DataFrame
 
 
 def _with_arrival_index(log: DataFrame) -> DataFrame:
@@ -46,11 +48,16 @@ def _with_arrival_index(log: DataFrame) -> DataFrame:
     return rows.unionByName(index.where("has_commit").drop("has_commit"), allowMissingColumns=True)
 
 
-def _held_rows(journal: DataFrame, index: DataFrame) -> DataFrame:
-    """What the journal holds of the indexed transactions. Only the batch times are gathered."""
-    times = [time for (time,) in index.select(F.explode("arrivals")).distinct().collect()]
-    candidates, _ = split_by_hashes(journal.where(F.col("arrived").isin(times)), index, ["txn"])
-    return candidates.join(splittable(index.select("txn")), "txn", "semi")
+def _rows_of(table: DataFrame, index: DataFrame) -> DataFrame:
+    """What a table has of the indexed transactions; only the batches they arrived in are read."""
+    arrivals = index.select(F.explode("arrivals").alias("time")).distinct()
+    times = [time for (time,) in arrivals.orderBy(F.desc("time")).take(MOST_NAMED_BATCHES)]
+    if not times:
+        return table.limit(0)
+    is_wanted = F.col("arrived").isin(times)
+    if len(times) == MOST_NAMED_BATCHES:
+        is_wanted |= F.col("arrived") < times[-1]
+    return split_by_keys(table.where(is_wanted), index, ["txn"])[0]
 
 
 def _turns(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -61,23 +68,42 @@ def _turns(before: DataFrame, after: DataFrame) -> DataFrame:
     return net.where(F.col("turn") != 0)
 
 
-def _settle(batch: DataFrame, draft: Draft) -> Release:
-    """Hold a batch, and release or withdraw the transactions whose fate it changes."""
-    is_index = F.col("arrivals").isNotNull()
-    journal = draft.read("journal") if "journal" in draft.tables else None
-    fresh = draft.append("journal", batch.where(~is_index).drop("arrivals"))
-    stamp = F.lit(draft.notes["batch"]).cast("bigint").alias("batch")
-    with Scratch() as scratch:
-        held = fresh.limit(0)
-        if journal is not None:
-            held = scratch.save(_held_rows(journal, batch.where(is_index)))
-        rows = fresh.unionByName(held)
-        turns = scratch.save(_turns(held, rows))
-        changes = committed_changes(rows, turns.where(F.col("turn") > 0)).distinct()
-        return Release(
-            draft.append("changes", changes.select("*", stamp)),
-            draft.append("withdrawn", turns.where(F.col("turn") < 0).select("txn", stamp)),
-        )
+def _without_released(held: DataFrame, draft: Draft) -> DataFrame:
+    """Thin out a pile of held changes. A withdrawal would put the dropped ones back."""
+    is_recent = F.col("arrived") >= held.agg(F.min("arrived")).scalar()
+    released = _unwithdrawn(draft).where(is_recent).select("seq")
+    return held.join(released, "seq", "anti").dropDuplicates(["seq"])
+
+
+def _stamp(draft: Draft) -> Column:
+    return F.lit(draft.notes["batch"]).cast("bigint").alias("batch")
+
+
+def _settle(batch: DataFrame, draft: Draft, scratch: Scratch) -> Release:
+    """Record a batch, and release or withdraw the transactions whose fate it changes."""
+    index = batch.where(F.col("arrivals").isNotNull()).select("txn", "arrivals")
+    fresh = batch.where(F.col("arrivals").isNull()).drop("arrivals")
+    has_past = "ledger" in draft.tables
+    known, taken_back = fresh.drop(*STATEMENT).limit(0), fresh.limit(0)
+    if has_past:
+        known = scratch.save(_rows_of(draft.read("ledger"), index))
+        fresh = fresh.join(known, "seq", "anti")
+    turns = scratch.save(_turns(known, known.union(draft.append("ledger", fresh.drop(*STATEMENT)))))
+    gained, lost = turns.where(F.col("turn") > 0), turns.where(F.col("turn") < 0)
+    loose = fresh.where(is_change()).drop("n_changes")
+    waiting = loose.limit(0)
+    if has_past:
+        taken_back = scratch.save(_rows_of(_unwithdrawn(draft), index.join(lost, "txn", "semi")))
+        loose = loose.unionByName(taken_back.drop("commit_seq"))
+        waiting = _rows_of(draft.read("held"), index.join(gained, "txn", "semi"))
+    ends, is_due = gained.select("txn", "commit_seq"), F.col("seq") < F.col("commit_seq")
+    due = loose.unionByName(waiting).join(ends, "txn").where(is_due).dropDuplicates(["seq"])
+    released = due.select("seq", "txn", "commit_seq", "op", *STATEMENT, "arrived", _stamp(draft))
+    release = Release(draft.append("changes", released), taken_back)
+    draft.append("withdrawn", lost.select("txn", _stamp(draft)))
+    undue = loose.join(ends, "txn", "left").where(~is_due.eqNullSafe(True)).select(*loose.columns)
+    draft.append("held", undue, lambda pile: _without_released(pile, draft))
+    return release
 
 
 def stream_commits(
@@ -92,20 +118,25 @@ def stream_commits(
     """
 
     def on_batch(batch: DataFrame, draft: Draft) -> None:
-        release = _settle(batch, draft)
-        if on_release:
-            on_release(release, draft)
+        with Scratch() as scratch:
+            release = _settle(batch, draft, scratch)
+            if on_release:
+                on_release(release, draft)
 
     return publish_batches(_with_arrival_index(log), output, on_batch, every)
 
 
-def standing(version: Version, table: str = "changes") -> DataFrame:
-    """The rows of a released table, without those of transactions that were taken back since."""
+def _unwithdrawn(version: Version, table: str = "changes") -> DataFrame:
     withdrawn = version.read("withdrawn").toDF("withdrawn_txn", "withdrawn_in")
     is_void = (F.col("txn") == F.col("withdrawn_txn")) & (F.col("batch") < F.col("withdrawn_in"))
     return version.read(table).join(withdrawn, is_void, "anti").drop("batch")
 
 
+def standing(version: Version, table: str = "changes") -> DataFrame:
+    """The rows of a released table, without those of transactions that were taken back since."""
+    return _unwithdrawn(version, table).drop("arrived")
+
+
 def notify_requests(
     log: DataFrame, parameters: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
@@ -115,7 +146,7 @@ def notify_requests(
         solutions = release.changes.where(F.col("g").isNull()).withColumns(
             {"a": F.col("s"), "b": F.col("p"), "c": object_term()}
         )
-        matched = bind_each(solutions.drop(*STATEMENT), parameters)
+        matched = bind_each(solutions.drop(*STATEMENT, "arrived"), parameters)
         draft.append("notices", matched.drop("a", "b", "c"))
 
     return stream_commits(log, output, every, on_release)

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadframes.functions.formats import CSV_LINE_END
-from quadframes.functions.terms import Term, is_iri, is_literal, object_columns
+from quadframes.functions.terms import Term
 from quadframes.operators import replies as reply_operators
 from quadframes.operators.exports import results_to_csv
-from quadframes.operators.mapping import latest_versions
 from quadframes.operators.patterns import bind
 from quadframes.operators.statements import TRIPLE
+from quadframes.sources.buckets import Buckets
 from quadframes.sources.text_files import write_lines
-from quadframes.sources.versions import Draft, Version
+from quadframes.sources.versions import Draft
 from quadframes.streaming.batches import checkpointed, publish_batches, without_copies
 
+TRIPLES = Buckets("triples", TRIPLE)
+HOURS = Buckets("hours", ("endpoint", "hour_start"), spread=lambda: F.col("hour_start"))
+
 
 def append_rows(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append a stateless stream to the Parquet table ``<output>/rows``, each row exactly once."""
@@ -24,7 +27,7 @@ def append_rows(rows: DataFrame, output: str, every: str | None = None) -> Strea
 
 
 def _new_replies(responses: DataFrame) -> DataFrame:
-    return reply_operators.parse_replies(without_copies(responses, "doc_id"))
+    return reply_operators.parse_replies(responses.dropDuplicates(["doc_id"]))
 
 
 def _usable_selects(batch: DataFrame, draft: Draft) -> DataFrame:
@@ -49,8 +52,9 @@ def export_bound_csv(
     return publish_batches(_new_replies(responses), output, on_batch, every)
 
 
-def _merge_sightings(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*TRIPLE).agg(
+def _merge_sightings(known: DataFrame, fresh: DataFrame) -> DataFrame:
+    per_triple = known.unionByName(fresh).groupBy(*TRIPLE)
+    return per_triple.agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.sum("replies").alias("replies"),
@@ -58,40 +62,23 @@ def _merge_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def track_triples(responses: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep when and in how many replies each triple of ``?a ?b ?c`` was seen, blank nodes aside.
-
-    A batch writes only its own totals. They are merged with older ones as folders pile up, and by
-    ``seen_triples``, so the cost of a batch does not grow with the table.
-    """
-    a, b, c = F.col("a"), F.col("b"), F.col("c")
+    """Keep in ``triples`` when and in how many replies each triple was seen, blank nodes aside."""
 
     def on_batch(batch: DataFrame, draft: Draft) -> None:
-        results = reply_operators.parse_results_xml(
-            _usable_selects(batch, draft), ["a", "b", "c"], keep=["doc_id", "received_at"]
-        )
-        shown = results.where(is_iri(a) & is_iri(b) & (is_iri(c) | is_literal(c))).select(
-            a["text"].alias("s"), b["text"].alias("p"), *object_columns(c), "doc_id", "received_at"
+        usable = _usable_selects(batch, draft)
+        shown = reply_operators.shown_triples(usable, "doc_id", "received_at")
+        sightings = shown.groupBy(*TRIPLE).agg(
+            F.min("received_at").alias("first_seen"),
+            F.max("received_at").alias("last_seen"),
+            F.count_distinct("doc_id").alias("replies"),
         )
-        seen = F.col("received_at")
-        once_per_reply = shown.distinct().withColumns(
-            {"first_seen": seen, "last_seen": seen, "replies": F.lit(1)}
-        )
-        draft.append("triples", _merge_sightings(once_per_reply), _merge_sightings)
+        TRIPLES.merge(draft, sightings, _merge_sightings)
 
     return publish_batches(_new_replies(responses), output, on_batch, every)
 
 
-def seen_triples(version: Version) -> DataFrame:
-    """The table that ``track_triples`` keeps, with each triple once."""
-    return _merge_sightings(version.read("triples"))
-
-
-def _latest_hours(hours: DataFrame) -> DataFrame:
-    return latest_versions(hours, ["endpoint", "hour_start"], ["replies"])
-
-
 def track_health(responses: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Keep each endpoint's replies, failures and latency per UTC hour. Bodies are not even read."""
+    """Keep each endpoint's replies, failures and latency in UTC ``hours``. No body is read."""
     narrow = responses.select("doc_id", "endpoint", "received_at", "status", "elapsed_ms")
     hours = (
         without_copies(narrow, "doc_id")
@@ -103,11 +90,4 @@ def track_health(responses: DataFrame, output: str, every: str | None = None) ->
             F.max("elapsed_ms").alias("max_ms"),
         )
     )
-    return publish_batches(
-        hours, output, lambda batch, draft: draft.append("hours", batch, _latest_hours), every
-    )
-
-
-def hourly_health(version: Version) -> DataFrame:
-    """The table that ``track_health`` keeps, with each endpoint and hour once."""
-    return _latest_hours(version.read("hours"))
+    return publish_batches(hours, output, lambda batch, draft: HOURS.put(draft, batch), every)

@@ -1,62 +1,72 @@
 """A store that follows a live transaction log.
 
-The store is kept as its first snapshot and a patch with the winning change of each statement. A
-batch merges its complete transactions into the patch, so it never rewrites the snapshot.
+Every version has the whole store as ``quads``, which any job can read. Beside it, ``winners`` has
+the change that decides each changed statement, so that an earlier transaction which arrives late
+cannot override a later one. ``snapshot`` lists the folders of the first version again; a statement
+falls back to it when all its changes are withdrawn.
 """
 
-from pyspark.sql import DataFrame, Window
+import copy
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quadframes.operators.statements import STATEMENT, statements
 from quadframes.operators.transactions import COMMIT_ORDER
-from quadframes.operators.updates import last_changes
+from quadframes.operators.updates import Update, last_changes, membership
+from quadframes.plans.lineage import Scratch
+from quadframes.plans.pruning import split_by_keys
 from quadframes.plans.skew import look_up
-from quadframes.sources.versions import Draft, Version
+from quadframes.sources.buckets import Buckets
+from quadframes.sources.store import QUADS, Store, update_store
+from quadframes.sources.versions import Draft
+from quadframes.streaming.batches import publish_start
 from quadframes.streaming.commits import Release, standing, stream_commits
 
+WINNERS = Buckets("winners", STATEMENT)
+SNAPSHOT = "snapshot"
+
+
+def start_from(draft: Draft, layout: Buckets, snapshot: DataFrame) -> None:
+    """Write the distinct statements that a log starts from, and remember them as ``snapshot``."""
+    layout.write(draft, statements(snapshot))
+    draft.tables[SNAPSHOT] = copy.deepcopy(draft.tables[layout.table])
 
-def _merge(patches: DataFrame) -> DataFrame:
-    """The latest commit wins, among the rows since the statement's last ``restart``.
 
-    A statement has at most two rows per patch folder, so the window stays small.
-    """
-    restarted = F.max(F.when(F.col("restart"), F.col("batch"))).over(Window.partitionBy(*STATEMENT))
-    valid = patches.withColumn("since", F.coalesce(restarted, "batch")).where("batch >= since")
-    merged = valid.groupBy(*STATEMENT).agg(
-        F.max(F.struct(*COMMIT_ORDER, "op")).alias("last"),
-        F.bool_or("restart").alias("restart"),
-        F.max("batch").alias("batch"),
+def _decided_anew(affected: DataFrame, draft: Draft, layout: Buckets) -> DataFrame:
+    """The last standing change of each statement, the snapshot being older than all of them."""
+    stored = layout._replace(table=SNAPSHOT).get(draft, affected)
+    at_first = membership(affected=affected, stored=stored).select(
+        *STATEMENT, F.when(F.col("stored"), "add").otherwise("remove").alias("op")
     )
-    return merged.select(*STATEMENT, "last.*", "restart", "batch")
+    changes, _ = split_by_keys(standing(draft), affected, STATEMENT)
+    return last_changes(changes.unionByName(at_first, allowMissingColumns=True), COMMIT_ORDER)
 
 
-def _restarts(withdrawn: DataFrame, draft: Draft) -> DataFrame:
-    """Decide the statements of withdrawn transactions anew; with no change left, ``op`` is null."""
-    affected = statements(draft.read("changes").join(withdrawn, "txn", "semi"))
-    winners = last_changes(look_up(standing(draft), affected, STATEMENT, "semi"), COMMIT_ORDER)
-    return look_up(affected, winners, STATEMENT, "left").withColumn("restart", F.lit(True))
+def decide(release: Release, draft: Draft, layout: Buckets, scratch: Scratch) -> DataFrame:
+    """The patch that a release means for the statements kept in ``layout``; updates ``winners``."""
+    patch = scratch.save(last_changes(release.changes, COMMIT_ORDER))
+    if WINNERS.table in draft.tables:
+        patch = last_changes(patch.unionByName(WINNERS.get(draft, patch)), COMMIT_ORDER)
+        affected, count = scratch.save_counted(statements(release.taken_back))
+        if count:
+            unaffected = look_up(patch, affected, STATEMENT, "anti")
+            patch = unaffected.unionByName(_decided_anew(affected, draft, layout))
+        patch = scratch.save(patch)
+    WINNERS.put(draft, patch)
+    return patch
 
 
 def follow_log(
     snapshot: DataFrame, log: DataFrame, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the store in ``output`` current. The snapshot is read only on the very first batch."""
+    """Keep the store in ``output`` current. The snapshot is read only on the very first start."""
 
     def on_release(release: Release, draft: Draft) -> None:
-        if "snapshot" not in draft.tables:
-            draft.write("snapshot", statements(snapshot))
-        patch = last_changes(release.changes, COMMIT_ORDER).withColumn("restart", F.lit(False))
-        if not release.withdrawn.isEmpty():
-            patch = patch.unionByName(_restarts(release.withdrawn, draft))
-        stamp = F.lit(draft.notes["batch"]).cast("bigint")
-        draft.append("patch", patch.withColumn("batch", stamp), _merge)
+        with Scratch() as scratch:
+            patch = decide(release, draft, QUADS, scratch)
+            update_store(draft, Store(draft.read("quads"), draft), Update(patch))
 
+    publish_start(log.sparkSession, output, lambda draft: start_from(draft, QUADS, snapshot))
     return stream_commits(log, output, every, on_release)
-
-
-def live_store(version: Version) -> DataFrame:
-    """The statements that are present in a version that ``follow_log`` published."""
-    patch = _merge(version.read("patch")).dropna(subset="op")
-    untouched = look_up(version.read("snapshot"), patch.select(*STATEMENT), STATEMENT, "anti")
-    return untouched.union(patch.where(F.col("op") == "add").select(*STATEMENT))

@@ -8,14 +8,16 @@ from pyspark.errors import SparkRuntimeException
 
 from quadframes.jobs import common_sql
 from quadframes.jobs import exports as jobs
-from quadframes.jobs.updates import import_nquads
+from quadframes.jobs.updates import import_dump_lines, import_nquads
 from quadframes.operators import scripts
+from quadframes.plans import skew
 from quadframes.sources.versions import latest_version
 from quadframes.vocabulary import RDF_LANG_STRING, XSD_STRING
 from tests.support import (
     bag,
     column,
     database,
+    final_plan,
     folder_text,
     local_path,
     log_row,
@@ -89,13 +91,46 @@ def test_call_scripts(spark, tmp_path):
         f"    GRAPH <x:h> {{ \n{LINE} }} \n}}",
         2: "INSERT DATA \n{ \n    GRAPH <x:h> { \n } \n}",
     }
-    assert dict(rows(jobs.export_update_scripts(spark, tables, f"{tmp_path}/out"))) == expected
+    found = jobs.export_update_scripts(spark, tables, f"{tmp_path}/out", files=True)
+    assert dict(rows(found)) == expected
     version = latest_version(spark, f"{tmp_path}/out")
     files = local_path(*version.folders("files")).iterdir()
     assert {int(path.stem): path.read_text() for path in files} == expected
     assert rows(version.read("failed_calls")) == [(3, "removes_blank_node")]
 
 
+def test_small_and_huge_scripts_are_read_back_alike(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(skew, "WHOLE_TEXT_BYTES", 1000)
+    sizes = {1: 300, 2: 2}
+    tables = write_tables(
+        tmp_path,
+        update_calls=[(call, minute(0), "add", None) for call in sizes],
+        call_statements=[
+            (call, n, *quad("x:s", "x:p", f"x:{n}")) for call in sizes for n in range(sizes[call])
+        ],
+    )
+    expected = {
+        call: "INSERT DATA \n{ \n" + "".join(f"<x:s> <x:p> <x:{n}> . \n" for n in range(size)) + "}"
+        for call, size in sizes.items()
+    }
+    found = jobs.export_update_scripts(spark, tables, f"{tmp_path}/out", files=True)
+    version, from_table = latest_version(spark, f"{tmp_path}/out"), defaultdict(str)
+    parts = sorted(rows(version.read("scripts")))
+    for call, _, text in parts:
+        from_table[call] += text
+    files = {path.name: path.read_text() for path in local_path(*version.folders("files")).iterdir()}
+    assert len(parts) > 2 and dict(rows(found)) == from_table == expected
+    assert files == {f"{call}.ru": script for call, script in expected.items()}
+    one_part_scripts, _ = final_plan(found).split("Aggregate", 1)
+    assert "FileScan" in one_part_scripts and "Exchange" not in one_part_scripts
+
+
+def test_a_line_can_come_with_its_graph():
+    lines = scripts.quads_to_lines(quads(LINK, (*LINK[:5], "_:g")), with_graph=True)
+    assert column(lines, "line") == [LINE, f"    GRAPH <urn:nodeid:g> {{ \n{LINE}    }}\n"]
+
+
 def test_transaction_scripts_are_saved_in_commit_order(spark, tmp_path):
     log = [
         log_row(1, "a", "add", LINK),
@@ -106,7 +141,7 @@ def test_transaction_scripts_are_saved_in_commit_order(spark, tmp_path):
     log += [log_row(12, "bad", "add", quad("s", "x:p", "x:o")), log_row(13, "bad", "commit")]
     insert, delete = (f"{verb} DATA \n{{ \n{LINE}}}; " for verb in ("INSERT", "DELETE"))
     found = jobs.export_transaction_scripts(
-        spark, write_tables(tmp_path, txn_log=log * 2), f"{tmp_path}/out"
+        spark, write_tables(tmp_path, txn_log=log * 2), f"{tmp_path}/out", files=True
     )
     assert sorted(rows(found)) == [("a", 10, insert + delete), ("b", 9, insert), ("empty", 11, "")]
     version = latest_version(spark, f"{tmp_path}/out")
@@ -137,7 +172,7 @@ def test_only_a_tied_group_may_outgrow_a_script():
 
 
 def test_store_scripts_hold_every_sound_statement_once(spark, data, tmp_path):
-    contents = jobs.export_store_scripts(spark, str(data / "sf0.01"), str(tmp_path))
+    contents = jobs.export_store_scripts(spark, str(data / "sf0.01"), str(tmp_path), files=True)
     sound = f"FROM {common_sql.STATEMENTS} WHERE {common_sql.SOUND}"
     assert bag(contents.drop("script_id")) == bag(
         database(data / "sf0.01").sql(sound).to_arrow_table()
@@ -186,6 +221,61 @@ def test_nquads_from_elsewhere_may_use_short_forms_and_hold_bad_lines(spark, tmp
     ) == sorted(bad)
 
 
+def test_a_label_or_tag_cannot_break_a_dump(spark, tmp_path):
+    # These statements are made up and broken on purpose.
+    bad = {
+        quad("_:a b", "x:p", "x:o"): "invalid_label",
+        quad("x:s", "x:p", "_:a .\n<x:s> <x:p> _:b"): "invalid_label",
+        quad(*LINK[:3], g="_:g."): "invalid_label",
+        quad("x:s", "x:p", "text", RDF_LANG_STRING, "en us"): "invalid_tag",
+        quad("x:s", "p", "x:o"): "invalid_iri",
+    }
+    tables = write_tables(tmp_path, quads=[LINK, *bad])
+    assert rows(jobs.export_nquads(spark, tables, f"{tmp_path}/out")) == [(LINE.strip(),)]
+    invalid = rows(latest_version(spark, f"{tmp_path}/out").read("invalid"))
+    assert {row[:6]: row[6] for row in invalid} == bad
+
+
+def test_blank_labels_can_be_local_to_their_file(spark, tmp_path):
+    (tmp_path / "nquads").mkdir()
+    for name in ("one.nt", "two.nt"):
+        (tmp_path / "nquads" / name).write_text("_:b0 <x:p> _:b0 .")
+    assert import_nquads(spark, str(tmp_path)).count() == 1
+    apart = rows(import_nquads(spark, str(tmp_path), labels_by_file=True))
+    assert len(apart) == 2 and all(s == o and s.startswith("_:") for s, _, o, *_ in apart)
+
+
+def test_captured_documents_are_imported_line_by_line(spark, tmp_path):
+    good = ["\ufeff _:é.1 <x:p>_:b _:g.#c\r", "<x:s>\t<x:p> <x:o> ."]
+    silent = [None, "", "\ufeff # <x:s> <x:p> <x:silent> ."]
+    # These lines are made up and broken on purpose.
+    bad = ["_:-a <x:p> <x:o> .", '<x:s> <x:p> "a\rb" .', "<_:a> <x:p> <x:o> .", "x:s\nx:p\nx:o\n\n\n\n"]
+    lines = [(file, *line) for file in (1, 2) for line in enumerate(good + silent + bad, 1)]
+    store = import_dump_lines(spark, write_tables(tmp_path, dump_lines=lines * 2), f"{tmp_path}/out")
+    own = [quad(f"_:f{n}_é.1", "x:p", f"_:f{n}_b", g=f"urn:nodeid:f{n}_g") for n in (1, 2)]
+    assert bag(store) == Counter([LINK, *own])
+    set_aside = latest_version(spark, f"{tmp_path}/out").read("bad_lines")
+    assert bag(set_aside) == Counter(line for line in lines if line[2] in bad)
+
+
+def test_a_later_load_extends_the_dictionary_and_changes_no_id(spark, data, tmp_path):
+    def terms_of(statement):
+        s, p, o, dt, lang, g = statement[:6]
+        return [(s, None, None), (p, None, None), (o, dt, lang), g and (g, None, None)]
+
+    tables, ids, loaded = data / "sf0.001", {}, set()
+    for name in ("quads", "graph_dumps"):
+        encoded = rows(jobs.encode_store(spark, str(tables), str(tmp_path), loads=[name]))
+        loaded |= set(database(tables).sql(f"FROM {name}").fetchall())
+        assert Counter(row[:6] for row in encoded) == Counter(loaded)
+        for row in encoded:
+            for term, number in zip(terms_of(row), row[6:], strict=True):
+                assert number == (ids.setdefault(term, number) if term else None)
+        assert sorted(ids.values()) == list(range(len(ids)))
+        saved = rows(latest_version(spark, str(tmp_path)).read("dictionary"))
+        assert sorted(saved) == sorted((number, *term) for term, number in ids.items())
+
+
 def test_a_binding_cannot_break_out_of_its_query(spark, tmp_path):
     expected = {
         (
@@ -208,14 +298,15 @@ def test_a_binding_cannot_break_out_of_its_query(spark, tmp_path):
 
 
 def test_patch_scripts_hold_only_the_last_change_of_each_statement(spark, tmp_path):
-    kept, blank = quad("x:s", "x:p", "x:kept"), quad("_:b", "x:p", "x:o")
-    changes = [("add", LINK), ("remove", kept), ("remove", LINK), ("add", kept), ("add", blank)]
-    log = [log_row(n, "t", *change) for n, change in enumerate(changes)] + [
-        log_row(9, "t", "commit")
-    ]
-    found = jobs.export_patch_scripts(spark, write_tables(tmp_path, txn_log=log), f"{tmp_path}/out")
-    assert sorted(column(found, "script")) == [
-        f"DELETE DATA \n{{ \n{LINE}}}",
-        "INSERT DATA \n{ \n<x:s> <x:p> <x:kept> . \n}",
-    ]
-    assert column(latest_version(spark, f"{tmp_path}/out").read("left_out"), "s") == ["_:b"]
+    kept, new, old = quad("x:s", "x:p", "x:kept"), quad("_:new", "x:p", "x:o"), quad("x:s", "x:q", "_:old")
+    # This tag is made up to break out of its script.
+    hostile = quad("x:s", "x:p", "text", RDF_LANG_STRING, "en } ; DROP ALL ; #")
+    changes = [("add", LINK), ("remove", kept), ("remove", LINK), ("remove", quad("_:no", "x:p", "x:o"))]
+    changes += [("add", statement) for statement in (kept, new, old, hostile)]
+    log = [*(log_row(n, "t", *change) for n, change in enumerate(changes)), log_row(9, "t", "commit")]
+    tables = write_tables(tmp_path, txn_log=log, quads=[quad("_:old", "x:p", "x:o")])
+    removal, addition = sorted(column(jobs.export_patch_scripts(spark, tables, f"{tmp_path}/out"), "script"))
+    assert removal == f"DELETE DATA \n{{ \n{LINE}}}"
+    assert sorted(addition.splitlines()[2:-1]) == ["<x:s> <x:p> <x:kept> . ", "_:new <x:p> <x:o> . "]
+    left_out = rows(latest_version(spark, f"{tmp_path}/out").read("left_out")["o", "reason"])
+    assert dict(left_out) == {"_:old": "known_blank_node", "text": "invalid_tag"}

@@ -6,6 +6,7 @@ import pytest
 
 from quadframes.operators import blank_nodes, paths, ranking, reasoning
 from quadframes.operators.components import connected_components
+from quadframes.operators.updates import apply_update
 from quadframes.vocabulary import OWL_SAME_AS, RDF_FIRST, RDF_NIL, RDF_REST, XSD_STRING
 from tests.support import bag, frame, quad, quads, rows
 
@@ -80,7 +81,7 @@ def test_components_when_no_task_sees_a_whole_one(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     edges = chain("a", 400) + chain("b", 3) + [("h", f"h{n}") for n in range(200)] + [("z", "z")]
     groups = defaultdict(list)
-    for node, component in rows(connected_components(edge_table(edges))):
+    for node, component in rows(connected_components(edge_table(edges), edges_per_task=50)):
         groups[component].append(node[0])
     assert sorted("".join(group) for group in groups.values()) == ["a" * 401, "b" * 4, "h" * 201]
 
@@ -165,7 +166,8 @@ def test_same_resources_take_their_smallest_iri():
         quad("_:z", OWL_SAME_AS, "x:2", XSD_STRING),
     ]
     store = quads(*same, *facts)
-    merged = reasoning.merge_resources(store, reasoning.same_as_names(store))
+    update = reasoning.merging_resources(store, reasoning.same_as_names(store))
+    merged = apply_update(store, update).drop("is_new")
     assert sorted(rows(merged)) == [
         quad("_:y", OWL_SAME_AS, "x:2", XSD_STRING),
         quad("x:1", "x:p", "x:1"),

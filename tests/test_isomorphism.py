@@ -2,11 +2,9 @@ import random
 from collections import defaultdict
 from itertools import combinations, permutations
 
-import pytest
-
-from quadframes.functions.shapes import canonical_form
 from quadframes.jobs.updates import compare_graphs_modulo_blanks
 from quadframes.operators.isomorphism import compare_graphs
+from quadframes.plans.lineage import Scratch
 from quadframes.vocabulary import XSD_STRING
 from tests.support import database, quad, quads, rows, write_tables
 
@@ -52,22 +50,8 @@ def random_graph(dice):
 PRISM = both_ways(["ab", "bc", "ca", "de", "ef", "fd", "ad", "be", "cf"])
 TWO_TRIPLES_FULLY_JOINED = both_ways(a + b for a in "abc" for b in "def")
 
-
-def test_fingerprints_agree_with_trying_every_renaming():
-    dice = random.Random(0)
-    graphs = (
-        [random_graph(dice) for _ in range(60)] + [PRISM, shuffled(PRISM), TWO_TRIPLES_FULLY_JOINED]
-    )
-    forms = [(graph, canonical_form(graph)[0]) for graph in graphs]
-    for (ours, our_form), (theirs, their_form) in combinations(forms, 2):
-        assert (our_form == their_form) == some_renaming_fits(ours, theirs)
-
-
-@pytest.mark.parametrize(
-    "graph", [ring("r", 1000), both_ways(combinations(range(20), 2))], ids=["ring", "clique"]
-)
-def test_highly_symmetric_clusters_are_fingerprinted_quickly(graph):
-    assert canonical_form(graph)[0] == canonical_form(shuffled(graph))[0]
+# Every node has three neighbours, and yet not all nodes can be mapped onto one another.
+LOPSIDED = both_ways("ab ac ad bc bd ce df eg eh fg fh gh".split())
 
 
 def as_rows(cases, side):
@@ -83,6 +67,7 @@ def test_verdicts(spark, tmp_path):
     }
     swapped = {(s, p, {"x:1": "x:2", "x:2": "x:1"}.get(o, o)) for s, p, o in people}
     star = {("_:hub", "x:p", f"_:leaf{n}") for n in range(40)}
+    clique = both_ways(combinations(range(20), 2))
     cases = {
         "new": (set(), people, "new"),
         "same": (people, people, "identical"),
@@ -97,6 +82,9 @@ def test_verdicts(spark, tmp_path):
         "star": (star, shuffled(star), "relabelled"),
         "rings": (ring("a", 3) | ring("b", 3), ring("c", 6), "changed"),
         "regular": (PRISM, TWO_TRIPLES_FULLY_JOINED, "changed"),
+        "prism": (PRISM, shuffled(PRISM), "relabelled"),
+        "clique": (clique, shuffled(clique), "relabelled"),
+        "lopsided": (LOPSIDED, shuffled(LOPSIDED, 3), "relabelled"),
     }
     dice = random.Random(1)
     for n in range(40):
@@ -150,16 +138,24 @@ def test_verdicts_on_the_dumps_agree_with_a_plain_search(spark, data):
     assert dict(rows(found)) == expected and len(set(expected.values())) == 4
 
 
-def test_clusters_too_large_for_a_task_are_decided_by_joins():
-    path = {(f"_:{n}", "x:next", f"_:{n + 1}") for n in range(8)}
+def test_long_chains_and_rings_of_look_alike_nodes_take_few_passes(monkeypatch):
+    def with_mark(edges, node):
+        return edges | {(f"_:{node}", "x:mark", "x:here")}
+
+    path = {(f"_:{n}", "x:next", f"_:{n + 1}") for n in range(1000)}
+    comb = path | {(f"_:{n}", "x:item", f"_:item{n}") for n in range(1000)}
+    two_way, marked_ring = both_ways((n, n + 1) for n in range(1000)), with_mark(ring("", 1000), 0)
     cases = {
         "path": (path, shuffled(path), "relabelled"),
-        "ring": (ring("a", 4), shuffled(ring("a", 4)), "relabelled"),
-        "rings": (ring("a", 3) | ring("b", 3), ring("c", 6), "changed"),
-    }
-    compared = compare_graphs(
-        quads(*as_rows(cases, 0)), quads(*as_rows(cases, 1)), cluster_statements=3
-    )
-    assert dict(rows(compared.select("g", "verdict"))) == {
-        name: case[2] for name, case in cases.items()
+        "comb": (with_mark(comb, 400), shuffled(with_mark(comb, 401)), "changed"),
+        "mirrored": (with_mark(two_way, 400), shuffled(with_mark(two_way, 600)), "relabelled"),
+        "ring": (ring("a", 1000), shuffled(ring("a", 1000)), "relabelled"),
+        "turned": (with_mark(marked_ring, 300), with_mark(marked_ring, 700), "relabelled"),
+        "moved": (with_mark(marked_ring, 300), with_mark(marked_ring, 301), "changed"),
+        "rings": (ring("a", 500) | ring("b", 500), ring("c", 1000), "changed"),
     }
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda *arguments: saved.append(1) or save(*arguments))
+    compared = compare_graphs(quads(*as_rows(cases, 0)), quads(*as_rows(cases, 1)))
+    assert dict(rows(compared["g", "verdict"])) == {name: case[2] for name, case in cases.items()}
+    assert len(saved) < 60

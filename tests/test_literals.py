@@ -148,6 +148,17 @@ def test_canonical_spellings():
     assert apply(canonical_text, expected) == expected
 
 
+def test_an_exponent_of_any_length_is_shifted_with_its_carry():
+    sizes = [0, 7, *(10**digits + step for digits in (12, 13, 50) for step in (-2, -1, 0, 1, 77))]
+    expected = {
+        (f"{mantissa}e{sign * size:+060d}", "double"): f"1.2E{sign * size + shift}"
+        for mantissa, shift in {"1.2": 0, "120": 2, "0.012": -2}.items()
+        for sign in (1, -1)
+        for size in sizes
+    }
+    assert apply(canonical_text, expected) == expected
+
+
 @settings(max_examples=4, deadline=None, database=None)
 @given(
     st.sets(

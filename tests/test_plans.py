@@ -1,14 +1,14 @@
 """The plans have the shapes that the design relies on at scale."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from quadframes.jobs import analyses, lookups, quality, transactions
-from quadframes.operators import joins, updates
+from quadframes.operators import joins, requests, updates
 from quadframes.operators.transactions import committed_changes
 from quadframes.plans import lineage, numbering, skew
 from tests.support import column, final_plan, frame, local_path, quads, rows
@@ -47,6 +47,22 @@ def test_a_hot_key_on_the_optional_side_is_split(spark, hot):
     assert "skew=true" in final_plan(joins.optional(left, hot))
 
 
+def test_many_requests_on_one_subject_are_answered_by_many_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(requests, "ANSWERS_PER_LANE", 20_000)
+    solutions = spark.range(2000).selectExpr("if(id < 1000, 'hot', string(id)) AS a", "string(id) AS b")
+    parameters = spark.range(2001).selectExpr("id AS request_id", "if(id > 0, 'hot', '1500') AS a")
+    answers = requests.bind_each(solutions, parameters)
+    per_task = column(answers.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2000 * 1000 + 1 and max(per_task) < sum(per_task) / 5
+
+
+def test_a_group_is_paired_whole_across_its_lanes(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MEMBERS_PER_LANE", 7)
+    members = spark.range(41).selectExpr("id", "int(id / 40) AS block")
+    assert sorted(rows(skew.pairs_within(members, "block", "id"))) == list(combinations(range(40), 2))
+
+
 def test_a_huge_transaction_is_split(hot):
     statement = [f"string(id) AS {name}" for name in ("s", "p", "o", "dt", "lang", "g")]
     log = hot.selectExpr(
@@ -122,6 +138,13 @@ def test_bindings_reach_the_scan(spark, data, configure):
     assert "EqualTo(o,urn:x:person:0)" in pushed and "IsNull(g)" in pushed
 
 
+def test_each_question_has_a_pruned_scan_that_stops_at_a_hit(spark, data, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.adaptive.enabled": "false"})
+    plan = final_plan(lookups.ask_bound(spark, str(data / "sf0.001")))
+    assert "EqualTo(p,urn:x:p:likes)" in plan and "EqualTo(o,not existing)" in plan
+    assert plan.count("LocalLimit 1") == len(lookups.HEALTH_QUESTIONS)
+
+
 @pytest.mark.parametrize(
     "job",
     [

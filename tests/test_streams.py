@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quadframes.jobs import streams, streams_sql
+from quadframes.jobs import lookups, names, streams, streams_sql
 from quadframes.sources import versions
 from quadframes.sources.storage import StoragePath
-from quadframes.sources.tables import BATCH_BYTES_SETTING, stream_table
+from quadframes.sources.tables import BATCH_BYTES_SETTING, read_table, stream_table
 from quadframes.streaming import alerts, commits, replies
 from quadframes.streaming.batches import current
 from tests.support import (
@@ -18,6 +18,7 @@ from tests.support import (
     assert_matches_sql,
     column,
     folder_text,
+    local_path,
     log_row,
     quad,
     response,
@@ -28,6 +29,14 @@ from tests.support import (
 
 A, B = quad("x:s", "x:p", "x:a"), quad("x:s", "x:p", "x:b", g="x:g")
 
+# The jobs whose result is a table that any reader gets right as it is stored.
+STORED_AS = {
+    streams.stream_new_triples: "triples",
+    streams.stream_reply_errors: "hours",
+    streams.stream_commits_to_store: "quads",
+    streams.stream_maintained_view: "view",
+}
+
 
 def land(folder, name, table):
     landing = folder / f"{name}.parquet"
@@ -47,6 +56,7 @@ def fold_folders_early(monkeypatch):
         (streams.stream_new_triples, "responses"),
         (streams.stream_reply_errors, "responses"),
         (streams.stream_commits_to_store, "txn_log"),
+        (streams.stream_maintained_view, "txn_log"),
         (streams.stream_open_transactions, "txn_log"),
         (streams.stream_standing_requests, "txn_log"),
     ],
@@ -62,7 +72,9 @@ def test_shuffled_and_repeated_rows_over_several_runs(spark, data, tmp_path, job
     for run in range(3):
         land(tmp_path, source, table.take(arrival[run::3]))
         result = job(spark, str(tmp_path), f"{tmp_path}/out")
-    assert_matches_sql(result, tmp_path, getattr(streams_sql, job.__name__.upper()))
+        if table := STORED_AS.get(job):
+            result = read_table(spark, {table: f"{tmp_path}/out"}, table)
+        assert_matches_sql(result, tmp_path, getattr(streams_sql, job.__name__.upper()))
     version = current(spark, f"{tmp_path}/out")
     if "changes" in version.tables:
         assert_matches_sql(commits.standing(version), tmp_path, streams_sql.STREAM_COMMITS)
@@ -83,6 +95,51 @@ def test_the_store_shows_whole_transactions_and_takes_back_false_ones(spark, tmp
     assert store_after(
         log_row(1, "early", "add", B), log_row(2, "early", "commit", n_changes=1)
     ) == {A, B}
+    assert store_after(log_row(13, "t", "commit", n_changes=2)) == {B}
+
+
+def test_before_any_commit_the_live_store_is_its_snapshot(spark, tmp_path):
+    tables, output = write_tables(tmp_path, quads=[A, A, B]), f"{tmp_path}/out"
+    (tmp_path / "txn_log.parquet").mkdir()
+    assert sorted(rows(streams.stream_commits_to_store(spark, tables, output))) == [A, B]
+    assert rows(lookups.select_bound(spark, {"quads": output}, c=None)) == [A[:3]]
+
+
+def test_a_late_copy_reads_no_statements(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FOLDERS_PER_GENERATION", 8)
+    monkeypatch.setattr(commits, "MOST_NAMED_BATCHES", 1)
+    log = [log_row(1, "t", "add", A), log_row(2, "t", "commit", n_changes=1), log_row(3, "u", "add", B)]
+
+    def run(*arrivals):
+        land(tmp_path, "txn_log", arrow_table("txn_log", arrivals))
+        return streams.stream_commits(spark, str(tmp_path), f"{tmp_path}/out")
+
+    run(*log)
+    first = current(spark, f"{tmp_path}/out")
+    assert column(first.read("held"), "seq") == [3]
+    folders = map(local_path, first.folders("changes") + first.folders("held"))
+    contents = {path: path.read_bytes() for folder in folders for path in folder.glob("*.parquet")}
+    for path in contents:
+        path.write_text("made unreadable for the test")
+    run(log[0])
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert sorted(column(run(log_row(4, "u", "commit", n_changes=1)), "seq")) == [1, 3]
+
+
+def test_an_organisation_loses_its_row_with_its_last_match_and_regains_it(spark, tmp_path):
+    job = quad("x:al", names.EMPLOYER, "x:org")
+    made = [quad("x:work", names.CREATOR, "x:al", g=graph) for graph in (None, "x:g")]
+    tables = write_tables(tmp_path, quads=[job, *made])
+
+    def view_after(*log):
+        land(tmp_path, "txn_log", arrow_table("txn_log", log))
+        return rows(streams.stream_maintained_view(spark, tables, f"{tmp_path}/out"))
+
+    changes = [("remove", made[0]), ("remove", job), ("add", quad(*job[:2], "x:new"))]
+    log = [log_row(n, "t", *change) for n, change in enumerate(changes)]
+    assert view_after(*log, log_row(9, "t", "commit", n_changes=3)) == [("x:new", 1, 1)]
+    assert view_after(log_row(8, "t", "rollback")) == [("x:org", 1, 1)]
 
 
 def test_a_late_end_withdraws_an_alert(spark, tmp_path):
@@ -133,7 +190,7 @@ def test_a_running_stream_publishes_one_version_per_batch(spark, tmp_path, confi
     query = replies.track_health(source, output, every="100 milliseconds")
     query.processAllAvailable()
     query.stop()
-    tables = (replies.hourly_health(versions.open_version(spark, output, n)) for n in (1, 2, 3))
+    tables = (versions.open_version(spark, output, n).read("hours") for n in (1, 2, 3))
     assert [
         rows(table.select("replies", "failures")) for table in tables
     ] == [[(1, 0)], [(2, 1)], [(2, 1)]]

@@ -68,7 +68,9 @@ def test_jobs_chain_through_a_store_on_the_command_line(spark, tmp_path, capsys)
     tables, store = write_tables(tmp_path, quads=facts), f"{tmp_path}/store"
     main(["insert_where", "--tables", tables, "--output", store, "--graph", "x:g"])
     main(["insert_where", "--table", f"quads={store}", "--output", store, "--graph", "x:g"])
-    assert column(latest_version(spark, store).read("quads"), "is_new") == [False] * 3
+    assert [open_version(spark, store, n).read("added").count() for n in (1, 2)] == [1, 0]
+    stored = latest_version(spark, store).read("quads")
+    assert (stored.count(), stored.columns) == (3, ["s", "p", "o", "dt", "lang", "g"])
     main(["select_bound", "--table", f"quads={store}", "--a", "x:al", "--c", "null"])
     assert "|x:al|urn:x:p:employer|x:org|" in capsys.readouterr().out
     main(["distinct_terms", "--table", f"quads={store}", "--output", f"{tmp_path}/terms"])
