@@ -50,6 +50,8 @@ PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|
 # From this length, a token of digits and both cases looks like a generated key by itself.
 GENERATED_KEY_LENGTH = 24
 
+MASK = "<SECRET>"
+
 
 def _matches(detector: Detector) -> Column:
     """For each match, its value and how far its end lies beyond the end of the match before."""
@@ -114,7 +116,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
 
 def _ownership(candidates: DataFrame) -> DataFrame:
-    """Per hash, its distinct repositories and owners. Each level is summed before it is shuffled."""
+    """Per hash, its distinct repositories and owners. Each level is summed before its shuffle."""
     is_flagged = F.bool_or("is_flagged").alias("is_flagged")
     return (
         candidates.withColumn("is_flagged", F.col("kind").isin(BASE_KINDS))
@@ -198,7 +200,7 @@ def summarize_secrets(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def redact_secrets(docs: DataFrame, spans: DataFrame, mask: str = "<SECRET>") -> DataFrame:
+def redact_secrets(docs: DataFrame, spans: DataFrame, mask: str = MASK) -> DataFrame:
     """The documents with every span masked, except for widely copied examples.
 
     Overlapping spans become one mask. All rows and all other columns stay as they are.

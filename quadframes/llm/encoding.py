@@ -42,7 +42,7 @@ def check_definition(definition: str) -> None:
 
 
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places that no byte-level token spans: where white space begins, or a stop follows a letter."""
+    """Places that no token spans: where white space begins, or a stop follows a letter."""
     is_visible = data > ord(" ")
     is_visible[1:] &= (data[1:] < 0x80) | ~_MAY_BE_IN_WIDE_SPACE[data[:-1]]
     is_border = np.zeros(len(data) + 1, bool)

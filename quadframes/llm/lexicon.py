@@ -75,7 +75,9 @@ class Lexicon(NamedTuple):
         return np.max([weights[found] for found in places], axis=0)
 
 
-def _occurrences(texts: pa.Array, wanted: pa.Array | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _occurrences(
+    texts: pa.Array, wanted: pa.Array | None
+) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Each distinct pair of a text's number and a term's number, and the terms so numbered."""
     tokens = tokenize(texts)
     kinds = list(_terms_of(plain_words(spellings(tokens.vocabulary))))
@@ -83,7 +85,8 @@ def _occurrences(texts: pa.Array, wanted: pa.Array | None) -> tuple[np.ndarray,
     wanted = terms.drop_null().unique() if wanted is None else wanted
     numbers = pc.index_in(terms, wanted).fill_null(-1).to_numpy().reshape(len(kinds), -1)
     span, rows = max(len(wanted), 1), tokens.rows()
-    pairs = [sorted_distinct((rows * span + found)[found >= 0]) for found in numbers[:, tokens.codes]]
+    by_kind = numbers[:, tokens.codes]
+    pairs = [sorted_distinct((rows * span + found)[found >= 0]) for found in by_kind]
     return *np.divmod(np.concatenate(pairs), span), wanted
 
 
@@ -127,7 +130,8 @@ def _holders(positives: DataFrame, terms: pa.Array) -> list[list[set[int]]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             rows, numbers, _ = _occurrences(batch["text"], terms)
-            yield batch.select(["doc_id", "fold"]).take(rows).append_column("term", pa.array(numbers))
+            holding = batch.select(["doc_id", "fold"]).take(rows)
+            yield holding.append_column("term", pa.array(numbers))
 
     pairs = positives.mapInArrow(find, "doc_id long, fold long, term long")
     holders = [[set() for _ in range(len(terms))] for _ in range(FOLDS)]

@@ -129,7 +129,8 @@ def _containment_join(
         .withColumn("shared", F.array_intersect("ranks", "template_ranks"))
     )
     # A pair meets once per shared prefix word, and counts only at the first of them.
-    matches = candidates.where((F.array_min("shared") == F.col("rank")) & (F.size("shared") >= needed))
+    is_first = F.array_min("shared") == F.col("rank")
+    matches = candidates.where(is_first & (F.size("shared") >= needed))
     containment = (F.size("shared") / F.size("template_ranks")).alias("containment")
     return matches.select("doc_id", "block", "template", "label", containment, "shared").distinct()
 

@@ -126,7 +126,7 @@ def mix_sources(
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or not all(0 <= value < math.inf for value in [*values, budget, most_copies]):
-        raise ValueError("weights are needed, and they, the budget and the copies must be 0 or more")
+        raise ValueError("give weights, a budget and a number of copies, each 0 or more")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     given = F.lit(None) if priority is None else F.nanvl(priority.cast("double"), F.lit(0.0))
     measured = docs.select(

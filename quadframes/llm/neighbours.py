@@ -188,7 +188,8 @@ def _brute_force(sample: pa.Table, index: VectorIndex, k: int) -> pa.Table:
             batch = batch.sort_by("vec_id")
             scores = best.vectors @ unit_rows(vector_matrix(batch["embedding"])).T
             nearest = np.argsort(-scores.round(12), axis=1, kind="stable")[:, : k + 1]
-            owners, places = np.nonzero(batch["vec_id"].to_numpy()[nearest].T != best.query_ids)[::-1]
+            is_other = batch["vec_id"].to_numpy()[nearest] != best.query_ids[:, None]
+            owners, places = np.nonzero(is_other)
             best.offer(batch, owners, nearest[owners, places])
         yield from best.hits().to_batches()
 

@@ -30,14 +30,16 @@ def test_phrases_are_found_wherever_their_words_stand_in_a_row():
     dice = random.Random(0)
 
     def text():
-        return "".join(dice.choice(parts) + dice.choice([" ", "-", ".\n", "\n\n", "\xa0"]) for _ in range(40))
+        gaps = dice.choices([" ", "-", ".\n", "\n\n", "\xa0"], k=40)
+        return "".join(dice.choice(parts) + gap for gap in gaps)
 
     table = [(n, text()) for n in range(200)] + odd_rows(1000)
     found = by_id(scan_licenses(documents(table + table[:9])).documents)
     assert {n: row[1:6] for n, row in found.items()} == {
         row[0]: by_phrases(row[1]) for row in table if row[0] is not None
     }
-    assert all(set(row.base_labels.split(",")) <= set(row.labels.split(",")) for row in found.values())
+    for row in found.values():
+        assert set(row.base_labels.split(",")) <= set(row.labels.split(","))
     assert {found[n][6:] for n in range(1000, 1005)} == {("", 0.0)}
 
 

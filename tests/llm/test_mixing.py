@@ -48,7 +48,7 @@ def copies_by_sorting(members):
 
 def test_targets_and_samples_are_those_of_a_plain_sort(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    sources = ["hot"] * 9 + ["Zed", "a", "b", "b", "￿", "😀", "😀", "", None]
+    sources = ["hot"] * 9 + ["Zed", "a", "b", "b", "\uffff", "😀", "😀", "", None]
     table = [(n, text_of(1 + n * n % 97), sources[n % len(sources)]) for n in range(1500)]
     mix = mix_sources(documents(table).repartition(5), (5, 2, 1), budget=1.5)
     by_source, sizes = defaultdict(list), Counter()

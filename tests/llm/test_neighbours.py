@@ -23,7 +23,8 @@ def recall_of(found, table, queries, k=5):
     scores = cosines(table)
     assert [row[:2] for row in found] == [(n, rank + 1) for n in queries for rank in range(k)]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))
-    assert [row[3] for row in found] == pytest.approx([scores[r[0], r[2]] for r in found], abs=1e-12)
+    exact = [scores[query, hit] for query, _, hit, *_ in found]
+    assert [row[3] for row in found] == pytest.approx(exact, abs=1e-12)
     np.fill_diagonal(scores, -2)
     nearest = np.argsort(-scores.round(12), axis=1, kind="stable")[:, :k]
     return np.mean([row[2] in nearest[row[0]] for row in found])

@@ -17,6 +17,7 @@ from quadframes.llm.encoding import Encoder
 from tests.llm.corpus import documents, odd_rows, prose
 
 FRAGMENTS = [*" \n\t\r.,!?;:'\"asZ9é\x85\xa0   　\x1c😀", "'ll", "<|endoftext|>"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def encoder(definition):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@given(st.lists(st.none() | st.text() | AWKWARD_TEXTS, min_size=1))
 def test_remembered_words_give_the_tokenizers_own_ids(encoder, ids_of, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(ids_of, texts))

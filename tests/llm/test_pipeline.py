@@ -31,7 +31,8 @@ def through_the_stages(spark, docs, tables):
 def test_each_stages_decisions_reach_the_next(spark, tables):
     table = [(n, prose(n, 300), f"source{n % 4}") for n in range(200)]
     table += [(n, prose(n, 300).upper().replace(" ", "!! ")) for n in range(200, 240, 2)]
-    table += [(300, prose(7, 300)), (301, prose(7, 300) + " ba"), (302, f"{prose(302, 300)} {SECRET}")]
+    table += [(300, prose(7, 300)), (301, prose(7, 300) + " ba")]
+    table += [(302, f"{prose(302, 300)} {SECRET}")]
     results = through_the_stages(spark, documents(table + odd_rows(1000)), tables)
     good, unique, masked, mixed, _ = (Counter(column(each, "doc_id")) for each in results.values())
     assert good.keys() == {*range(200), 300, 301, 302, *range(1000, 1005), None}

@@ -82,7 +82,7 @@ def test_equal_weights_give_an_even_sample_that_a_rerun_repeats():
 
 def test_without_a_good_example_all_stay_and_an_empty_table_gives_nothing():
     labels = frame(LABELS, [(0, 0)])
-    assert all(row.kept for row in quality.resample_by_importance(documents(GOOD), labels).collect())
+    assert quality.resample_by_importance(documents(GOOD), labels).where("NOT kept").isEmpty()
     assert quality.resample_by_importance(documents([]), labels).isEmpty()
 
 

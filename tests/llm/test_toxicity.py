@@ -61,7 +61,7 @@ def test_an_unknown_stem_is_learnt_but_not_the_words_of_a_much_copied_example():
         return f"{prose(n, 60)} {'grumph' + words(n, 1)[0] if n % 5 == 0 else ''} {prose(-n, 9)}"
 
     copied = " ".join(f"only{word}" for word in words(0, 30))
-    table = [(n, text(n)) for n in range(500)] + [(n, f"{copied} grumphs {n}") for n in range(500, 540)]
+    table = [(n, text(n) if n < 500 else f"{copied} grumphs {n}") for n in range(540)]
     labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(n, 1) for n in range(500, 540)]
     labels += [(0, 1), (1, None), (None, 1), (9999, 1), (1000, 0), (1004, 0)]
     table += [*odd_rows(1000), (2000, prose("long", 120_000) + " grumphest")]

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from quadframes.llm.url_lists import ACTIONS, judge_captures, validity_intervals
 from tests.support import frame, minute, rows
 
-ENTRIES = "list_name string, rule string, action string, effective_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, rule string, action string, effective_at timestamp, expires_at timestamp"
+)
 CAPTURES = "page_id long, url string, fetched_at timestamp"
 
 
@@ -45,7 +47,7 @@ def test_an_entry_holds_until_it_expires_or_is_replaced():
 
 
 def test_rules_cover_subdomains_and_paths_and_odd_captures_pass():
-    history = entries(("a", "bad.example", "block", 1, 9), ("b", "bad.example/ok", "allow", 1, None))
+    history = entries(("a", "bad.example", "block", 1, 9), ("b", "bad.example/ok", "allow", 1, 99))
     cases = {
         (1, "https://user@WWW.Bad.Example:8080/x?y#z", 1): True,
         (2, "https://bad.example/ok/page", 5): False,
