@@ -8,6 +8,7 @@ Every stage accepts an empty table, null cells and further columns, and reads a
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quadframes.llm import credentials, jobs, mixing, near_duplicates, packing, quality
 from quadframes.plans.lineage import Scratch
@@ -30,7 +31,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, and mask its secrets unless they are widely copied examples."""
     tune(spark)
-    return credentials.redact_secrets(docs, credentials.find_secrets(docs))
+    masked = credentials.redact_secrets(docs, credentials.find_secrets(docs))
+    if "n_chars" not in docs.columns:
+        return masked
+    new_length = F.when(F.col("text").contains(credentials.MASK), F.length("text"))
+    return masked.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
