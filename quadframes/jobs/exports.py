@@ -13,7 +13,6 @@ from quadframes.jobs.inputs import ALL_TRIPLES_VARIABLES, default_graph
 from quadframes.operators import calls, dictionary, exports, scripts, transactions
 from quadframes.operators.requests import request_queries, triple_requests
 from quadframes.operators.statements import (
-    STATEMENT,
     is_sound,
     skolemize_graphs,
     statements,
@@ -74,7 +73,8 @@ def export_statement_lines(
 
 def export_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Dump the store with its graphs as N-Quads, which other stores can load in bulk."""
-    checked = statements(read_table(spark, tables, "quads")).withColumn("reason", unwritable_reason())
+    distinct = statements(read_table(spark, tables, "quads"))
+    checked = distinct.withColumn("reason", unwritable_reason())
     rendered = checked.withColumn("line", F.when(F.col("reason").isNull(), nquads_line()))
     return _save_lines(rendered, ["line"], output)
 

@@ -159,7 +159,7 @@ def harvest_replies_into_store(
 def reconcile_endpoint_values(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
-    """Publish the ``values`` that most endpoints give for single-valued properties, with verdicts."""
+    """Publish the ``values`` that most endpoints give for single-valued properties."""
     claims = replies.shown_triples(inputs.usable_selects(spark, tables), "endpoint", "received_at")
     quads, ontology = read_table(spark, tables, "quads"), read_table(spark, tables, "ontology")
     return publish_table(output, "values", reconcile(claims, quads, ontology))

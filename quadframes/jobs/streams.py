@@ -85,7 +85,7 @@ def stream_commits_to_store(
 def stream_maintained_view(
     spark: SparkSession, tables: Tables, output: str | None = None
 ) -> DataFrame:
-    """Keep each organisation's number of works, and of their creators, current from the live log."""
+    """Keep each organisation's number of works and of creators current from the live log."""
     output, log = output_root(spark, output), stream_table(spark, tables, "txn_log")
     quads = read_table(spark, tables, "quads")
     query = views.maintain_chain_counts(quads, log, names.CREATOR, names.EMPLOYER, output)

@@ -29,7 +29,8 @@ def _blank_graphs(both: DataFrame) -> Graphs:
     fixed = (F.when(~is_open[end], F.col(end)).alias(end) for end in "so")
     role = json_text(F.struct(*fixed, "p", "dt", "lang"))
     s, o = (F.when(is_open[end], F.md5(F.concat("graph", end))) for end in "so")
-    ends = F.stack(F.lit(2), s, o, F.xxhash64(role, F.lit("out")), o, s, F.xxhash64(role, F.lit("in")))
+    outwards, inwards = (F.xxhash64(role, F.lit(way)) for way in ("out", "in"))
+    ends = F.stack(F.lit(2), s, o, outwards, o, s, inwards)
     views = (
         both.withColumn("side", F.explode(sides))
         .withColumn("graph", _version(F.col("side")))

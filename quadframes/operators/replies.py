@@ -108,7 +108,8 @@ def shown_triples(replies: DataFrame, *keep: str) -> DataFrame:
     a, b, c = F.col("a"), F.col("b"), F.col("c")
     is_shown = terms.is_iri(a) & terms.is_iri(b) & (terms.is_iri(c) | terms.is_literal(c))
     results = parse_results_xml(replies, ["a", "b", "c"], keep).where(is_shown)
-    return results.select(a["text"].alias("s"), b["text"].alias("p"), *terms.object_columns(c), *keep)
+    triple = a["text"].alias("s"), b["text"].alias("p"), *terms.object_columns(c)
+    return results.select(*triple, *keep)
 
 
 def result_cells(replies: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Nodes are coloured by their surroundings until no more of them separate. Along chains the view is
 doubled with each pass, so a list or a ring takes a logarithmic number of passes. The colours then
 say all there is to say about a connected part with at most one cycle. In other parts, arcs that the
-colours imply are removed; if there are none, one node is singled out, in a copy of the part for each
+colours imply are removed; if there are none, one node is singled out, in a copy of the part per
 choice. What is left is a smaller problem of the same kind, which is solved for all graphs and all
 choices together (McKay and Piperno, "Practical graph isomorphism, II", 2014).
 """
@@ -126,12 +126,13 @@ class ShapeHasher:
         return whole.select("graph", F.xxhash64("colours", "shape").alias("shape"))
 
     def _choices(self, nodes: DataFrame, tangled: DataFrame) -> DataFrame:
-        """``(graph, chosen)``: nodes of the rarest colour, or null where arcs go without a choice."""
+        """``(graph, chosen)``: nodes of the rarest colour, or null where none need be chosen."""
         stuck = nodes.join(tangled.where("NOT shrinks"), "graph", "semi")
         rarest = stuck.groupBy("graph").agg(F.expr("min((peers, colour, node)) AS first"))
         choices = rarest.select("graph", F.col("first.node").alias("chosen"))
         if self._every_choice:
-            same = stuck.join(splittable(rarest.select("graph", "first.colour")), ["graph", "colour"])
+            colours = splittable(rarest.select("graph", "first.colour"))
+            same = stuck.join(colours, ["graph", "colour"])
             choices = same.select("graph", F.col("node").alias("chosen"))
         choices = choices.union(tangled.where("shrinks").select("graph", F.lit(None)))
         choices, chosen = self._scratch.save_measured(choices, F.count("chosen"))
@@ -146,8 +147,9 @@ class ShapeHasher:
             return F.md5(F.concat("copy", node)).alias(node)
 
         colour = F.xxhash64("colour", F.col("node") == F.col("chosen")).alias("colour")
+        copy = F.col("copy").alias("graph")
         copies = Graphs(
-            nodes.join(choices, "graph").select(F.col("copy").alias("graph"), copied("node"), colour),
+            nodes.join(choices, "graph").select(copy, copied("node"), colour),
             arcs.join(choices, "graph").select(copied("node"), copied("other"), "label"),
         )
         shapes = self.hashes(copies).withColumnRenamed("graph", "copy").join(choices, "copy")

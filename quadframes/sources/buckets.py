@@ -42,7 +42,7 @@ def _first_count(rows: DataFrame) -> int:
 class Buckets(NamedTuple):
     """The layout of a ``table`` that has one row per ``keys``.
 
-    ``section`` names a few fixed groups of rows that get folders of their own. ``spread`` gives what
+    ``section`` names a few fixed groups of rows with folders of their own. ``spread`` gives what
     to hash instead of the whole key, so that rows which are read together lie together. Files are
     sorted by ``order``, so that scans can skip most pages.
     """
@@ -72,7 +72,8 @@ class Buckets(NamedTuple):
 
     def get(self, version: Version, wanted: DataFrame) -> DataFrame:
         """The stored rows with the keys of the wanted ones."""
-        return split_by_keys(self.read(version, self.touched(version, wanted)), wanted, self.keys)[0]
+        nearby = self.read(version, self.touched(version, wanted))
+        return split_by_keys(nearby, wanted, self.keys)[0]
 
     def replace(
         self, draft: Draft, buckets: set[str], rows: DataFrame, subset: str | None = None
@@ -141,7 +142,8 @@ class Buckets(NamedTuple):
         """Write the rows in place of some buckets, and return how many bytes they take."""
         path, stored = draft.fresh_path(self.table), rows.drop(subset) if subset else rows
         mark = F.when(F.col(subset), "in") if subset else F.lit(None)
-        placed = rows.select(*stored.columns, F.concat_ws(".", self._bucket(draft), mark).alias("at"))
+        folder_name = F.concat_ws(".", self._bucket(draft), mark)
+        placed = rows.select(*stored.columns, folder_name.alias("at"))
         target = StoragePath(draft.spark, f"{draft.root}/{path}")
         placed.sortWithinPartitions("at", *self.order).write.partitionBy("at").parquet(str(target))
         fresh = [

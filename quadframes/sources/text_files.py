@@ -65,4 +65,5 @@ def write_parted_documents(parts: DataFrame, name: Column, folder: str) -> int:
     """
     named, is_whole = parts.select(name.alias("name"), "part", "text"), F.col("part") == 0
     lined_up = named.where(~is_whole).repartition("name").sortWithinPartitions("name", "part")
-    return write_documents(named.where(is_whole).union(lined_up), F.col("name"), F.col("text"), folder)
+    in_order = named.where(is_whole).union(lined_up)
+    return write_documents(in_order, F.col("name"), F.col("text"), folder)

@@ -43,13 +43,15 @@ def _support(statements: DataFrame, first: str, second: str) -> DataFrame:
         match_links(statements, "?work", first, "?person"),
         match_links(statements, "?person", second, "?org"),
     )
-    members = chains.selectExpr("org", "stack(2, 'works', work, 'people', person) AS (role, member)")
+    roles = "stack(2, 'works', work, 'people', person) AS (role, member)"
+    members = chains.selectExpr("org", roles)
     return members.groupBy(*SUPPORT.keys).agg(F.count("*").alias("chains"))
 
 
 def _per_org(turns: DataFrame) -> DataFrame:
     """Sum by role the members that come (``turn`` 1) and go (-1)."""
-    counts = (F.expr(f"sum(if(role = '{role}', turn, 0)) AS {role}") for role in ("works", "people"))
+    roles = "works", "people"
+    counts = (F.expr(f"sum(if(role = '{role}', turn, 0)) AS {role}") for role in roles)
     return turns.groupBy("org").agg(*counts)
 
 
@@ -61,7 +63,7 @@ def maintain_chain_counts(
     output: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``view`` as ``(org, works, people)``. Only the links of the two predicates are stored."""
+    """Keep ``view`` as ``(org, works, people)``. Only links of the two predicates are stored."""
     is_relevant = F.col("dt").isNull() & F.col("p").isin(first, second)
     person = F.when(F.col("p") == first, F.col("o")).otherwise(F.col("s"))
     links = Buckets("links", STATEMENT, spread=lambda: person)

@@ -119,7 +119,8 @@ def test_small_and_huge_scripts_are_read_back_alike(spark, tmp_path, configure,
     parts = sorted(rows(version.read("scripts")))
     for call, _, text in parts:
         from_table[call] += text
-    files = {path.name: path.read_text() for path in local_path(*version.folders("files")).iterdir()}
+    folder = local_path(*version.folders("files"))
+    files = {path.name: path.read_text() for path in folder.iterdir()}
     assert len(parts) > 2 and dict(rows(found)) == from_table == expected
     assert files == {f"{call}.ru": script for call, script in expected.items()}
     one_part_scripts, _ = final_plan(found).split("Aggregate", 1)
@@ -249,9 +250,11 @@ def test_captured_documents_are_imported_line_by_line(spark, tmp_path):
     good = ["\ufeff _:é.1 <x:p>_:b _:g.#c\r", "<x:s>\t<x:p> <x:o> ."]
     silent = [None, "", "\ufeff # <x:s> <x:p> <x:silent> ."]
     # These lines are made up and broken on purpose.
-    bad = ["_:-a <x:p> <x:o> .", '<x:s> <x:p> "a\rb" .', "<_:a> <x:p> <x:o> .", "x:s\nx:p\nx:o\n\n\n\n"]
+    bad = ["_:-a <x:p> <x:o> .", '<x:s> <x:p> "a\rb" .', "<_:a> <x:p> <x:o> ."]
+    bad += ["x:s\nx:p\nx:o\n\n\n\n"]
     lines = [(file, *line) for file in (1, 2) for line in enumerate(good + silent + bad, 1)]
-    store = import_dump_lines(spark, write_tables(tmp_path, dump_lines=lines * 2), f"{tmp_path}/out")
+    tables = write_tables(tmp_path, dump_lines=lines * 2)
+    store = import_dump_lines(spark, tables, f"{tmp_path}/out")
     own = [quad(f"_:f{n}_é.1", "x:p", f"_:f{n}_b", g=f"urn:nodeid:f{n}_g") for n in (1, 2)]
     assert bag(store) == Counter([LINK, *own])
     set_aside = latest_version(spark, f"{tmp_path}/out").read("bad_lines")
@@ -298,15 +301,18 @@ def test_a_binding_cannot_break_out_of_its_query(spark, tmp_path):
 
 
 def test_patch_scripts_hold_only_the_last_change_of_each_statement(spark, tmp_path):
-    kept, new, old = quad("x:s", "x:p", "x:kept"), quad("_:new", "x:p", "x:o"), quad("x:s", "x:q", "_:old")
+    kept = quad("x:s", "x:p", "x:kept")
+    new, old = quad("_:new", "x:p", "x:o"), quad("x:s", "x:q", "_:old")
     # This tag is made up to break out of its script.
     hostile = quad("x:s", "x:p", "text", RDF_LANG_STRING, "en } ; DROP ALL ; #")
-    changes = [("add", LINK), ("remove", kept), ("remove", LINK), ("remove", quad("_:no", "x:p", "x:o"))]
+    changes = [("add", LINK), ("remove", kept), ("remove", LINK), ("remove", ("_:no", *LINK[1:]))]
     changes += [("add", statement) for statement in (kept, new, old, hostile)]
-    log = [*(log_row(n, "t", *change) for n, change in enumerate(changes)), log_row(9, "t", "commit")]
+    log = [log_row(n, "t", *step) for n, step in enumerate([*changes, ("commit",)])]
     tables = write_tables(tmp_path, txn_log=log, quads=[quad("_:old", "x:p", "x:o")])
-    removal, addition = sorted(column(jobs.export_patch_scripts(spark, tables, f"{tmp_path}/out"), "script"))
+    found = jobs.export_patch_scripts(spark, tables, f"{tmp_path}/out")
+    removal, addition = sorted(column(found, "script"))
     assert removal == f"DELETE DATA \n{{ \n{LINE}}}"
-    assert sorted(addition.splitlines()[2:-1]) == ["<x:s> <x:p> <x:kept> . ", "_:new <x:p> <x:o> . "]
+    added = sorted(addition.splitlines()[2:-1])
+    assert added == ["<x:s> <x:p> <x:kept> . ", "_:new <x:p> <x:o> . "]
     left_out = rows(latest_version(spark, f"{tmp_path}/out").read("left_out")["o", "reason"])
     assert dict(left_out) == {"_:old": "known_blank_node", "text": "invalid_tag"}

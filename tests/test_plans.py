@@ -50,7 +50,8 @@ def test_a_hot_key_on_the_optional_side_is_split(spark, hot):
 def test_many_requests_on_one_subject_are_answered_by_many_tasks(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(requests, "ANSWERS_PER_LANE", 20_000)
-    solutions = spark.range(2000).selectExpr("if(id < 1000, 'hot', string(id)) AS a", "string(id) AS b")
+    subject = "if(id < 1000, 'hot', string(id)) AS a"
+    solutions = spark.range(2000).selectExpr(subject, "string(id) AS b")
     parameters = spark.range(2001).selectExpr("id AS request_id", "if(id > 0, 'hot', '1500') AS a")
     answers = requests.bind_each(solutions, parameters)
     per_task = column(answers.groupBy(F.spark_partition_id()).count(), "count")
@@ -60,7 +61,8 @@ def test_many_requests_on_one_subject_are_answered_by_many_tasks(spark, configur
 def test_a_group_is_paired_whole_across_its_lanes(spark, monkeypatch):
     monkeypatch.setattr(skew, "MEMBERS_PER_LANE", 7)
     members = spark.range(41).selectExpr("id", "int(id / 40) AS block")
-    assert sorted(rows(skew.pairs_within(members, "block", "id"))) == list(combinations(range(40), 2))
+    pairs = rows(skew.pairs_within(members, "block", "id"))
+    assert sorted(pairs) == list(combinations(range(40), 2))
 
 
 def test_a_huge_transaction_is_split(hot):

@@ -23,7 +23,8 @@ def published(spark, data, tmp_path, configure):
 
 
 def test_two_new_statements_leave_all_other_folders_in_place(spark, published):
-    new, before = [quad("x:s", "x:p", "x:a"), quad("x:s", "x:p", "x:b", g="x:g")], read_store(spark, published)
+    new = [quad("x:s", "x:p", "x:a"), quad("x:s", "x:p", "x:b", g="x:g")]
+    before = read_store(spark, published)
     result = publish_update(published["quads"], before, adding(quads(*new)))
     after = read_store(spark, published)
     assert sorted(rows(result.where("is_new").drop("is_new"))) == new
@@ -51,7 +52,12 @@ def test_an_update_to_another_location_is_a_whole_copy(spark, published, tmp_pat
 
 @pytest.mark.parametrize(
     "job",
-    [updates.replace_graphs, updates.delete_where, records.upsert_records, graphs.merge_same_entities],
+    [
+        updates.replace_graphs,
+        updates.delete_where,
+        records.upsert_records,
+        graphs.merge_same_entities,
+    ],
 )
 def test_a_job_gives_the_same_store_from_buckets_as_from_a_dump(spark, data, published, job):
     expected = job(spark, str(data / "sf0.001"))

@@ -108,7 +108,8 @@ def test_before_any_commit_the_live_store_is_its_snapshot(spark, tmp_path):
 def test_a_late_copy_reads_no_statements(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "FOLDERS_PER_GENERATION", 8)
     monkeypatch.setattr(commits, "MOST_NAMED_BATCHES", 1)
-    log = [log_row(1, "t", "add", A), log_row(2, "t", "commit", n_changes=1), log_row(3, "u", "add", B)]
+    log = [log_row(1, "t", "add", A), log_row(2, "t", "commit", n_changes=1)]
+    log += [log_row(3, "u", "add", B)]
 
     def run(*arrivals):
         land(tmp_path, "txn_log", arrow_table("txn_log", arrivals))

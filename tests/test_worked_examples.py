@@ -79,7 +79,7 @@ def test_terms_differ_by_text_datatype_and_tag_but_not_by_graph(run):
 def test_the_most_liked_people_include_ties(run):
     staff = {"x:big": "abc", "x:small": "cd", "x:unloved": "d"}
     store = [(f"x:{person}", names.EMPLOYER, org) for org in staff for person in staff[org]]
-    store += [(f"x:{fan}", names.LIKES, f"x:{idol}") for fan, idol in ["aa", "ba", "ab", "cb", "ac"]]
+    store += [(f"x:{fan}", names.LIKES, f"x:{idol}") for fan, idol in "aa ba ab cb ac".split()]
     store += [text("x:b", names.LIKES, "x:c")]
     assert run(analyses.top_per_group, quads=store) == Counter(
         [("x:big", "x:a", 2), ("x:big", "x:b", 2), ("x:small", "x:c", 1)]
@@ -107,7 +107,8 @@ def test_links_follow_from_inferred_links_and_literals_are_not_inverted(run):
 def test_rules_are_broken_by_several_values_and_by_a_wrong_class(run):
     rules = [("x:p", V.RDF_TYPE, V.OWL_FUNCTIONAL_PROPERTY), ("x:p", V.RDFS_RANGE, "x:R")]
     rules += [("x:Sub", V.RDFS_SUB_CLASS_OF, "x:R")]
-    store = [("x:a", "x:p", o) for o in ("x:fit", "x:odd", "x:untyped")] + [text("x:a", "x:p", "x:odd")]
+    store = [("x:a", "x:p", o) for o in ("x:fit", "x:odd", "x:untyped")]
+    store += [text("x:a", "x:p", "x:odd")]
     store += [("x:fit", V.RDF_TYPE, "x:Sub"), ("x:odd", V.RDF_TYPE, "x:Other")]
     store += [quad("x:b", "x:p", "x:fit", g=graph) for graph in (None, "x:g")]
     assert run(quality.check_ontology_rules, quads=store, ontology=rules) == Counter(
@@ -116,7 +117,8 @@ def test_rules_are_broken_by_several_values_and_by_a_wrong_class(run):
 
 
 def test_a_predicates_profile(run):
-    store = [A, (*A[:5], "x:g"), ("x:t", "x:p", "x:a"), ("x:s", "x:p", "_:b"), text("x:s", "x:p", "_:b")]
+    store = [A, (*A[:5], "x:g"), ("x:t", "x:p", "x:a")]
+    store += [("x:s", "x:p", "_:b"), text("x:s", "x:p", "_:b")]
     assert run(quality.profile_predicates, quads=store) == {("x:p", 5, 4, 2, 3, 2, 2, 1, 1): 1}
 
 
@@ -150,8 +152,9 @@ def test_an_audit_counts_up_to_the_first_end(run):
 
 def test_a_compacted_log_keeps_only_what_alters_the_store(run):
     new, absent = quad("x:s", "x:p", "x:new"), quad("x:s", "x:p", "x:absent")
-    steps = [("slow", "add", new), ("fast", "remove", new), ("fast", "add", A), ("fast", "remove", B)]
-    steps += [("fast", "remove", absent), ("open", "add", absent), ("fast", "commit"), ("slow", "commit")]
+    steps = [("slow", "add", new), ("fast", "add", A), ("open", "add", absent)]
+    steps += [("fast", "remove", statement) for statement in (new, B, absent)]
+    steps += [("fast", "commit"), ("slow", "commit")]
     log = [log_row(seq, *step) for seq, step in enumerate(steps)]
     assert run(transactions.compact_change_log, quads=[A, B], txn_log=log) == Counter(
         [(*new, "add", "slow", 7), (*B, "remove", "fast", 6)]
@@ -161,18 +164,30 @@ def test_a_compacted_log_keeps_only_what_alters_the_store(run):
 def test_only_dumped_graphs_are_replaced(run):
     stays, goes, comes = (quad("x:s", "x:p", o, g="x:g") for o in ("x:a", "x:b", "x:c"))
     elsewhere = quad(*A[:3], g="x:new")
-    found = run(updates.replace_graphs, quads=[B, stays, goes], graph_dumps=[stays, comes, elsewhere])
+    dumps = [stays, comes, elsewhere]
+    found = run(updates.replace_graphs, quads=[B, stays, goes], graph_dumps=dumps)
     assert found == Counter([(*B, False), (*stays, False), (*comes, True), (*elsewhere, True)])
 
 
 def test_erasing_does_not_cascade_and_spares_literals(run):
     flags = [("x:gone", names.ACTIVE, flag, V.XSD_BOOLEAN, None, "x:g") for flag in ("0", "true")]
     goes = [*flags, ("x:gone", "x:p", "_:b"), ("x:s", "x:p", "x:gone")]
-    stays = [("_:b", "x:p", "x:o"), text("x:s", "x:p", "x:gone"), text("x:s", names.ACTIVE, "false")]
+    stays = [("_:b", "x:p", "x:o"), text("x:s", "x:p", "x:gone"), text("x:s", names.ACTIVE, "0")]
     stays += [("x:t", names.ACTIVE, "FALSE", V.XSD_BOOLEAN)]
     assert run(updates.delete_where, quads=goes + stays) == Counter(quad(*row) for row in stays)
 
 
+def test_a_query_stays_open_at_an_endpoint_until_one_reply_is_usable(run):
+    whole = select_xml("a")
+    captured = [response(1, whole[:-12], at=5), response(2, None, status=None, at=5)]
+    captured += [response(3, whole, status=204, at=1), response(4, whole, form="ask", query_id=2)]
+    captured += [response(5, whole, endpoint="x:other"), response(6, "", endpoint="x:other", at=9)]
+    assert run(replies.find_unanswered_queries, responses=captured) == {
+        (1, "urn:e:1", 3, 2, minute(5), None, True): 1,
+        (2, "urn:e:1", 1, 4, minute(0), 200, False): 1,
+    }
+
+
 def test_clear_calls_as_requests(run):
     listed = [None, [None, "x:g"], ["x:g", "_:b"], ["no iri"]]
     calls = [(n, minute(n), "clear", each) for n, each in enumerate(listed)]
@@ -189,7 +204,7 @@ def test_most_endpoints_win_then_the_latest_claim_then_the_smallest_term(run):
     captured = []
     for subject, value, endpoint, at in claims:
         results = (
-            [(name, f"<uri>{iri}</uri>") for name, iri in {"a": subject, "b": p, "c": value}.items()]
+            zip("abc", map("<uri>{}</uri>".format, (subject, p, value)), strict=True)
             for p in ("x:p", "x:many")
         )
         body = select_xml("abc", *results)
