@@ -16,7 +16,8 @@ from quadframes.llm import packing
 from quadframes.llm.encoding import Encoder
 from tests.llm.corpus import documents, odd_rows, prose
 
-FRAGMENTS = [*" \n\t\r.,!?;:'\"asZ9é\x85\xa0   　\x1c😀", "'ll", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\u1680\u2003\u205f\u3000"
+FRAGMENTS = [*SPACES, *".,!?;:'\"asZ9é😀", "'ll", "<|endoftext|>"]
 AWKWARD_TEXTS = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
