@@ -29,8 +29,8 @@ from quadframes.plans.numbering import running_total
 # A text is weighed by models fitted on the other folds, so that being an example earns it nothing.
 FOLDS = 4
 
-# The target model starts out as the raw one, with this many imagined n-grams per bucket.
-PRIOR_PER_BUCKET = 10
+# Imagined n-grams per bucket on which both models agree, so that a rare bucket says little.
+PRIOR_PER_BUCKET = 50
 
 # In choosing the sample's size, losing a good document costs as much as keeping this many bad ones.
 GOOD_WORTH = 3
@@ -75,7 +75,8 @@ def _fit_log_ratios(docs: DataFrame, examples: DataFrame, buckets: int) -> np.nd
     others, target = counts.sum(axis=1, keepdims=True) - counts
     raw = others + target + 1.0
     raw /= raw.sum(axis=1, keepdims=True)
-    target = target + PRIOR_PER_BUCKET * buckets * raw
+    expected = raw * target.sum(axis=1, keepdims=True)
+    target = raw * (target + PRIOR_PER_BUCKET) / (expected + PRIOR_PER_BUCKET)
     return np.log(target / target.sum(axis=1, keepdims=True) / raw)
 
 

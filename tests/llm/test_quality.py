@@ -54,15 +54,15 @@ def test_weights_are_the_ratio_of_the_two_models_and_the_top_keys_are_kept():
     )
     folds = {row.doc_id: row.fold for row in quality._in_folds(docs).collect()}
     bags = {n: Counter(quality._ngram_buckets(pa.array([t]), buckets)[1].ravel()) for n, t in table}
-    prior = quality.PRIOR_PER_BUCKET * buckets
+    prior = quality.PRIOR_PER_BUCKET
     for doc_id, own in bags.items():
         others = [n for n in bags if folds[n] != folds[doc_id]]
         raw = sum((bags[n] for n in others), Counter(range(buckets)))
         good = sum((bags[n] for n in others if (n, 1) in HALF_LABELLED), Counter())
-        expected = sum(
-            count * math.log((good[n] * raw.total() / raw[n] + prior) / (good.total() + prior))
-            for n, count in own.items()
-        )
+        chance = {n: count / raw.total() for n, count in raw.items()}
+        lift = {n: (good[n] + prior) / (chance[n] * good.total() + prior) for n in raw}
+        scale = sum(chance[n] * lift[n] for n in raw)
+        expected = sum(count * math.log(lift[n] / scale) for n, count in own.items())
         assert found[doc_id].log_weight == pytest.approx(expected)
     best = sorted(found.values(), key=lambda row: -row.gumbel_key)
     assert [row.kept for row in best] == [True] * 7 + [False] * 23
