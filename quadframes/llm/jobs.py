@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quadframes.llm import (
     credentials,
+    fingerprints,
     licenses,
     mixing,
     near_duplicates,
@@ -14,6 +15,7 @@ from quadframes.llm import (
     packing,
     quality,
     toxicity,
+    url_lists,
     vector_index,
 )
 from quadframes.sources.tables import Tables, read_table
@@ -29,6 +31,12 @@ def select_by_importance(spark: SparkSession, tables: Tables) -> DataFrame:
     return quality.resample_by_importance(docs, read_table(spark, tables, "labels"))
 
 
+def filter_captures(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Judge each row of ``captures`` by the entries of ``url_lists`` at its fetch time."""
+    captures, entries = (read_table(spark, tables, name) for name in ("captures", "url_lists"))
+    return url_lists.judge_captures(captures, entries)
+
+
 def scan_secrets(spark: SparkSession, tables: Tables) -> DataFrame:
     """List each document's secrets, taking it for a repository and its source for the owner."""
     docs = read_table(spark, tables, "documents")
@@ -46,6 +54,12 @@ def pack_sequences(spark: SparkSession, tables: Tables, *, window: int = 1024) -
     return packing.with_checksums(pieces).drop("ids")
 
 
+def fingerprint_documents(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Give each document a fingerprint by which it can be recognised after edits."""
+    fingerprint = fingerprints.fingerprint("text").alias("fingerprint")
+    return read_table(spark, tables, "documents").select("doc_id", fingerprint)
+
+
 def find_neighbours(
     spark: SparkSession, tables: Tables, *, k: int = 5, every: int = 50
 ) -> DataFrame:
