@@ -6,6 +6,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -31,17 +32,21 @@ class _Locations(dict):
         return table_location(self._folder, name)
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job modules, by name."""
+    """The jobs of all job modules, by name."""
     found = {}
     for _, module_name, _ in pkgutil.iter_modules(jobs.__path__, f"{jobs.__name__}."):
         if not module_name.endswith(("_sql", ".inputs")):
-            functions = inspect.getmembers(importlib.import_module(module_name), inspect.isfunction)
-            found |= {
-                name: function
-                for name, function in functions
-                if function.__module__ == module_name and not name.startswith("_")
-            }
+            found |= jobs_of(importlib.import_module(module_name))
     return dict(sorted(found.items()))
 
 
@@ -59,10 +64,10 @@ def _value(text: str) -> Any:
         return text
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="quadframes", description="Run one RDF job on Spark.")
+def _parser(known: dict[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="quadframes", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in known.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -86,9 +91,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a job: publish its result to ``--output``, or else show the first rows."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, known: dict[str, Job] | None = None) -> None:
+    """Run one of the known jobs: publish its result to ``--output``, or show the first rows."""
+    options = vars(_parser(known or all_jobs()).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     tables = _Locations(options.pop("tables"), options.pop("table"))
     publishes_itself = "output" in inspect.signature(job).parameters

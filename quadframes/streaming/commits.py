@@ -97,8 +97,9 @@ def _settle(batch: DataFrame, draft: Draft, scratch: Scratch) -> Release:
         loose = loose.unionByName(taken_back.drop("commit_seq"))
         waiting = _rows_of(draft.read("held"), index.join(gained, "txn", "semi"))
     ends, is_due = gained.select("txn", "commit_seq"), F.col("seq") < F.col("commit_seq")
-    due = loose.unionByName(waiting).join(ends, "txn").where(is_due).dropDuplicates(["seq"])
-    released = due.select("seq", "txn", "commit_seq", "op", *STATEMENT, "arrived", _stamp(draft))
+    due = loose.unionByName(waiting).join(ends, "txn").where(is_due)
+    per_change = due.groupBy("seq", "txn", "commit_seq", "op", *STATEMENT)
+    released = per_change.agg(F.min("arrived").alias("arrived"), _stamp(draft))
     release = Release(draft.append("changes", released), taken_back)
     draft.append("withdrawn", lost.select("txn", _stamp(draft)))
     undue = loose.join(ends, "txn", "left").where(~is_due.eqNullSafe(True)).select(*loose.columns)
