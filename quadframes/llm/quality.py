@@ -98,17 +98,20 @@ def _weigh(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
 
 def _top(keyed: DataFrame, k: int | None) -> DataFrame:
     """Add ``kept`` for the k largest keys, or for as many as suit the labelled documents best."""
-    place = F.struct((-F.col("gumbel_key")).alias("lag"), "doc_id")
+    key, ahead = F.col("gumbel_key"), F.col("ahead")
     gain = GOOD_WORTH * F.col("is_good") - F.col("is_bad") if k is None else F.lit(1)
-    ranked, _ = running_total(keyed.withColumn("gain", gain).orderBy(place), "gain", "ahead")
+    ordered = keyed.withColumn("gain", gain).orderBy(key.desc(), "doc_id")
+    ranked, _ = running_total(ordered, "gain", "ahead")
     if k is not None:
-        return ranked.withColumn("kept", F.col("ahead") < k)
-    best = F.max(F.struct((F.col("ahead") + F.col("gain")).alias("total"), place.alias("place")))
-    last, good = ranked.agg(best["place"], F.sum("is_good")).first()
-    if not good:
+        return ranked.withColumn("kept", ahead < k)
+    # The gain peaks between a good and a bad example, and the cut goes halfway between their keys.
+    last_good, first_bad = ranked.agg(
+        F.max_by(key, F.when(F.col("is_good") == 1, F.struct(ahead, -key))),
+        F.max_by(key, F.when(F.col("is_bad") == 1, F.struct(ahead, -key))),
+    ).first()
+    if last_good is None or first_bad is None or first_bad > last_good:
         return ranked.withColumn("kept", F.lit(True))
-    cut = F.struct(F.lit(last.lag).alias("lag"), F.lit(last.doc_id).cast("long").alias("doc_id"))
-    return ranked.withColumn("kept", place <= cut)
+    return ranked.withColumn("kept", key >= (last_good + first_bad) / 2)
 
 
 def resample_by_importance(
@@ -124,8 +127,8 @@ def resample_by_importance(
 
     ``labels`` is ``(doc_id, quality)``, with 1 for good and 0 for bad; at most ``most_examples`` of
     them are used. The target model is fitted on the good ones, and the raw model on all documents.
-    The ``k`` largest keys are kept, ties going to the smaller id. Without ``k``, the sample is the
-    largest that best parts good from bad examples, so good text stays whatever its share.
+    The ``k`` largest keys are kept, ties going to the smaller id. Without ``k``, the sample ends
+    where it best parts good from bad examples, so good text stays whatever its share.
 
     A null or empty text has log weight 0. Repeated rows give one row, rows without an id give
     none, and other columns and other labels are ignored. If no good example is among the
