@@ -72,8 +72,8 @@ def test_shuffled_and_repeated_rows_over_several_runs(spark, data, tmp_path, job
     for run in range(3):
         land(tmp_path, source, table.take(arrival[run::3]))
         result = job(spark, str(tmp_path), f"{tmp_path}/out")
-        if table := STORED_AS.get(job):
-            result = read_table(spark, {table: f"{tmp_path}/out"}, table)
+        if stored := STORED_AS.get(job):
+            result = read_table(spark, {stored: f"{tmp_path}/out"}, stored)
         assert_matches_sql(result, tmp_path, getattr(streams_sql, job.__name__.upper()))
     version = current(spark, f"{tmp_path}/out")
     if "changes" in version.tables:
