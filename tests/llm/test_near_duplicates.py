@@ -34,7 +34,7 @@ def edited(base, seed, edits):
 
 @pytest.mark.parametrize("shared", [800, 850, 950, 1000])
 def test_odd_sketches_estimate_high_similarities_closely(shared):
-    sets = np.random.default_rng(shared).integers(2**63, size=(200, 1000), dtype=np.uint64)
+    sets = np.random.default_rng(shared).integers(2**63, size=(2000, 1000), dtype=np.uint64)
     own = (1000 - shared) // 2
     samples = [minhash.minhash_samples(side) for side in (sets[:, own:], sets[:, : 1000 - own])]
     estimates = minhash.estimate_similarity(*map(minhash.odd_sketches, samples))
