@@ -174,6 +174,19 @@ def replacing_values(
     return adding(new)._replace(split=split)
 
 
+def replace_values(
+    quads: DataFrame,
+    subjects: DataFrame,
+    predicates: Sequence[str],
+    graph: str | None,
+    new: DataFrame,
+    is_set: bool = False,
+) -> DataFrame:
+    """The store in which ``new`` stands for the subjects' values of the predicates in a graph."""
+    update = replacing_values(subjects, predicates, graph, new)
+    return apply_update(quads, update, is_set).drop("is_new")
+
+
 def split_by_mention(quads: DataFrame, resources: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows about, or pointing at, the resources of a one-column table, and the others."""
     about, others = split_by_keys(quads, resources.toDF("s"), ["s"])
