@@ -56,8 +56,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 def _cluster(points: np.ndarray, count: int) -> np.ndarray:
-    """Spherical k-means, from the first points of a sample that is in random order."""
-    centres = points[:count]
+    """Spherical k-means, from the first distinct points of a sample that is in random order.
+
+    Between equal centres rounding would decide, and could part a query from its own copies.
+    """
+    _, firsts = np.unique(points.round(6), axis=0, return_index=True)
+    centres = points[np.sort(firsts)[:count]]
     for _ in range(_CLUSTERING_PASSES):
         sums = centres * 1e-6
         for start in range(0, len(points), _ROWS_AT_ONCE):
