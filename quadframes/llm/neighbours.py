@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -217,8 +218,9 @@ def nearest_neighbours(
     ``neighbours`` has ``query_id, rank, vec_id, score``, nearest first with ties to the smaller id.
     The score is the exact cosine of the original vectors, in double precision.
 
-    Up to ``sample_queries`` of the queries are also answered by brute force over all rows. They
-    decide how many lists are probed to reach ``target_recall``, and ``recall`` is measured on them.
+    Two samples of up to ``sample_queries`` queries are also answered by brute force over all rows.
+    The first decides how many lists are probed to reach ``target_recall``. ``recall`` is measured
+    on the second, which that choice has not seen, or on all queries if they do not fill both.
 
     Queries that could not be indexed give no rows, repeated ones count once, and with fewer than k
     candidates all are returned.
@@ -226,10 +228,12 @@ def nearest_neighbours(
     queries = usable_vectors(queries).where(F.size("embedding") == len(index.rotation))
     with Scratch() as scratch:
         queries = scratch.save(queries.withColumnRenamed("vec_id", "query_id"))
-        sample = bounded_sample(queries, sample_queries, seed, "query_id").toArrow()
+        sample = bounded_sample(queries, 2 * sample_queries, seed, "query_id").toArrow()
+        is_tuning = pc.field("query_id").isin(sample["query_id"].to_numpy()[:sample_queries])
         sample = sample.sort_by("query_id")
         truth = _brute_force(sample, index, k) if len(sample) else sample
-        probes = _probes_needed(sample, truth, index, target_recall) if len(truth) else 1
+        tuning = truth.filter(is_tuning)
+        probes = _probes_needed(sample, tuning, index, target_recall) if len(tuning) else 1
 
         unbounded = queries.withColumn("floor", F.lit(-math.inf))
         at_home = scratch.save(_ranked(_scan(_probes(unbounded, index, slice(1)), index, k), k))
@@ -241,7 +245,10 @@ def nearest_neighbours(
         hits = at_home.drop("rank").union(_scan(onward, index, k))
         found = scratch.save(_ranked(hits, k).select("query_id", "rank", "vec_id", "score"))
         scratch.keep(found)
+    if len(sample) == 2 * sample_queries:
+        truth = truth.filter(~is_tuning)
     if not len(truth):
         return Search(found, probes, 1.0)
-    expected = F.broadcast(found.sparkSession.createDataFrame(truth.select(["query_id", "vec_id"])))
+    pairs = truth.select(["query_id", "vec_id"]).combine_chunks()
+    expected = F.broadcast(found.sparkSession.createDataFrame(pairs))
     return Search(found, probes, found.join(expected, expected.columns).count() / len(truth))

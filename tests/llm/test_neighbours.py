@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quadframes.llm import jobs, neighbours
+from quadframes.llm.corpus import bounded_sample
 from quadframes.llm.vector_index import build_index, unit_rows
 from tests.support import database, frame, rows
 
@@ -57,6 +58,18 @@ def test_clusters_and_a_crowd_of_copies_are_searched_in_bounded_shares(monkeypat
     assert [row[2] for row in found[:5]] == [3, 6, 9, 12, 15]
 
 
+def test_recall_is_measured_on_queries_that_did_not_choose_the_probes():
+    table = list(enumerate(np.random.default_rng(2).normal(size=(600, 16)).tolist()))
+    queries = vectors(table[::10])
+    search = neighbours.nearest_neighbours(
+        build_index(vectors(table)), queries, 5, target_recall=0.5, sample_queries=12
+    )
+    unseen = sorted(row[0] for row in rows(bounded_sample(queries, 24, 0, "vec_id"))[12:])
+    found = sorted(row for row in rows(search.neighbours) if row[0] in unseen)
+    assert search.recall == pytest.approx(recall_of(found, table, unseen))
+    assert search.recall < 1
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned():
     good = [(0, [1.0, 0.0]), (1, [0.0, 1e-200]), (2, [1e200, 1e200]), (3, [-2.0, 0.0])]
     bad = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
