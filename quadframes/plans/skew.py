@@ -56,6 +56,25 @@ def pairs_within(rows: DataFrame, group: str, member: str) -> DataFrame:
     return left.join(right, [group, "_x", "_y"]).where("a < b").select("a", "b")
 
 
+def pairs_across(left: DataFrame, right: DataFrame, group: str, member: str) -> DataFrame:
+    """``(a, b)``, the smaller first, for each left member with each other right one of its group.
+
+    Both sides are dealt to lanes, as in ``pairs_within``.
+    """
+    lanes = F.ceil(F.count("*") / MEMBERS_PER_LANE)
+    sizes = left.groupBy(group).agg(lanes.alias("_left"))
+    sizes = materialize(sizes.join(right.groupBy(group).agg(lanes.alias("_right")), group))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        lane, facing = F.pmod(F.xxhash64(member), own), F.sequence(F.lit(0), F.col(other) - 1)
+        return rows.join(sizes, group).select(group, member, lane, F.explode(facing))
+
+    left = dealt(left, "_left", "_right").toDF(group, "a", "_x", "_y")
+    right = dealt(right, "_right", "_left").toDF(group, "b", "_y", "_x")
+    pairs = left.join(right, [group, "_x", "_y"]).where("a != b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def _in_blocks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Cut the rows into consecutive ranges of even size, numbered in ``_block``."""
     return rows.repartitionByRange(*columns).withColumn("_block", F.spark_partition_id())
