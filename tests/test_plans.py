@@ -1,6 +1,7 @@
 """The plans have the shapes that the design relies on at scale."""
 
 import random
+from collections import Counter
 from itertools import accumulate, combinations
 from types import SimpleNamespace
 
@@ -65,6 +66,16 @@ def test_a_group_is_paired_whole_across_its_lanes(spark, monkeypatch):
     assert sorted(pairs) == list(combinations(range(40), 2))
 
 
+def test_a_join_in_lanes_bounds_the_task_of_a_hot_key(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 1000)
+    facts = spark.range(10_000).selectExpr("id", "if(id < 8000, 0, id) AS key")
+    entries = spark.range(9000).selectExpr("id AS key", "-id AS value")
+    joined = skew.join_in_lanes(facts, entries, ["key"], skew.crowded_keys(facts, "key"), "left")
+    placed = rows(joined.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:3] for row in placed) == Counter(rows(facts.join(entries, "key", "left")))
+    assert max(Counter(row[3] for row in placed).values()) < 2000
+
+
 def test_a_huge_transaction_is_split(hot):
     statement = [f"string(id) AS {name}" for name in ("s", "p", "o", "dt", "lang", "g")]
     log = hot.selectExpr(
