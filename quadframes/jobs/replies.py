@@ -17,7 +17,7 @@ from quadframes.operators.patterns import match_links
 from quadframes.operators.reconciliation import reconcile
 from quadframes.operators.solutions import decode_literals
 from quadframes.plans.lineage import cached, materialize
-from quadframes.sources.result_files import read_results_xml, write_results_xml
+from quadframes.sources.result_files import many_small_files, read_results_xml, write_results_xml
 from quadframes.sources.store import read_store, update_store
 from quadframes.sources.tables import Tables, read_table
 from quadframes.sources.text_files import write_documents
@@ -65,7 +65,7 @@ def ingest_ask_replies(spark: SparkSession, tables: Tables, output: str | None =
 
 def load_result_files(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
     """Archive the SELECT replies as result ``files``, and load that folder as ``rows``."""
-    with publish(spark, output) as draft:
+    with publish(spark, output) as draft, many_small_files(spark):
         folder = draft.add_folder("files")
         write_results_xml(inputs.usable_selects(spark, tables, keep_bodies=True), folder)
         results = read_results_xml(spark, folder, inputs.ALL_TRIPLES_VARIABLES)

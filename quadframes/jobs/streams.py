@@ -13,7 +13,7 @@ from quadframes.jobs import names
 from quadframes.jobs.inputs import ALL_TRIPLES_VARIABLES, flat_file_results, usable_selects
 from quadframes.operators.requests import triple_requests
 from quadframes.plans.lineage import cached
-from quadframes.sources.result_files import stream_results_xml, write_results_xml
+from quadframes.sources.result_files import many_small_files, stream_results_xml, write_results_xml
 from quadframes.sources.tables import Tables, read_table, stream_table
 from quadframes.sources.versions import output_root
 from quadframes.streaming import alerts, commits, replies, store, views
@@ -28,7 +28,7 @@ def stream_result_files(
     landing = f"{output}/landing"
     lot = F.pmod(F.xxhash64("doc_id"), deliveries).alias("lot")
     usable = usable_selects(spark, tables, keep_bodies=True)
-    with cached(usable.select("doc_id", "body", lot)) as bodies:
+    with cached(usable.select("doc_id", "body", lot)) as bodies, many_small_files(spark):
         for delivery in range(deliveries):
             write_results_xml(bodies.where(F.col("lot") == delivery), landing)
             rows = flat_file_results(stream_results_xml(spark, landing, ALL_TRIPLES_VARIABLES))

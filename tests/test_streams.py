@@ -201,3 +201,13 @@ def test_delivering_result_files_again_adds_no_rows(spark, data, tmp_path):
     streams.stream_result_files(spark, str(data / "sf0.001"), str(tmp_path), deliveries=3)
     again = streams.stream_result_files(spark, str(data / "sf0.001"), str(tmp_path), deliveries=1)
     assert_matches_sql(again, data / "sf0.001", streams_sql.STREAM_RESULT_FILES)
+
+
+def test_small_result_files_share_their_tasks_and_output_files(spark, configure, tmp_path):
+    configure({"spark.sql.files.minPartitionNum": "2"})
+    body = select_xml("a", [("a", "<uri>x:a</uri>")])
+    tables = write_tables(tmp_path, responses=[response(n, body) for n in range(300)])
+    found = streams.stream_result_files(spark, tables, f"{tmp_path}/out", deliveries=1)
+    assert sorted(column(found, "doc_id")) == list(range(300))
+    assert len(found.inputFiles()) <= 3
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
