@@ -27,13 +27,15 @@ from quadframes.sources.text_files import write_csv, write_lines, write_parted_d
 from quadframes.sources.versions import Draft, publish, publish_table
 
 
-def _save_lines(rendered: DataFrame, columns: Sequence[str], output: str | None) -> DataFrame:
+def _save_lines(
+    rendered: DataFrame, columns: Sequence[str], output: str | None, compressed: bool = False
+) -> DataFrame:
     """Publish statement rows as ``lines`` and as ``text``; those without a line are ``invalid``."""
     destination = F.when(F.col("line").isNull(), "invalid").otherwise("lines")
     with publish(rendered.sparkSession, output) as draft:
-        invalid = rendered.drop("line").columns
-        lines, _ = draft.split(rendered, destination, lines=columns, invalid=invalid)
-        write_lines(lines, draft.add_folder("text"))
+        invalid, codec = rendered.drop("line").columns, "zstd" if compressed else None
+        lines, _ = draft.split(rendered, destination, codec, lines=columns, invalid=invalid)
+        write_lines(lines, draft.add_folder("text"), compressed=compressed)
         return lines
 
 
@@ -71,12 +73,17 @@ def export_statement_lines(
     return _save_lines(rendered, ["g", "line"], output)
 
 
-def export_nquads(spark: SparkSession, tables: Tables, output: str | None = None) -> DataFrame:
-    """Dump the store with its graphs as N-Quads, which other stores can load in bulk."""
+def export_nquads(
+    spark: SparkSession, tables: Tables, output: str | None = None, *, compressed: bool = False
+) -> DataFrame:
+    """Dump the store with its graphs as N-Quads, which other stores can load in bulk.
+
+    With ``compressed``, the text is in gzip files, which ``import_nquads`` reads as they are.
+    """
     distinct = statements(read_table(spark, tables, "quads"))
     checked = distinct.withColumn("reason", unwritable_reason())
     rendered = checked.withColumn("line", F.when(F.col("reason").isNull(), nquads_line()))
-    return _save_lines(rendered, ["line"], output)
+    return _save_lines(rendered, ["line"], output, compressed)
 
 
 def encode_store(

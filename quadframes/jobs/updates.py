@@ -51,7 +51,7 @@ def _import_lines(lines: DataFrame, scope: Column | None, output: str | None) ->
     with publish(lines.sparkSession, output) as draft, Scratch() as scratch:
         parsed = skolemize_graphs(parse_nquads(lines, scope))
         bad = F.when(~is_sound(), F.struct(*lines.columns)).alias("bad")
-        judged = scratch.save(parsed.select(*STATEMENT, bad))
+        judged = scratch.save(parsed.select(*STATEMENT, bad), compression="zstd")
         draft.write("bad_lines", judged.where("bad IS NOT NULL").select("bad.*").distinct())
         QUADS.write(draft, judged.where("bad IS NULL").drop("bad").distinct())
         return draft.read("quads")

@@ -15,10 +15,18 @@ from quadframes.functions.formats import CSV_LINE_END
 from quadframes.functions.iris import percent_encode
 from quadframes.sources.storage import StoragePath
 
-
-def write_lines(lines: DataFrame, folder: str, line_end: str = "\n") -> None:
-    """Write the ``line`` column to a new folder of UTF-8 text."""
-    lines.select("line").write.text(folder, lineSep=line_end)
+# A gzip file is read by one task, so it is kept short.
+LINES_PER_COMPRESSED_FILE = 250_000
+
+
+def write_lines(
+    lines: DataFrame, folder: str, line_end: str = "\n", compressed: bool = False
+) -> None:
+    """Write the ``line`` column to a new folder of UTF-8 text, plain or in gzip files."""
+    writer = lines.select("line").write
+    if compressed:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=LINES_PER_COMPRESSED_FILE)
+    writer.text(folder, lineSep=line_end)
 
 
 def write_csv(lines: DataFrame, header: str, folder: str) -> None:

@@ -11,6 +11,7 @@ from quadframes.jobs import exports as jobs
 from quadframes.jobs.updates import import_dump_lines, import_nquads
 from quadframes.operators import scripts
 from quadframes.plans import skew
+from quadframes.sources.storage import StoragePath
 from quadframes.sources.versions import latest_version
 from quadframes.vocabulary import RDF_LANG_STRING, XSD_STRING
 from tests.support import (
@@ -203,6 +204,15 @@ def test_nquads_come_back_as_they_were_dumped(spark, tmp_path):
     assert bag(import_nquads(spark, {"nquads": dump})) == Counter(store)
 
 
+def test_a_compressed_dump_is_small_and_comes_back_whole(spark, tmp_path):
+    store = [quad(f"x:{n}", "x:p", "a long text " * 10, XSD_STRING) for n in range(500)]
+    tables = write_tables(tmp_path, quads=store)
+    lines = jobs.export_nquads(spark, tables, f"{tmp_path}/out", compressed=True)
+    (dump,) = latest_version(spark, f"{tmp_path}/out").folders("text")
+    assert StoragePath(spark, dump).size() < sum(map(len, column(lines, "line"))) / 5
+    assert bag(import_nquads(spark, {"nquads": dump})) == Counter(store)
+
+
 def test_nquads_from_elsewhere_may_use_short_forms_and_hold_bad_lines(spark, tmp_path):
     good = {
         "<x:s><x:p><x:o>.# packed": LINK,
