@@ -12,7 +12,7 @@ from quadframes.operators.statements import STATEMENT
 from quadframes.plans.lineage import materialize
 from quadframes.plans.numbering import number_rows
 from quadframes.plans.pruning import split_by_hashes
-from quadframes.plans.skew import look_up
+from quadframes.plans.skew import crowded_keys, join_in_lanes, look_up
 
 TERM_FIELDS = ("text", "dt", "lang")
 IDS = ("s_id", "p_id", "o_id", "g_id")
@@ -37,7 +37,8 @@ def _translate(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
     """Join each place to the dictionary on its ``<place>_<key>``, where key is term or id.
 
     Predicates and graphs are few and hot. Their entries are picked out first, so that Spark knows
-    how small they are and need not shuffle the statements for them.
+    how small they are and need not shuffle the statements for them. Subjects and objects are many,
+    and the statements of a hub among them are spread over tasks.
     """
     entries = dictionary.select(F.struct(*TERM_FIELDS), "id")
     translated = rows
@@ -45,7 +46,10 @@ def _translate(rows: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
         own, column = entries.toDF(f"{place}_term", f"{place}_id"), f"{place}_{key}"
         if place in "pg":
             own = materialize(own.join(materialize(rows.select(column).distinct()), column, "semi"))
-        translated = translated.join(own, column, "left")
+            translated = translated.join(own, column, "left")
+        else:
+            crowded = crowded_keys(rows, column)
+            translated = join_in_lanes(translated, own, [column], crowded, "left")
     return translated
 
 

@@ -9,8 +9,9 @@ from pyspark.errors import SparkRuntimeException
 from quadframes.jobs import common_sql
 from quadframes.jobs import exports as jobs
 from quadframes.jobs.updates import import_dump_lines, import_nquads
-from quadframes.operators import scripts
+from quadframes.operators import dictionary, scripts
 from quadframes.plans import skew
+from quadframes.plans.lineage import materialize
 from quadframes.sources.storage import StoragePath
 from quadframes.sources.versions import latest_version
 from quadframes.vocabulary import RDF_LANG_STRING, XSD_STRING
@@ -289,6 +290,17 @@ def test_a_later_load_extends_the_dictionary_and_changes_no_id(spark, data, tmp_
         assert sorted(saved) == sorted((number, *term) for term, number in ids.items())
 
 
+def test_the_statements_of_a_hub_are_translated_by_many_tasks(configure, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = [quad("x:hub", "x:lists", f"x:{n}") for n in range(2000)]
+    entries = materialize(dictionary.new_entries(quads(*store)))
+    decoded = dictionary.decode(materialize(dictionary.encode(quads(*store), entries)), entries)
+    placed = rows(decoded.selectExpr("*", "spark_partition_id() AS task"))
+    assert Counter(row[:6] for row in placed) == Counter(store)
+    assert max(Counter(row[-1] for row in placed).values()) < 500
+
+
 def test_a_binding_cannot_break_out_of_its_query(spark, tmp_path):
     expected = {
         (
